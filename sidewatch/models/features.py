@@ -1,0 +1,42 @@
+"""Report columns as features for MLlib's linear models."""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sidewatch.storage.scratch import cached
+
+# Values are hashed, so the model's size doesn't grow with the number of stray spellings.
+HASHED_FEATURES = 1 << 15
+
+
+def as_categories(columns: Sequence[str]) -> list[Column]:
+    """The columns as ``<name>_category`` text, in which a missing value is a category too."""
+    return [
+        F.coalesce(F.col(name).cast("string"), F.lit("(missing)")).alias(f"{name}_category")
+        for name in columns
+    ]
+
+
+def fit_ridge(
+    examples: DataFrame, columns: Sequence[str], learner: Estimator, penalty: float
+) -> PipelineModel:
+    """Fit one coefficient per category to the column ``label``.
+
+    Equal examples are collapsed into one weighted row first, so the optimizer's passes run over
+    the distinct combinations rather than over the archive. The penalty applies to the summed loss:
+    it holds rare categories near 0, and fades for those with many examples.
+    """
+    grouped = examples.groupBy(*columns, "label").agg(F.count("*").alias("weight"))
+    with cached(grouped.select(*as_categories(columns), "label", "weight")) as training:
+        total = training.agg(F.sum("weight")).first()[0]
+        if not total:
+            raise ValueError("There are no labelled reports to learn from.")
+        hasher = FeatureHasher(
+            inputCols=training.columns[: len(columns)], outputCol="features", numFeatures=HASHED_FEATURES
+        )
+        learner.setParams(weightCol="weight", regParam=penalty / total, standardization=False)
+        return Pipeline(stages=[hasher, learner]).fit(training)
