@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.analyses.breakdowns import POPULATION
@@ -38,20 +38,22 @@ def hospitalization_patterns(
         F.lit(1).alias("matching_reports"),
         in_hospital().cast("int").alias("hospitalization_count"),
     )
-    by_part = _generalize(known_outcomes, *PAIR)
-    parts = materialize(sum_by(by_part.drop(*POPULATION), PAIR))
-    everything = parts.where(_unset(*PAIR)).select(matches, stays).first()
-    all_reports, all_stays = everything or (0, 0)
+    hospital_pairs = sum_by(known_outcomes.where(stays > 0).drop(*POPULATION), PAIR)
+    parts = materialize(sum_by(_generalize(hospital_pairs, *PAIR), PAIR))
+    all_stays = parts.agg(F.max(stays)).first()[0] or 0
     frequent = stays >= max(min_stays, math.ceil(all_stays * min_support))
 
+    by_part = _generalize(known_outcomes, *PAIR)
     promising = join_on(by_part, F.broadcast(parts.where(frequent)), PAIR, "left_semi")
-    patterns = sum_by(_generalize(sum_by(promising, PATTERN_COLUMNS), *POPULATION), PATTERN_COLUMNS)
+    counted = sum_by(_generalize(sum_by(promising, PATTERN_COLUMNS), *POPULATION), PATTERN_COLUMNS)
+    patterns = materialize(counted.where(frequent))
+
+    all_reports = patterns.agg(F.max(matches)).first()[0] or 1
     lifted = product_at_least(
         [stays, all_reports, min_lift.denominator], [matches, all_stays, min_lift.numerator]
     )
-    overall_share = F.try_divide(F.lit(all_stays), F.lit(all_reports))
-    return patterns.where(frequent & lifted & ~_unset(*PATTERN_COLUMNS)).withColumns(
-        {"confidence": stays / matches, "lift": stays / matches / overall_share}
+    return patterns.where(lifted & F.coalesce(*PATTERN_COLUMNS).isNotNull()).withColumns(
+        {"confidence": stays / matches, "lift": stays / matches / (all_stays / all_reports)}
     )
 
 
@@ -62,7 +64,3 @@ def _generalize(rows: DataFrame, *columns: str) -> DataFrame:
         choices = F.when(F.col(name).isNull(), left_out).otherwise(F.array(name, F.lit(None)))
         rows = rows.withColumn(name, F.explode(choices))
     return rows
-
-
-def _unset(*columns: str) -> Column:
-    return F.coalesce(*columns).isNull()

@@ -13,13 +13,13 @@ from sidewatch.operators.indicators import (
     HOSPITAL_PAIRS,
     MONTHS,
     SERIOUS_EVENTS,
-    stack_indicators,
-    tally_for,
+    STACKED_KEY,
+    compute_indicators,
+    indicator_value,
 )
 from sidewatch.operators.ranking import most_frequent
 from sidewatch.rules import BATCH, LIVE, Rules
-from sidewatch.schema import PAIR, REPORT_COLUMNS
-from sidewatch.storage.scratch import materialize
+from sidewatch.schema import REPORT_COLUMNS
 
 HIGH_SCORE = 7
 
@@ -82,18 +82,10 @@ def rule_disagreements(reports: DataFrame, tolerance: float = 1e-9) -> DataFrame
     """The indicator values that differ between the batch and the live rules, on the same reports."""
 
     def values(rules: Rules, name: str) -> DataFrame:
-        tallies = materialize(tally_for(reports, rules, _RULE_DEPENDENT))
-        return stack_indicators(
-            {
-                indicator: indicator.from_tallies(tallies, rules).select(
-                    *indicator.keys, F.col(indicator.value).cast("double").alias(name)
-                )
-                for indicator in _RULE_DEPENDENT
-            }
-        )
+        stacked = compute_indicators(reports, rules, _RULE_DEPENDENT)
+        return stacked.select(*STACKED_KEY, indicator_value().alias(name))
 
-    keys = ["indicator", *PAIR, "report_month"]
-    both = join_on(values(BATCH, "batch_value"), values(LIVE, "stream_value"), keys, "full")
+    both = join_on(values(BATCH, "batch_value"), values(LIVE, "stream_value"), STACKED_KEY, "full")
     batch, stream = F.col("batch_value"), F.col("stream_value")
     apart = F.abs(batch - stream) > tolerance * F.greatest(F.abs(batch), F.abs(stream))
     return both.where(apart | (batch.isNull() != stream.isNull()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sidewatch.functions.dates import month_number_text
 from sidewatch.functions.grading import in_hospital
 from sidewatch.functions.statistics import MIN_SIGNAL_REPORTS, TwoByTwo, wilson_lower_bound
-from sidewatch.operators.combine import join_on
+from sidewatch.operators.combine import join_on, spread
 from sidewatch.operators.indicators import HOSPITAL_PAIRS
 from sidewatch.operators.normalize import complete_rows, hospital_reports, with_month
 from sidewatch.operators.serving import REPORT_PAIRS, served_list
@@ -59,7 +59,7 @@ def stratified_odds(reports: DataFrame, strata: Sequence[str] = ("age_group", "c
         ["stratum"],
     )
     event_strata = _totals(cells, ["adverse_event", "stratum"], "event_reports")
-    visits = join_on(crude, drug_strata, ["drug_name"])
+    visits = join_on(spread(crude, *PAIR), drug_strata, ["drug_name"])
     visits = join_on(visits, event_strata, ["adverse_event", "stratum"])
     visits = join_on(visits, cells, [*PAIR, "stratum"], "left").fillna({"pair_reports": 0})
 

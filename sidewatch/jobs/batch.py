@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sidewatch.jobs.indicator_store import IndicatorStore
 from sidewatch.operators import serving
-from sidewatch.operators.indicators import INDICATORS, SERIOUS_EVENTS, IndicatorTables, tally_for
+from sidewatch.operators.indicators import SERIOUS_EVENTS
 from sidewatch.rules import BATCH, Rules
 from sidewatch.schema import REPORT_SCHEMA
 from sidewatch.sources.archive_csv import read_archive
@@ -33,22 +33,13 @@ def export_archive(
     return store
 
 
-def compute_indicators(reports: DataFrame, rules: Rules = BATCH) -> IndicatorTables:
-    """All seven indicators from one pass over the reports, without storing them."""
-    tallies = materialize(tally_for(reports, rules, INDICATORS))
-    return {
-        indicator: indicator.shown(indicator.from_tallies(tallies, rules), rules)
-        for indicator in INDICATORS
-    }
-
-
-def safety_report(tables: IndicatorTables, store: Store) -> DataFrame:
+def safety_report(stacked: DataFrame, store: Store) -> DataFrame:
     """Return the readers' report, and save the series for its charts as ``REPORT_CHARTS``.
 
     The report lists the ten leading entries of each ranking, fifteen hospitalization pairs and the
     first twelve months. The charts show all months, and leave out the events' mean scores.
     """
-    lists = serving.served_lists(tables, pairs=serving.REPORT_PAIRS)
-    charted = {name: rows for name, rows in lists.items() if name is not SERIOUS_EVENTS}
-    store.commit(store.snapshot(), replace={REPORT_CHARTS: serving.chart_series(charted)})
+    lists = materialize(serving.served_lists(stacked, pairs=serving.REPORT_PAIRS))
+    charts = serving.chart_series(lists.where(~SERIOUS_EVENTS.owns_row()))
+    store.commit(store.snapshot(), replace={REPORT_CHARTS: charts})
     return serving.report_sections(lists)

@@ -2,72 +2,82 @@
 
 An *export* replaces them with the indicators of an archive. A *merge* adds a delivery of new
 reports without rereading earlier ones. A *correction* overwrites single values by hand.
+
+The tables are the partitions ``indicator=<name>`` of one dataset. So a single Spark write changes
+all seven, and reading one by name opens only its own files.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sidewatch.jobs.request_screening import REJECTED_REQUESTS
 from sidewatch.operators import overrides
-from sidewatch.operators.combine import join_on
+from sidewatch.operators.combine import join_on, union_all
 from sidewatch.operators.indicators import (
-    COLUMN_TYPES,
-    DRUG_RISK,
+    DERIVED_COLUMNS,
     INDICATORS,
     RISK_SCORE,
-    SCORE_SUM,
+    STACKED_KEY,
+    STACKED_TYPES,
+    TOTAL_COLUMNS,
     Indicator,
-    IndicatorTables,
-    tally_for,
+    compute_indicators,
+    indicator_value,
+    shown_columns,
+    with_means,
 )
 from sidewatch.rules import BATCH, LIVE, Rules
-from sidewatch.storage.scratch import cached
+from sidewatch.storage.scratch import materialize
 from sidewatch.storage.store import Delivery, Snapshot, Store, Table
 
-# Storage-only columns. The first is the commit that last added reports to the row. The others, in
-# tables that can be corrected, name the last request applied and say whether its value still stands.
-_CHANGED_IN = "changed_in"
-_CORRECTION_TYPES = {"request_id": "bigint", "received_at": "timestamp", "corrected": "boolean"}
-
-_CORRECTABLE = {kind.indicator for kind in overrides.OVERRIDE_TYPES}
+# Storage-only columns: the commits that last changed and last corrected a row, and by what request.
+_BOOKKEEPING_TYPES = {
+    "changed_in": "int",
+    "corrected_in": "int",
+    "request_id": "bigint",
+    "received_at": "timestamp",
+}
 
 
-def _merge_rows(indicator: Indicator, rows: DataFrame) -> DataFrame:
-    """Add up each key's totals and restate its running mean.
+def _merge_rows(rows: DataFrame) -> DataFrame:
+    """Add up each key's totals from its last correction on; if any were added, restate its means.
 
-    Corrected monthly counts are simply added to. A corrected risk score gives way to the computed
-    one as soon as a delivery has a row for the drug.
+    A corrected row supersedes the rows before it. So corrected monthly counts become the base for
+    later deliveries, while a corrected risk score stands only until one has a row for the drug.
+    A key has at most one row per segment, so the window stays tiny.
     """
-    aggregates = [F.sum(name).alias(name) for name in indicator.totals]
-    aggregates.append(F.max(_CHANGED_IN).alias(_CHANGED_IN))
-    if indicator in _CORRECTABLE:
-        aggregates += [F.max(name).alias(name) for name in ("request_id", "received_at")]
-        aggregates.append(F.bool_and("corrected").alias("corrected"))
-    if indicator is DRUG_RISK:
-        aggregates.append(F.max(RISK_SCORE).alias("stored_score"))
-
-    merged = rows.groupBy(*indicator.keys).agg(*aggregates)
-    if indicator.mean:
-        has_reports = F.col(SCORE_SUM).isNotNull()
-        merged = indicator.with_mean(merged, F.when(has_reports, indicator.running_mean()))
-    if indicator is DRUG_RISK:
-        score = F.when(F.col("corrected"), F.col("stored_score")).otherwise(F.col(RISK_SCORE))
-        merged = merged.withColumn(RISK_SCORE, score).drop("stored_score")
-    return merged
+    last_correction = F.max("corrected_in").over(Window.partitionBy(*STACKED_KEY))
+    totals = (
+        rows.withColumn("since", last_correction)
+        .where("since IS NULL OR changed_in >= since")
+        .groupBy(*STACKED_KEY)
+        .agg(
+            *map(overrides.capped_sum, TOTAL_COLUMNS),
+            *(F.expr(f"max({name}) AS {name}") for name in _BOOKKEEPING_TYPES),
+            *(F.expr(f"max({name}) AS stored_{name}") for name in DERIVED_COLUMNS),
+            F.expr("count(*) > 1 AS grown"),
+        )
+    )
+    derived = {name: F.expr(f"if(grown, {name}, stored_{name})") for name in DERIVED_COLUMNS}
+    return with_means(totals, INDICATORS).withColumns(derived)
 
 
-def _define_table(indicator: Indicator) -> Table:
-    types = {name: COLUMN_TYPES[name] for name in indicator.columns} | {_CHANGED_IN: "int"}
-    if indicator in _CORRECTABLE:
-        types |= _CORRECTION_TYPES
-    columns = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-    return Table(indicator.name, columns, merge=partial(_merge_rows, indicator))
+def _with_running_means(rows: DataFrame) -> DataFrame:
+    """Restate exported rows as the stream would have, but keep the scores set by hand."""
+    restated = with_means(rows.withColumn("stored_score", F.col(RISK_SCORE)), INDICATORS)
+    score = F.expr(f"if(corrected_in = changed_in, stored_score, {RISK_SCORE})")
+    return restated.withColumn(RISK_SCORE, score)
 
 
-TABLES = {indicator: _define_table(indicator) for indicator in INDICATORS}
+INDICATOR_TABLES = Table(
+    "indicators",
+    ", ".join(f"{name} {kind}" for name, kind in (STACKED_TYPES | _BOOKKEEPING_TYPES).items()),
+    merge=_merge_rows,
+    partition_by=("indicator",),
+)
 
 
 class IndicatorStore(Store):
@@ -86,74 +96,79 @@ class IndicatorStore(Store):
     def export(self, reports: DataFrame, rules: Rules = BATCH) -> None:
         """Replace the tables, in one step. Merged deliveries and corrections vanish with them."""
         base = self.snapshot()
-        with cached(tally_for(reports, rules, self.indicators)) as tallies:
-            contents = self._rows_to_store(tallies, rules, base)
-            sized = {table: rows.hint("rebalance") for table, rows in contents.items()}
-            self.commit(base, replace=sized, forget_deliveries=True)
+        rows = _stamped(compute_indicators(reports, rules, self.indicators), base, "changed_in")
+        self.commit(base, replace={INDICATOR_TABLES: rows}, forget_deliveries=True)
 
     def merge(self, reports: DataFrame, delivery: Delivery, rules: Rules = LIVE) -> None:
         """Upsert a delivery's counts and sums. An empty or repeated delivery changes nothing.
 
-        From the first merge on, all means are running means, also those of untouched keys.
+        The first delivery after an export turns all means into running means, also those of keys
+        that it doesn't touch, so that one ranking never mixes the two kinds.
         """
         base = self.snapshot()
-        if base.contains(delivery):
+        if base.contains(delivery) or reports.isEmpty():
             return
-        with cached(tally_for(reports, rules, self.indicators)) as tallies:
-            if tallies.count():
-                self.commit(base, add=self._rows_to_store(tallies, rules, base), delivery=delivery)
+        added = compute_indicators(reports, replace(rules, running_means=True), self.indicators)
+        rows = _stamped(added, base, "changed_in")
+        if base.has(INDICATOR_TABLES) and not base.deliveries:
+            rows = _merge_rows(union_all([_with_running_means(base.read(INDICATOR_TABLES)), rows]))
+            self.commit(base, replace={INDICATOR_TABLES: rows}, delivery=delivery)
+        else:
+            self.commit(base, add={INDICATOR_TABLES: rows}, delivery=delivery)
 
     def correct(self, requests: DataFrame) -> None:
-        """Apply the valid requests and keep the rest with their reason. Other tables stay as is."""
-        base = self.snapshot()
-        with cached(overrides.check_requests(requests)) as checked:
-            corrected = {}
-            for kind in overrides.OVERRIDE_TYPES:
-                table = TABLES[kind.indicator]
-                corrected[table] = overrides.override(base.read(table), checked, kind)
-            rejected = {REJECTED_REQUESTS: overrides.rejected_requests(checked)}
-            self.commit(base, replace=corrected, add=rejected)
-
-    def tables(self, rules: Rules | None = None, also: Sequence[str] = ()) -> IndicatorTables:
-        """The tables as of one commit, with no storage-only columns but those in ``also``.
-
-        The rules decide whether the counts and sums behind the means are shown. By default they
-        are once a delivery has been merged.
+        """Apply the valid requests and keep the rest with their reason.
+
+        Only the corrected rows are written. Requests that were applied before change nothing.
         """
-        snapshot = self.snapshot()
-        rules = rules or (LIVE if snapshot.deliveries else BATCH)
-        return {
-            indicator: indicator.shown(snapshot.read(TABLES[indicator]), rules, *also)
-            for indicator in self.indicators
+        base = self.snapshot()
+        stored = base.read(INDICATOR_TABLES)
+        checked = materialize(overrides.check_requests(requests))
+        upserted = union_all(
+            overrides.override(stored.where(kind.indicator.owns_row()), checked, kind).withColumn(
+                "indicator", F.lit(kind.indicator.name)
+            )
+            for kind in overrides.OVERRIDE_TYPES
+        )
+        changes = {
+            INDICATOR_TABLES: _stamped(upserted.where("corrected"), base, "changed_in", "corrected_in"),
+            REJECTED_REQUESTS: overrides.rejected_requests(checked),
         }
+        self.commit(base, add=changes, compact=False)
+
+    def rules(self) -> Rules:
+        """The rules that the stored means follow: the live ones once a delivery has been merged."""
+        return LIVE if self.snapshot().deliveries else BATCH
+
+    def stacked(self) -> DataFrame:
+        """All tables as of one commit, with every stored column."""
+        return self.read(INDICATOR_TABLES)
+
+    def table(self, indicator: Indicator, rules: Rules | None = None) -> DataFrame:
+        """One table, with the columns that readers see."""
+        return indicator.pick(self.stacked(), rules or self.rules())
+
+    def tables(self, rules: Rules | None = None) -> DataFrame:
+        """All tables stacked, with the columns that readers see."""
+        return self.stacked().select(*shown_columns(rules or self.rules(), self.indicators))
 
-    def changes_since(self, earlier: Snapshot, indicator: Indicator) -> DataFrame:
-        """A table, with what the merges after an earlier snapshot did to each row.
+    def changes_since(self, earlier: Snapshot) -> DataFrame:
+        """All tables stacked, with what has happened to each row since an earlier snapshot.
 
-        ``previous_value`` is the indicator's value back then, and ``merge_action`` is
-        ``inserted``, ``updated`` or ``kept``.
+        ``previous_value`` is the row's ranking value back then, as a double, and ``merge_action``
+        is ``inserted``, ``updated`` or ``kept``.
         """
-        table = TABLES[indicator]
-        before = earlier.read(table).select(
-            *indicator.keys, F.col(indicator.value).alias("previous_value"), F.lit(True).alias("was")
+        before = earlier.read(INDICATOR_TABLES).select(
+            *STACKED_KEY, indicator_value().alias("previous_value"), F.lit(True).alias("existed")
         )
         action = (
-            F.when(F.col("was").isNull(), "inserted")
-            .when(F.col(_CHANGED_IN) > earlier.version, "updated")
+            F.when(F.col("existed").isNull(), "inserted")
+            .when(F.col("changed_in") > earlier.version, "updated")
             .otherwise("kept")
         )
-        compared = join_on(self.read(table), before, indicator.keys, "left")
-        return compared.select(*indicator.columns, "previous_value", action.alias("merge_action"))
-
-    def _rows_to_store(
-        self, tallies: DataFrame, rules: Rules, base: Snapshot
-    ) -> dict[Table, DataFrame]:
-        fresh = {_CHANGED_IN: F.lit(base.version + 1)}
-        uncorrected = {name: F.lit(None).cast(kind) for name, kind in _CORRECTION_TYPES.items()}
-        uncorrected["corrected"] = F.lit(False)
-        return {
-            TABLES[indicator]: indicator.from_tallies(tallies, rules).withColumns(
-                fresh | uncorrected if indicator in _CORRECTABLE else fresh
-            )
-            for indicator in self.indicators
-        }
+        compared = join_on(self.stacked(), before, STACKED_KEY, "left")
+        return compared.select(*STACKED_TYPES, "previous_value", action.alias("merge_action"))
+
+
+def _stamped(rows: DataFrame, base: Snapshot, *columns: str) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(columns, F.lit(base.version + 1)))

@@ -29,7 +29,7 @@ def file_reports(store: Store, reports: DataFrame, origin: str, delivery: Delive
     )
     # Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
     by_month = normalize(rows, ORIGIN_RULES[origin]).hint("rebalance", "report_month")
-    store.add_once(delivery, {REPORTS_BY_MONTH: by_month})
+    store.add_once(delivery, {REPORTS_BY_MONTH: by_month}, compact=False)
 
 
 def read_month(store: Store, month: str | None) -> DataFrame:

@@ -3,34 +3,32 @@
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame
+
 from sidewatch.jobs.indicator_store import IndicatorStore
 from sidewatch.operators import serving
-from sidewatch.operators.indicators import Indicator
 from sidewatch.storage.connectors import Connector
-from sidewatch.storage.files import Folder
-from sidewatch.storage.parallel import run_together
+from sidewatch.storage.scratch import materialize
 
 
-def publish_json(store: IndicatorStore, folder: str) -> str:
+def publish_json(store: IndicatorStore, folder: str) -> tuple[str, DataFrame]:
     """Write each endpoint's records as JSON Lines, in served order, for any web server to serve.
 
-    Every call makes a new edition, ``<folder>/<time>-<id>/<endpoint>/``, and returns its path.
-    Editions sort by time, and one is complete when it holds a ``_SUCCESS`` file.
-    """
-    name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
-    edition = Folder(store.spark, f"{folder}/{name}")
-    lists = serving.served_lists(store.tables())
-
-    def write(indicator: Indicator) -> None:
-        records = lists[indicator].orderBy("position").drop("position")
-        records.write.json(edition / serving.ENDPOINTS[indicator], ignoreNullFields=False)
+    Every call makes a new edition, ``<folder>/<time>-<id>/``, with one file in each folder
+    ``endpoint=<name>``. Editions sort by time, and one is complete when it holds ``_SUCCESS``.
 
-    run_together(store.spark, write, lists)
-    edition.create_text("_SUCCESS", "")
-    return edition.path
+    Returns:
+        The edition's path, and the published records with their endpoint, position and key.
+    """
+    edition = f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
+    records = materialize(serving.json_records(serving.served_lists(store.stacked()), store.rules()))
+    in_order = records.repartition("endpoint").sortWithinPartitions("endpoint", "position")
+    in_order.select("endpoint", "record").write.partitionBy("endpoint").text(edition)
+    return edition, records
 
 
 def publish_to_database(store: IndicatorStore, database: Connector) -> None:
     """Replace the database's copy of each whole table. A failed write fails the job."""
-    for indicator, rows in store.tables().items():
-        database.replace(indicator.name, rows)
+    stacked, rules = store.stacked(), store.rules()
+    for indicator in store.indicators:
+        database.replace(indicator.name, indicator.pick(stacked, rules))

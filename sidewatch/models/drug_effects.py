@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions.grading import has_valid_score
+from sidewatch.models.additive import IDENTITY, AdditiveModel, collapse
 from sidewatch.operators.combine import join_on
 from sidewatch.operators.normalize import complete_rows
 from sidewatch.schema import PAIR
-from sidewatch.storage.scratch import materialize
 
 
 def adjusted_seriousness(reports: DataFrame, sweeps: int = 10, damping: float = 10) -> DataFrame:
@@ -22,27 +22,16 @@ def adjusted_seriousness(reports: DataFrame, sweeps: int = 10, damping: float =
         sweeps: How often first the event effects and then the drug effects are refitted.
         damping: Every effect is pulled towards 0 as if by this many more rows.
     """
-    pairs = materialize(
-        complete_rows(reports, *PAIR)
-        .where(has_valid_score())
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("rows"), F.sum("seriousness_score").alias("score_sum"))
+    terms = {("adverse_event",): damping, ("drug_name",): damping}
+    scored = complete_rows(reports, *PAIR).where(has_valid_score())
+    pairs = collapse(scored, terms, F.col("seriousness_score"))
+    model = AdditiveModel.fit(pairs, terms, IDENTITY, sweeps)
+    return (
+        join_on(pairs, model.effects[("drug_name",)], ["drug_name"])
+        .groupBy("drug_name")
+        .agg(
+            F.sum("rows").alias("scored_rows"),
+            (F.sum("label_sum") / F.sum("rows")).alias("avg_seriousness"),
+            (model.intercept + F.max("effect")).alias("adjusted_seriousness"),
+        )
     )
-    plain_mean = F.sum("score_sum") / F.sum("rows")
-    overall_mean = F.lit(pairs.agg(plain_mean).first()[0])
-
-    def refit(key: str, with_other_effect: DataFrame) -> DataFrame:
-        residual = F.col("score_sum") - F.col("rows") * (overall_mean + F.col("effect"))
-        effect = F.sum(residual) / (F.sum("rows") + damping)
-        return with_other_effect.groupBy(key).agg(effect.alias("effect"))
-
-    drugs = pairs.groupBy("drug_name").agg(
-        F.sum("rows").alias("scored_rows"), plain_mean.alias("avg_seriousness")
-    )
-    drug_effects = drugs.select("drug_name", F.lit(0.0).alias("effect"))
-    for _ in range(sweeps):
-        event_effects = refit("adverse_event", join_on(pairs, drug_effects, ["drug_name"]))
-        drug_effects = materialize(refit("drug_name", join_on(pairs, event_effects, ["adverse_event"])))
-
-    adjusted = (overall_mean + F.col("effect")).alias("adjusted_seriousness")
-    return join_on(drugs, drug_effects, ["drug_name"]).select(*drugs.columns, adjusted)

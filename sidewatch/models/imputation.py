@@ -1,36 +1,33 @@
-"""Fill missing and out-of-range seriousness scores with a ridge regression's prediction."""
+"""Fill missing and out-of-range seriousness scores, which the live means take as 0 or at face value."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions.grading import HIGHEST_SCORE, LOWEST_SCORE, has_valid_score
-from sidewatch.models.features import as_categories, fit_ridge
+from sidewatch.models.additive import IDENTITY, AdditiveModel, clip, collapse
+from sidewatch.storage.store import Store
 
-FEATURES = ("severity", "adverse_event", "age_group", "outcome")
+MODEL_NAME = "seriousness_model"
 
+# The terms and their damping. The outcome mainly helps where the severity is missing or unknown.
+TERMS = {("severity",): 0.1, ("adverse_event",): 8, ("age_group",): 20, ("severity", "outcome"): 5}
 
-def train(reports: DataFrame, model_path: str, penalty: float = 3) -> None:
-    """Learn from all reports with a valid score, and save the model to a new folder."""
-    examples = reports.where(has_valid_score()).withColumnRenamed("seriousness_score", "label")
-    learner = LinearRegression(solver="l-bfgs", maxIter=50, tol=1e-5)
-    fit_ridge(examples, FEATURES, learner, penalty).save(model_path)
 
+def train(reports: DataFrame, store: Store) -> None:
+    """Learn from all reports with a valid score, and replace the stored model."""
+    cells = collapse(reports.where(has_valid_score()), TERMS, F.col("seriousness_score"))
+    AdditiveModel.fit(cells, TERMS, IDENTITY).save(store, MODEL_NAME)
 
-def fill_scores(feed: DataFrame, model_path: str) -> DataFrame:
-    """Each line's ``predicted_score`` by the saved model, and ``filled_score``: its own if valid."""
-    lines = feed.select("line_id", "seriousness_score", *as_categories(FEATURES))
-    predicted = F.least(F.greatest("prediction", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
+
+def fill_scores(feed: DataFrame, store: Store) -> DataFrame:
+    """Each line's ``predicted_score`` by the stored model, and ``filled_score``: its own if valid."""
+    scored = AdditiveModel.load(store, MODEL_NAME, TERMS, IDENTITY).predict(feed)
+    predicted = clip(F.col("prediction"), LOWEST_SCORE, HIGHEST_SCORE)
     filled = F.when(has_valid_score(), F.col("seriousness_score")).otherwise(predicted)
-    return (
-        PipelineModel.load(model_path)
-        .transform(lines)
-        .select(
-            "line_id",
-            "seriousness_score",
-            (~has_valid_score()).alias("imputed"),
-            predicted.alias("predicted_score"),
-            filled.alias("filled_score"),
-        )
+    return scored.select(
+        "line_id",
+        "seriousness_score",
+        (~has_valid_score()).alias("imputed"),
+        predicted.alias("predicted_score"),
+        filled.alias("filled_score"),
     )

@@ -1,32 +1,36 @@
-"""How likely a report is to end in hospital: a logistic regression, for triage of incoming reports."""
+"""How likely a report is to end in hospital, for the triage of incoming reports."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions.grading import in_hospital_any_case
-from sidewatch.models.features import as_categories, fit_ridge
+from sidewatch.models.additive import LOGIT, AdditiveModel, collapse
 from sidewatch.operators.normalize import complete_rows
-
-FEATURES = ("severity", "seriousness_score", "adverse_event", "age_group", "source_type")
-
-# No report is ever called certain, even if the archive has only one kind of outcome.
-_LEAST_DOUBT = 1e-6
-
-
-def train(reports: DataFrame, model_path: str, penalty: float = 10) -> None:
-    """Learn from all reports with an outcome, and save the model to a new folder."""
-    examples = complete_rows(reports, "outcome").withColumn("label", in_hospital_any_case().cast("int"))
-    learner = LogisticRegression(family="binomial", maxIter=50, tol=1e-5)
-    fit_ridge(examples, FEATURES, learner, penalty).save(model_path)
-
-
-def score(feed: DataFrame, model_path: str) -> DataFrame:
-    """Each line's ``probability`` by the saved model, next to its own outcome where it is known."""
-    lines = feed.select("line_id", in_hospital_any_case().alias("hospitalized"), *as_categories(FEATURES))
-    probability = vector_to_array("probability")[1]
-    bounded = F.least(F.greatest(probability, F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
-    scored = PipelineModel.load(model_path).transform(lines)
-    return scored.select("line_id", "hospitalized", bounded.alias("probability"))
+from sidewatch.storage.store import Store
+
+MODEL_NAME = "triage_model"
+
+# The terms and their damping. The score is read within its severity, because it matters most where
+# the label says least. Events are many and their effects small, so they are damped hardest.
+TERMS = {
+    ("severity", "seriousness_score"): 3,
+    ("source_type",): 10,
+    ("age_group",): 10,
+    ("adverse_event",): 200,
+}
+
+
+def train(reports: DataFrame, store: Store) -> None:
+    """Learn from all reports with an outcome, and replace the stored model."""
+    cells = collapse(complete_rows(reports, "outcome"), TERMS, in_hospital_any_case())
+    AdditiveModel.fit(cells, TERMS, LOGIT).save(store, MODEL_NAME)
+
+
+def score(feed: DataFrame, store: Store) -> DataFrame:
+    """Each line's ``probability`` by the stored model, next to its own outcome where it is known."""
+    scored = AdditiveModel.load(store, MODEL_NAME, TERMS, LOGIT).predict(feed)
+    return scored.select(
+        "line_id",
+        in_hospital_any_case().alias("hospitalized"),
+        F.col("prediction").alias("probability"),
+    )

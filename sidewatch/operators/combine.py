@@ -22,6 +22,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*twins.values())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that each cause much work. Spark goes by bytes, and would use few tasks."""
+    return rows.repartition(shuffle_tasks(rows), *keys)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks into which the session divides a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, by column name. Columns that a table lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
@@ -46,8 +56,6 @@ def group_by_levels(
     The column ``label`` names each row's level, which tells a null key from one left out.
     """
     keys = list(dict.fromkeys(key for level in levels.values() for key in level))
-    if len(levels) == 1:
-        return rows.groupBy(*keys).agg(F.lit(*levels).alias(label), *aggregates)
 
     def grouping_id(level: Sequence[str]) -> int:
         return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in level)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidewatch.operators.combine import join_on
+from sidewatch.operators.combine import join_on, shuffle_tasks
 from sidewatch.operators.ranking import first_per_group
 from sidewatch.storage.scratch import materialize
 
@@ -47,7 +47,7 @@ def nearest_neighbours(vectors: DataFrame, k: int, block_items: int = BLOCK_ITEM
         .agg(F.collect_list(F.struct("seat", "weight")).alias("cells"))
     )
     tiles = strips.join(strips.toDF("feature", "other_block", "other_cells"), "feature")
-    tasks = min(blocks**2, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(blocks**2, shuffle_tasks(vectors))
     best_per_tile = (
         tiles.drop("feature")
         .repartition(tasks, "block", "other_block")

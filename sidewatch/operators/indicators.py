@@ -2,16 +2,18 @@
 
 Throughout, text compares exactly, null is a key like any other, and counts skip rows without a
 report id but count a repeated id each time.
+
+Several indicators travel together *stacked*: in one DataFrame whose column ``indicator`` names each
+row's table, with nulls in the columns that a table lacks. One Spark job then handles them all.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions.grading import risk_score
-from sidewatch.operators.combine import stack
 from sidewatch.operators.normalize import hospital_reports, severe_reports
 from sidewatch.operators.tallies import GRAIN_KEYS, tally
 from sidewatch.rules import BATCH, Rules
@@ -19,11 +21,10 @@ from sidewatch.rules import BATCH, Rules
 SCORE_SUM = "seriousness_sum"
 RISK_SCORE = "custom_risk_score"
 
-# Every column that an indicator can have, in the order in which stacked tables show them.
-COLUMN_TYPES = {
-    "drug_name": "string",
-    "adverse_event": "string",
-    "report_month": "string",
+KEY_COLUMNS = ("drug_name", "adverse_event", "report_month")
+STACKED_KEY = ("indicator", *KEY_COLUMNS)
+STACKED_TYPES = {
+    **dict.fromkeys(STACKED_KEY, "string"),
     "total_reports": "bigint",
     "severe_reports": "bigint",
     "event_count": "bigint",
@@ -35,6 +36,9 @@ COLUMN_TYPES = {
     SCORE_SUM: "double",
 }
 
+# The sum and count behind a mean are only shown together with running means.
+_BEHIND_THE_MEANS = (SCORE_SUM, "report_count")
+
 _SCOPES = {"severe": severe_reports, "hospital": hospital_reports}
 
 
@@ -45,68 +49,45 @@ class Indicator:
     Attributes:
         name: The name of its table.
         grain: What it has one row for; see ``GRAIN_KEYS``.
-        counts: Its count columns, each with the tally measure that it shows.
+        totals: Its columns that add up across deliveries, each with its tally measure.
         value: The column by which it is ranked and plotted.
         scope: ``severe`` or ``hospital`` if only keys with such rows appear.
-        mean: The column for the mean seriousness, if it has one.
-        batch_hides: Counts that are only shown together with running means.
+        mean: The column for the mean seriousness. The totals are then a count and the score sum.
     """
 
     name: str
     grain: str
-    counts: Mapping[str, str]
+    totals: Mapping[str, str]
     value: str
     scope: str | None = None
     mean: str | None = None
-    batch_hides: tuple[str, ...] = ()
 
     @property
     def keys(self) -> tuple[str, ...]:
         """The columns that identify a row."""
         return GRAIN_KEYS[self.grain]
 
-    @property
-    def totals(self) -> tuple[str, ...]:
-        """The columns that can be added up across deliveries."""
-        return (*self.counts, SCORE_SUM) if self.mean else tuple(self.counts)
+    def columns(self, rules: Rules) -> list[str]:
+        """The columns that readers see under the rules."""
+        hidden = () if rules.running_means else _BEHIND_THE_MEANS
+        own = dict.fromkeys((*self.keys, *self.totals, self.mean or self.value, self.value))
+        return [name for name in own if name not in hidden]
 
-    @property
-    def columns(self) -> tuple[str, ...]:
-        """The keys, the totals and what is derived from them."""
-        derived = (self.mean, self.value) if self.mean else ()
-        return tuple(dict.fromkeys((*self.keys, *self.totals, *derived)))
+    def owns_row(self) -> Column:
+        """Whether a stacked row belongs to this indicator."""
+        return F.expr(f"indicator = '{self.name}'")
 
-    def shown(self, rows: DataFrame, rules: Rules, *also: str) -> DataFrame:
-        """The rows with the columns that readers see under the rules, and any others named."""
-        hidden = () if rules.running_means else (SCORE_SUM, *self.batch_hides)
-        return rows.select(*(name for name in self.columns if name not in hidden), *also)
+    def pick(self, stacked: DataFrame, rules: Rules) -> DataFrame:
+        """This indicator's own table out of stacked rows."""
+        return stacked.where(self.owns_row()).select(*self.columns(rules))
 
     def compute(self, reports: DataFrame, rules: Rules = BATCH) -> DataFrame:
         """This indicator alone. Only the columns and rows that it needs are read."""
         in_scope = _SCOPES[self.scope](reports, rules) if self.scope else reports
-        return self.shown(self.from_tallies(tally(in_scope, rules, [self.grain]), rules), rules)
-
-    def from_tallies(self, tallies: DataFrame, rules: Rules) -> DataFrame:
-        """This indicator with all its ``columns``, from tallies that include its grain."""
-        rows = tallies.where(F.col("grain") == self.grain)
-        if self.scope:
-            rows = rows.where(F.col(f"n_{self.scope}_rows") > 0)
-        rows = rows.withColumnsRenamed({measure: name for name, measure in self.counts.items()})
-        if self.mean:
-            rows = rows.withColumn(SCORE_SUM, F.col("score_sum").cast("double"))
-            over_scores = F.try_divide(SCORE_SUM, "n_scored")
-            rows = self.with_mean(rows, self.running_mean() if rules.running_means else over_scores)
-        return rows.select(*self.columns)
-
-    def running_mean(self) -> Column:
-        """The score sum over the number of reports, 0 without reports."""
-        (count,) = self.counts
-        return F.coalesce(F.try_divide(SCORE_SUM, count), F.lit(0.0))
-
-    def with_mean(self, totals: DataFrame, mean: Column) -> DataFrame:
-        """Add the mean to the totals, and the risk score if this indicator has one."""
-        rows = totals.withColumn(self.mean, mean)
-        return rows.withColumn(RISK_SCORE, risk_score()) if self.value == RISK_SCORE else rows
+        totals = (_typed(measure, name) for name, measure in self.totals.items())
+        rows = tally(in_scope, rules, [self.grain]).selectExpr(*self.keys, "n_scored", *totals)
+        named = rows.withColumn("indicator", F.lit(self.name))
+        return with_means(named, [self], rules.running_means).select(*self.columns(rules))
 
 
 REPORTED_DRUGS = Indicator(
@@ -126,10 +107,9 @@ FREQUENT_EVENTS = Indicator(
 SERIOUS_EVENTS = Indicator(
     "severe_adverse_events",
     "event",
-    {"report_count": "n_reports"},
+    {"report_count": "n_reports", SCORE_SUM: "score_sum"},
     value="avg_seriousness_score",
     mean="avg_seriousness_score",
-    batch_hides=("report_count",),
 )
 # Severe rows count here even without an id, so a month's severe count can exceed its total.
 MONTHS = Indicator(
@@ -141,7 +121,7 @@ MONTHS = Indicator(
 DRUG_RISK = Indicator(
     "drug_risk_scores",
     "drug",
-    {"total_reports": "n_reports"},
+    {"total_reports": "n_reports", SCORE_SUM: "score_sum"},
     value=RISK_SCORE,
     mean="avg_seriousness",
 )
@@ -163,19 +143,62 @@ INDICATORS = (
     HOSPITAL_PAIRS,
 )
 COUNT_INDICATORS = (REPORTED_DRUGS, SEVERE_DRUGS, FREQUENT_EVENTS, HOSPITAL_PAIRS)
+TOTAL_COLUMNS = tuple(dict.fromkeys(name for each in INDICATORS for name in each.totals))
+DERIVED_COLUMNS = (SERIOUS_EVENTS.mean, DRUG_RISK.mean, RISK_SCORE)
+
+
+def compute_indicators(
+    reports: DataFrame, rules: Rules = BATCH, indicators: Sequence[Indicator] = INDICATORS
+) -> DataFrame:
+    """The indicators stacked, with all ``STACKED_TYPES``, from one scan and one shuffle."""
+    grains = list(dict.fromkeys(each.grain for each in indicators))
+    tallies = tally(reports, rules, grains, all_pairs=False)
+
+    def name_if_covered(each: Indicator) -> str:
+        in_scope = f" AND n_{each.scope}_rows > 0" if each.scope else ""
+        return f"if(grain = '{each.grain}'{in_scope}, '{each.name}', NULL)"
+
+    names = ", ".join(map(name_if_covered, indicators))
+    rows = tallies.selectExpr("*", f"explode(array({names})) AS indicator")
+
+    def source_of(name: str) -> str:
+        cases = [f"WHEN '{i.name}' THEN {i.totals[name]}" for i in indicators if name in i.totals]
+        if cases:
+            return f"CASE indicator {' '.join(cases)} END"
+        return name if name in rows.columns else "NULL"
+
+    columns = (_typed(source_of(name), name) for name in STACKED_TYPES)
+    totals = rows.where("indicator IS NOT NULL").selectExpr(*columns, "n_scored")
+    return with_means(totals, indicators, rules.running_means).drop("n_scored")
+
+
+def with_means(totals: DataFrame, indicators: Sequence[Indicator], running: bool = True) -> DataFrame:
+    """Derive the means and the risk score from stacked totals. See ``Rules.running_means``."""
+    for each in indicators:
+        if each.mean:
+            count, _ = each.totals
+            running_mean = f"if({count} = 0, 0D, try_divide({SCORE_SUM}, {count}))"
+            mean = running_mean if running else f"try_divide({SCORE_SUM}, n_scored)"
+            totals = totals.withColumn(each.mean, F.when(each.owns_row(), F.expr(mean)))
+    return totals.withColumn(RISK_SCORE, risk_score()) if DRUG_RISK in indicators else totals
+
+
+def by_indicator(column_of: Callable[[Indicator], Column]) -> Column:
+    """For stacked rows: a column that is defined for each indicator in its own way."""
+    return F.coalesce(*(F.when(each.owns_row(), column_of(each)) for each in INDICATORS))
+
 
-IndicatorTables = Mapping[Indicator, DataFrame]
+def indicator_value() -> Column:
+    """For stacked rows: the value by which the row's indicator is ranked, as a double."""
+    cases = " ".join(f"WHEN '{each.name}' THEN double({each.value})" for each in INDICATORS)
+    return F.expr(f"CASE indicator {cases} END")
 
 
-def tally_for(reports: DataFrame, rules: Rules, indicators: Sequence[Indicator]) -> DataFrame:
-    """The tallies that the indicators need, from one pass over the reports."""
-    grains = list(dict.fromkeys(indicator.grain for indicator in indicators))
-    tallies = tally(reports, rules, grains)
-    return tallies.where((F.col("grain") != "pair") | (F.col("n_hospital_rows") > 0))
+def shown_columns(rules: Rules, indicators: Sequence[Indicator] = INDICATORS) -> list[str]:
+    """The stacked columns that readers see of the indicators under the rules."""
+    shown = {"indicator"}.union(*(each.columns(rules) for each in indicators))
+    return [name for name in STACKED_TYPES if name in shown]
 
 
-def stack_indicators(tables: IndicatorTables) -> DataFrame:
-    """The tables on top of each other, told apart by ``indicator``."""
-    rows = stack({indicator.name: table for indicator, table in tables.items()}, "indicator")
-    ordered = dict.fromkeys(("indicator", *COLUMN_TYPES, *rows.columns))
-    return rows.select(*(name for name in ordered if name in rows.columns))
+def _typed(expression: str, name: str) -> str:
+    return f"CAST({expression} AS {STACKED_TYPES[name]}) AS {name}"

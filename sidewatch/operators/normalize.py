@@ -20,8 +20,8 @@ def complete_rows(rows: DataFrame, *required: str) -> DataFrame:
 
 def with_month(reports: DataFrame, rules: Rules = BATCH) -> DataFrame:
     """The reports with a readable date, and their ``month`` as a running number."""
-    month = month_number(rules.read_date("report_date"))
-    return complete_rows(reports.withColumn("month", month), "month")
+    day = rules.read_date("report_date")
+    return reports.where(day.isNotNull()).withColumn("month", month_number(day))
 
 
 def severe_reports(reports: DataFrame, rules: Rules = BATCH) -> DataFrame:

@@ -8,7 +8,7 @@ A request's payload is one of these JSON objects, with numbers as numbers or as
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions.text import (
@@ -59,7 +59,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
         "severe_reports": strict_integer(text["severe_reports"], "bigint"),
     }
 
-    def fault(kind: OverrideType, unreadable: str):
+    def fault(kind: OverrideType, unreadable: str) -> Column:
         reason = F.when(is_blank(text[kind.key]), "missing_field")
         for name in kind.values:
             reason = reason.when(text[name].isNull(), "missing_field")
@@ -103,18 +103,27 @@ def winning_requests(checked: DataFrame, kind: OverrideType) -> DataFrame:
 def override(table: DataFrame, checked: DataFrame, kind: OverrideType) -> DataFrame:
     """Upsert the winning requests of one type into its indicator table.
 
-    Only the requested columns change, and an unseen key is inserted with nothing else. Changed
-    rows are marked ``corrected`` and name their request in ``request_id`` and ``received_at``. If
-    the table has these columns from an earlier run, only a newer request changes a row again.
+    Only the requested columns change, and an unseen key is inserted with nothing else. The rows
+    that change are marked ``corrected`` and name their request in ``request_id`` and
+    ``received_at``. If the table has those two from an earlier run, only a newer request applies.
     """
-    winners = winning_requests(checked, kind).withColumn("corrected", F.lit(True))
-    changed = ("received_at", "request_id", "corrected", *kind.values)
+    winners = winning_requests(checked, kind)
+    changed = ("received_at", "request_id", *kind.values)
     proposals = winners.select(kind.key, F.struct(*changed).alias("proposal"))
     standing = table.unionByName(winners.limit(0), allowMissingColumns=True)
 
-    proposal = F.col("proposal")
-    is_newer = F.struct("proposal.received_at", "proposal.request_id") > F.struct(*changed[:2])
-    applies = proposal.isNotNull() & (F.col("request_id").isNull() | is_newer)
-    updates = {name: F.when(applies, proposal[name]).otherwise(F.col(name)) for name in changed}
-    upserted = join_on(standing, proposals, [kind.key], "full").withColumns(updates)
-    return upserted.drop("proposal").fillna({"corrected": False})
+    applies = F.expr(
+        "proposal IS NOT NULL AND (request_id IS NULL"
+        " OR (proposal.received_at, proposal.request_id) > (received_at, request_id))"
+    )
+    updates = {name: F.expr(f"if(corrected, proposal.{name}, {name})") for name in changed}
+    matched = join_on(standing, proposals, [kind.key], "full").withColumn("corrected", applies)
+    return matched.withColumns(updates).drop("proposal")
+
+
+def capped_sum(name: str) -> Column:
+    """Aggregate: a sum that stops at the largest 64-bit integer instead of failing.
+
+    A request may set a count to that very number, and must not stop the job that adds to it.
+    """
+    return F.expr(f"if(count({name}) = 0, NULL, coalesce(try_sum({name}), {2**63 - 1})) AS {name}")

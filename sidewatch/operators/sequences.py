@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sidewatch.operators.combine import join_on
+from sidewatch.operators.combine import join_on, shuffle_tasks
 from sidewatch.storage.scratch import materialize
 
 LONG_SEQUENCE_ROWS = 100_000
@@ -65,7 +65,7 @@ class Sequences:
 
         The rows are sampled first, so materialize them if they are costly to compute.
         """
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(rows)
         fraction = min(_SAMPLED_PER_LONG_SEQUENCE / long_rows, 1.0)
         lengths = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
         longest, total = lengths.agg(F.max("count"), F.sum("count")).first()

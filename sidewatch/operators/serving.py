@@ -6,19 +6,21 @@ All results are small: six rankings of fixed length, and one row per month.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidewatch.operators.combine import stack
 from sidewatch.operators.indicators import (
     DRUG_RISK,
     FREQUENT_EVENTS,
     HOSPITAL_PAIRS,
+    KEY_COLUMNS,
     MONTHS,
     REPORTED_DRUGS,
     SERIOUS_EVENTS,
     SEVERE_DRUGS,
     Indicator,
-    IndicatorTables,
+    by_indicator,
+    indicator_value,
 )
-from sidewatch.operators.ranking import top_k
+from sidewatch.operators.ranking import first_per_group, highest_first, top_k
+from sidewatch.rules import Rules
 
 LIST_LENGTH = 10
 REPORT_PAIRS = 15
@@ -35,61 +37,66 @@ ENDPOINTS = {
     MONTHS: "temporal-data",
 }
 
-_KEYS = ("drug_name", "adverse_event", "report_month")
 
-
-def served_list(indicator: Indicator, rows: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+def served_list(indicator: Indicator, table: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """An indicator's leading rows with their ``position``. Months come whole, oldest first."""
     if indicator is MONTHS:
         position = F.row_number().over(Window.orderBy(F.asc_nulls_first("report_month")))
-        return rows.select(position.alias("position"), "*")
-    return top_k(rows, indicator.value, indicator.keys, length)
+        return table.select(position.alias("position"), "*")
+    return top_k(table, indicator.value, indicator.keys, length)
 
 
-def served_lists(tables: IndicatorTables, pairs: int = LIST_LENGTH) -> IndicatorTables:
-    """The served list of every table, with ``pairs`` entries for the hospitalization pairs."""
-    return {
-        indicator: served_list(indicator, rows, pairs if indicator is HOSPITAL_PAIRS else LIST_LENGTH)
-        for indicator, rows in tables.items()
-    }
+def served_lists(stacked: DataFrame, pairs: int = LIST_LENGTH) -> DataFrame:
+    """All served lists, stacked, with each row's ``value``. The list of pairs has ``pairs`` rows."""
+    valued = stacked.withColumn("value", indicator_value())
+    rankings = first_per_group(
+        valued.where(~MONTHS.owns_row()),
+        ["indicator"],
+        highest_first("value", KEY_COLUMNS),
+        max(pairs, LIST_LENGTH),
+    )
+    length = F.when(HOSPITAL_PAIRS.owns_row(), pairs).otherwise(LIST_LENGTH)
+    months = served_list(MONTHS, valued.where(MONTHS.owns_row()))
+    return rankings.where(F.col("position") <= length).unionByName(months)
 
 
-def json_records(lists: IndicatorTables) -> DataFrame:
-    """Every served row as a JSON object, with its endpoint, position and key."""
+def json_records(lists: DataFrame, rules: Rules) -> DataFrame:
+    """Every served row as a JSON object of the columns shown under the rules, nulls included."""
 
-    def with_record(rows: DataFrame) -> DataFrame:
-        members = F.struct(*rows.drop("position").columns)
-        return rows.withColumn("record", F.to_json(members, {"ignoreNullFields": "false"}))
+    def record(indicator: Indicator) -> Column:
+        return F.to_json(F.struct(*indicator.columns(rules)), {"ignoreNullFields": "false"})
 
-    records = {ENDPOINTS[indicator]: with_record(rows) for indicator, rows in lists.items()}
-    return stack(records, "endpoint").select("endpoint", "position", *_KEYS, "record")
+    endpoint = by_indicator(lambda indicator: F.lit(ENDPOINTS[indicator])).alias("endpoint")
+    return lists.select(endpoint, "position", *KEY_COLUMNS, by_indicator(record).alias("record"))
 
 
-def chart_series(lists: IndicatorTables) -> DataFrame:
+def chart_series(lists: DataFrame) -> DataFrame:
     """One row per chart point. Each ranking is one series, and the months are two."""
 
-    def points(indicator: Indicator, rows: DataFrame) -> DataFrame:
-        series = list(indicator.counts) if indicator is MONTHS else [indicator.value]
-        values = [F.col(name).cast("double") for name in series]
-        labelled = rows.select("position", _label(indicator).alias("label"), *values)
-        return labelled.unpivot(["position", "label"], series, "series", "value")
+    def points(indicator: Indicator) -> Column:
+        series = indicator.totals if indicator is MONTHS else [indicator.value]
+        entries = ", ".join(f"'{name}', double({name})" for name in series)
+        return F.expr(f"map({entries})")
 
-    panels = {indicator.name: points(indicator, rows) for indicator, rows in lists.items()}
-    return stack(panels, "panel").select("panel", "series", "position", "label", "value")
+    labelled = lists.select(
+        F.col("indicator").alias("panel"),
+        "position",
+        by_indicator(_label).alias("label"),
+        F.explode(by_indicator(points)).alias("series", "value"),
+    )
+    return labelled.select("panel", "series", "position", "label", "value")
 
 
-def report_sections(lists: IndicatorTables) -> DataFrame:
+def report_sections(lists: DataFrame) -> DataFrame:
     """The entries of the readers' report: each ranking, and the earliest twelve months."""
-
-    def entries(indicator: Indicator, rows: DataFrame) -> DataFrame:
-        if indicator is MONTHS:
-            earliest = rows.where(F.col("position") <= REPORT_MONTHS)
-            rows = earliest.withColumnRenamed("severe_reports", "monthly_severe")
-        return rows.withColumn("value", F.col(indicator.value).cast("double"))
-
-    sections = {indicator.name: entries(indicator, rows) for indicator, rows in lists.items()}
-    report = stack(sections, "section")
-    return report.select("section", "position", *_KEYS, "value", "monthly_severe")
+    is_month = MONTHS.owns_row()
+    return lists.where(~is_month | (F.col("position") <= REPORT_MONTHS)).select(
+        F.col("indicator").alias("section"),
+        "position",
+        *KEY_COLUMNS,
+        "value",
+        F.when(is_month, F.col("severe_reports")).alias("monthly_severe"),
+    )
 
 
 def _label(indicator: Indicator) -> Column:

@@ -6,11 +6,10 @@ micro-batch. Spark takes them before the shuffle, which is why a dominant drug c
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions.dates import month_number, month_number_text
-from sidewatch.operators.combine import group_by_levels
 from sidewatch.rules import Rules
 from sidewatch.schema import PAIR
 
@@ -41,6 +40,7 @@ def tally(
     rules: Rules,
     grains: Sequence[str] = tuple(GRAIN_KEYS),
     per: Sequence[str] = (),
+    all_pairs: bool = True,
 ) -> DataFrame:
     """Tally the reports at several grains, in one scan and one shuffle.
 
@@ -49,21 +49,37 @@ def tally(
         rules: How to read dates, severities and outcomes.
         grains: Names from ``GRAIN_KEYS``.
         per: Further columns to keep apart, such as the file that brought the rows.
+        all_pairs: If false, the pair grain covers only hospital rows. That is all the indicators
+            need of it, and spares the shuffle most of its keys.
 
     Returns:
-        The ``per`` columns, the grains' keys (null where unused), ``grain`` and the ``MEASURES``.
+        The ``per`` columns, ``grain``, the grains' keys (null where unused) and the ``MEASURES``.
     """
     graded = reports.withColumns(
         {
             "report_month": month_number(rules.read_date("report_date")),
-            "has_id": F.col("report_id").isNotNull(),
+            "has_id": F.expr("report_id IS NOT NULL"),
             "severe": rules.is_severe(),
             "hospital": rules.in_hospital(),
         }
     )
-    levels = {grain: (*per, *GRAIN_KEYS[grain]) for grain in grains}
-    measures = [F.expr(f"{expression} AS {name}") for name, expression in MEASURES.items()]
-    tallies = group_by_levels(graded, levels, "grain", measures)
+    keys = dict.fromkeys(key for grain in grains for key in GRAIN_KEYS[grain])
+    if len(grains) == 1:
+        rows = graded.withColumn("grain", F.lit(0))
+    else:
+        # Grouping sets would do, but can't leave some rows out of one set.
+        rows = graded.withColumn("grain", F.expr(f"explode(sequence(0, {len(grains) - 1}))"))
+        rows = rows.withColumns({key: _if_used(key, grains) for key in keys})
+    if "pair" in grains and not all_pairs:
+        rows = rows.where(f"grain <> {grains.index('pair')} OR hospital")
+
+    measures = (F.expr(f"{expression} AS {name}") for name, expression in MEASURES.items())
+    labels = {"grain": F.expr(f"array({', '.join(map(repr, grains))})[grain]")}
     if "month" in grains:
-        return tallies.withColumn("report_month", month_number_text(F.col("report_month")))
-    return tallies
+        labels["report_month"] = month_number_text(F.col("report_month"))
+    return rows.groupBy(*per, "grain", *keys).agg(*measures).withColumns(labels)
+
+
+def _if_used(key: str, grains: Sequence[str]) -> Column:
+    users = ", ".join(str(number) for number, grain in enumerate(grains) if key in GRAIN_KEYS[grain])
+    return F.expr(f"if(grain IN ({users}), {key}, NULL)")

@@ -10,10 +10,8 @@ from sidewatch.operators.indicators import (
     MONTHS,
     SERIOUS_EVENTS,
     Indicator,
-    IndicatorTables,
-    stack_indicators,
 )
-from sidewatch.operators.tallies import MEASURES, tally
+from sidewatch.operators.tallies import tally
 from sidewatch.rules import HANDOVER, LIVE
 from sidewatch.schema import PAIR
 from sidewatch.sources import tables
@@ -22,37 +20,39 @@ from sidewatch.storage.store import Delivery
 
 def microbatch_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and sums that each delivered file adds, at all four grains."""
-    tallies = tally(tables.feed(spark, data_dir), LIVE, per=["file_name"])
-    return tallies.select("file_name", "grain", *PAIR, "report_month", *MEASURES)
+    return tally(tables.feed(spark, data_dir), LIVE, per=["file_name"])
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four count tables after the merge, with the count before it and the count added."""
-
-    def counts(indicator: Indicator, changes: DataFrame) -> DataFrame:
-        merged, stored = F.col(indicator.value), F.col("previous_value")
-        added = F.when(F.col("merge_action") != "kept", merged - F.zeroifnull(stored))
-        rows = changes.select(*indicator.keys, stored, added, merged)
-        return rows.toDF(*indicator.keys, "stored_count", "added_count", "merged_count")
-
-    merges = _merge_feed(spark, data_dir, *COUNT_INDICATORS)
-    return stack_indicators({indicator: counts(indicator, rows) for indicator, rows in merges.items()})
+    merged = F.coalesce(*(indicator.value for indicator in COUNT_INDICATORS))
+    stored = F.col("previous_value").cast("bigint")
+    added = F.when(F.col("merge_action") != "kept", merged - F.zeroifnull(stored))
+    return _merge_feed(spark, data_dir, *COUNT_INDICATORS).select(
+        "indicator",
+        *PAIR,
+        stored.alias("stored_count"),
+        added.alias("added_count"),
+        merged.alias("merged_count"),
+    )
 
 
 def merge_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly table after the merge, in which late reports restate their own months."""
-    return _merge_feed(spark, data_dir, MONTHS)[MONTHS].drop("previous_value")
+    return _merge_feed(spark, data_dir, MONTHS).select(*MONTHS.columns(LIVE), "merge_action")
 
 
 def merge_event_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's running mean seriousness after the merge."""
-    return _merge_feed(spark, data_dir, SERIOUS_EVENTS)[SERIOUS_EVENTS].drop("previous_value")
+    changes = _merge_feed(spark, data_dir, SERIOUS_EVENTS)
+    return changes.select(*SERIOUS_EVENTS.columns(LIVE), "merge_action")
 
 
 def merge_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's risk score after the merge and before it."""
-    changes = _merge_feed(spark, data_dir, DRUG_RISK)[DRUG_RISK]
-    return changes.withColumnRenamed("previous_value", "previous_risk_score")
+    changes = _merge_feed(spark, data_dir, DRUG_RISK)
+    previous = F.col("previous_value").alias("previous_risk_score")
+    return changes.select(*DRUG_RISK.columns(LIVE), previous, "merge_action")
 
 
 def overwrite_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,19 +60,19 @@ def overwrite_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
     store = IndicatorStore.scratch(spark, indicators=[DRUG_RISK])
     store.merge(tables.feed(spark, data_dir), Delivery("feed"))
     store.export(tables.reports(spark, data_dir))
-    return store.tables()[DRUG_RISK]
+    return store.table(DRUG_RISK)
 
 
 def result_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's stored risk table as readers get it, without storage-only columns."""
     store = IndicatorStore.scratch(spark, indicators=[DRUG_RISK])
     store.merge(tables.feed(spark, data_dir), Delivery("feed"))
-    return store.tables(LIVE)[DRUG_RISK]
+    return store.table(DRUG_RISK, LIVE)
 
 
-def _merge_feed(spark: SparkSession, data_dir: str, *indicators: Indicator) -> IndicatorTables:
+def _merge_feed(spark: SparkSession, data_dir: str, *indicators: Indicator) -> DataFrame:
     store = IndicatorStore.scratch(spark, indicators=indicators)
     store.export(tables.reports(spark, data_dir), HANDOVER)
     archive_only = store.snapshot()
     store.merge(tables.feed(spark, data_dir), Delivery("feed"))
-    return {indicator: store.changes_since(archive_only, indicator) for indicator in indicators}
+    return store.changes_since(archive_only)

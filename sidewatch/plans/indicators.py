@@ -14,9 +14,10 @@ from sidewatch.operators.indicators import (
     REPORTED_DRUGS,
     SERIOUS_EVENTS,
     SEVERE_DRUGS,
+    compute_indicators,
 )
 from sidewatch.sources import tables
-from sidewatch.storage.scratch import scratch_folder
+from sidewatch.storage.scratch import materialize, scratch_folder
 from sidewatch.storage.store import Delivery, Store
 
 
@@ -92,7 +93,7 @@ def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_safety_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readers' report: the leading drugs, events and pairs, and the first twelve months."""
-    indicators = batch.compute_indicators(tables.reports(spark, data_dir))
+    indicators = materialize(compute_indicators(tables.reports(spark, data_dir)))
     return batch.safety_report(indicators, Store.scratch(spark))
 
 
@@ -100,12 +101,12 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's indicators, publish them as JSON, and list the served records."""
     store = IndicatorStore.scratch(spark)
     store.export(tables.reports(spark, data_dir))
-    publish_json(store, scratch_folder(spark, "endpoints"))
-    return serving.json_records(serving.served_lists(store.tables()))
+    _, records = publish_json(store, scratch_folder(spark, "endpoints"))
+    return records
 
 
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's chart series, from the stored live indicators of the whole feed."""
     store = IndicatorStore.scratch(spark)
     store.merge(tables.feed(spark, data_dir), Delivery("feed"))
-    return serving.chart_series(serving.served_lists(store.tables()))
+    return serving.chart_series(serving.served_lists(store.stacked()))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sidewatch.jobs.indicator_store import IndicatorStore
-from sidewatch.operators.indicators import DRUG_RISK, MONTHS, stack_indicators
 from sidewatch.rules import LIVE
 from sidewatch.sources import tables
 from sidewatch.sources.replay import replay
@@ -28,7 +27,7 @@ def stream_after_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, settings = _backfill(spark, data_dir)
     store, archive = IndicatorStore.scratch(spark), tables.reports(spark, data_dir)
     run_to_end(indicators.start_after_archive(archive, feed, store, settings))
-    return stack_indicators(store.tables(LIVE))
+    return store.tables(LIVE)
 
 
 def stream_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +35,7 @@ def stream_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, settings = _backfill(spark, data_dir)
     store, requests = Store.scratch(spark), replay(spark, data_dir, "override_requests")
     run_to_end(corrections.start_corrected_indicators(feed, requests, store, settings))
-    columns = dict.fromkeys(["indicator", *DRUG_RISK.keys, *MONTHS.columns, *DRUG_RISK.columns])
-    return stack_indicators(corrections.corrected_tables(store)).select(*columns)
+    return corrections.corrected_tables(store)
 
 
 def stream_dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,13 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sidewatch.storage.files import Folder
 
+BROADCAST_BYTES = 32 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -36,6 +39,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def lookup_table(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Materialize the small side of a join, and mark it for broadcast if it measures small.
+
+    Spark would find that out by itself, but only after it has shuffled the large side.
+    """
+    texts = (f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string")
+    row_bytes = " + ".join([str(16 * len(rows.columns)), *texts])
+    size = Observation()
+    table = materialize(rows.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
+    return F.broadcast(table) if (size.get.get("bytes") or 0) <= broadcast_bytes else table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the actions inside the block. Lost parts are recomputed."""

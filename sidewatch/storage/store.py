@@ -16,15 +16,17 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sidewatch.storage.files import Folder
 from sidewatch.storage.parallel import run_together
 from sidewatch.storage.scratch import scratch_folder
 
-SMALL_SEGMENT_BYTES = 8 << 20
+SMALL_SEGMENT_BYTES = 1 << 20
 READABLE_COMMITS = 100
 
 
@@ -37,7 +39,7 @@ class Table:
         columns: Its schema, as DDL.
         merge: Combines rows that share a key, which turns adding rows into an upsert. It must
             give the same result in one step as in several. Without it, rows are appended.
-        partition_by: Columns that divide it into folders. Such a table is never rewritten.
+        partition_by: Columns that divide each segment into folders.
     """
 
     name: str
@@ -45,6 +47,19 @@ class Table:
     merge: Callable[[DataFrame], DataFrame] | None = None
     partition_by: tuple[str, ...] = ()
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The parsed columns."""
+        return StructType.fromDDL(self.columns)
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly the table's columns and types. Columns that they lack are null."""
+        return rows.to(self.schema)
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """Conformed rows with those of each key combined."""
+        return self.conformed(self.merge(rows)) if self.merge else rows
+
 
 class Delivery(NamedTuple):
     """Identifies a piece of input: by name alone, or as the next of a source's numbered pieces."""
@@ -73,11 +88,14 @@ class Snapshot:
         """Whether the delivery has been committed."""
         return self.deliveries.get(delivery.source, -1) >= delivery.number
 
+    def has(self, table: Table) -> bool:
+        """Whether the table has ever been written."""
+        return table.name in self.segments
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
         rows = self.read_unmerged(table)
-        in_pieces = len(self.segments.get(table.name, ())) > 1
-        return table.merge(rows) if table.merge and in_pieces else rows
+        return table.merged(rows) if len(self.segments.get(table.name, ())) > 1 else rows
 
     def read_unmerged(self, table: Table) -> DataFrame:
         """The rows of all segments, for callers that pick a few keys and merge those."""
@@ -135,15 +153,17 @@ class Store:
     def scan(self, table: Table, segments: list[Segment]) -> DataFrame:
         """The rows in some segments of a table."""
         if not segments:
-            return self.spark.createDataFrame([], table.columns).limit(0)
-        reader = self.spark.read.schema(table.columns).option("basePath", self._folder / table.name)
-        return reader.parquet(*(self._folder / part.folder for part in segments)).drop("segment")
+            return table.conformed(self.spark.range(0).limit(0))
+        reader = self.spark.read.schema(table.schema).option("basePath", self._folder / table.name)
+        return table.conformed(reader.parquet(*(self._folder / part.folder for part in segments)))
 
-    def add_once(self, delivery: Delivery, rows: Mapping[Table, DataFrame]) -> None:
+    def add_once(
+        self, delivery: Delivery, rows: Mapping[Table, DataFrame], compact: bool = True
+    ) -> None:
         """Add a delivery's rows to the tables, unless that delivery is already in them."""
         base = self.snapshot()
         if not base.contains(delivery):
-            self.commit(base, add=rows, delivery=delivery)
+            self.commit(base, add=rows, delivery=delivery, compact=compact)
 
     def commit(
         self,
@@ -153,7 +173,8 @@ class Store:
         replace: Mapping[Table, DataFrame] | None = None,
         delivery: Delivery | None = None,
         forget_deliveries: bool = False,
-    ) -> Snapshot:
+        compact: bool = True,
+    ) -> None:
         """Add rows to some tables and replace others, all or nothing.
 
         Args:
@@ -162,40 +183,34 @@ class Store:
             replace: New contents.
             delivery: Recorded with the change, for :meth:`Snapshot.contains`.
             forget_deliveries: Drop the earlier records, because their rows are being replaced.
+            compact: Whether added rows may be written together with the newest stored ones.
 
         Raises:
             FileExistsError: Someone else has committed since ``base``.
         """
-        replace = replace or {}
-        changes = {**(add or {}), **replace}
         version = base.version + 1
-
-        def write(table: Table) -> tuple[str, list[Segment]]:
-            stored = [] if table in replace else base.segments.get(table.name, [])
-            return table.name, self._write(table, stored, changes[table], version, table in replace)
-
-        segments = {**base.segments, **dict(run_together(self.spark, write, changes))}
+        writes = {table: table.conformed(rows) for table, rows in (replace or {}).items()}
+        segments = {**base.segments, **{table.name: [] for table in writes}}
+        for table, rows in (add or {}).items():
+            stored = segments.get(table.name, [])
+            kept = self._segments_to_keep(stored) if compact else len(stored)
+            segments[table.name] = stored[:kept]
+            rewritten = self.scan(table, stored[kept:])
+            writes[table] = table.merged(rewritten.union(table.conformed(rows)))
+
+        def write(table: Table) -> None:
+            folder = f"{table.name}/segment={version}-{uuid.uuid4().hex}"
+            writes[table].write.partitionBy(*table.partition_by).parquet(self._folder / folder)
+            self._own_folders.add(folder)
+            segments[table.name].append(Segment(folder, self._folder.size(folder)))
+
+        run_together(self.spark, write, writes)
         deliveries = {} if forget_deliveries else dict(base.deliveries)
         if delivery:
             deliveries[delivery.source] = delivery.number
         commit = json.dumps({"segments": segments, "deliveries": deliveries})
         self._folder.create_text(_commit_file(version), commit)
         self._expire_own_segments(segments)
-        return Snapshot(self, version, segments, deliveries)
-
-    def _write(
-        self, table: Table, stored: list[Segment], rows: DataFrame, version: int, final: bool
-    ) -> list[Segment]:
-        """Write the rows together with the newest stored segments; return the table's segments."""
-        kept = len(stored) if table.partition_by else self._segments_to_keep(stored)
-        if stored[kept:]:
-            rows = self.scan(table, stored[kept:]).unionByName(rows, allowMissingColumns=True)
-        if table.merge and not final:
-            rows = table.merge(rows)
-        folder = f"{table.name}/segment={version}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*table.partition_by).parquet(self._folder / folder)
-        self._own_folders.add(folder)
-        return [*stored[:kept], Segment(folder, self._folder.size(folder))]
 
     def _segments_to_keep(self, segments: list[Segment]) -> int:
         """How many of the oldest segments are large, and larger than all newer ones together.

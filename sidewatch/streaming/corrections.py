@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sidewatch.jobs.request_screening import REJECTED_REQUESTS
 from sidewatch.operators import overrides
-from sidewatch.operators.combine import join_on, sum_by, union_all
-from sidewatch.operators.indicators import DRUG_RISK, MONTHS, RISK_SCORE, SCORE_SUM, IndicatorTables
+from sidewatch.operators.combine import join_on, stack, union_all
+from sidewatch.operators.indicators import DRUG_RISK, MONTHS, RISK_SCORE, SCORE_SUM, with_means
 from sidewatch.operators.overrides import MONTH_OVERRIDE, RISK_OVERRIDE, OverrideType
 from sidewatch.operators.tallies import TALLIED_COLUMNS, tally
 from sidewatch.rules import LIVE, Rules
@@ -27,8 +27,7 @@ def _merge_risk(rows: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in DRUG_RISK.totals),
         *(F.max(name).alias(name) for name in ("last_arrival", "request")),
     )
-    has_reports = F.col("last_arrival").isNotNull()
-    computed = DRUG_RISK.with_mean(totals, F.when(has_reports, DRUG_RISK.running_mean()))
+    computed = with_means(totals.withColumn("indicator", F.lit(DRUG_RISK.name)), [DRUG_RISK])
     overtaken = F.col("request").isNull() | (F.col("last_arrival") > F.col("request.received_at"))
     score = F.when(overtaken, F.col(RISK_SCORE)).otherwise(F.col("request")[RISK_SCORE])
     return computed.withColumn(RISK_SCORE, score)
@@ -74,13 +73,12 @@ def start_corrected_indicators(
     return start_deliveries(both, settings, deliver)
 
 
-def corrected_tables(store: Store) -> IndicatorTables:
-    """The two tables as of one commit, without storage-only columns."""
+def corrected_tables(store: Store) -> DataFrame:
+    """The two tables stacked, as of one commit and without storage-only columns."""
     snapshot = store.snapshot()
-    return {
-        DRUG_RISK: DRUG_RISK.shown(snapshot.read(LIVE_RISK), LIVE),
-        MONTHS: MONTHS.shown(snapshot.read(LIVE_MONTHS), LIVE),
-    }
+    tables = {DRUG_RISK.name: snapshot.read(LIVE_RISK), MONTHS.name: snapshot.read(LIVE_MONTHS)}
+    shown = dict.fromkeys([*DRUG_RISK.keys, *MONTHS.columns(LIVE), *DRUG_RISK.columns(LIVE)])
+    return stack(tables, "indicator").select("indicator", *shown)
 
 
 def _commit_batch(batch: DataFrame, base: Snapshot, delivery: Delivery, rules: Rules) -> None:
@@ -93,7 +91,7 @@ def _commit_batch(batch: DataFrame, base: Snapshot, delivery: Delivery, rules: R
     arrivals = tally(reports, rules, ["month"], per=["arrived_at"]).select(
         "report_month",
         "arrived_at",
-        *(F.col(measure).alias(name) for name, measure in MONTHS.counts.items()),
+        *(F.col(measure).alias(name) for name, measure in MONTHS.totals.items()),
     )
     base.store.commit(
         base,
@@ -116,7 +114,7 @@ def _packed_requests(checked: DataFrame, kind: OverrideType) -> DataFrame:
 def _next_months(base: Snapshot, arrivals: DataFrame, requests: DataFrame) -> DataFrame:
     """Add new arrivals to the months, and recount just those that have a new winning request."""
     stored = base.read(LIVE_MONTHS).withColumn("standing", F.col("request"))
-    latest = [F.max(name).alias(name) for name in ("request", "standing", *MONTHS.counts)]
+    latest = [F.max(name).alias(name) for name in ("request", "standing", *MONTHS.totals)]
     months = union_all([stored, requests]).groupBy("report_month").agg(*latest)
     renewed = ~F.col("request").eqNullSafe(F.col("standing"))
     starting_counts = months.select(
@@ -124,7 +122,7 @@ def _next_months(base: Snapshot, arrivals: DataFrame, requests: DataFrame) -> Da
         "request",
         *(
             F.when(renewed, F.col("request")[name]).otherwise(F.col(name)).alias(name)
-            for name in MONTHS.counts
+            for name in MONTHS.totals
         ),
     )
 
@@ -137,7 +135,5 @@ def _next_months(base: Snapshot, arrivals: DataFrame, requests: DataFrame) -> Da
     added = join_on(candidates, winners, ["report_month"], "left").where(
         (F.col("is_new") | F.col("renewed")) & after_request
     )
-    return sum_by(
-        starting_counts.unionByName(added.select(*starting_counts.columns)),
-        ["report_month", "request"],
-    )
+    counts = starting_counts.unionByName(added.select(*starting_counts.columns))
+    return counts.groupBy("report_month", "request").agg(*map(overrides.capped_sum, MONTHS.totals))

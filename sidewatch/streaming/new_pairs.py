@@ -33,7 +33,7 @@ def start_new_pairs(
 ) -> StreamingQuery:
     """Keep ``NEW_PAIRS`` current. The archive is read once, at the very first start."""
     base = store.snapshot()
-    if ARCHIVED_PAIRS.name not in base.segments:
+    if not base.has(ARCHIVED_PAIRS):
         listed = archive.select(*PAIR).distinct().join(catalog, "drug_name", "left_semi")
         store.commit(base, replace={ARCHIVED_PAIRS: listed})
 
