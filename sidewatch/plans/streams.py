@@ -75,7 +75,7 @@ def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, settings = _backfill(spark, data_dir)
     store = Store.scratch(spark)
     run_to_end(alerts.start_alerts(feed, store, settings))
-    return store.read(alerts.SIGNAL_ALERTS)
+    return alerts.signal_alerts(store)
 
 
 def stream_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def stream_case_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, settings = _backfill(spark, data_dir)
     store = Store.scratch(spark)
     run_to_end(escalations.start_escalations(feed, store, settings))
-    return store.read(escalations.CASE_ESCALATIONS)
+    return escalations.escalated_lines(store)
 
 
 def _backfill(spark: SparkSession, data_dir: str) -> tuple[DataFrame, StreamSettings]:

@@ -49,6 +49,11 @@ def start_alerts(feed: DataFrame, store: Store, settings: StreamSettings) -> Str
     return start_adding(rows.select(*PAIR, "report_id", *ARRIVAL_ORDER), store, settings, _additions)
 
 
+def signal_alerts(store: Store) -> DataFrame:
+    """The alerts so far, each with the line that reached the threshold."""
+    return store.read(SIGNAL_ALERTS)
+
+
 def _additions(batch: DataFrame, stored: Snapshot) -> dict[Table, DataFrame]:
     touched = batch.select(*PAIR).distinct()
     earlier = join_on(stored.read_unmerged(EARLIEST_HOSPITALIZATIONS), touched, PAIR, "left_semi")

@@ -38,6 +38,11 @@ def start_escalations(feed: DataFrame, store: Store, settings: StreamSettings) -
     return start_adding(scored_lines(feed), store, settings, _additions)
 
 
+def escalated_lines(store: Store) -> DataFrame:
+    """The escalating lines so far, each with the earlier score that it exceeds."""
+    return store.read(CASE_ESCALATIONS)
+
+
 def _additions(batch: DataFrame, stored: Snapshot) -> dict[Table, DataFrame]:
     reach, arrival = ESCALATION_HOURS * HOUR_MICROS, F.unix_micros("arrived_at")
     first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
