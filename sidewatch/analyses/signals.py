@@ -60,8 +60,8 @@ def stratified_odds(reports: DataFrame, strata: Sequence[str] = ("age_group", "c
     )
     event_strata = _totals(cells, ["adverse_event", "stratum"], "event_reports")
     visits = join_on(spread(crude, *PAIR), drug_strata, ["drug_name"])
-    visits = join_on(visits, event_strata, ["adverse_event", "stratum"])
-    visits = join_on(visits, cells, [*PAIR, "stratum"], "left").fillna({"pair_reports": 0})
+    visits = visits.join(event_strata, ["adverse_event", "stratum"])
+    visits = visits.join(cells, [*PAIR, "stratum"], "left").fillna({"pair_reports": 0})
 
     table, size = _two_by_two(), F.col("all_reports")
     adjusted = F.try_divide(F.sum(table.concordant() / size), F.sum(table.discordant() / size))

@@ -58,18 +58,21 @@ def forecast_reports(
 
 
 def _drug_shares(history: DataFrame, totals: np.ndarray, start: int) -> DataFrame:
-    """Each drug's recent share of the totals since its first report, with scares cut down."""
+    """Each drug's recent share of the totals since its first report, with scares left out."""
     age, count = start - 1 - F.col("month"), F.col("reports")
 
     def by_age(values: np.ndarray, index: Column) -> Column:
         return F.lit(values.tolist())[index]
 
     total = by_age(totals[::-1], age)
-    usual = F.median(count / total).over(Window.partitionBy("drug_name")) * total
-    calmed = history.withColumn("calm", F.least(count, usual + _SCARE_DEVIATIONS * F.sqrt(usual)))
+    # A running median passes over a short scare, but follows a lasting change.
+    around = Window.partitionBy("drug_name").orderBy("month").rangeBetween(-6, 6)
+    levelled = history.withColumn("usual", F.percentile(count / total, 0.5).over(around) * total)
+    usual = F.col("usual")
+    calm = F.when(count > usual + _SCARE_DEVIATIONS * F.sqrt(usual), usual).otherwise(count)
     exposure = np.cumsum(totals[::-1] * _DECAY ** np.arange(len(totals)))
-    share = F.sum(F.col("calm") * F.pow(F.lit(_DECAY), age)) / by_age(exposure, F.max(age))
-    return calmed.groupBy("drug_name").agg(
+    share = F.sum(calm * F.pow(F.lit(_DECAY), age)) / by_age(exposure, F.max(age))
+    return levelled.groupBy("drug_name").agg(
         share.alias("share"), F.sum(F.when(age < 12, count)).alias("last_year")
     )
 

@@ -5,6 +5,8 @@ shrinks any graph by a constant factor, so even a long chain takes logarithmical
 A pass is an aggregate and two joins, and never gathers a node's neighbours in one place.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ from sidewatch.storage.scratch import materialize
 EDGES_PER_TASK = 500_000
 
 
+def star_links(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Link each ``node`` to the smallest in its group, which connects a group without its pairs."""
+    hubs = members.groupBy(*group).agg(F.min("node").alias("other"))
+    return join_on(members, hubs, group).select("node", "other")
+
+
 def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each linked node with a ``component`` that it shares with all nodes it can reach.
 

@@ -18,6 +18,7 @@ from sidewatch.storage.scratch import materialize
 LONG_SEQUENCE_ROWS = 100_000
 
 _SLICE = "_slice"
+_AT_A_CUT = "_at_a_cut"
 _SAMPLED_PER_LONG_SEQUENCE = 100
 
 
@@ -74,7 +75,10 @@ class Sequences:
         ranges = rows.repartitionByRange(tasks, *keys, *order)
         # Range bounds come from a sample, so slice numbers only hold still once they are stored.
         slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(slices, keys, order, sliced=True)
+        # A key that spans slices is the first key of one, so there is at most one such per slice.
+        first_keys = slices.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("first"))
+        cut_keys = materialize(first_keys.select("first.*", F.lit(True).alias(_AT_A_CUT)).distinct())
+        return cls(join_on(slices, F.broadcast(cut_keys), keys, "left"), keys, order, sliced=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -87,33 +91,29 @@ class Sequences:
 
     def scan(self, **scans: Scan) -> "Sequences":
         """Add a column for each scan."""
-        piece = [_SLICE, *self.keys] if self.sliced else self.keys
+        piece = [_SLICE, _AT_A_CUT, *self.keys] if self.sliced else self.keys
         columns = {
             name: _accumulate(scan, _ordered(piece, self.order, scan), include_row=scan.adds_up)
             for name, scan in scans.items()
         }
         rows = self._rows.withColumns(columns)
         if self.sliced:
-            # Only a slice's first and last key can go on in another: two rows per slice at most.
-            rows = join_on(rows, F.broadcast(self._carried_over(scans)), piece, "left")
+            rows = join_on(rows, F.broadcast(self._carried_over(piece, scans)), piece, "left")
             for name, scan in scans.items():
                 within, carried = F.col(name), F.col("_carried")[name]
                 whole = within + F.zeroifnull(carried) if scan.adds_up else F.coalesce(within, carried)
                 rows = rows.withColumn(name, whole)
         return replace(self, _rows=rows.drop("_carried"))
 
-    def _carried_over(self, scans: dict[str, Scan]) -> DataFrame:
-        """For each slice of a key that has several, what the slices ahead of it amount to."""
-        summaries = self._rows.groupBy(_SLICE, *self.keys).agg(
-            *(self._summary(scan).alias(name) for name, scan in scans.items())
-        )
-        carried = [
-            _accumulate(scan._replace(value=F.col(name)), _ordered(self.keys, [_SLICE], scan)).alias(name)
-            for name, scan in scans.items()
-        ]
-        slices = F.count("*").over(Window.partitionBy(*self.keys))
-        summaries = summaries.withColumns({"_carried": F.struct(*carried), "_slices": slices})
-        return summaries.where(F.col("_slices") > 1).select(_SLICE, *self.keys, "_carried")
+    def _carried_over(self, piece: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+        """What a key's other slices contribute to each of its slices: two rows per slice at most."""
+        summaries = [self._summary(scan).alias(name) for name, scan in scans.items()]
+        carried = []
+        for name, scan in scans.items():
+            across_slices = _ordered(self.keys, [_SLICE], scan)
+            carried.append(_accumulate(scan._replace(value=F.col(name)), across_slices).alias(name))
+        pieces = self._rows.where(_AT_A_CUT).groupBy(*piece).agg(*summaries)
+        return pieces.select(*piece, F.struct(*carried).alias("_carried"))
 
     def _summary(self, scan: Scan) -> Column:
         if scan.adds_up:

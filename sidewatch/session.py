@@ -1,7 +1,13 @@
-"""A Spark session for the command line. The library itself works with any session it is given."""
+"""Session settings. They are for speed only: the library works with any session it is given."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark looks up a micro-batch's files with one task each, which takes longer than reading them.
+MANY_SMALL_FILES = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
 
 def session_builder(name: str = "sidewatch") -> SparkSession.Builder:
     """A builder that leaves the master, the memory and the partition counts to ``spark-submit``."""
@@ -10,8 +16,22 @@ def session_builder(name: str = "sidewatch") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(map=MANY_SMALL_FILES)
         # Recording a Python call site for every column expression slows down each micro-batch.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Otherwise a stream that runs for months would pile up checkpoints it no longer needs.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of the settings that the session's owner has left unset."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

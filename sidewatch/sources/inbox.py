@@ -18,6 +18,8 @@ def watch_inbox(spark: SparkSession, folder: str, files_per_trigger: int = 1) ->
     finished files are taken. Blank lines and each file's first line are skipped. Fields bind by
     position: missing ones are null, extra ones are dropped, and a score that isn't an integer is
     null. No content stops the stream.
+
+    For a backlog with thousands of files per trigger, see ``session.MANY_SMALL_FILES``.
     """
     lines = (
         spark.readStream.schema(RAW_FIELDS)

@@ -1,5 +1,7 @@
 """Parquet tables as streams, to follow a landing folder or to backfill a streaming job."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -8,6 +10,8 @@ from sidewatch.storage.scratch import scratch_folder
 
 MICRO_BATCHES = 3
 
+_FILES_PER_BATCH = 2
+
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int = 1
@@ -29,6 +33,13 @@ def replay(
     folder, files = tables.table_path(data_dir, name), len(rows.inputFiles())
     if files < micro_batches:
         folder = f"{scratch_folder(spark, 'replay')}/{name}"
-        files = micro_batches * max(spark.sparkContext.defaultParallelism // micro_batches, 1)
-        rows.repartition(files).write.parquet(folder)
-    return watch_parquet(spark, folder, rows.schema, files // micro_batches)
+        rows_per_file = math.ceil(rows.count() / (micro_batches * _FILES_PER_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return watch_parquet(spark, folder, rows.schema, backlog_pace(files, micro_batches))
+
+
+def backlog_pace(files: int, micro_batches: int = MICRO_BATCHES) -> int:
+    """The pace that divides a backlog into that many micro-batches, or into the next more."""
+    pace = max(math.ceil(files / micro_batches), 1)
+    return pace - 1 if pace > 1 and pace * (micro_batches - 1) >= files else pace

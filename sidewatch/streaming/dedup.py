@@ -1,14 +1,12 @@
 """Drop resent reports from the feed before they inflate the indicators."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sidewatch.functions.text import fingerprint
 from sidewatch.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from sidewatch.session import unless_configured
 from sidewatch.streaming.runner import StreamSettings
 
 # Copies can come any time later, so the state never expires and must not have to fit the heap.
@@ -17,6 +15,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _LANES = 1024
@@ -40,23 +39,10 @@ def drop_resent_reports(feed: DataFrame) -> DataFrame:
 
 def start_dedup(feed: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
     """Append the passing rows to a Parquet table. Spark's file sink stores each exactly once."""
-    with _unless_configured(feed.sparkSession, _STATE_ON_DISK):
+    with unless_configured(feed.sparkSession, _STATE_ON_DISK):
         return settings.writer(drop_resent_reports(feed)).format("parquet").start(path)
 
 
 def deduplicated_reports(spark: SparkSession, path: str) -> DataFrame:
     """The rows that have passed so far."""
     return spark.read.schema(REPORT_SCHEMA).parquet(path)
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Set what the session leaves unset, for a query that copies the settings as it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

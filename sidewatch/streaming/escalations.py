@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sidewatch.analyses.cases import ESCALATION_HOURS, case_escalations, scored_lines
-from sidewatch.functions.dates import HOUR_MICROS
+from sidewatch.analyses.cases import ESCALATION_MICROS, case_escalations, scored_lines
 from sidewatch.operators.ranking import first_per_group
 from sidewatch.storage.store import Snapshot, Store, Table
 from sidewatch.streaming.runner import StreamSettings, start_adding
@@ -44,7 +43,7 @@ def escalated_lines(store: Store) -> DataFrame:
 
 
 def _additions(batch: DataFrame, stored: Snapshot) -> dict[Table, DataFrame]:
-    reach, arrival = ESCALATION_HOURS * HOUR_MICROS, F.unix_micros("arrived_at")
+    reach, arrival = ESCALATION_MICROS, F.unix_micros("arrived_at")
     first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return {}

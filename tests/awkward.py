@@ -83,7 +83,7 @@ def _feed(rng):
 
 
 def _inbox(rng):
-    texts = ["", "\n \n", HEADER, HEADER + ",more\nx", "﻿" + HEADER + "\nx"]
+    texts = ["", "\n \n", HEADER, HEADER + ",more\nx", "\ufeff" + HEADER + "\nx"]
     for _ in range(12):
         buffer = io.StringIO()
         writer = csv.DictWriter(buffer, REPORT_COLUMNS, quoting=rng.choice([csv.QUOTE_ALL, 0]))
@@ -101,12 +101,12 @@ def _inbox(rng):
 
 def _requests(rng):
     numbers = [0, 7, -3, " 12 ", "+40", "007", 1.5, "1e2", "", None, "nan", "1d", [3]]
-    months = ["2024-03", "2025-01", " 2025-02\n", "2025-06", "2031-01", "last month", " ", None]
+    months = ["2024-03", "2025-01", " 2025-02\n", "2025-06", "2031-01", "last month", "\u00a0", None]
     requests = []
     for request_id in rng.sample(range(1000), 300):
         hours, kind = 24 * rng.randrange(-3, 130), rng.random()
         if kind < 0.4:
-            drug = rng.choice([*_DRUGS, "no ids", "unknown", "\tbeta "])
+            drug = rng.choice([*_DRUGS, "no ids", "unknown", "\tbeta\u2003"])
             requests.append(risk_request(request_id, hours, drug, rng.choice(numbers)))
         else:
             counts = rng.choices(numbers, k=2)

@@ -73,7 +73,7 @@ def test_the_risk_score_is_count_times_mean_to_the_last_digit(spark):
 
 
 def test_ties_go_by_code_point_with_null_keys_first_and_null_scores_last(spark):
-    names = [None, "Z", "a", "é", "￮", "🌿"]
+    names = [None, "Z", "a", "é", "\uffee", "🌿"]
     rows = [report(drug_name=name) for name in reversed(names)]
     rows.append(report(drug_name="A", seriousness_score=None))
     served = serving.served_list(DRUG_RISK, DRUG_RISK.compute(frame(spark, rows)))

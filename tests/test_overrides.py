@@ -27,7 +27,7 @@ def test_only_one_standard_json_object_has_a_type(spark):
     payloads = [None, "", "null", "7", '"risk"', "{bad", f"[{VALID}]", VALID.replace('"', "'")]
     payloads += [VALID + tail for tail in (" x", "}", "]", "]}", VALID, f",{VALID}", ',"a":1')]
     payloads += [risk('"a"', score) for score in ("NaN", "01", "+1", "1.", "1,", "1, 2: 3")]
-    payloads += ['{"type":"RISK"}', '{"type":" risk"}', '{"type":["risk"]}', "﻿" + VALID]
+    payloads += ['{"type":"RISK"}', '{"type":" risk"}', '{"type":["risk"]}', "\ufeff" + VALID]
     verdicts = keyed(checked(spark, payloads), "payload", "reason", "override_type", "drug_name")
     assert verdicts == dict.fromkeys(payloads, ("invalid_type", None, None))
 

@@ -13,7 +13,7 @@ from sidewatch.streaming.runner import run_to_end, start_deliveries
 from tests.builders import HEADER, frame, keyed, line, report, rows_of, write_parquet
 
 ODD_TEXTS = ["a,b", '"', '""', 'say "ah"', "\\", '\\"', "a\\", " a ", " ", "\ta", "#a", "null", "\\N"]
-ODD_TEXTS += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "é🌿", "﻿a", "x" * 50_000, "report_id"]
+ODD_TEXTS += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "é🌿", "\ufeffa", "x" * 50_000, "report_id"]
 
 
 def micro_batches(stream, settings):
