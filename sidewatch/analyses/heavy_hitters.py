@@ -33,12 +33,14 @@ def frequent_pairs(reports: DataFrame, share: float = 0.001, error: float = 0.00
             F.expr(f"approx_top_k_accumulate(pair, {counters})").alias("sketch"),
             F.count("*").alias("reports"),
         )
+        # Without any grouping, Spark would try to combine no sketches in an empty task, and fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("reports").alias("all_reports"),
         )
     )
-    leaders = complete_rows(sketch, "all_reports").select(
+    leaders = sketch.select(
         F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")), "all_reports"
     )
     pair = F.from_json("item", "array<string>")

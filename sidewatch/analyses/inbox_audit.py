@@ -60,15 +60,17 @@ def _summarize(files: DataFrame) -> DataFrame:
     fields = F.from_csv(line, f"{RAW_FIELDS}, wrong_width string", options)
 
     names = F.array(*(f"fields.{name}" for name in REPORT_COLUMNS))
+    right_width = F.col("fields.wrong_width").isNull()
+    right_names = right_width & (names == F.lit(list(REPORT_COLUMNS)))
     score = F.col("fields.seriousness_score")
     bad_score = score.isNotNull() & strict_integer(score, "int").isNull()
     return (
         lines.withColumn("fields", fields)
         .groupBy("file_name", "arrived_at", "content")
         .agg(
-            F.bool_or(F.when(is_header, names == F.lit(list(REPORT_COLUMNS)))).alias("header_ok"),
+            F.bool_or(F.when(is_header, right_names)).alias("header_ok"),
             F.count_if(~is_header).alias("data_lines"),
-            F.count_if(~is_header & F.col("fields.wrong_width").isNotNull()).alias("wrong_width"),
+            F.count_if(~is_header & ~right_width).alias("wrong_width"),
             F.count_if(~is_header & bad_score).alias("bad_scores"),
         )
     )

@@ -31,7 +31,7 @@ from sidewatch.operators.indicators import (
 )
 from sidewatch.rules import BATCH, LIVE, Rules
 from sidewatch.storage.scratch import materialize
-from sidewatch.storage.store import Delivery, Snapshot, Store, Table
+from sidewatch.storage.store import Delivery, Snapshot, Store, Table, retry_on_conflict
 
 # Storage-only columns: the commits that last changed and last corrected a row, and by what request.
 _BOOKKEEPING_TYPES = {
@@ -94,11 +94,15 @@ class IndicatorStore(Store):
         self.indicators = tuple(indicators)
 
     def export(self, reports: DataFrame, rules: Rules = BATCH) -> None:
-        """Replace the tables, in one step. Merged deliveries and corrections vanish with them."""
+        """Replace the tables, in one step. Merged deliveries and corrections vanish with them.
+
+        Pause the stream meanwhile: an export fails rather than wipe a change that it hasn't seen.
+        """
         base = self.snapshot()
         rows = _stamped(compute_indicators(reports, rules, self.indicators), base, "changed_in")
         self.commit(base, replace={INDICATOR_TABLES: rows}, forget_deliveries=True)
 
+    @retry_on_conflict
     def merge(self, reports: DataFrame, delivery: Delivery, rules: Rules = LIVE) -> None:
         """Upsert a delivery's counts and sums. An empty or repeated delivery changes nothing.
 
@@ -116,10 +120,12 @@ class IndicatorStore(Store):
         else:
             self.commit(base, add={INDICATOR_TABLES: rows}, delivery=delivery)
 
+    @retry_on_conflict
     def correct(self, requests: DataFrame) -> None:
         """Apply the valid requests and keep the rest with their reason.
 
         Only the corrected rows are written. Requests that were applied before change nothing.
+        The stream can keep running.
         """
         base = self.snapshot()
         stored = base.read(INDICATOR_TABLES)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sidewatch.analyses.similarity import event_profiles
 from sidewatch.operators.combine import join_on, union_all
 from sidewatch.operators.ranking import top_k
-from sidewatch.storage.scratch import cached, materialize
+from sidewatch.storage.scratch import lookup_table, materialize
 
 SEED_EVENTS = 256
 
@@ -53,16 +53,15 @@ def _first_division(profiles: DataFrame, families: int, events: int) -> DataFram
     coordinates = F.transform(
         F.sequence(F.lit(1), F.lit(events)), lambda axis: F.zeroifnull(F.col("cells")[axis])
     )
-    vectors = (
+    vectors = materialize(
         profiles.join(F.broadcast(axes), "adverse_event", "left")
         .groupBy("drug_name")
         .agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
         .sortWithinPartitions("drug_name")
         .select("drug_name", array_to_vector(coordinates).alias("features"))
     )
-    with cached(vectors):
-        model = KMeans(k=families, seed=0, predictionCol="cluster_id").fit(vectors)
-        return materialize(model.transform(vectors).drop("features"))
+    model = KMeans(k=families, seed=0, predictionCol="cluster_id").fit(vectors)
+    return lookup_table(model.transform(vectors).drop("features"))
 
 
 def _measure(profiles: DataFrame, members: DataFrame) -> DataFrame:

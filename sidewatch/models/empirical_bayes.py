@@ -6,6 +6,7 @@ the five parameters are fitted to that, and Spark scores every pair with its own
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,10 @@ from sidewatch.storage.scratch import materialize
 
 HISTOGRAM_CELLS = 100_000
 
+# The search ends when changing any parameter by 1% moves the mean log-likelihood by under 1e-7.
+_FLAT_SLOPE = 1e-5
+_MAX_STEPS = 300
+
 
 class Prior(NamedTuple):
     """Gamma(shape1, rate1) with probability weight1, and otherwise gamma(shape2, rate2)."""
@@ -60,46 +65,53 @@ def posterior_geometric_mean(prior: Prior) -> Column:
     return F.exp(log_ratios[1] + from_first * (log_ratios[0] - log_ratios[1]))
 
 
-def fit_prior(pairs: DataFrame, max_cells: int = HISTOGRAM_CELLS, max_steps: int = 200) -> Prior:
-    """Maximize the likelihood of the pairs, given that each was reported at least once.
-
-    The search takes damped scoring steps (Berndt, Hall, Hall and Hausman, 1974) from the default
-    prior, on the logarithms of shapes, rates and the weight's odds.
-    """
+def fit_prior(pairs: DataFrame, max_cells: int = HISTOGRAM_CELLS) -> Prior:
+    """Maximize the likelihood of the pairs, given that each was reported at least once."""
     cells = _histogram(pairs, max_cells)
     if not len(cells):
         return Prior()
-    counts, expected, share = cells[:, 0], cells[:, 1], cells[:, 2] / cells[:, 2].sum()
+    counts, expected, sizes = cells.T
     levels, level_of_cell = np.unique(counts, return_inverse=True)
 
-    def log_likelihoods(point: np.ndarray) -> np.ndarray:
+    def mean_log_likelihood(point: np.ndarray) -> float:
         terms, seen = [], 0.0
         for shape, rate, weight in _components(_to_prior(point)):
-            ways = np.array([math.lgamma(n + shape) - math.lgamma(n + 1) for n in levels])
+            ways = np.array([math.lgamma(n + shape) - math.lgamma(n + 1) for n in levels.tolist()])
+            ways += math.log(weight) - math.lgamma(shape)
             unseen = -shape * np.log1p(expected / rate)
-            constant = math.log(weight) - math.lgamma(shape)
-            terms.append(constant + ways[level_of_cell] + unseen - counts * np.log1p(rate / expected))
+            terms.append(ways[level_of_cell] + unseen - counts * np.log1p(rate / expected))
             seen -= weight * np.expm1(unseen)
-        return np.logaddexp(*terms) - np.log(seen)
-
-    point, lowest, highest = map(_to_point, (Prior(), _LOWEST, _HIGHEST))
-    best, damping = share @ log_likelihoods(point), 1e-3
-    for _ in range(max_steps):
-        nudges = np.eye(len(point)) * 1e-5
-        slopes = np.array([log_likelihoods(point + h) - log_likelihoods(point - h) for h in nudges]) / 2e-5
-        pinned = np.where(slopes @ share > 0, point >= highest, point <= lowest)
-        slopes[pinned] = 0
-        gradient, information = slopes @ share, (slopes * share) @ slopes.T
-        if np.abs(gradient).max() < 1e-6:
+        return np.average(np.logaddexp(*terms) - np.log(seen), weights=sizes)
+
+    best = _climb(mean_log_likelihood, *map(_to_point, (Prior(), _LOWEST, _HIGHEST)))
+    return Prior(*np.clip(_to_prior(best), _LOWEST, _HIGHEST).tolist())
+
+
+def _climb(
+    height: Callable[[np.ndarray], float], point: np.ndarray, lowest: np.ndarray, highest: np.ndarray
+) -> np.ndarray:
+    """A local maximum within the bounds, by damped quasi-Newton (BFGS) steps."""
+    axes = np.eye(len(point))
+
+    def slope_at(place: np.ndarray) -> np.ndarray:
+        return np.array([height(place + h) - height(place - h) for h in axes * 1e-4]) / 2e-4
+
+    level, slope, curvature, damping = height(point), slope_at(point), axes / 10, 1.0
+    for _ in range(_MAX_STEPS):
+        free = np.where(slope > 0, point < highest, point > lowest)
+        if np.abs(slope * free).max() < _FLAT_SLOPE:
             break
-        step = np.linalg.solve(information + damping * np.eye(len(point)), gradient)
+        step = np.linalg.solve(curvature * np.outer(free, free) + damping * axes, slope * free)
         trial = np.clip(point + step, lowest, highest)
-        value = share @ log_likelihoods(trial)
-        if value > best:
-            point, best, damping = trial, value, max(damping / 4, 1e-10)
-        else:
-            damping *= 8
-    return Prior(*np.clip(_to_prior(point), _LOWEST, _HIGHEST).tolist())
+        if (trial_level := height(trial)) <= level:
+            damping *= 4
+            continue
+        moved, turn = trial - point, slope - slope_at(trial)
+        if moved @ turn > 0:
+            bend = curvature @ moved
+            curvature += np.outer(turn, turn) / (moved @ turn) - np.outer(bend, bend) / (moved @ bend)
+        point, level, slope, damping = trial, trial_level, slope - turn, damping / 3
+    return point
 
 
 def _histogram(pairs: DataFrame, max_cells: int) -> np.ndarray:
@@ -119,6 +131,7 @@ def _components(prior: Prior) -> list[tuple[float, float, float]]:
 
 
 def _to_point(prior: Prior) -> np.ndarray:
+    """The search runs on the logarithms of the shapes, the rates and the weight's odds."""
     return np.log([*prior[:-1], prior.weight1 / (1 - prior.weight1)])
 
 

@@ -1,9 +1,12 @@
 """The few file operations that Spark's DataFrame API lacks, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_NOTE_FILE = "note"
+
 
 class Folder:
     """A folder on the file system that its path names. Methods take paths relative to it."""
@@ -23,28 +26,26 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._child(name))
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._child(name))
-        try:
+    def read_note(self, name: str) -> str:
+        """The text of a note."""
+        with closing(self._fs.open(self._child(f"{name}/{_NOTE_FILE}"))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all.
+    def create_note(self, name: str, text: str) -> None:
+        """Store a short text under a new name. It appears whole or not at all.
+
+        A note is a folder with one file. Renaming a file onto another replaces it on some file
+        systems, whereas renaming a folder never does, so of two rival writers only one succeeds.
 
         Raises:
             FileExistsError: The name is taken.
         """
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
+        draft = f"{name}.draft-{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._child(f"{draft}/{_NOTE_FILE}"), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
-            self._fs.delete(draft, False)
+        published = not self.exists(name) and self._fs.rename(self._child(draft), self._child(name))
+        if not published or self.read_note(name) != text:
+            self.remove(draft)
             raise FileExistsError(self / name)
 
     def size(self, name: str) -> int:

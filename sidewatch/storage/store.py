@@ -1,22 +1,23 @@
 """Named Parquet tables that change together, exactly once per delivery.
 
 Plain Parquet has neither upserts nor transactions, and the jobs need both. So Spark writes each
-change to a new folder, a *segment*, and a small numbered commit file then lists the segments that
+change to a new folder, a *segment*, and a small numbered commit note then lists the segments that
 make up each table and the deliveries they contain::
 
-    <store>/_commits/7.json
+    <store>/_commits/7/note
     <store>/drug_risk_scores/segment=7-3f2a.../part-....parquet
 
-A job that dies before its commit file exists has changed nothing. One that dies afterwards finds
-its delivery recorded and skips it. A store has one writer at a time and any number of readers.
+A job that dies before its commit note exists has changed nothing. One that dies afterwards finds
+its delivery recorded and skips it. Of two jobs that race for one commit number, one starts over.
 """
 
 import json
 import uuid
 from collections import deque
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,20 @@ from sidewatch.storage.scratch import scratch_folder
 
 SMALL_SEGMENT_BYTES = 1 << 20
 READABLE_COMMITS = 100
+COMMIT_ATTEMPTS = 20
+
+
+def retry_on_conflict(change: Callable[..., None]) -> Callable[..., None]:
+    """Rerun a function that takes a snapshot and commits, if another job commits in between."""
+
+    @wraps(change)
+    def attempt(*arguments, **settings) -> None:
+        for _ in range(COMMIT_ATTEMPTS - 1):
+            with suppress(FileExistsError):
+                return change(*arguments, **settings)
+        return change(*arguments, **settings)
+
+    return attempt
 
 
 @dataclass(frozen=True)
@@ -139,7 +154,7 @@ class Store:
         version = self._latest_version() if version is None else version
         if version == 0:
             return Snapshot(self, 0, {}, {})
-        commit = json.loads(self._folder.read_text(_commit_file(version)))
+        commit = json.loads(self._folder.read_note(_commit_name(version)))
         segments = {
             name: [Segment(*segment) for segment in listed]
             for name, listed in commit["segments"].items()
@@ -157,6 +172,7 @@ class Store:
         reader = self.spark.read.schema(table.schema).option("basePath", self._folder / table.name)
         return table.conformed(reader.parquet(*(self._folder / part.folder for part in segments)))
 
+    @retry_on_conflict
     def add_once(
         self, delivery: Delivery, rows: Mapping[Table, DataFrame], compact: bool = True
     ) -> None:
@@ -209,7 +225,7 @@ class Store:
         if delivery:
             deliveries[delivery.source] = delivery.number
         commit = json.dumps({"segments": segments, "deliveries": deliveries})
-        self._folder.create_text(_commit_file(version), commit)
+        self._folder.create_note(_commit_name(version), commit)
         self._expire_own_segments(segments)
 
     def _segments_to_keep(self, segments: list[Segment]) -> int:
@@ -228,7 +244,7 @@ class Store:
         """Commits are numbered without gaps, so growing steps find the last without a listing."""
         version, step = self._known_version, 1
         while step:
-            if self._folder.exists(_commit_file(version + step)):
+            if self._folder.exists(_commit_name(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
@@ -244,5 +260,5 @@ class Store:
                 self._folder.remove(folder)
 
 
-def _commit_file(version: int) -> str:
-    return f"_commits/{version}.json"
+def _commit_name(version: int) -> str:
+    return f"_commits/{version}"

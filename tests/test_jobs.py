@@ -85,6 +85,19 @@ def test_a_risk_correction_ends_with_the_next_report_and_a_monthly_one_is_added_
     assert rows_of(indicators.read(REJECTED_REQUESTS), "request_id", "reason") == [(5, "not_a_number")]
 
 
+def test_a_merge_starts_over_when_a_correction_gets_in_first(spark, tmp_path, monkeypatch):
+    stream, desk = IndicatorStore(spark, str(tmp_path)), IndicatorStore(spark, str(tmp_path))
+
+    def overtaken(*arguments, **settings):
+        monkeypatch.undo()
+        desk.correct(frame(spark, CORRECTIONS, REQUEST_SCHEMA))
+        stream.commit(*arguments, **settings)
+
+    monkeypatch.setattr(stream, "commit", overtaken)
+    stream.merge(frame(spark, SECOND_DELIVERY), Delivery("feed"))
+    assert months(desk)["2025-01"] == (101, 11)
+
+
 def test_corrections_write_to_two_tables_only(spark, indicators):
     indicators.export(frame(spark, EDGE_REPORTS))
     before = set(indicators.stacked().inputFiles())

@@ -1,11 +1,13 @@
 """Every ready-made query that has SQL returns exactly what the SQL does."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
 from sidewatch.plans.registry import QUERIES
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_rows, run_sql
 
 
 def sql_of(query):
@@ -28,24 +30,30 @@ DATA_DEPENDENT = [
     "stream_with_overrides",
 ]
 
+CASES = [(name, tables) for tables in ("awkward_dir", "sample_dir") for name in WITH_SQL]
+CASES += [(name, "empty_dir") for name in DATA_DEPENDENT]
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected cases a few at a time, since tiny Spark jobs mostly wait."""
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
 
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in map(itemgetter("name", "tables"), selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
 
-
-@pytest.mark.parametrize("name", DATA_DEPENDENT)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name, tables", CASES)
+def test_query_matches_its_sql(request, results, name, tables):
+    expected = run_sql(sql_of(QUERIES[name]), request.getfixturevalue(tables))
+    assert_same_rows(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(WITH_SQL)))

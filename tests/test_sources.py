@@ -43,6 +43,14 @@ def test_columns_bind_by_name_and_ids_stay_text(spark, tmp_path):
     assert rows_of(loaded) == [("007", "2024-01-05", None, 2.5)]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_files_with_different_headers_fail_rather_than_mix_columns(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_text("drug_name,country\nalpha,Norland\n")
+    (tmp_path / "b.csv").write_text("country,drug_name\nNorland,alpha\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_archive(spark, str(tmp_path), multi_line=multi_line).collect()
+
+
 def test_inbox_lines_bind_by_position(spark, tmp_path, backlog):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

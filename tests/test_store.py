@@ -20,6 +20,7 @@ from sidewatch.jobs.publishing import publish_to_database
 from sidewatch.operators.combine import sum_by
 from sidewatch.operators.indicators import REPORTED_DRUGS
 from sidewatch.storage.connectors import Connector
+from sidewatch.storage.files import Folder
 from sidewatch.storage.scratch import scratch_folder, shared_folder
 from sidewatch.storage.store import Delivery, Store, Table
 from tests.builders import frame, report, rows_of
@@ -60,6 +61,15 @@ def test_a_writer_cannot_commit_over_a_change_it_has_not_seen(spark, store):
     assert rows_of(store.read(COUNTS)) == [("x", 1)]
 
 
+def test_a_note_is_not_replaced_by_a_writer_that_found_its_name_free(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, str(tmp_path))
+    folder.create_note("1", "first")
+    monkeypatch.setattr(folder, "exists", lambda name: False)
+    with pytest.raises(FileExistsError):
+        folder.create_note("1", "second")
+    assert folder.read_note("1") == "first"
+
+
 def test_small_changes_leave_a_large_segment_alone_and_stay_few(spark, tmp_path):
     store = Store(spark, str(tmp_path), small_segment_bytes=0)
     bulk = spark.range(20_000).selectExpr("md5(string(id)) AS key", "1 AS n")

@@ -74,16 +74,16 @@ def store(spark, tmp_path):
 @pytest.fixture
 def rough_ride(feed, awkward_dir, monkeypatch):
     """Deliver the awkward feed in thirds, with a crash before one commit and a crash after one."""
-    lines, create_text = read_table(awkward_dir, "report_feed"), Folder.create_text
+    lines, create_note = read_table(awkward_dir, "report_feed"), Folder.create_note
 
     def crash(start, after_commit):
         def failing(folder, name, text):
             if after_commit:
-                create_text(folder, name, text)
+                create_note(folder, name, text)
             raise RuntimeError("power cut")
 
         with monkeypatch.context() as patch:
-            patch.setattr(Folder, "create_text", failing)
+            patch.setattr(Folder, "create_note", failing)
             with pytest.raises(StreamingQueryException, match="power cut"):
                 run_to_end(start())
 
