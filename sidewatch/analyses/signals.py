@@ -6,7 +6,7 @@ Each scans the archive once, into counts per pair, and takes the margins from th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidewatch.functions.dates import month_number_text
@@ -17,7 +17,7 @@ from sidewatch.operators.indicators import HOSPITAL_PAIRS
 from sidewatch.operators.normalize import complete_rows, hospital_reports, with_month
 from sidewatch.operators.serving import REPORT_PAIRS, served_list
 from sidewatch.schema import PAIR, REPORT_COLUMNS
-from sidewatch.storage.scratch import materialize
+from sidewatch.storage.scratch import lookup_table, materialize
 
 _MARGINS = {"drug_reports": "drug_name", "event_reports": "adverse_event"}
 
@@ -60,7 +60,7 @@ def stratified_odds(reports: DataFrame, strata: Sequence[str] = ("age_group", "c
     )
     event_strata = _totals(cells, ["adverse_event", "stratum"], "event_reports")
     visits = join_on(spread(crude, *PAIR), drug_strata, ["drug_name"])
-    visits = visits.join(event_strata, ["adverse_event", "stratum"])
+    visits = visits.join(lookup_table(event_strata), ["adverse_event", "stratum"])
     visits = visits.join(cells, [*PAIR, "stratum"], "left").fillna({"pair_reports": 0})
 
     table, size = _two_by_two(), F.col("all_reports")
@@ -128,7 +128,7 @@ def reporting_spikes(reports: DataFrame, min_reports: int = 5, min_score: float
     """Months in which a pair far exceeds the share of all reports that it had in the year before."""
     cells = materialize(pair_counts(with_month(reports), "month"))
 
-    def year_before(count: str, keys: Sequence[str]):
+    def year_before(count: str, keys: Sequence[str]) -> Column:
         return F.sum(count).over(Window.partitionBy(*keys).orderBy("month").rangeBetween(-12, -1))
 
     months = _totals(cells, ["month"], "all_reports")

@@ -15,7 +15,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     otherwise shuffles both sides afresh, which lets adaptive execution split a dominant key.
     """
     twins = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    same_key = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
     joined = left.join(right.withColumnsRenamed(twins), same_key, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
@@ -44,7 +44,7 @@ def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with every other column added up."""
-    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*sums)
 
 

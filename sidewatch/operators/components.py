@@ -5,9 +5,11 @@ shrinks any graph by a constant factor, so even a long chain takes logarithmical
 A pass is an aggregate and two joins, and never gathers a node's neighbours in one place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.operators.combine import join_on
@@ -48,8 +50,11 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def _draw_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("holder"))
+    """In the first pass all lots tie and the smallest node wins, which collapses whole stars."""
+
+    def lot(end: str) -> Column:
+        drawn = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(drawn.alias("lot"), F.col(end).alias("holder"))
 
     ends = edges.select(
         F.explode(F.array("node", "other")).alias("node"),
@@ -68,10 +73,7 @@ def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
 def _resolve_remainder(edges: DataFrame) -> DataFrame:
     """Label a graph whose size has been checked, by hooking trees together and flattening them."""
 
-    def label(batches):
-        import numpy as np
-        import pandas as pd
-
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = [batch.to_numpy().ravel() for batch in batches]
         if not ends:
             return

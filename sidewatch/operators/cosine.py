@@ -6,8 +6,9 @@ NumPy. It streams their features, holds one block-by-block matrix, and emits eac
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,13 +65,13 @@ def nearest_neighbours(vectors: DataFrame, k: int, block_items: int = BLOCK_ITEM
     return best.select("item", "position", "neighbour", "similarity", "shared_features")
 
 
-def _tile_multiplier(k: int, width: int):
+def _tile_multiplier(k: int, width: int) -> Callable:
+    """The function that multiplies two blocks of up to ``width`` items."""
+
     def multiply(
         tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        import numpy as np
-
-        def dense(strips: pa.ListArray):
+        def dense(strips: pa.ListArray) -> np.ndarray:
             matrix, cells = np.zeros((len(strips), width)), strips.flatten()
             features = np.repeat(np.arange(len(strips)), strips.value_lengths())
             matrix[features, cells.field("seat").to_numpy()] = cells.field("weight").to_numpy()

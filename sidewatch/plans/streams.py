@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sidewatch.jobs.indicator_store import IndicatorStore
 from sidewatch.rules import LIVE
+from sidewatch.session import unless_configured
 from sidewatch.sources import tables
 from sidewatch.sources.replay import replay
 from sidewatch.storage.scratch import scratch_folder
@@ -42,7 +43,10 @@ def stream_dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed without its resent reports."""
     feed, settings = _backfill(spark, data_dir)
     path = scratch_folder(spark, "deduplicated")
-    run_to_end(dedup.start_dedup(feed, path, settings))
+    # Adaptive execution can't resize state, and every partition of it has a fixed cost.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with unless_configured(spark, one_per_core):
+        run_to_end(dedup.start_dedup(feed, path, settings))
     return dedup.deduplicated_reports(spark, path)
 
 

@@ -11,20 +11,23 @@ from sidewatch.sources.archive_csv import CSV_DIALECT
 RAW_FIELDS = ", ".join(f"{name} string" for name in REPORT_COLUMNS)
 
 
-def watch_inbox(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def watch_inbox(
+    spark: SparkSession, folder: str, files_per_trigger: int = 1, check_headers: bool = False
+) -> DataFrame:
     """Stream the folder's ``.csv`` files as typed reports, each with its ``file_name``.
 
     Senders write under another ending, such as ``.tmp``, and rename when they are done, so only
     finished files are taken. Blank lines and each file's first line are skipped. Fields bind by
     position: missing ones are null, extra ones are dropped, and a score that isn't an integer is
-    null. No content stops the stream.
+    null. No content stops the stream, unless ``check_headers`` asks it to fail on a wrong header.
 
-    For a backlog with thousands of files per trigger, see ``session.MANY_SMALL_FILES``.
+    Spark passes over names that start with a dot or an underscore. For a backlog with thousands of
+    files per trigger, see ``session.MANY_SMALL_FILES``.
     """
     lines = (
         spark.readStream.schema(RAW_FIELDS)
         .options(header=True, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_trigger)
-        .options(**CSV_DIALECT)
+        .options(enforceSchema=not check_headers, **CSV_DIALECT)
         # By default Spark ignores a file that is a week older than the newest it has seen.
         .option("maxFileAge", "36500d")
         .csv(folder)

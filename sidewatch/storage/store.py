@@ -18,7 +18,7 @@ from collections.abc import Callable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property, wraps
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -145,7 +145,7 @@ class Store:
         self._superseded: deque[set[str]] = deque()
 
     @classmethod
-    def scratch(cls, spark: SparkSession, **settings):
+    def scratch(cls, spark: SparkSession, **settings) -> Self:
         """An empty store in a new scratch folder, which lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "store"), **settings)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sidewatch.analyses.cases import ESCALATION_MICROS, case_escalations, scored_lines
+from sidewatch.operators.combine import join_on
 from sidewatch.operators.ranking import first_per_group
 from sidewatch.storage.store import Snapshot, Store, Table
 from sidewatch.streaming.runner import StreamSettings, start_adding
@@ -49,5 +50,5 @@ def _additions(batch: DataFrame, stored: Snapshot) -> dict[Table, DataFrame]:
         return {}
     period = [F.timestamp_micros(F.lit(micros)) for micros in (first - reach, last + reach)]
     nearby = stored.read(CASE_SCORES).where(F.col("arrived_at").between(*period))
-    related = nearby.join(batch.select("report_id").distinct(), "report_id", "left_semi")
+    related = join_on(nearby, batch.select("report_id").distinct(), ["report_id"], "left_semi")
     return {CASE_SCORES: batch, CASE_ESCALATIONS: case_escalations(batch.unionByName(related))}

@@ -11,6 +11,14 @@ from sidewatch.streaming.runner import StreamSettings
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
+# Thousands of tiny jobs finish sooner with a quick compiler and cheap memory management.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,8 +29,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.driver.memory", "3g")
-        # Thousands of tiny jobs finish sooner without the optimizing compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages")
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

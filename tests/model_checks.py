@@ -1,4 +1,4 @@
-"""What each fitted model must achieve on a data folder, worked out with pandas alone."""
+"""What each fitted model must achieve on a data folder, worked out without Spark."""
 
 import math
 from collections.abc import Callable
@@ -69,7 +69,7 @@ def families_are_settled(found: pd.DataFrame, data_dir: str) -> None:
     profiles = counts.div(np.linalg.norm(counts, axis=1), axis=0)
     centres = profiles.groupby(found.cluster_id).mean()
     own = np.linalg.norm(profiles - centres.loc[found.cluster_id].to_numpy(), axis=1)
-    nearest = np.min([np.linalg.norm(profiles - centre, axis=1) for centre in centres.to_numpy()], axis=0)
+    nearest = np.min([np.linalg.norm(profiles - centre, axis=1) for centre in centres.values], axis=0)
     assert np.allclose(found.distance, own, rtol=1e-9, atol=1e-9)
     assert np.mean(own <= nearest + 1e-12) >= 0.95
     assert np.sum(own**2) <= 0.93 * np.sum((profiles - profiles.mean()).to_numpy() ** 2)
@@ -83,9 +83,10 @@ def forecast_keeps_up_with_the_baseline(found: pd.DataFrame, data_dir: str) -> N
         FROM (SELECT drug_name, unnest(['2024-10', '2024-11', '2024-12']) AS target FROM drug_catalog)
         LEFT JOIN {ARCHIVE} USING (drug_name) GROUP BY drug_name, target"""
     rows = _matched(found, _sql(months, data_dir), ["drug_name", "report_month"])
-    assert (rows.actual_reports == rows.actual).all() and np.allclose(rows.baseline_reports, rows.baseline)
+    assert (rows.actual_reports == rows.actual).all()
+    assert np.allclose(rows.baseline_reports, rows.baseline)
     assert np.isfinite(rows.forecast_reports).all() and (rows.forecast_reports >= 0).all()
-    ratio = np.linalg.norm(rows.forecast_reports - rows.actual) / np.linalg.norm(rows.baseline - rows.actual)
+    ratio = math.dist(rows.forecast_reports, rows.actual) / math.dist(rows.baseline, rows.actual)
     # In a small archive nearly all of the error is chance, which no model can remove.
     assert ratio < (1 if rows.actual.sum() >= 10_000 else 1.15)
 
@@ -121,7 +122,8 @@ def prior_is_a_local_optimum(found: pd.DataFrame, data_dir: str) -> None:
 
     def mean_log_ratio(shape, rate):
         step = 1e-4 * (shape + n)
-        return (log_gamma(shape + n + step) - log_gamma(shape + n - step)) / (2 * step) - np.log(rate + e)
+        digamma = (log_gamma(shape + n + step) - log_gamma(shape + n - step)) / (2 * step)
+        return digamma - np.log(rate + e)
 
     first, second = log_chances(n, *prior)
     share = np.exp(first - np.logaddexp(first, second))

@@ -36,7 +36,8 @@ def test_export_stream_correct_and_publish(run, tmp_path):
         return [json.loads(text) for text in file.read_text().splitlines()]
 
     assert [record["custom_risk_score"] for record in served("risk-scores")] == [12, 7]
-    assert served("temporal-data") == [{"report_month": "2024-01", "total_reports": 2, "severe_reports": 1}]
+    january = {"report_month": "2024-01", "total_reports": 2, "severe_reports": 1}
+    assert served("temporal-data") == [january]
     assert "drug_risk_scores" in run("report", store, tmp_path / "charts")
     assert "1.csv" in run("audit", inbox)
 

@@ -14,7 +14,7 @@ from sidewatch.analyses.heavy_hitters import frequent_pairs
 from sidewatch.analyses.timeliness import estimated_delay_quantiles
 from sidewatch.jobs import case_sketches
 from sidewatch.plans.reports import normalize_lenient, preview_reports
-from sidewatch.schema import FEED_SCHEMA
+from sidewatch.schema import FEED_SCHEMA, PAIR
 from sidewatch.storage.store import Delivery
 from tests.builders import START, frame, keyed, line, report, rows_of
 
@@ -42,10 +42,10 @@ def test_distinct_cases_count_shared_ids_once(spark, store):
 
 def test_frequent_pairs_stand_out_of_a_tail_that_overflows_the_sketch(spark):
     def copies(drug, event, count):
-        return spark.range(count).select(F.lit(drug).alias("drug_name"), F.lit(event).alias("adverse_event"))
+        return spark.range(count).select(F.lit(drug), F.lit(event)).toDF(*PAIR)
 
     leaders = {("a", 'b","c'): 100_000, ("", "🌿"): 300}
-    tail = spark.range(300_000 - 100_539).selectExpr("string(id) AS drug_name", "'rash' AS adverse_event")
+    tail = copies(F.col("id").cast("string"), "rash", 300_000 - 100_539)
     rows = tail.union(copies("too", "rare", 239)).union(copies("a", None, 5000))
     for pair, count in leaders.items():
         rows = rows.union(copies(*pair, count))

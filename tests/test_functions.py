@@ -39,7 +39,8 @@ def test_months_survive_a_day_that_the_time_zone_skipped(spark, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Kiritimati"})
     months = {date(1994, 12, 31): "1994-12", date(987, 1, 1): "0987-01"}
     assert apply(spark, dates.month_text, months, "date") == months
-    assert apply(spark, lambda day: dates.month_number_text(dates.month_number(day)), months, "date") == months
+    numbered = apply(spark, lambda day: dates.month_number_text(dates.month_number(day)), months, "date")
+    assert numbered == months
 
 
 def test_arrival_day_and_hour_are_utc_also_before_1970(spark):

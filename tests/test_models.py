@@ -37,7 +37,8 @@ def test_the_prior_is_still_good_from_a_coarse_histogram(spark, sample_dir):
 
 def test_triage_ignores_the_outcome_and_is_never_certain(spark, store):
     triage.train(frame(spark, [report(outcome="Hospitalized")] * 50), store)
-    lines = [line(1, outcome="HOSPITAL"), line(2, outcome="Well"), line(3, **dict.fromkeys(REPORT_COLUMNS))]
+    lines = [line(1, outcome="HOSPITAL"), line(2, outcome="Well")]
+    lines.append(line(3, **dict.fromkeys(REPORT_COLUMNS)))
     scored = keyed(triage.score(frame(spark, lines, FEED_SCHEMA), store), "line_id", "probability")
     assert scored[1] == scored[2]
     assert all(0.5 < probability < 1 for probability in scored.values())
@@ -65,8 +66,10 @@ def test_the_forecast_follows_trend_and_season_but_not_a_scare_or_the_future(spa
         return [report(drug_name=drug, report_date=f"{2021 + month // 12}-{month % 12 + 1}")] * count
 
     history = [row for month in range(36) for row in reports("steady", month, volume(month))]
-    history += [row for month in range(30, 36) for row in reports("new", month, 60 if month == 33 else 4)]
-    catalog = frame(spark, [(name, "blocker", "Acme") for name in ("steady", "new", "unused")], CATALOG_SCHEMA)
+    history += [row for month in range(30, 36) for row in reports("new", month, 4)]
+    history += reports("new", 33, 56)
+    listed = [(name, "blocker", "Acme") for name in ("steady", "new", "unused")]
+    catalog = frame(spark, listed, CATALOG_SCHEMA)
 
     def forecast(rows):
         result = forecast_reports(frame(spark, rows), catalog, date(2024, 1, 1), horizon=1)

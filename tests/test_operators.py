@@ -32,7 +32,8 @@ def test_scans_along_a_dominant_key(spark, long_rows, sliced):
     def expected(key, time, own):
         values = [value for other, _, value in rows if other == key and value is not None]
         before, after = [v for v in values if v < time], [v for v in values if v > time]
-        return key, time, own, sum(before) + (own or 0), max(before, default=None), min(after, default=None)
+        total = sum(before) + (own or 0)
+        return key, time, own, total, max(before, default=None), min(after, default=None)
 
     assert sequences.sliced == sliced
     assert rows_of(scanned.rows) == sorted((expected(*row) for row in rows), key=repr)
@@ -83,7 +84,8 @@ def test_nearest_neighbours_across_blocks(spark, block_items):
 
     expected = []
     for item, cosines in enumerate((units @ units.T).round(9)):
-        others = sorted((-cosine, other) for other, cosine in enumerate(cosines) if cosine and other != item)
+        cosines[item] = 0
+        others = sorted((-cosine, other) for other, cosine in enumerate(cosines) if cosine)
         for position, (_, other) in enumerate(others[:3], 1):
             expected.append((item, position, other, np.count_nonzero(counts[item] * counts[other])))
     found = nearest_neighbours(vectors, 3, block_items).drop("similarity")

@@ -35,7 +35,7 @@ def explain(capsys, configure):
         "hospitalization_signals": {"report_id", "drug_name", "adverse_event", "outcome"},
     }.items(),
 )
-def test_an_indicator_reads_only_its_columns_and_shuffles_once(spark, sample_dir, explain, name, columns):
+def test_an_indicator_reads_its_columns_and_shuffles_once(spark, sample_dir, explain, name, columns):
     plan = explain(QUERIES[name](spark, sample_dir))
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert {field.partition(":")[0] for field in read.split(",")} == columns

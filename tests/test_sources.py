@@ -63,7 +63,7 @@ def test_inbox_lines_bind_by_position(spark, tmp_path, backlog):
     batches = micro_batches(watch_inbox(spark, str(inbox)), backlog)
     assert len(batches) == 3
     rows = [row for batch in batches for row in batch]
-    assert [(r.report_id, r.report_date, r.drug_name, r.drug_class, r.seriousness_score) for r in rows] == [
+    assert [(*row[1:5], row.seriousness_score) for row in rows] == [
         ("R1", None, 'x,"y"\\', " b ", 7),
         ("R2", None, None, None, None),
         ("R3", None, None, None, None),
@@ -82,6 +82,14 @@ def test_an_old_file_is_taken_once_it_is_finished(spark, tmp_path, backlog):
     assert [len(rows) for rows in micro_batches(watch_inbox(spark, str(inbox)), backlog)] == [2]
 
 
+def test_a_wrong_header_stops_the_stream_on_request(spark, tmp_path, backlog):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "swapped.csv").write_text(",".join(reversed(REPORT_COLUMNS)) + "\nR1")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        micro_batches(watch_inbox(spark, str(inbox), check_headers=True), backlog)
+
+
 def test_a_real_folder_can_be_audited(spark, tmp_path):
     for name, text in {"a.csv": f"{HEADER}\nR1", "b.csv": "R1\nR2", "c.tmp": "R"}.items():
         (tmp_path / name).write_text(text)

@@ -133,9 +133,11 @@ def test_corrections_may_come_before_or_after_the_reports(
     requests.deliver(posted[1::2])
     run_to_end(start())
 
-    assert_matches_sql(corrections.corrected_tables(store), streams_sql.STREAM_WITH_OVERRIDES, awkward_dir)
-    rejected = f"SELECT request_id, reason FROM {corrections_sql.CHECKED_REQUESTS} WHERE reason NOT NULL"
-    assert_matches_sql(store.read(REJECTED_REQUESTS).select("request_id", "reason"), rejected, awkward_dir)
+    corrected = corrections.corrected_tables(store)
+    assert_matches_sql(corrected, streams_sql.STREAM_WITH_OVERRIDES, awkward_dir)
+    rejected = store.read(REJECTED_REQUESTS).select("request_id", "reason")
+    sql = f"SELECT request_id, reason FROM {corrections_sql.CHECKED_REQUESTS} WHERE reason NOT NULL"
+    assert_matches_sql(rejected, sql, awkward_dir)
 
 
 def test_resends_are_recognized_after_a_restart(spark, tmp_path, feed, backlog):

@@ -17,7 +17,8 @@ def test_drug_names_match_their_nearest_catalog_name(spark):
     listed = ["Alphazol", "ALPHAZOL", "Alphazil", "ΟΔΟΣ", "Éa", *random_words(6, 30, "abC")]
     names = [" alphazol ", "Alphazel", "Alphzaol", "\tAlphazol\t", "οδος", "Éa", "x" * 500]
     names += random_words(7, 80, "aBc 🌿")
-    rows = [report(drug_name=name) for name in [*names, None]] + [report(drug_name="E\u0301a", report_id=None)]
+    rows = [report(drug_name=name) for name in [*names, None]]
+    rows.append(report(drug_name="E\u0301a", report_id=None))
     catalog = frame(spark, [(name, "blocker", "Acme") for name in listed], CATALOG_SCHEMA)
 
     def expected(name, reports):
