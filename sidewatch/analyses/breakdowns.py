@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sidewatch.functions.dates import lenient_date
 from sidewatch.functions.grading import count_reports, in_hospital, is_severe, risk_score
 from sidewatch.operators.combine import group_by_levels, join_on
-from sidewatch.operators.normalize import complete_rows
+from sidewatch.operators.contingency import margin, pair_counts
 from sidewatch.operators.ranking import first_per_group, highest_first, most_frequent
 from sidewatch.schema import PAIR
 
@@ -54,13 +54,14 @@ def drug_profiles(reports: DataFrame) -> DataFrame:
 
 def top_events_per_drug(reports: DataFrame, k: int = 5) -> DataFrame:
     """Each drug's ``k`` most reported events, with their share of the drug's complete reports."""
-    counted = complete_rows(reports, "report_id", *PAIR)
-    pairs = counted.groupBy(*PAIR).agg(F.count("*").alias("event_count"))
-    drugs = pairs.groupBy("drug_name").agg(F.sum("event_count").alias("drug_count"))
-    leading = first_per_group(pairs, ["drug_name"], highest_first("event_count", PAIR), k)
-    share = F.col("event_count") / F.col("drug_count")
-    return join_on(leading, drugs, ["drug_name"]).select(
-        "drug_name", "position", "adverse_event", "event_count", share.alias("share")
+    pairs = pair_counts(reports)
+    leading = first_per_group(pairs, ["drug_name"], highest_first("pair_reports", PAIR), k)
+    return join_on(leading, margin(pairs, ["drug_name"], "drug_reports"), ["drug_name"]).selectExpr(
+        "drug_name",
+        "position",
+        "adverse_event",
+        "pair_reports AS event_count",
+        "pair_reports / drug_reports AS share",
     )
 
 

@@ -13,19 +13,25 @@ from sidewatch.functions.dates import month_number_text
 from sidewatch.functions.grading import in_hospital
 from sidewatch.functions.statistics import MIN_SIGNAL_REPORTS, TwoByTwo, wilson_lower_bound
 from sidewatch.operators.combine import join_on, spread
+from sidewatch.operators.contingency import (
+    MARGINS,
+    margin,
+    pair_counts,
+    reported_enough,
+    two_by_two,
+    with_margins,
+)
 from sidewatch.operators.indicators import HOSPITAL_PAIRS
 from sidewatch.operators.normalize import complete_rows, hospital_reports, with_month
 from sidewatch.operators.serving import REPORT_PAIRS, served_list
 from sidewatch.schema import PAIR, REPORT_COLUMNS
 from sidewatch.storage.scratch import lookup_table, materialize
 
-_MARGINS = {"drug_reports": "drug_name", "event_reports": "adverse_event"}
-
 
 def disproportionality(reports: DataFrame) -> DataFrame:
     """The two-by-two table and the usual measures for every pair with at least three reports."""
-    pairs = with_margins(pair_counts(reports)).where(F.col("pair_reports") >= MIN_SIGNAL_REPORTS)
-    cells = _two_by_two()
+    pairs = reported_enough(with_margins(pair_counts(reports)))
+    cells = two_by_two()
     tables = pairs.select(*PAIR, *(getattr(cells, name).alias(name) for name in "abcd"))
     table = TwoByTwo(*map(F.col, "abcd"))
     return tables.withColumns(
@@ -48,22 +54,22 @@ def stratified_odds(reports: DataFrame, strata: Sequence[str] = ("age_group", "c
     """
     stratum = F.to_json(F.array(*strata)).alias("stratum")
     cells = materialize(pair_counts(reports, *strata).select(*PAIR, stratum, "pair_reports"))
-    pairs = with_margins(_totals(cells, PAIR, "pair_reports"))
-    crude = pairs.where(F.col("pair_reports") >= MIN_SIGNAL_REPORTS).select(
-        *PAIR, F.col("pair_reports").alias("overall"), _two_by_two().odds_ratio().alias("crude_ror")
+    pairs = with_margins(margin(cells, PAIR, "pair_reports"))
+    crude = reported_enough(pairs).select(
+        *PAIR, F.col("pair_reports").alias("overall"), two_by_two().odds_ratio().alias("crude_ror")
     )
 
     drug_strata = join_on(
-        _totals(cells, ["drug_name", "stratum"], "drug_reports"),
-        _totals(cells, ["stratum"], "all_reports"),
+        margin(cells, ["drug_name", "stratum"], "drug_reports"),
+        margin(cells, ["stratum"], "all_reports"),
         ["stratum"],
     )
-    event_strata = _totals(cells, ["adverse_event", "stratum"], "event_reports")
+    event_strata = margin(cells, ["adverse_event", "stratum"], "event_reports")
     visits = join_on(spread(crude, *PAIR), drug_strata, ["drug_name"])
     visits = visits.join(lookup_table(event_strata), ["adverse_event", "stratum"])
     visits = visits.join(cells, [*PAIR, "stratum"], "left").fillna({"pair_reports": 0})
 
-    table, size = _two_by_two(), F.col("all_reports")
+    table, size = two_by_two(), F.col("all_reports")
     adjusted = F.try_divide(F.sum(table.concordant() / size), F.sum(table.discordant() / size))
     odds = visits.groupBy(*PAIR, "overall", "crude_ror").agg(adjusted.alias("adjusted_ror"))
     return odds.withColumnRenamed("overall", "pair_reports")
@@ -98,20 +104,19 @@ def first_detection(reports: DataFrame) -> DataFrame:
 
     def running_total(keys: Sequence[str], name: str) -> DataFrame:
         so_far = F.sum(name).over(Window.partitionBy(*keys).orderBy("month"))
-        return _totals(cells, [*keys, "month"], name).withColumn(name, so_far)
+        return margin(cells, [*keys, "month"], name).withColumn(name, so_far)
 
     pair_so_far = Window.partitionBy(*PAIR).orderBy("month")
-    tested = cells.withColumns(
-        {
-            "pair_reports": F.sum("pair_reports").over(pair_so_far),
-            "first_month": F.min("month").over(pair_so_far),
-        }
-    ).where(F.col("pair_reports") >= MIN_SIGNAL_REPORTS)
-    for name, key in _MARGINS.items():
+    history = {
+        "pair_reports": F.sum("pair_reports").over(pair_so_far),
+        "first_month": F.min("month").over(pair_so_far),
+    }
+    tested = reported_enough(cells.withColumns(history))
+    for name, key in MARGINS.items():
         tested = join_on(tested, running_total([key], name), [key, "month"])
     tested = join_on(tested, running_total([], "all_reports"), ["month"])
 
-    table = _two_by_two()
+    table = two_by_two()
     return (
         tested.where(table.is_signal())
         .groupBy(*PAIR)
@@ -131,7 +136,7 @@ def reporting_spikes(reports: DataFrame, min_reports: int = 5, min_score: float
     def year_before(count: str, keys: Sequence[str]) -> Column:
         return F.sum(count).over(Window.partitionBy(*keys).orderBy("month").rangeBetween(-12, -1))
 
-    months = _totals(cells, ["month"], "all_reports")
+    months = margin(cells, ["month"], "all_reports")
     months = complete_rows(months.withColumn("all_before", year_before("all_reports", [])), "all_before")
     pairs = cells.withColumn("pair_before", F.zeroifnull(year_before("pair_reports", PAIR)))
 
@@ -154,25 +159,3 @@ def case_listing(reports: DataFrame, pairs: int = REPORT_PAIRS) -> DataFrame:
     # The list has a fixed length, so the reports stay where they are.
     listed = join_on(stays, F.broadcast(leading), PAIR)
     return listed.select("position", "hospitalization_count", *REPORT_COLUMNS)
-
-
-def pair_counts(reports: DataFrame, *by: str) -> DataFrame:
-    """``pair_reports`` for each pair that occurs, kept apart by any further columns."""
-    counted = complete_rows(reports, "report_id", *PAIR)
-    return counted.groupBy(*PAIR, *by).agg(F.count("*").alias("pair_reports"))
-
-
-def with_margins(pairs: DataFrame) -> DataFrame:
-    """Add ``drug_reports``, ``event_reports`` and ``all_reports`` to the counts of all pairs."""
-    rows = pairs
-    for name, key in _MARGINS.items():
-        rows = join_on(rows, _totals(pairs, [key], name), [key])
-    return rows.withColumn("all_reports", pairs.select(F.sum("pair_reports")).scalar())
-
-
-def _totals(cells: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return cells.groupBy(*keys).agg(F.sum("pair_reports").alias(name))
-
-
-def _two_by_two() -> TwoByTwo:
-    return TwoByTwo.from_margins("pair_reports", "drug_reports", "event_reports", "all_reports")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.analyses.signals import pair_counts
 from sidewatch.operators.combine import join_on
+from sidewatch.operators.contingency import pair_counts
 from sidewatch.operators.cosine import nearest_neighbours
 from sidewatch.schema import PAIR
 from sidewatch.storage.scratch import materialize

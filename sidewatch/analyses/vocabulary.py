@@ -6,6 +6,7 @@ Reports are counted per spelling first, so the matching only ever sees distinct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sidewatch.functions.grading import risk_score
 from sidewatch.functions.text import digest, match_form
 from sidewatch.operators.combine import join_on, union_all
 from sidewatch.operators.components import connected_components
@@ -13,6 +14,8 @@ from sidewatch.operators.edit_distance import near_matches, one_edit_links
 from sidewatch.operators.indicators import FREQUENT_EVENTS, REPORTED_DRUGS
 from sidewatch.operators.normalize import complete_rows
 from sidewatch.operators.ranking import first_per_group, most_frequent
+from sidewatch.operators.tallies import tally
+from sidewatch.rules import BATCH
 from sidewatch.storage.scratch import materialize
 
 
@@ -43,6 +46,23 @@ def match_drug_names(reports: DataFrame, catalog: DataFrame, max_edits: int = 2)
     )
 
 
+def risk_by_catalog_name(reports: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The risk table of the listed drugs, with each one's misspelled reports counted in.
+
+    A spelling counts for a drug only if no other catalog name is as near. ``recovered_reports``
+    are those that the plain risk table files under another spelling.
+    """
+    matches = match_drug_names(reports, catalog).where("candidates = 1")
+    spellings = tally(reports, BATCH, ["drug"]).join(matches, "drug_name")
+    drugs = spellings.groupBy("catalog_name").agg(
+        F.count("*").alias("spellings"),
+        F.sum("n_reports").alias("total_reports"),
+        F.expr("sum(if(drug_name = catalog_name, 0, n_reports))").alias("recovered_reports"),
+        F.try_divide(F.sum("score_sum"), F.sum("n_scored")).alias("avg_seriousness"),
+    )
+    return drugs.withColumn("custom_risk_score", risk_score())
+
+
 def event_spelling_clusters(reports: DataFrame) -> DataFrame:
     """Group event terms that chains of single edits connect, and prefer the most reported one.
 

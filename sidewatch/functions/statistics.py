@@ -50,13 +50,6 @@ class TwoByTwo:
     c: Column
     d: Column
 
-    @classmethod
-    def from_margins(cls, both: str, drug: str, event: str, total: str) -> "TwoByTwo":
-        """From the columns that count the pair, its drug, its event and all reports."""
-        a = F.col(both)
-        b, c = F.col(drug) - a, F.col(event) - a
-        return cls(a, b, c, F.col(total) - F.col(drug) - c)
-
     def _doubles(self) -> list[Column]:
         return [cell.cast("double") for cell in (self.a, self.b, self.c, self.d)]
 

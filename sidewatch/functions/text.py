@@ -63,5 +63,10 @@ def json_members(text: Column, names: Sequence[str]) -> Column:
     quoted = F.regexp_replace(text, _NEXT_JSON_NUMBER, '$1"$2"')
     framed = F.concat(F.lit("["), quoted, F.lit(',{"_end":"'), marker, F.lit('"}]'))
     members = ", ".join(f"`{name}` string" for name in (*names, "_end"))
-    values = F.from_json(framed, f"array<struct<{members}>>", _STANDARD_JSON)
-    return F.when(F.get(values, 1)["_end"] == marker, F.get(values, 0))
+    parsed = F.from_json(framed, f"array<struct<{members}>>", _STANDARD_JSON)
+
+    def object_before_marker(values: Column) -> Column:
+        return F.when(F.get(values, 1)["_end"] == marker, F.get(values, 0))
+
+    # As the argument of a lambda, the parse is evaluated once although it is used twice.
+    return F.transform(F.array(parsed), object_before_marker)[0]

@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.analyses.signals import pair_counts, with_margins
 from sidewatch.functions.gamma import digamma, log_gamma
+from sidewatch.operators.contingency import pair_counts, with_margins
 from sidewatch.schema import PAIR
 from sidewatch.storage.scratch import materialize
 

@@ -11,30 +11,33 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.functions.text import (
-    is_blank,
-    json_members,
-    strict_double,
-    strict_integer,
-    strip_white_space,
-)
+from sidewatch.functions.text import json_members, strict_double, strict_integer, strip_white_space
 from sidewatch.operators.combine import join_on
 from sidewatch.operators.indicators import DRUG_RISK, MONTHS, Indicator
 from sidewatch.operators.ranking import first_per_group
 
 
 class OverrideType(NamedTuple):
-    """A kind of request: its ``type`` member, the indicator it corrects and the columns it sets."""
+    """A kind of request.
+
+    Attributes:
+        name: Its ``type`` member.
+        indicator: The table that it corrects.
+        key: The member that picks the row.
+        values: The members whose columns it sets.
+        unreadable: The reason for rejection if a value isn't the right kind of number.
+    """
 
     name: str
     indicator: Indicator
     key: str
     values: tuple[str, ...]
+    unreadable: str
 
 
-RISK_OVERRIDE = OverrideType("risk", DRUG_RISK, "drug_name", ("custom_risk_score",))
+RISK_OVERRIDE = OverrideType("risk", DRUG_RISK, "drug_name", ("custom_risk_score",), "not_a_number")
 MONTH_OVERRIDE = OverrideType(
-    "temporal", MONTHS, "report_month", ("total_reports", "severe_reports")
+    "temporal", MONTHS, "report_month", ("total_reports", "severe_reports"), "not_an_integer"
 )
 OVERRIDE_TYPES = (RISK_OVERRIDE, MONTH_OVERRIDE)
 
@@ -47,38 +50,35 @@ def check_requests(requests: DataFrame) -> DataFrame:
     The reason is the first that applies of ``invalid_type``, ``missing_field``, ``not_a_number``
     and ``not_an_integer``. Only the form is checked: negative values and unknown keys pass.
     """
-    # Exploding a one-element array keeps later filters from parsing the payload again.
-    body = json_members(F.col("payload"), ["type", *_FIELDS])
-    parsed = requests.withColumn("body", F.explode(F.array(body)))
-
-    text = {name: strip_white_space(f"body.{name}") for name in _FIELDS}
-    typed = {
-        **text,
+    text = {name: F.col(f"{name}_text") for name in _FIELDS}
+    numbers = {
         "custom_risk_score": strict_double(text["custom_risk_score"]),
         "total_reports": strict_integer(text["total_reports"], "bigint"),
         "severe_reports": strict_integer(text["severe_reports"], "bigint"),
     }
-
-    def fault(kind: OverrideType, unreadable: str) -> Column:
-        reason = F.when(is_blank(text[kind.key]), "missing_field")
-        for name in kind.values:
-            reason = reason.when(text[name].isNull(), "missing_field")
-        for name in kind.values:
-            reason = reason.when(typed[name].isNull(), unreadable)
-        return reason
-
-    stated_type = F.col("body.type")
-    judged = parsed.withColumn(
-        "reason",
-        F.when(stated_type == RISK_OVERRIDE.name, fault(RISK_OVERRIDE, "not_a_number"))
-        .when(stated_type == MONTH_OVERRIDE.name, fault(MONTH_OVERRIDE, "not_an_integer"))
-        .otherwise("invalid_type"),
-    ).withColumn("override_type", F.when(F.col("reason").isNull(), stated_type))
-    values = {
-        name: F.when(F.col("override_type") == kind.name, typed[name])
-        for name, kind in _FIELDS.items()
-    }
-    return judged.withColumns(values).drop("body")
+    faults = " ".join(f"WHEN '{kind.name}' THEN {_first_fault(kind)}" for kind in OVERRIDE_TYPES)
+    judged = (
+        requests.withColumn("body", json_members(F.col("payload"), ["type", *_FIELDS]))
+        .withColumns({f"{name}_text": strip_white_space(f"body.{name}") for name in _FIELDS})
+        .withColumns(text | numbers)
+        .withColumn("reason", F.expr(f"CASE body.type {faults} ELSE 'invalid_type' END"))
+        .withColumn("override_type", F.expr("if(reason IS NULL, body.type, NULL)"))
+    )
+    values = [
+        f"if(override_type = '{kind.name}', {name}, NULL) AS {name}" for name, kind in _FIELDS.items()
+    ]
+    # A filter can't be pushed through a generator, where it would parse the payload all over again.
+    verdict = f"inline(array(struct(reason, override_type, {', '.join(values)})))"
+    return judged.selectExpr(*requests.columns, verdict)
+
+
+def _first_fault(kind: OverrideType) -> str:
+    absent = " OR ".join(f"{name}_text IS NULL" for name in (kind.key, *kind.values))
+    unreadable = " OR ".join(f"{name} IS NULL" for name in kind.values)
+    return (
+        f"CASE WHEN {absent} OR {kind.key} = '' THEN 'missing_field'"
+        f" WHEN {unreadable} THEN '{kind.unreadable}' END"
+    )
 
 
 def rejected_requests(checked: DataFrame) -> DataFrame:

@@ -43,6 +43,12 @@ def match_drug_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.match_drug_names(reports, catalog)
 
 
+def risk_by_catalog_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed drug's risk score with its misspelled reports counted in."""
+    reports, catalog = tables.reports(spark, data_dir), tables.catalog(spark, data_dir)
+    return vocabulary.risk_by_catalog_name(reports, catalog)
+
+
 def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlisted and unreported drugs, and reports that contradict the catalog."""
     reports, catalog = tables.reports(spark, data_dir), tables.catalog(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sidewatch.analyses import heavy_hitters, patterns, signals, similarity
+from sidewatch.analyses import heavy_hitters, patterns, signal_checks, signals, similarity
 from sidewatch.sources import tables
 
 
@@ -16,6 +16,23 @@ def stratified_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.stratified_odds(tables.reports(spark, data_dir))
 
 
+def within_class_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed drug's pairs, screened against the other drugs of its class."""
+    reports, catalog = tables.reports(spark, data_dir), tables.catalog(spark, data_dir)
+    return signal_checks.within_class_signals(reports, catalog)
+
+
+def masked_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals that the event's most reported drug hides."""
+    return signal_checks.masked_signals(tables.reports(spark, data_dir))
+
+
+def signal_replication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the archive's signals the feed repeats, and which are new in it."""
+    archive, feed = tables.reports(spark, data_dir), tables.feed(spark, data_dir)
+    return signal_checks.signal_replication(archive, feed)
+
+
 def hospitalization_rate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs that end in hospital clearly more often than reports do overall."""
     return signals.hospitalization_rate_signals(tables.reports(spark, data_dir))

@@ -4,12 +4,18 @@ from sidewatch.plans.fragments_sql import ARCHIVE, COMPLETE, HOSPITAL
 
 _USED = f"(SELECT * FROM {ARCHIVE} WHERE {COMPLETE})"
 
-_TWO_BY_TWO = f"""(
-    SELECT drug_name, adverse_event, count(*)::HUGEINT AS a,
-        sum(count(*)) OVER (PARTITION BY drug_name) - a AS b,
-        sum(count(*)) OVER (PARTITION BY adverse_event) - a AS c,
-        sum(count(*)) OVER () AS n, n - a - b - c AS d
-    FROM {_USED} GROUP BY drug_name, adverse_event)"""
+
+def _two_by_two(rows: str, group: str = "'all'") -> str:
+    return f"""(
+        SELECT compared_within, drug_name, adverse_event, count(*)::HUGEINT AS a,
+            sum(count(*)) OVER (PARTITION BY compared_within, drug_name) - a AS b,
+            sum(count(*)) OVER (PARTITION BY compared_within, adverse_event) - a AS c,
+            sum(count(*)) OVER (PARTITION BY compared_within) AS n, n - a - b - c AS d
+        FROM (SELECT drug_name, adverse_event, {group} AS compared_within FROM {rows} WHERE {COMPLETE})
+        GROUP BY compared_within, drug_name, adverse_event)"""
+
+
+_TWO_BY_TWO = _two_by_two("reports")
 
 _PRR = "if(c > 0, (a / (a + b)) / (c / (c + d)), NULL)"
 _MARGINS = "((a + b) * (c + d) * (a + c) * (b + d))"
@@ -48,6 +54,36 @@ STRATIFIED_SIGNALS = f"""
         sum(a * d / n) / nullif(sum(b * c / n), 0) AS adjusted_ror
     FROM tables GROUP BY ALL"""
 
+WITHIN_CLASS_SIGNALS = f"""
+    SELECT compared_within AS drug_class, drug_name, adverse_event, a::BIGINT AS pair_reports,
+        n::BIGINT AS class_reports, {_PRR} AS prr, {_PASSES} AS is_signal
+    FROM {_two_by_two("reports JOIN drug_catalog USING (drug_name)", "drug_catalog.drug_class")}
+    WHERE a >= 3"""
+
+MASKED_SIGNALS = f"""
+    WITH pairs AS (
+        SELECT *, {_PRR} AS prr, {_PASSES} AS passes,
+            row_number() OVER (PARTITION BY adverse_event ORDER BY a DESC, drug_name) AS place
+        FROM {_TWO_BY_TWO})
+    SELECT drug_name, adverse_event, a::BIGINT AS pair_reports, masking_drug, prr,
+        {_PRR} AS unmasked_prr
+    FROM (
+        SELECT p.drug_name, adverse_event, m.drug_name AS masking_drug, p.prr,
+            p.a, p.b, p.c - m.a AS c, p.d - m.b AS d, p.n - m.a - m.b AS n
+        FROM pairs p JOIN pairs m USING (adverse_event)
+        WHERE m.place = 1 AND p.place > 1 AND NOT p.passes)
+    WHERE {_PASSES}"""
+
+SIGNAL_REPLICATION = f"""
+    SELECT *, CASE WHEN archive_reports > 0 AND feed_reports > 0 THEN 'replicated'
+        WHEN feed_reports > 0 THEN 'emerging' ELSE 'unreplicated' END AS status
+    FROM (
+        SELECT drug_name, adverse_event, a::BIGINT AS archive_reports, {_PRR} AS archive_prr
+        FROM {_TWO_BY_TWO} WHERE {_PASSES})
+    FULL JOIN (
+        SELECT drug_name, adverse_event, a::BIGINT AS feed_reports, {_PRR} AS feed_prr
+        FROM {_two_by_two("report_feed")} WHERE {_PASSES}) USING (drug_name, adverse_event)"""
+
 HOSPITALIZATION_RATE_SIGNALS = f"""
     WITH pairs AS (
         SELECT drug_name, adverse_event, count(*) AS n, count(*) FILTER (hospital) AS stays,

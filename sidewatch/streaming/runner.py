@@ -5,8 +5,12 @@ it. Each micro-batch is therefore committed as a delivery, named after the query
 number. The id lives in the checkpoint: it survives restarts, and a new checkpoint gets a new one.
 """
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import Future
+import signal
+import threading
+import time
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -69,8 +73,38 @@ def start_adding(
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait until the query ends. It is stopped cleanly on an interrupt, which is passed on."""
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    """Wait until the query ends.
+
+    On an interrupt, the micro-batch under way is finished, the query is stopped, and the interrupt
+    is passed on. A second interrupt stops it at once, and the next start repeats that micro-batch.
+    """
+    # An interrupt in the middle of a call to the JVM breaks the connection, so another thread waits.
+    with ThreadPoolExecutor(1) as waiter, _interrupts_spare_jobs():
+        ended = waiter.submit(query.awaitTermination)
+        try:
+            ended.result()
+        except KeyboardInterrupt:
+            _finish_micro_batch(query)
+            raise
+        finally:
+            query.stop()
+
+
+def _finish_micro_batch(query: StreamingQuery) -> None:
+    def last_report() -> str | None:
+        progress = query.lastProgress
+        return progress["timestamp"] if progress else None
+
+    before = last_report()
+    while query.isActive and query.status["isTriggerActive"] and last_report() == before:
+        time.sleep(0.02)
+
+
+@contextmanager
+def _interrupts_spare_jobs() -> Iterator[None]:
+    """Set aside PySpark's interrupt handler, which cancels every running job."""
+    with ExitStack() as afterwards:
+        if threading.current_thread() is threading.main_thread():
+            handler = signal.signal(signal.SIGINT, signal.default_int_handler)
+            afterwards.callback(signal.signal, signal.SIGINT, handler or signal.SIG_DFL)
+        yield

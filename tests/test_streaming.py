@@ -1,5 +1,7 @@
 """Streams survive stops and crashes, and don't care in which order rows are delivered."""
 
+import signal
+import threading
 from functools import partial
 
 import pytest
@@ -177,6 +179,14 @@ def test_a_late_predecessor_flags_lines_within_its_reach(feed, store, backlog):
     assert rows_of(escalations.escalated_lines(store), "line_id", "earlier_score") == [(2, 2)]
 
 
+def test_an_interrupt_stops_the_stream_cleanly(feed, store, tmp_path):
+    query = intake.start_intake(feed.stream, store, StreamSettings(str(tmp_path / "checkpoint")))
+    threading.Timer(1, signal.pthread_kill, (threading.get_ident(), signal.SIGINT)).start()
+    with pytest.raises(KeyboardInterrupt):
+        run_to_end(query)
+    assert not query.isActive and query.exception() is None
+
+
 def test_the_running_inbox_job_files_a_late_report_under_its_own_month(spark, tmp_path):
     inbox, store_path = tmp_path / "inbox", str(tmp_path / "store")
     inbox.mkdir()

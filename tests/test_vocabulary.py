@@ -3,7 +3,7 @@
 from collections import Counter
 from itertools import combinations
 
-from sidewatch.analyses.vocabulary import event_spelling_clusters, match_drug_names
+from sidewatch.analyses.vocabulary import event_spelling_clusters, match_drug_names, risk_by_catalog_name
 from sidewatch.schema import CATALOG_SCHEMA
 from tests.brute_force import components, edit_distance, random_words
 from tests.builders import frame, report, rows_of
@@ -30,6 +30,15 @@ def test_drug_names_match_their_nearest_catalog_name(spark):
     assert rows_of(match_drug_names(frame(spark, rows), catalog)) == sorted(wanted, key=repr)
 
 
+def test_only_unambiguous_spellings_add_to_a_listed_drug(spark):
+    listed = [(name, "blocker", "Acme") for name in ("Alphazol", "Alphazil", "Betamine")]
+    scores = {"Alphazol": 2, " ALPHAZOL": 4, "Alfazol": None, "Alphazel": 10, "Gamma": 10, None: 10}
+    rows = [report(drug_name=name, seriousness_score=score) for name, score in scores.items()]
+    rows.append(report(drug_name="Betamin", report_id=None, seriousness_score=None))
+    risks = risk_by_catalog_name(frame(spark, rows), frame(spark, listed, CATALOG_SCHEMA))
+    assert rows_of(risks) == [("Alphazol", 3, 3, 2, 3.0, 9.0), ("Betamine", 1, 0, 0, None, None)]
+
+
 def test_event_terms_cluster_through_chains_of_single_edits(spark):
     story = "fell ill 痛み after the second dose; " * 8
     terms = [story, story[1:], story[:-3] + "!; ", story[:130] + "x" + story[130:], story + "abc"]
