@@ -55,6 +55,8 @@ def _summarize(files: DataFrame) -> DataFrame:
 
     is_header = F.col("number") == 0
     line = F.when(is_header, F.regexp_replace("line", r"^\x{FEFF}", "")).otherwise(F.col("line"))
+    # from_csv takes U+FFFF for a line end. Any other letter leads to the same counts.
+    line = F.replace(line, F.lit("\uffff"), F.lit("?"))
     # With all fields read as text, a line is only ever corrupt for its number of fields.
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "wrong_width"}
     fields = F.from_csv(line, f"{RAW_FIELDS}, wrong_width string", options)

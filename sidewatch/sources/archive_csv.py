@@ -9,6 +9,7 @@ from sidewatch.schema import REPORT_COLUMNS, REPORT_TEXT_COLUMNS
 # RFC 4180: a quote inside quotes is doubled, a backslash is ordinary, and spaces are data.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

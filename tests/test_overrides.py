@@ -1,5 +1,11 @@
 """Validation of posted corrections. The broken bodies are made up for these tests."""
 
+import json
+import random
+
+from pyspark.sql import functions as F
+
+from sidewatch.functions.text import json_members
 from sidewatch.jobs import request_screening
 from sidewatch.operators.overrides import check_requests
 from sidewatch.schema import REQUEST_SCHEMA
@@ -32,6 +38,29 @@ def test_only_one_standard_json_object_has_a_type(spark):
     assert verdicts == dict.fromkeys(payloads, ("invalid_type", None, None))
 
 
+def test_mangled_bodies_are_read_as_a_standard_parser_reads_them(spark):
+    rng, sound = random.Random(13), '{"b": [1, {"c": "x\\"2\\\\"}], "a": -10.50e+3, "d": null}'
+
+    def mangled():
+        letters = list(sound)
+        for _ in range(rng.randint(1, 2)):
+            place = rng.randrange(len(letters) + 1)
+            letters[place : place + rng.randrange(3)] = rng.choice(["", *'{}[]",:\\ \t\f/01-+.e'])
+        return "".join(letters)
+
+    def expected(text):
+        try:
+            body = json.loads(text, parse_int=str, parse_float=str)
+        except ValueError:
+            return False, None
+        return (True, body.get("a")) if isinstance(body, dict) else (False, None)
+
+    texts = {mangled() for _ in range(5000)}
+    body = json_members(F.col("text"), ["a"])
+    read = frame(spark, zip(texts), "text string").withColumns({"ok": body.isNotNull(), "a": body["a"]})
+    assert keyed(read, "text", "ok", "a") == {text: expected(text) for text in texts}
+
+
 def test_the_first_fault_is_the_reason(spark):
     reasons = {
         risk('"  "', '"x"'): "missing_field",

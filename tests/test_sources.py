@@ -1,6 +1,8 @@
 """Reading CSV archives and the watched inbox. The malformed files are made up for these tests."""
 
+import csv
 import os
+from collections import Counter
 
 import pytest
 
@@ -10,10 +12,12 @@ from sidewatch.sources.archive_csv import read_archive, write_archive
 from sidewatch.sources.inbox import list_inbox, watch_inbox
 from sidewatch.sources.replay import replay
 from sidewatch.streaming.runner import run_to_end, start_deliveries
+from tests.brute_force import random_words
 from tests.builders import HEADER, frame, keyed, line, report, rows_of, write_parquet
 
 ODD_TEXTS = ["a,b", '"', '""', 'say "ah"', "\\", '\\"', "a\\", " a ", " ", "\ta", "#a", "null", "\\N"]
 ODD_TEXTS += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "é🌿", "\ufeffa", "x" * 50_000, "report_id"]
+PUNCTUATION = 'a,"\\ #\0\uffff'
 
 
 def micro_batches(stream, settings):
@@ -24,7 +28,8 @@ def micro_batches(stream, settings):
 
 @pytest.mark.parametrize("schema", [None, REPORT_SCHEMA], ids=["inferred", "given"])
 def test_every_value_survives_the_archive(spark, tmp_path, schema):
-    rows = [report(report_id=text, source_type=text) for text in ODD_TEXTS]
+    texts = ODD_TEXTS + random_words(11, 3000, PUNCTUATION + "\r\n", longest=5)[1:]
+    rows = [report(report_id=text, source_type=text) for text in texts]
     rows += [dict.fromkeys(REPORT_COLUMNS)] * 2
     write_archive(frame(spark, [*rows, report(drug_name="")]), str(tmp_path / "export"))
     loaded = read_archive(spark, str(tmp_path / "export"), schema)
@@ -71,6 +76,19 @@ def test_inbox_lines_bind_by_position(spark, tmp_path, backlog):
     assert {row.file_name for row in rows} == {"a b+%é.csv"}
 
 
+def test_the_inbox_and_its_audit_read_whatever_a_csv_writer_writes(spark, tmp_path, backlog):
+    inbox, texts = tmp_path / "inbox", random_words(12, 3000, PUNCTUATION, longest=5)
+    inbox.mkdir()
+    for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+        with open(inbox / f"{quoting}.csv", "w", newline="", encoding="utf-8") as file:
+            lines = [REPORT_COLUMNS, *([text] * 11 + [7] for text in texts)]
+            csv.writer(file, quoting=quoting).writerows(lines)
+    (rows,) = micro_batches(watch_inbox(spark, str(inbox), files_per_trigger=2), backlog)
+    assert Counter(row[1:] for row in rows) == {(text or None,) * 11 + (7,): 2 for text in texts}
+    audit = audit_files(list_inbox(spark, str(inbox))).drop("file_name")
+    assert rows_of(audit) == [("ok", len(texts), 0, 0, None)] * 2
+
+
 def test_an_old_file_is_taken_once_it_is_finished(spark, tmp_path, backlog):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
