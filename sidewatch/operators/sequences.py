@@ -83,7 +83,7 @@ class Sequences:
     @property
     def rows(self) -> DataFrame:
         """The rows, with all columns scanned so far."""
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_SLICE, _AT_A_CUT)
 
     def derive(self, **columns: Column) -> "Sequences":
         """Add ordinary columns between two scans."""

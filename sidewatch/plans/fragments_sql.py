@@ -16,7 +16,8 @@ _LENIENT_FORM = r"(?s)^[\x00- \x7f]*(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?
 _YEAR, _MONTH, _DAY = (
     f"try_cast(regexp_extract(report_date, '{_LENIENT_FORM}', {group}) AS INT)" for group in (1, 2, 3)
 )
-LENIENT_DATE = f"try(make_date(nullif({_YEAR}, 0), coalesce({_MONTH}, 1), coalesce({_DAY}, 1)))"
+LENIENT_DATE = f"""try_cast(
+    printf('%04d-%d-%d', nullif({_YEAR}, 0), coalesce({_MONTH}, 1), coalesce({_DAY}, 1)) AS DATE)"""
 STRICT_DATE = rf"""CASE WHEN regexp_full_match(report_date, '\d\d\d\d-\d\d-\d\d')
     THEN {LENIENT_DATE} END"""
 ARRIVAL_DAY = "CAST(make_timestamp(epoch_us(arrived_at)) AS DATE)"

@@ -15,30 +15,33 @@ from sidewatch.plans.fragments_sql import (
 
 _NAMES = [name.strip() for name in REPORT_COLUMNS.split(",")]
 
+
+def _fields(line: str) -> str:
+    return f"""[if(field LIKE ',"%"', replace(field[3:-2], '""', '"'), field[2:])
+        for field in regexp_extract_all(',' || {line}, ',(?:"(?:[^"]|"")*"|[^,]*)')]"""
+
+
 # The non-blank lines of the inbox's finished files, numbered from 1 and split into fields.
-INBOX_LINES = r"""(
-    SELECT file_name, number,
-        [if(field LIKE ',"%"', replace(field[3:-2], '""', '"'), field[2:])
-            for field in regexp_extract_all(',' || line, ',(?:"(?:[^"]|"")*"|[^,]*)')] AS fields
+INBOX_LINES = rf"""(
+    WITH files AS (
+        SELECT file_name,
+            [l for l in regexp_split_to_array(csv_text, '\r\n|\r|\n') if trim(l, ' ') <> ''] AS lines
+        FROM inbox_files WHERE file_name LIKE '%.csv')
+    SELECT *, {_fields("line")} AS fields
     FROM (
-        SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS number
-        FROM (
-            SELECT file_name,
-                [l for l in regexp_split_to_array(csv_text, '\r\n|\r|\n') if trim(l, ' ') <> ''] AS lines
-            FROM inbox_files WHERE file_name LIKE '%.csv')))"""
+        SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM files))"""
 INBOX_SCORE = r"try_cast(regexp_extract(fields[12], '^[+-]?\d+$') AS INT)"
 
+_HEADER_FIELDS = _fields(r"regexp_replace(line, '^\x{FEFF}', '')")
+
 AUDIT_INBOX_FILES = f"""
-    WITH unmarked AS (
-        SELECT file_name, regexp_replace(csv_text, '^\\x{{FEFF}}([^\\r\\n])', '\\1') AS csv_text
-        FROM inbox_files),
-    counted AS (
+    WITH counted AS (
         SELECT file_name, arrived_at, csv_text,
-            bool_or(fields = {_NAMES}) FILTER (number = 1) AS header_ok,
+            bool_or({_HEADER_FIELDS} = {_NAMES}) FILTER (number = 1) AS header_ok,
             count(*) FILTER (number > 1) AS data_lines,
             count(*) FILTER (number > 1 AND len(fields) <> 12) AS wrong_width,
             count(*) FILTER (number > 1 AND fields[12] <> '' AND {INBOX_SCORE} IS NULL) AS bad_scores
-        FROM inbox_files LEFT JOIN {INBOX_LINES.replace("inbox_files", "unmarked")} USING (file_name)
+        FROM inbox_files LEFT JOIN {INBOX_LINES} USING (file_name)
         WHERE file_name LIKE '%.csv' GROUP BY ALL)
     SELECT file_name,
         CASE WHEN header_ok THEN 'ok' WHEN NOT header_ok THEN 'bad_header' ELSE 'empty' END AS status,
