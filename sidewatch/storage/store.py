@@ -55,12 +55,14 @@ class Table:
         merge: Combines rows that share a key, which turns adding rows into an upsert. It must
             give the same result in one step as in several. Without it, rows are appended.
         partition_by: Columns that divide each segment into folders.
+        sort_by: A column by which each file is ordered, so that a few of its values are found fast.
     """
 
     name: str
     columns: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     partition_by: tuple[str, ...] = ()
+    sort_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -107,6 +109,11 @@ class Snapshot:
         """Whether the table has ever been written."""
         return table.name in self.segments
 
+    def is_large(self, table: Table) -> bool:
+        """Whether the table has outgrown the size up to which it is simply handled whole."""
+        size = sum(segment.size for segment in self.segments.get(table.name, ()))
+        return size > self.store.small_segment_bytes
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
         rows = self.read_unmerged(table)
@@ -138,7 +145,7 @@ class Store:
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._small_segment_bytes = small_segment_bytes
+        self.small_segment_bytes = small_segment_bytes
         self._readable_commits = readable_commits
         self._known_version = 0
         self._own_folders: set[str] = set()
@@ -216,7 +223,8 @@ class Store:
 
         def write(table: Table) -> None:
             folder = f"{table.name}/segment={version}-{uuid.uuid4().hex}"
-            writes[table].write.partitionBy(*table.partition_by).parquet(self._folder / folder)
+            rows = writes[table].sortWithinPartitions(table.sort_by) if table.sort_by else writes[table]
+            rows.write.partitionBy(*table.partition_by).parquet(self._folder / folder)
             self._own_folders.add(folder)
             segments[table.name].append(Segment(folder, self._folder.size(folder)))
 
@@ -236,7 +244,7 @@ class Store:
         """
         for index, segment in enumerate(segments):
             newer = sum(later.size for later in segments[index + 1 :])
-            if segment.size <= max(newer, self._small_segment_bytes):
+            if segment.size <= max(newer, self.small_segment_bytes):
                 return index
         return len(segments)
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sidewatch.operators.combine import join_on
 from sidewatch.operators.normalize import complete_rows, hospital_reports
 from sidewatch.operators.ranking import first_per_group
 from sidewatch.rules import LIVE
 from sidewatch.schema import ARRIVAL_ORDER, PAIR
 from sidewatch.storage.store import Snapshot, Store, Table
+from sidewatch.streaming.history import stored_rows_for
 from sidewatch.streaming.runner import StreamSettings, start_adding
 
 THRESHOLDS = (3, 10, 100, 1000)
@@ -34,6 +34,7 @@ EARLIEST_HOSPITALIZATIONS = Table(
     "earliest_hospitalizations",
     "drug_name string, adverse_event string, report_id string, arrived_at timestamp, line_id bigint",
     merge=lambda rows: _numbered(rows).drop("position"),
+    sort_by="adverse_event",
 )
 SIGNAL_ALERTS = Table(
     "signal_alerts",
@@ -55,8 +56,7 @@ def signal_alerts(store: Store) -> DataFrame:
 
 
 def _additions(batch: DataFrame, stored: Snapshot) -> dict[Table, DataFrame]:
-    touched = batch.select(*PAIR).distinct()
-    earlier = join_on(stored.read_unmerged(EARLIEST_HOSPITALIZATIONS), touched, PAIR, "left_semi")
+    earlier = stored_rows_for(stored, EARLIEST_HOSPITALIZATIONS, batch.select(*PAIR))
     reached = _numbered(earlier.unionByName(batch)).where(F.col("position").isin(*THRESHOLDS))
     alerts = reached.withColumnsRenamed({"position": "threshold", "arrived_at": "reached_at"})
     return {EARLIEST_HOSPITALIZATIONS: batch, SIGNAL_ALERTS: alerts}

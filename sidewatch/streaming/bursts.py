@@ -17,6 +17,7 @@ from sidewatch.operators.combine import union_all
 from sidewatch.operators.normalize import complete_rows, severe_reports
 from sidewatch.schema import PAIR
 from sidewatch.storage.store import Snapshot, Store, Table
+from sidewatch.streaming.history import stored_rows_for
 from sidewatch.streaming.runner import StreamSettings, start_adding
 
 GAP_HOURS = 168
@@ -38,6 +39,7 @@ SEVERE_CASE_WEEKS = Table(
     "severe_case_weeks",
     "drug_name string, adverse_event string, report_id string, week bigint",
     merge=lambda rows: rows.distinct(),
+    sort_by="report_id",
 )
 SEVERE_PAIR_WEEKS = Table(
     "severe_pair_weeks",
@@ -82,7 +84,7 @@ def severe_bursts(store: Store, min_cases: int = MIN_CASES) -> DataFrame:
 def _additions(batch: DataFrame, stored: Snapshot) -> dict[Table, DataFrame]:
     """Take back what the micro-batch's cases have contributed so far, and count them anew."""
     delivered = batch.select(*_CASE, "week").distinct()
-    known = stored.read_unmerged(SEVERE_CASE_WEEKS).join(delivered, _CASE, "left_semi")
+    known = stored_rows_for(stored, SEVERE_CASE_WEEKS, batch.select(*_CASE))
     arrivals = batch.select(
         *PAIR,
         "week",

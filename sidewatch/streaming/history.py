@@ -1,0 +1,25 @@
+"""Fetch the stored rows that a micro-batch concerns, without shuffling or reading all the others."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sidewatch.operators.combine import join_on
+from sidewatch.storage.store import Snapshot, Table
+
+# Up to this many values are handed to the Parquet reader, which then skips the pages without them.
+PUSHED_VALUES = 200
+
+
+def stored_rows_for(stored: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
+    """The table's unmerged rows that agree with a row of ``keys`` in all its columns.
+
+    The table's ``sort_by`` column must be one of them.
+    """
+    rows = stored.read_unmerged(table)
+    if stored.is_large(table):
+        values = [row[0] for row in keys.select(table.sort_by).distinct().take(PUSHED_VALUES + 1)]
+        if len(values) <= PUSHED_VALUES:
+            column = F.col(table.sort_by)
+            listed = column.isin([value for value in values if value is not None])
+            rows = rows.where(listed | column.isNull() if None in values else listed)
+    return join_on(rows, keys.distinct(), keys.columns, "left_semi")

@@ -8,6 +8,7 @@ from sidewatch.functions.grading import is_severe
 from sidewatch.operators.normalize import complete_rows
 from sidewatch.schema import PAIR
 from sidewatch.storage.store import Snapshot, Store, Table
+from sidewatch.streaming.history import stored_rows_for
 from sidewatch.streaming.runner import StreamSettings, start_adding
 
 
@@ -19,7 +20,9 @@ def _merge_pairs(rows: DataFrame) -> DataFrame:
     )
 
 
-ARCHIVED_PAIRS = Table("archived_pairs", "drug_name string, adverse_event string")
+ARCHIVED_PAIRS = Table(
+    "archived_pairs", "drug_name string, adverse_event string", sort_by="adverse_event"
+)
 NEW_PAIRS = Table(
     "new_pairs",
     "drug_name string, adverse_event string, first_arrived_at timestamp,"
@@ -39,8 +42,7 @@ def start_new_pairs(
 
     def additions(batch: DataFrame, stored: Snapshot) -> dict[Table, DataFrame]:
         pairs = _merge_pairs(batch).join(catalog, "drug_name", "left_semi")
-        # Narrowing the archive's pairs first lets Spark broadcast a small micro-batch to them.
-        known = stored.read(ARCHIVED_PAIRS).join(pairs, list(PAIR), "left_semi")
+        known = stored_rows_for(stored, ARCHIVED_PAIRS, batch.select(*PAIR))
         return {NEW_PAIRS: pairs.join(known, list(PAIR), "left_anti")}
 
     increments = complete_rows(feed, "report_id", *PAIR).select(

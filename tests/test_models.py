@@ -35,6 +35,10 @@ def test_the_prior_is_still_good_from_a_coarse_histogram(spark, sample_dir):
     prior_is_a_local_optimum(ratios.toPandas(), sample_dir)
 
 
+def test_the_prior_fits_few_and_large_counts(spark, awkward_dir):
+    prior_is_a_local_optimum(shrunken_ratios(tables.reports(spark, awkward_dir)).toPandas(), awkward_dir)
+
+
 def test_triage_ignores_the_outcome_and_is_never_certain(spark, store):
     triage.train(frame(spark, [report(outcome="Hospitalized")] * 50), store)
     lines = [line(1, outcome="HOSPITAL"), line(2, outcome="Well")]

@@ -11,7 +11,8 @@ from sidewatch.operators.indicators import DRUG_RISK, compute_indicators
 from sidewatch.plans.registry import QUERIES
 from sidewatch.sources import tables
 from sidewatch.storage.scratch import lookup_table
-from sidewatch.storage.store import Delivery
+from sidewatch.storage.store import Delivery, Store, Table
+from sidewatch.streaming.history import stored_rows_for
 from tests.builders import frame, report
 
 
@@ -68,6 +69,21 @@ def test_reading_one_stored_table_opens_only_its_files(spark, tmp_path, explain)
     assert re.search(r"PartitionFilters: \[[^]]*= drug_risk_scores", explain(store.table(DRUG_RISK)))
 
 
+def test_a_small_micro_batch_hands_its_keys_to_the_scan_of_the_history(spark, tmp_path, explain):
+    history = Table("history", "id bigint", sort_by="id")
+    store = Store(spark, str(tmp_path), small_segment_bytes=0)
+    store.add_once(Delivery("all"), {history: spark.range(1000)})
+    few, many = (stored_rows_for(store.snapshot(), history, spark.range(size)) for size in (3, 500))
+    assert "PushedFilters: [In(id" in explain(few) and few.count() == 3
+    assert "PushedFilters: [In(id" not in explain(many) and many.count() == 500
+
+
+def test_pair_counts_and_their_margins_share_one_scan(spark, sample_dir, explain, configure):
+    # An adaptive plan is printed with its earlier versions, whose scans never run.
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert explain(QUERIES["disproportionality_signals"](spark, sample_dir)).count("FileScan") == 1
+
+
 def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, explain, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows, names = spark.range(1000), spark.range(10).withColumn("name", F.lit("x" * 1000))

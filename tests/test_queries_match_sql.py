@@ -1,6 +1,7 @@
 """Every ready-made query that has SQL returns exactly what the SQL does."""
 
 import importlib
+import math
 from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 
@@ -15,6 +16,7 @@ def sql_of(query):
 
 
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 # The queries that look at an intermediate result before they go on.
 DATA_DEPENDENT = [
@@ -56,7 +58,14 @@ def test_query_matches_its_sql(request, results, name, tables):
     assert_same_rows(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(WITH_SQL)))
-def test_other_queries_accept_empty_tables(spark, empty_dir, name):
-    rows = [tuple(row) for row in QUERIES[name](spark, empty_dir).collect()]
+@pytest.mark.parametrize("name, tables", [(name, "empty_dir") for name in WITHOUT_SQL])
+def test_other_queries_accept_empty_tables(results, name, tables):
+    rows = [tuple(row.values()) for row in results[name, tables].result().to_pylist()]
     assert rows == ([("total", None, 0, 0)] if name == "approx_distinct_cases" else [])
+
+
+@pytest.mark.parametrize("name, tables", [(name, "awkward_dir") for name in WITHOUT_SQL])
+def test_other_queries_give_finite_numbers_on_awkward_tables(results, name, tables):
+    values = [value for row in results[name, tables].result().to_pylist() for value in row.values()]
+    assert values
+    assert all(math.isfinite(value) for value in values if isinstance(value, float))
