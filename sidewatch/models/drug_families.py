@@ -1,67 +1,53 @@
 """Families of drugs with similar adverse event profiles, by k-means.
 
-Stray spellings make the number of events grow with the archive, while MLlib's centres are dense
-vectors. So MLlib finds a first division from the weightiest events, and Lloyd's iteration, written
-as joins, then settles it on the complete profiles.
+Stray spellings make the number of events grow with the archive, which rules out MLlib's dense
+centres. Profiles and centres stay sparse tables, and Lloyd's iteration is written as joins.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.analyses.similarity import event_profiles
-from sidewatch.operators.combine import join_on, union_all
+from sidewatch.operators.combine import join_on, spread, union_all
 from sidewatch.operators.ranking import top_k
-from sidewatch.storage.scratch import lookup_table, materialize
-
-SEED_EVENTS = 256
+from sidewatch.storage.scratch import lookup_table
 
 # Squared distances that differ by less than this are equal but for rounding.
 _NOISE = 1e-14
 
 
 def drug_families(
-    reports: DataFrame,
-    catalog: DataFrame,
-    families: int = 20,
-    unsettled_share: float = 0.03,
-    seed_events: int = SEED_EVENTS,
+    reports: DataFrame, catalog: DataFrame, families: int = 20, unsettled_share: float = 0.04
 ) -> DataFrame:
     """Each profiled drug's ``cluster_id`` and its ``distance`` from that cluster's mean profile.
 
     Iteration ends once at most ``unsettled_share`` of the drugs are nearer to another centre.
     """
     profiles = event_profiles(reports, catalog)
-    members = _first_division(profiles, families, seed_events)
-    while True:
-        placed = materialize(_measure(profiles, members))
-        unsettled = F.col("nearest_square") < F.col("own_square") - _NOISE
-        if (placed.agg(F.avg(unsettled.cast("int"))).first()[0] or 0) <= unsettled_share:
-            break
-        members = placed.select("drug_name", F.col("nearest").alias("cluster_id"))
+    placed = _measure(profiles, _first_division(profiles, families))
+    unsettled = F.col("nearest_square") < F.col("own_square") - _NOISE
+    while (placed.agg(F.avg(unsettled.cast("int"))).first()[0] or 0) > unsettled_share:
+        placed = _measure(profiles, placed.withColumn("cluster_id", F.col("nearest")))
     distance = F.when(F.col("own_square") > _NOISE, F.sqrt("own_square")).otherwise(0.0)
     return placed.select("drug_name", "total_reports", "cluster_id", distance.alias("distance"))
 
 
-def _first_division(profiles: DataFrame, families: int, events: int) -> DataFrame:
-    if profiles.isEmpty():
-        return profiles.select("drug_name", F.lit(0).alias("cluster_id"))
-    masses = profiles.groupBy("adverse_event").agg(F.sum(F.col("weight") ** 2).alias("mass"))
-    axes = top_k(masses, "mass", ["adverse_event"], events)
-    cell = F.when(F.col("position").isNotNull(), F.struct("position", "weight"))
-    coordinates = F.transform(
-        F.sequence(F.lit(1), F.lit(events)), lambda axis: F.zeroifnull(F.col("cells")[axis])
+def _first_division(profiles: DataFrame, families: int) -> DataFrame:
+    """Give a family to each event on which drugs differ most; a drug joins where it stands out."""
+    drugs = profiles.select(F.count_distinct("drug_name")).scalar()
+    weight, mean = F.col("weight"), F.col("total") / drugs
+    events = (
+        profiles.groupBy("adverse_event")
+        .agg(F.sum(weight).alias("total"), F.sum(weight**2).alias("squares"))
+        .withColumns({"mean": mean, "variance": F.col("squares") / drugs - mean**2})
     )
-    vectors = materialize(
-        profiles.join(F.broadcast(axes), "adverse_event", "left")
-        .groupBy("drug_name")
-        .agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
-        .sortWithinPartitions("drug_name")
-        .select("drug_name", array_to_vector(coordinates).alias("features"))
+    telling = F.broadcast(top_k(events, "variance", ["adverse_event"], families))
+    strongest = F.max(F.struct(weight - F.col("mean"), "position"))["position"]
+    return lookup_table(
+        profiles.join(telling, "adverse_event", "left")
+        .groupBy("drug_name", "total_reports")
+        .agg(F.zeroifnull(strongest - 1).alias("cluster_id"))
     )
-    model = KMeans(k=families, seed=0, predictionCol="cluster_id").fit(vectors)
-    return lookup_table(model.transform(vectors).drop("features"))
 
 
 def _measure(profiles: DataFrame, members: DataFrame) -> DataFrame:
@@ -70,30 +56,28 @@ def _measure(profiles: DataFrame, members: DataFrame) -> DataFrame:
     For a profile p of length 1 and a centre c that is (1 + |c|²) - 2 p·c. The bracket joins the
     sum as the term of a null event that every drug has, so no centre is overlooked.
     """
-    sizes = members.groupBy("cluster_id").count()
+    sizes = F.broadcast(members.groupBy("cluster_id").count())
     centres = (
-        join_on(profiles, join_on(members, sizes, ["cluster_id"]), ["drug_name"])
+        join_on(profiles, members.select("drug_name", "cluster_id"), ["drug_name"])
+        .join(sizes, "cluster_id")
         .groupBy(F.col("cluster_id").alias("centre"), "adverse_event")
         .agg(F.sum(F.col("weight") / F.col("count")).alias("mean"))
     )
-    terms = union_all(
-        [
-            centres.select("centre", "adverse_event", (-2 * F.col("mean")).alias("term")),
-            centres.groupBy("centre").agg((1 + F.sum(F.col("mean") ** 2)).alias("term")),
-        ]
-    )
-    null_event = profiles.select("drug_name", "total_reports", F.lit(1.0).alias("weight")).distinct()
+    products = centres.select("centre", "adverse_event", (-2 * F.col("mean")).alias("term"))
+    brackets = centres.groupBy("centre").agg((1 + F.sum(F.col("mean") ** 2)).alias("term"))
+    terms = lookup_table(union_all([products, brackets]))
+    cells = union_all([profiles, members.select("drug_name", F.lit(1.0).alias("weight"))])
     squares = (
-        join_on(union_all([profiles, null_event]), terms, ["adverse_event"])
-        .groupBy("drug_name", "total_reports", "centre")
+        join_on(spread(cells, "drug_name"), terms, ["adverse_event"])
+        .groupBy("drug_name", "centre")
         .agg(F.sum(F.col("weight") * F.col("term")).alias("square"))
     )
-    return (
+    return lookup_table(
         squares.join(members, "drug_name")
         .groupBy("drug_name", "total_reports", "cluster_id")
         .agg(
             F.max(F.when(F.col("centre") == F.col("cluster_id"), F.col("square"))).alias("own_square"),
             F.min("square").alias("nearest_square"),
-            F.min_by("centre", "square").alias("nearest"),
+            F.min(F.struct("square", "centre"))["centre"].alias("nearest"),
         )
     )

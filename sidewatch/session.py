@@ -19,6 +19,8 @@ def session_builder(name: str = "sidewatch") -> SparkSession.Builder:
         .config(map=MANY_SMALL_FILES)
         # Recording a Python call site for every column expression slows down each micro-batch.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Keep the generated code of every step of a micro-batch, instead of compiling it each time.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Otherwise a stream that runs for months would pile up checkpoints it no longer needs.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )

@@ -8,7 +8,7 @@ import io
 import random
 
 from sidewatch.schema import REPORT_COLUMNS
-from tests.builders import HEADER, at, month_request, risk_request
+from tests.builders import HEADER, at, month_request, report, risk_request
 
 _DRUGS = ["alpha"] * 8 + ["beta"] * 3 + ["gamma", "delta", "Alpha", " alpha", "é", "ﬁ", "🌿", "", None]
 _EVENTS = ["rash"] * 4 + ["cough", "itch", "fever", "Rash", 'say "ah", \\', "null", "", " ", None]
@@ -67,6 +67,8 @@ def _archive(rng):
     rows = [_report(rng, rng.choice([2023, 2024])) for _ in range(1200)]
     scare = {"drug_name": "beta", "adverse_event": "bleeding", "outcome": "Hospitalized"}
     rows += [_report(rng, 2024) | scare | {"report_date": "2024-06-02"} for _ in range(40)]
+    rare_case = report(drug_name="rare", adverse_event="hiccups", country="Farland")
+    rows += [rare_case | {"report_id": sender} for sender in ("first sender", "second sender")]
     return rows + rng.choices(rows, k=100) + _special_cases(rng, 2024)
 
 

@@ -9,14 +9,13 @@ import pytest
 
 from sidewatch.analyses.cases import CASE_SIGNATURE
 from sidewatch.models import imputation, triage
-from sidewatch.models.drug_families import drug_families
 from sidewatch.models.empirical_bayes import shrunken_ratios
 from sidewatch.models.forecast import forecast_reports
 from sidewatch.models.linkage import likely_duplicates
 from sidewatch.plans.registry import QUERIES
 from sidewatch.schema import CATALOG_SCHEMA, FEED_SCHEMA, REPORT_COLUMNS
 from sidewatch.sources import tables
-from tests.builders import frame, keyed, line, report, rows_of
+from tests.builders import frame, keyed, line, report, rows_of, write_tables
 from tests.model_checks import MODEL_CHECKS, families_are_settled, prior_is_a_local_optimum
 
 
@@ -25,9 +24,17 @@ def test_models_on_the_sample_tables(spark, sample_dir, name):
     MODEL_CHECKS[name](QUERIES[name](spark, sample_dir).toArrow().to_pandas(), sample_dir)
 
 
-def test_families_settle_from_a_poor_first_division(spark, sample_dir):
-    reports, catalog = tables.reports(spark, sample_dir), tables.catalog(spark, sample_dir)
-    families_are_settled(drug_families(reports, catalog, seed_events=2).toPandas(), sample_dir)
+def test_families_settle_when_no_single_event_tells_them_apart(spark, tmp_path):
+    rng, names = random.Random(14), [f"drug {number}" for number in range(300)]
+    rows = [
+        report(drug_name=name, adverse_event=f"event {number % 20}-{rng.randrange(8)}")
+        for number, name in enumerate(names)
+        for _ in range(12)
+    ]
+    listed = [{"drug_name": name, "drug_class": "blocker", "manufacturer": "Acme"} for name in names]
+    contents = dict.fromkeys(tables.SCHEMAS, []) | {"reports": rows, "drug_catalog": listed}
+    data_dir = write_tables(tmp_path, contents)
+    families_are_settled(QUERIES["cluster_drug_profiles"](spark, data_dir).toPandas(), data_dir)
 
 
 def test_the_prior_is_still_good_from_a_coarse_histogram(spark, sample_dir):
