@@ -12,15 +12,16 @@ from sidewatch.analyses.inbox_audit import audit_files
 from sidewatch.functions.grading import SEVERE_LABELS
 from sidewatch.jobs.batch import export_archive, safety_report
 from sidewatch.jobs.indicator_store import IndicatorStore
-from sidewatch.jobs.publishing import publish_json
+from sidewatch.jobs.publishing import publish_json, publish_to_database
 from sidewatch.plans.registry import QUERIES
 from sidewatch.rules import BATCH, LIVE
 from sidewatch.schema import FEED_SCHEMA, REQUEST_SCHEMA
 from sidewatch.session import session_builder
 from sidewatch.sources.inbox import list_inbox
 from sidewatch.sources.replay import watch_parquet
+from sidewatch.storage.connectors import Connector
 from sidewatch.storage.store import Store
-from sidewatch.streaming import alerts, bursts, escalations, intake, sliding_counts
+from sidewatch.streaming import alerts, bursts, dedup, escalations, intake, sliding_counts
 from sidewatch.streaming.indicators import start_inbox_indicators
 from sidewatch.streaming.runner import StreamSettings, run_to_end
 
@@ -61,17 +62,24 @@ def _correct(arguments: argparse.Namespace) -> None:
 
 def _report(arguments: argparse.Namespace) -> None:
     """Show the leading drugs, events and pairs, and save the series for their charts."""
-    indicators = IndicatorStore(_spark(), arguments.store).stacked()
+    indicators = _written_store(arguments).stacked()
     report = safety_report(indicators, Store(_spark(), arguments.charts))
     _emit(report.orderBy("section", "position"), arguments)
 
 
 def _publish(arguments: argparse.Namespace) -> None:
     """Write the served lists as JSON, and print the new edition's path."""
-    edition, _ = publish_json(IndicatorStore(_spark(), arguments.store), arguments.folder)
+    edition, _ = publish_json(_written_store(arguments), arguments.folder)
     print(edition)
 
 
+def _copy(arguments: argparse.Namespace) -> None:
+    """Replace the seven tables in a database, through its Spark connector."""
+    options = dict(option.split("=", 1) for option in arguments.option)
+    database = Connector(arguments.connector, arguments.name_option, options)
+    publish_to_database(_written_store(arguments), database)
+
+
 def _audit(arguments: argparse.Namespace) -> None:
     """Check a folder's files for wrong headers, malformed lines and repeated delivery."""
     _emit(audit_files(list_inbox(_spark(), arguments.inbox)), arguments)
@@ -90,6 +98,12 @@ def _findings(arguments: argparse.Namespace) -> None:
     _emit(read(Store(_spark(), arguments.store)), arguments)
 
 
+def _dedup(arguments: argparse.Namespace) -> None:
+    """Follow a folder of Parquet feed files, and append all but resent reports to a table."""
+    feed = watch_parquet(_spark(), arguments.feed, FEED_SCHEMA, arguments.files_per_trigger)
+    _follow(dedup.start_dedup(feed, arguments.table, _settings(arguments)))
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     _emit(QUERIES[arguments.query](_spark(), arguments.data_dir), arguments)
@@ -105,6 +119,14 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
 
+def _written_store(arguments: argparse.Namespace) -> IndicatorStore:
+    """A mistyped path must not be published as seven empty tables."""
+    store = IndicatorStore(_spark(), arguments.store)
+    if not store.snapshot().version:
+        raise SystemExit(f"There are no indicator tables at {arguments.store}.")
+    return store
+
+
 def _settings(arguments: argparse.Namespace) -> StreamSettings:
     return StreamSettings(arguments.checkpoint, arguments.interval, arguments.backlog)
 
@@ -155,9 +177,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(_report, "store charts", output)
     command(_publish, "store folder")
+    command(_copy, "store connector name_option").add_argument(
+        "--option", action="append", default=[], metavar="KEY=VALUE", help="a connector option"
+    )
     command(_audit, "inbox", output)
     command(_monitor, "monitor feed store checkpoint", pace)
     command(_findings, "monitor store", output)
+    command(_dedup, "feed table checkpoint", pace)
     command(_query, "query data_dir", output)
     command(_queries, "")
     return parser

@@ -1,5 +1,6 @@
 """The few file operations that Spark's DataFrame API lacks, on any Hadoop file system."""
 
+import posixpath
 import uuid
 from contextlib import closing
 
@@ -26,6 +27,11 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._child(name))
 
+    def last_name(self, pattern: str) -> str | None:
+        """Of the files and folders that match a glob pattern, the name that sorts last."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_note(self, name: str) -> str:
         """The text of a note."""
         with closing(self._fs.open(self._child(f"{name}/{_NOTE_FILE}"))) as stream:
@@ -40,7 +46,7 @@ class Folder:
         Raises:
             FileExistsError: The name is taken.
         """
-        draft = f"{name}.draft-{uuid.uuid4().hex}"
+        draft = posixpath.join(posixpath.dirname(name), f"draft-{uuid.uuid4().hex}")
         with closing(self._fs.create(self._child(f"{draft}/{_NOTE_FILE}"), False)) as stream:
             stream.write(text.encode())
         published = not self.exists(name) and self._fs.rename(self._child(draft), self._child(name))

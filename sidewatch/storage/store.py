@@ -4,7 +4,7 @@ Plain Parquet has neither upserts nor transactions, and the jobs need both. So S
 change to a new folder, a *segment*, and a small numbered commit note then lists the segments that
 make up each table and the deliveries they contain::
 
-    <store>/_commits/7/note
+    <store>/_commits/0000000007/note
     <store>/drug_risk_scores/segment=7-3f2a.../part-....parquet
 
 A job that dies before its commit note exists has changed nothing. One that dies afterwards finds
@@ -133,7 +133,7 @@ class Store:
         small_segment_bytes: A table up to this size is merged whole by every commit. A larger one
             keeps its older segments, so that the work follows the size of the change.
         readable_commits: For how many further commits a snapshot stays readable. After that, this
-            object removes the superseded segments that it wrote itself, and no others.
+            object removes the superseded segments and notes that it wrote itself, and no others.
     """
 
     def __init__(
@@ -147,7 +147,6 @@ class Store:
         self._folder = Folder(spark, path)
         self.small_segment_bytes = small_segment_bytes
         self._readable_commits = readable_commits
-        self._known_version = 0
         self._own_folders: set[str] = set()
         self._superseded: deque[set[str]] = deque()
 
@@ -232,9 +231,15 @@ class Store:
         deliveries = {} if forget_deliveries else dict(base.deliveries)
         if delivery:
             deliveries[delivery.source] = delivery.number
-        commit = json.dumps({"segments": segments, "deliveries": deliveries})
-        self._folder.create_note(_commit_name(version), commit)
-        self._expire_own_segments(segments)
+        self._publish(version, json.dumps({"segments": segments, "deliveries": deliveries}))
+        self._expire_own_folders(version, segments)
+
+    def _publish(self, version: int, note: str) -> None:
+        # A free name alone proves nothing: the note that had it may have expired since.
+        if self._latest_version() >= version:
+            raise FileExistsError(self._folder / _commit_name(version))
+        self._folder.create_note(_commit_name(version), note)
+        self._own_folders.add(_commit_name(version))
 
     def _segments_to_keep(self, segments: list[Segment]) -> int:
         """How many of the oldest segments are large, and larger than all newer ones together.
@@ -249,18 +254,11 @@ class Store:
         return len(segments)
 
     def _latest_version(self) -> int:
-        """Commits are numbered without gaps, so growing steps find the last without a listing."""
-        version, step = self._known_version, 1
-        while step:
-            if self._folder.exists(_commit_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        self._known_version = version
-        return version
-
-    def _expire_own_segments(self, segments: Mapping[str, list[Segment]]) -> None:
+        return int(self._folder.last_name("_commits/[0-9]*") or 0)
+
+    def _expire_own_folders(self, version: int, segments: Mapping[str, list[Segment]]) -> None:
         in_use = {segment.folder for listed in segments.values() for segment in listed}
+        in_use.add(_commit_name(version))
         self._superseded.append(self._own_folders - in_use)
         self._own_folders &= in_use
         if len(self._superseded) > self._readable_commits:
@@ -269,4 +267,4 @@ class Store:
 
 
 def _commit_name(version: int) -> str:
-    return f"_commits/{version}"
+    return f"_commits/{version:010}"

@@ -40,6 +40,7 @@ def test_export_stream_correct_and_publish(run, tmp_path):
     assert served("temporal-data") == [january]
     assert "drug_risk_scores" in run("report", store, tmp_path / "charts")
     assert "1.csv" in run("audit", inbox)
+    run("copy", store, "noop", "collection", "--option", "database=safety")
 
 
 def test_a_monitor_and_its_findings(run, tmp_path):
@@ -50,6 +51,17 @@ def test_a_monitor_and_its_findings(run, tmp_path):
     assert pq.read_table(tmp_path / "hours")["row_count"].to_pylist() == [2]
 
 
+def test_dedup(run, tmp_path):
+    write_parquet(tmp_path / "feed" / "1.parquet", [line(1), line(2)])
+    run("dedup", tmp_path / "feed", tmp_path / "unique", tmp_path / "checkpoint", "--backlog")
+    assert pq.read_table(tmp_path / "unique").num_rows == 1
+
+
+def test_a_mistyped_store_is_not_copied_over_the_database(run, tmp_path):
+    with pytest.raises(SystemExit, match="no indicator tables"):
+        run("copy", tmp_path / "nowhere", "noop", "collection")
+
+
 def test_queries_are_listed_and_run(run, awkward_dir):
     assert "top_ten_risk_scores" in run("queries")
     assert "alpha" in run("query", "top_ten_risk_scores", awkward_dir)

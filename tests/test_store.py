@@ -89,7 +89,10 @@ def test_only_own_superseded_segments_are_removed(spark, tmp_path):
         store.add_once(Delivery("this run", number), {COUNTS: ones(spark, "x")})
     kept = sorted(path.name.partition("-")[0] for path in (tmp_path / COUNTS.name).iterdir())
     assert kept == ["segment=1", "segment=4", "segment=5"]
+    assert sorted(int(path.name) for path in (tmp_path / "_commits").iterdir()) == [1, 4, 5]
     assert rows_of(store.snapshot(4).read(COUNTS)) == [("x", 4)]
+    with pytest.raises(FileExistsError):
+        store.commit(store.snapshot(1), add={LOG: ones(spark, "from a stale snapshot")})
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
