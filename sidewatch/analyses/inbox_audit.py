@@ -1,15 +1,16 @@
 """Check raw inbox files for what the stream lets pass in silence."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions.text import digest, strict_integer
 from sidewatch.operators.combine import join_on
 from sidewatch.schema import REPORT_COLUMNS
-from sidewatch.sources.archive_csv import CSV_DIALECT
-from sidewatch.sources.inbox import RAW_FIELDS
 from sidewatch.storage.scratch import materialize
 
+# A comma and the quoted or plain field after it. Unlike from_csv, this copes with any line width.
+_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+
 
 def audit_files(files: DataFrame) -> DataFrame:
     """One row per file: its status, its malformed lines, and the earlier file that it repeats.
@@ -55,24 +56,21 @@ def _summarize(files: DataFrame) -> DataFrame:
 
     is_header = F.col("number") == 0
     line = F.when(is_header, F.regexp_replace("line", r"^\x{FEFF}", "")).otherwise(F.col("line"))
-    # from_csv takes U+FFFF for a line end. Any other letter leads to the same counts.
-    line = F.replace(line, F.lit("\uffff"), F.lit("?"))
-    # With all fields read as text, a line is only ever corrupt for its number of fields.
-    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "wrong_width"}
-    fields = F.from_csv(line, f"{RAW_FIELDS}, wrong_width string", options)
-
-    names = F.array(*(f"fields.{name}" for name in REPORT_COLUMNS))
-    right_width = F.col("fields.wrong_width").isNull()
-    right_names = right_width & (names == F.lit(list(REPORT_COLUMNS)))
-    score = F.col("fields.seriousness_score")
-    bad_score = score.isNotNull() & strict_integer(score, "int").isNull()
+    names = F.transform("fields", _unquoted)
+    score = _unquoted(F.get("fields", REPORT_COLUMNS.index("seriousness_score")))
+    bad_score = (score != "") & strict_integer(score, "int").isNull()
     return (
-        lines.withColumn("fields", fields)
+        lines.withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)))
         .groupBy("file_name", "arrived_at", "content")
         .agg(
-            F.bool_or(F.when(is_header, right_names)).alias("header_ok"),
+            F.bool_or(F.when(is_header, names == F.lit(list(REPORT_COLUMNS)))).alias("header_ok"),
             F.count_if(~is_header).alias("data_lines"),
-            F.count_if(~is_header & ~right_width).alias("wrong_width"),
+            F.count_if(~is_header & (F.size("fields") != len(REPORT_COLUMNS))).alias("wrong_width"),
             F.count_if(~is_header & bad_score).alias("bad_scores"),
         )
     )
+
+
+def _unquoted(field: Column) -> Column:
+    """Inner quotes can stay doubled, since neither a column name nor a score has any."""
+    return F.regexp_replace(field, r'\A"(.*)"\z', "$1")

@@ -8,7 +8,10 @@ from sidewatch.schema import REPORT_COLUMNS, REPORT_TEXT_COLUMNS
 from sidewatch.sources.archive_csv import CSV_DIALECT
 
 # A line's twelve fields before any is interpreted.
-RAW_FIELDS = ", ".join(f"{name} string" for name in REPORT_COLUMNS)
+_RAW_FIELDS = ", ".join(f"{name} string" for name in REPORT_COLUMNS)
+
+# Spark's parser needs a limit. This one lets a file of 20,000 reports lose all its line breaks.
+MAX_FIELDS_PER_LINE = 250_000
 
 
 def watch_inbox(
@@ -19,15 +22,16 @@ def watch_inbox(
     Senders write under another ending, such as ``.tmp``, and rename when they are done, so only
     finished files are taken. Blank lines and each file's first line are skipped. Fields bind by
     position: missing ones are null, extra ones are dropped, and a score that isn't an integer is
-    null. No content stops the stream, unless ``check_headers`` asks it to fail on a wrong header.
+    null. Malformed content doesn't stop the stream, short of a line beyond ``MAX_FIELDS_PER_LINE``
+    or, if ``check_headers`` asks for that, a wrong header.
 
     Spark passes over names that start with a dot or an underscore. For a backlog with thousands of
     files per trigger, see ``session.MANY_SMALL_FILES``.
     """
     lines = (
-        spark.readStream.schema(RAW_FIELDS)
+        spark.readStream.schema(_RAW_FIELDS)
         .options(header=True, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_trigger)
-        .options(enforceSchema=not check_headers, **CSV_DIALECT)
+        .options(enforceSchema=not check_headers, maxColumns=MAX_FIELDS_PER_LINE, **CSV_DIALECT)
         # By default Spark ignores a file that is a week older than the newest it has seen.
         .option("maxFileAge", "36500d")
         .csv(folder)

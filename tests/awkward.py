@@ -86,6 +86,7 @@ def _feed(rng):
 
 def _inbox(rng):
     texts = ["", "\n \n", HEADER, HEADER + ",more\nx", "\ufeff" + HEADER + "\nx"]
+    texts += [f"{HEADER}\nlost line breaks{',x' * 30_000}\nx", "\ufeff"]
     for _ in range(12):
         buffer = io.StringIO()
         writer = csv.DictWriter(buffer, REPORT_COLUMNS, quoting=rng.choice([csv.QUOTE_ALL, 0]))

@@ -63,7 +63,7 @@ def test_inbox_lines_bind_by_position(spark, tmp_path, backlog):
         b'\n  \nany first line\r\nR1,,"x,""y""\\", b ,,,,,,,,+07,extra\rR2,""\n\nR3,,,,,,,,,,, 6'
     )
     (inbox / "empty.csv").write_text("")
-    (inbox / "header.csv").write_text(HEADER)
+    (inbox / "header.csv").write_text(HEADER + ",lost line breaks" * 30_000)
     (inbox / "unfinished.tmp").write_text(f"{HEADER}\nR9")
     batches = micro_batches(watch_inbox(spark, str(inbox)), backlog)
     assert len(batches) == 3
