@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sidewatch.jobs.indicator_store import IndicatorStore
+from sidewatch.operators.tallies import TALLIED_COLUMNS
 from sidewatch.rules import LIVE
+from sidewatch.schema import ARRIVAL_ORDER, PAIR, REPORT_COLUMNS
 from sidewatch.session import unless_configured
 from sidewatch.sources import tables
 from sidewatch.sources.replay import replay
@@ -25,7 +27,7 @@ from sidewatch.streaming.runner import StreamSettings, run_to_end
 
 def stream_after_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven indicators of the archive, continued by the feed."""
-    feed, settings = _backfill(spark, data_dir)
+    feed, settings = _backfill(spark, data_dir, *TALLIED_COLUMNS)
     store, archive = IndicatorStore.scratch(spark), tables.reports(spark, data_dir)
     run_to_end(indicators.start_after_archive(archive, feed, store, settings))
     return store.tables(LIVE)
@@ -33,7 +35,7 @@ def stream_after_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live risk and monthly tables, after the feed and the corrections have run together."""
-    feed, settings = _backfill(spark, data_dir)
+    feed, settings = _backfill(spark, data_dir, "arrived_at", *TALLIED_COLUMNS)
     store, requests = Store.scratch(spark), replay(spark, data_dir, "override_requests")
     run_to_end(corrections.start_corrected_indicators(feed, requests, store, settings))
     return corrections.corrected_tables(store)
@@ -41,7 +43,7 @@ def stream_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed without its resent reports."""
-    feed, settings = _backfill(spark, data_dir)
+    feed, settings = _backfill(spark, data_dir, "line_id", *REPORT_COLUMNS)
     path = scratch_folder(spark, "deduplicated")
     # Adaptive execution can't resize state, and every partition of it has a fixed cost.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
@@ -52,7 +54,8 @@ def stream_dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files, late reports and missing values for every hour of the feed."""
-    feed, settings = _backfill(spark, data_dir)
+    columns = ("file_name", "arrived_at", "report_id", "report_date", "severity")
+    feed, settings = _backfill(spark, data_dir, *columns)
     store = Store.scratch(spark)
     run_to_end(intake.start_intake(feed, store, settings))
     return intake.hourly_intake(store)
@@ -60,7 +63,7 @@ def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_severe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's total and severe counts over four weeks, moving weekly."""
-    feed, settings = _backfill(spark, data_dir)
+    feed, settings = _backfill(spark, data_dir, "report_id", "report_date", "drug_name", "severity")
     store = Store.scratch(spark)
     run_to_end(sliding_counts.start_weekly_counts(feed, store, settings))
     return sliding_counts.sliding_counts(store)
@@ -68,7 +71,7 @@ def stream_sliding_severe_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_severe_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of at least three severe cases of one drug and event, at most a week apart."""
-    feed, settings = _backfill(spark, data_dir)
+    feed, settings = _backfill(spark, data_dir, "arrived_at", "report_id", *PAIR, "severity")
     store = Store.scratch(spark)
     run_to_end(bursts.start_bursts(feed, store, settings))
     return bursts.severe_bursts(store)
@@ -76,7 +79,7 @@ def stream_severe_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports with which pairs reached 3, 10, 100 and 1,000 hospitalizations."""
-    feed, settings = _backfill(spark, data_dir)
+    feed, settings = _backfill(spark, data_dir, *ARRIVAL_ORDER, "report_id", *PAIR, "outcome")
     store = Store.scratch(spark)
     run_to_end(alerts.start_alerts(feed, store, settings))
     return alerts.signal_alerts(store)
@@ -84,7 +87,7 @@ def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events in the feed that the archive has never seen with a listed drug."""
-    feed, settings = _backfill(spark, data_dir)
+    feed, settings = _backfill(spark, data_dir, "arrived_at", "report_id", *PAIR, "severity")
     archive, catalog = tables.reports(spark, data_dir), tables.catalog(spark, data_dir)
     store = Store.scratch(spark)
     run_to_end(new_pairs.start_new_pairs(feed, archive, catalog, store, settings))
@@ -93,12 +96,13 @@ def stream_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_case_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow-ups that raise a case's score by three or more within thirty days."""
-    feed, settings = _backfill(spark, data_dir)
+    columns = (*ARRIVAL_ORDER, "report_id", "drug_name", "seriousness_score")
+    feed, settings = _backfill(spark, data_dir, *columns)
     store = Store.scratch(spark)
     run_to_end(escalations.start_escalations(feed, store, settings))
     return escalations.escalated_lines(store)
 
 
-def _backfill(spark: SparkSession, data_dir: str) -> tuple[DataFrame, StreamSettings]:
+def _backfill(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, StreamSettings]:
     settings = StreamSettings(scratch_folder(spark, "progress"), backlog=True)
-    return replay(spark, data_dir, "report_feed"), settings
+    return replay(spark, data_dir, "report_feed", *columns), settings

@@ -22,14 +22,15 @@ def watch_parquet(
 
 
 def replay(
-    spark: SparkSession, data_dir: str, name: str, micro_batches: int = MICRO_BATCHES
+    spark: SparkSession, data_dir: str, name: str, *columns: str, micro_batches: int = MICRO_BATCHES
 ) -> DataFrame:
     """Stream all rows of a recorded table, unchanged, in about that many micro-batches.
 
     A table with enough files is streamed where it lies. A file is never divided between
-    micro-batches, so a table of one or two files is first copied into more.
+    micro-batches, so a table of one or two files is first copied into more. Naming the columns
+    that the job reads makes that copy smaller.
     """
-    rows = tables.load(spark, data_dir, name)
+    rows = tables.load(spark, data_dir, name).select(*(columns or ["*"]))
     folder, files = tables.table_path(data_dir, name), len(rows.inputFiles())
     if files < micro_batches:
         folder = f"{scratch_folder(spark, 'replay')}/{name}"
