@@ -5,18 +5,14 @@ shrinks any graph by a constant factor, so even a long chain takes logarithmical
 A pass is an aggregate and two joins, and never gathers a node's neighbours in one place.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.operators.combine import join_on
 from sidewatch.storage.scratch import materialize
 
-EDGES_PER_TASK = 500_000
-
 
 def star_links(members: DataFrame, group: Sequence[str]) -> DataFrame:
     """Link each ``node`` to the smallest in its group, which connects a group without its pairs."""
@@ -24,25 +20,24 @@ def star_links(members: DataFrame, group: Sequence[str]) -> DataFrame:
     return join_on(members, hubs, group).select("node", "other")
 
 
-def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked node with a ``component`` that it shares with all nodes it can reach.
 
     Args:
         links: Undirected links between the non-null columns ``node`` and ``other``. Links from a
             node to itself are ignored.
-        edges_per_task: Contraction stops once this few edges are left, and a task resolves them.
 
     Returns:
         ``node`` and ``component``. The label is one of the component's nodes.
     """
     edges = materialize(links.select("node", "other").where(F.col("node") != F.col("other")))
     passes = []
-    while edges.count() > edges_per_task:
+    while not edges.isEmpty():
         moves = materialize(_draw_leaders(edges, seed=len(passes)))
         edges = materialize(_contract(edges, moves))
         passes.append(moves)
 
-    labels = _resolve_remainder(edges)
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for moves in reversed(passes):
         followed = join_on(moves, labels.toDF("leader", "component"), ["leader"], "left")
         labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
@@ -68,23 +63,3 @@ def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
     ends = ("leader", "other_leader")
     apart = moved.where(F.col("leader") != F.col("other_leader"))
     return apart.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other")).distinct()
-
-
-def _resolve_remainder(edges: DataFrame) -> DataFrame:
-    """Label a graph whose size has been checked, by hooking trees together and flattening them."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [batch.to_numpy().ravel() for batch in batches]
-        if not ends:
-            return
-        codes, nodes = pd.factorize(np.concatenate(ends))
-        pairs, root = codes.reshape(-1, 2), np.arange(len(nodes))
-        while len(pairs):
-            np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            pairs = root[pairs]
-            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        yield pd.DataFrame({"node": nodes, "other": nodes[root]})
-
-    return edges.coalesce(1).mapInPandas(label, edges.schema).toDF("node", "component")

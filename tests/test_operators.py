@@ -51,14 +51,13 @@ def test_sliced_sequences_give_the_same_histories(spark, awkward_dir, configure)
         assert_matches_sql(result, sql, awkward_dir)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 60, 10_000])
-def test_components_of_chains_stars_and_loops(spark, edges_per_task):
+def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(2)
     chain = rng.sample(range(120), 120)
     links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(201, 240)), (300, 301), (301, 300)]
     links += [tuple(rng.sample(range(400, 480), 2)) for _ in range(40)]
     edges = frame(spark, [*links, (999, 999)], "node long, other long")
-    labels = keyed(connected_components(edges, edges_per_task), "node", "component")
+    labels = keyed(connected_components(edges), "node", "component")
     found = {frozenset(node for node in labels if labels[node] == label) for label in labels.values()}
     assert found == components({node for link in links for node in link}, links)
 
