@@ -1,28 +1,33 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sidewatch.session import unless_configured
 from sidewatch.storage.files import Folder
 
 BROADCAST_BYTES = 32 << 20
 
+# A written table is never recomputed, so the shuffle files behind it need not wait for the collector.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="sidewatch-")
+        folder = Folder(spark, tempfile.gettempdir()).new_temporary_folder("sidewatch")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -39,6 +44,49 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Scratch:
+    """The intermediate Parquet tables of one job. Leaving a ``with`` block removes them.
+
+    Unlike a checkpoint, such a table is read column by column and Spark knows its size.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = Folder(spark, scratch_folder(spark, label))
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.drop(*self._names)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now, and return them as a table without lineage."""
+        name = uuid.uuid4().hex
+        with unless_configured(self._spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(self._folder / name)
+        table = self._spark.read.schema(rows.schema).parquet(self._folder / name)
+        self._names[table] = name
+        return table
+
+    def store_and_sum(self, rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+        """Store the rows, and add up an amount over them on the way."""
+        total = Observation()
+        table = self.store(rows.observe(total, F.sum(amount).alias("amount")))
+        return table, total.get.get("amount") or 0
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables of this job that nothing will read again."""
+        for table in tables:
+            self._folder.remove(self._names.pop(table))
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows now, into a Parquet table that lasts until the application ends."""
+    return Scratch(rows.sparkSession, label).store(rows)
+
+
 def lookup_table(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Materialize the small side of a join, and mark it for broadcast if it measures small.
 
