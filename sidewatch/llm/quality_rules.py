@@ -41,6 +41,10 @@ class Rule:
         return approves.when(~value.between(*self.tolerated), BAD).otherwise(ABSTAIN)
 
 
+def _alphanumeric_share() -> Column:
+    return share("n_letters", "word_chars") + share("n_digits", "word_chars")
+
+
 def _stops_per_word() -> Column:
     return F.when(F.col("n_words") >= 50, share("n_stops", "n_words"))
 
@@ -49,7 +53,9 @@ RULES = (
     Rule("length", lambda: F.col("n_words"), (50, math.inf), (10, math.inf)),
     Rule("word_length", lambda: share("word_chars", "n_words"), (4, 7), (3, 10)),
     Rule("symbols", lambda: share("n_symbols", "n_words"), (0, 0.02), (0, 0.2)),
-    Rule("letters", lambda: share("n_letters", "word_chars"), (0.9, 1), (0.75, 1)),
+    Rule("table_cells", lambda: share("n_bars", "n_words"), (0, 0.02), (0, 0.2)),
+    Rule("mark_words", lambda: share("n_mark_words", "n_words"), (0, 0.05), (0, 0.2)),
+    Rule("alphanumerics", _alphanumeric_share, (0.9, 1), (0.75, 1)),
     Rule("capitals", lambda: share("n_capitals", "n_letters"), (0, 0.1), (0, 0.5)),
     Rule("exclamations", lambda: share("n_exclamations", "n_words"), (0, 0.05), (0, 0.4)),
     Rule("sentences", _stops_per_word, (0.02, 0.2), (0.005, 0.5)),

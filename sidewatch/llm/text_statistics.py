@@ -11,12 +11,14 @@ REPEAT_WINDOW = 5
 # Counted among what is left of a text once white space and ordinary letters are gone.
 _CHARACTER_CLASSES = {
     "n_symbols": "#*$%&|<>",
+    "n_bars": "|",
     "n_capitals": r"\p{Lu}",
     "n_digits": r"\p{Nd}",
     "n_exclamations": "!",
     "n_stops": ".?。",
 }
 _ORDINARY = r"[a-z\s\p{Ll}\p{Lo}\p{M}]++"
+_WORD_OF_MARKS = r"\s[^a-z\s\p{L}\p{N}]++(?!\S)"
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -27,8 +29,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     Returns:
         ``doc_id`` and these counts:
 
-        - ``n_words``, and ``word_chars``, the code points in them;
-        - ``n_letters``, ``n_capitals``, ``n_digits``, ``n_symbols``, ``n_exclamations``, ``n_stops``;
+        - ``n_words``, their code points ``word_chars``, and ``n_mark_words`` without letter or digit;
+        - ``n_letters``, ``n_capitals`` and ``n_digits``;
+        - ``n_symbols``, ``n_bars``, ``n_exclamations`` and ``n_stops``;
         - ``n_lines`` that have a word, and ``n_dup_lines``, those equal to an earlier line;
         - ``n_repeat_words``, in a five-word window that the text has twice or more;
         - ``n_stutters``, words equal to the one before.
@@ -38,6 +41,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         words_of(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
         F.regexp_replace(text, _ORDINARY, "").alias("marks"),
+        F.regexp_count(F.concat(F.lit(" "), text), F.lit(_WORD_OF_MARKS)).alias("mark_words"),
     )
     return texts(docs).select("doc_id", F.inline(F.transform(F.array(parts), _counts)))
 
@@ -57,6 +61,7 @@ def _counts(parts: Column) -> Column:
     counts = {
         "n_words": F.size(words),
         "word_chars": word_chars,
+        "n_mark_words": parts["mark_words"],
         "n_letters": word_chars - F.length(marks) + characters["n_capitals"],
         **characters,
         "n_lines": F.size(lines),
