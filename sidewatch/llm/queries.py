@@ -10,8 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewatch.llm.corpus import read
+from sidewatch.llm.decontamination import flag_contamination
+from sidewatch.llm.jaccard_join import jaccard_join
 from sidewatch.llm.licenses import scan_licenses
+from sidewatch.llm.mixing import Recipe, mix_sources
+from sidewatch.llm.pii import FORMATS, find_personal_data
+from sidewatch.llm.quality_classifier import score_quality
 from sidewatch.llm.quality_rules import judge_quality
+from sidewatch.llm.substring_dedup import remove_repeated_passages
 from sidewatch.llm.token_shards import read_token_documents, write_token_shards
 from sidewatch.llm.url_filter import ALLOW, BLOCK, filter_urls
 from sidewatch.storage.scratch import scratch_folder
@@ -28,6 +34,20 @@ URL_RULES = (
     ("net", "/fr/", BLOCK),
 )
 
+_DOMAINS = {"web": range(10), "news": range(10, 15), "reference": range(15, 18), "books": range(18, 20)}
+
+# As many tokens as the corpus has, with curated domains and smaller languages seen up to twice.
+TRAINING_MIX = Recipe(
+    domains={f"src{number}": domain for domain, numbers in _DOMAINS.items() for number in numbers},
+    weights={
+        "domain": {"web": 8, "news": 4, "reference": 5, "books": 3},
+        "lang": {"en": 10, "de": 4, "fr": 3, "es": 3},
+    },
+    max_epochs=2,
+)
+
+MIN_QUALITY_SCORE = 0.7
+
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names a licence, and which licences its wording adds to those."""
@@ -88,5 +108,61 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier 20-word passages, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read(spark, data_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace("text", r"\s\s++|[\t-\r]", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest, "longest_repeat")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every use of a document in the training mix."""
+    return mix_sources(read(spark, data_dir, "documents"), TRAINING_MIX)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is linked with."""
+    return jaccard_join(read(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other values, and which."""
+    return flag_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality, with a quarter of the labels held out to judge it by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read(spark, data_dir, "labels").where(~held_out)
+    scores = score_quality(read(spark, data_dir, "documents"), labels)
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest by format, and all spans."""
+    docs, kinds = read(spark, data_dir, "documents"), [form.kind for form in FORMATS]
+    span = F.struct(F.array_position(F.lit(kinds), F.col("kind")), "start", "end", "kind", "by_format")
+    found = find_personal_data(docs).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    spans = F.sort_array(F.coalesce("spans", F.array()))
+    formatted = F.filter(spans, lambda span: span["by_format"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(formatted, lambda span: span["kind"] == kind)).cast("long")
+
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_span_list(formatted), 256).alias("base_sha256"),
+        _span_list(spans).alias("spans"),
+    )
+
+
+def _span_list(spans: Column) -> Column:
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
+
+
 def _label_list(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
