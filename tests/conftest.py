@@ -36,10 +36,28 @@ def spark():
     return session
 
 
+def supplied_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of realistic tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir():
+    """Realistic tables with ten times the rows."""
+    return supplied_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_dir():
+    """Realistic tables that are large enough to hold a model to its stricter bounds."""
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
