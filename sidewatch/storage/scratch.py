@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructField, TimestampType
 
 from sidewatch.session import unless_configured
 from sidewatch.storage.files import Folder
@@ -92,13 +93,19 @@ def lookup_table(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Dat
 
     Spark would find that out by itself, but only after it has shuffled the large side.
     """
-    texts = (f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string")
-    row_bytes = " + ".join([str(16 * len(rows.columns)), *texts])
+    row_bytes = " + ".join(map(_bytes_in, rows.schema))
     size = Observation()
     table = materialize(rows.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
     return F.broadcast(table) if (size.get.get("bytes") or 0) <= broadcast_bytes else table
 
 
+def _bytes_in(field: StructField) -> str:
+    """About the memory that a value takes. A nested one goes by the length of its text form."""
+    if isinstance(field.dataType, (NumericType, BooleanType, DateType, TimestampType)):
+        return "16"
+    return f"16 + zeroifnull(octet_length(string({field.name})))"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the actions inside the block. Lost parts are recomputed."""
