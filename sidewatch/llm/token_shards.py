@@ -15,7 +15,6 @@ sequence is a view into a memory-mapped file. Every task attempt writes under a
 Spark commits the manifest, so a file left by a lost executor is never read.
 """
 
-import os
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -86,15 +85,14 @@ def write_token_shards(
         by_word: See :class:`~sidewatch.llm.tokenizing.TextEncoder`.
         shards: The most files to write; by default the session's number of shuffle partitions.
     """
-    content = Path(tokenizer_file).read_text(encoding="utf-8")
-    id_type = np.uint16 if max(TextEncoder(content, by_word).largest_id(), end_id) < 1 << 16 else np.uint32
-    definition = docs.sparkSession.sparkContext.broadcast(content)
+    encoder = TextEncoder(tokenizer_file, by_word)
+    id_type = np.uint16 if max(encoder.largest_id, end_id) < 1 << 16 else np.uint32
+    # A worker keeps a broadcast value between its tasks, and with it the words that it has learned.
+    shared_encoder = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[_Run]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already fills every core.
-        encoder = TextEncoder(definition.value, by_word)
         for piece in pieces(batches):
-            ids, bounds = encoder.encode(piece["text"])
+            ids, bounds = shared_encoder.value.encode(piece["text"])
             ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
             starts = np.zeros(len(ids), bool)
             starts[bounds[:-1] + np.arange(len(piece))] = True
@@ -216,6 +214,7 @@ def _write_shard(
 ) -> pa.RecordBatch:
     """Write one stream file, and return its row of the manifest."""
     files, root = pyarrow.fs.FileSystem.from_uri(folder)
+    files.create_dir(root)
     name = f"shard-{shard:06}-{uuid.uuid4().hex}.arrows"
     first = next(batches)
     offsets, n_tokens, n_sequences = [first.schema.serialize().size], 0, 0

@@ -1,72 +1,101 @@
 """Turn batches of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
+import os
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from sidewatch.llm.words import split_words
+from sidewatch.llm.words import hash_each, split_words
 
 REMEMBERED_WORDS = 1 << 20
 
 _IDS = pa.large_list(pa.uint32())
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL = 64
+_WORDS_PER_TEXT = 256
 
 
 class TextEncoder:
     """Encodes texts without special tokens, truncation or padding.
 
     Args:
-        definition: The content of the tokenizer's JSON file.
+        tokenizer_file: The tokenizer's JSON file. It is read at once, so the encoder can be sent on.
         by_word: Encode each distinct word once and reuse its ids, which is many times faster.
             The ids are the same provided that the tokenizer splits at white space and drops it.
 
+    Attributes:
+        largest_id: The largest id that a text can be given.
+
     Raises:
         ValueError: ``by_word`` is set, but the tokenizer turns out to encode white space.
     """
 
-    def __init__(self, definition: str, by_word: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer_file: str, by_word: bool):
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.largest_id = max(self._tokenizer.get_vocab().values())
         self._by_word = by_word
         self._forget()
         if by_word:
-            sample = pa.array([" It's  two\twords,\nor 10 "])
-            if not np.array_equal(self.encode(sample)[0], self._encode_each(sample).values):
+            sample = b" It's  two\twords,\nor 10 "
+            expected = self._encode_each([sample]).values
+            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+            if not np.array_equal(self.encode(pa.array([sample]))[0], expected):
                 raise ValueError("This tokenizer encodes white space, so it can't work word by word.")
 
-    def largest_id(self) -> int:
-        """The largest id that a text can be given."""
-        return max(self._tokenizer.get_vocab().values())
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the ``len(texts) + 1`` bounds between them."""
         if not self._by_word:
-            encoded = self._encode_each(texts)
+            encoded = self._encode_each(_as_bytes(texts))
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         words = split_words(texts)
         coded = words.tokens.dictionary_encode()
         encoded = self._look_up(coded.dictionary).take(coded.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.bounds]
 
-    def _look_up(self, distinct: pa.Array) -> pa.LargeListArray:
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words. A remembered one is found by its hash and then compared."""
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, distinct]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(self._words[known:])])
-        return self._ids.take(coded.indices[known:])
-
-    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
-        raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = hash_each(words)
+        places = np.searchsorted(self._hashes, hashes)
+        entries = self._entries[places]
+        new = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        new = new[np.argsort(hashes[new])]
+        entries[new] = len(self._words) + np.arange(len(new))
+
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._entries = np.insert(self._entries, places[new], entries[new])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(_as_bytes(words.take(new)))])
+        return self._ids.take(entries)
+
+    def _encode_words(self, words: Sequence[bytes]) -> pa.LargeListArray:
+        """Each text has a fixed cost, so words go in as lists with a line break token after each."""
+        starts = range(0, len(words), _WORDS_PER_TEXT)
+        lists = [b"\n".join([*words[start : start + _WORDS_PER_TEXT], b""]) for start in starts]
+        ids = self._encode_each(lists).values.to_numpy()
+        breaks = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        bounds = np.append(0, breaks - np.arange(len(words)))
+        return pa.LargeListArray.from_arrays(bounds, np.delete(ids, breaks))
+
+    def _encode_each(self, texts: Sequence[bytes]) -> pa.LargeListArray:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already fills every core.
         parts = [pa.array([], _IDS)]
-        for start in range(0, len(raw), _TEXTS_PER_CALL):
-            strings = [text.decode(errors="replace") for text in raw[start : start + _TEXTS_PER_CALL]]
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            strings = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+        """Keep only an entry that no word equals, under the last hash, so that every search ends on one."""
+        self._words, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], _IDS)
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.array([0])
+
+
+def _as_bytes(texts: pa.Array) -> np.ndarray:
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

@@ -36,15 +36,19 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         coded = self.tokens.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashed[coded.indices.to_numpy()]
+        return hash_each(coded.dictionary)[coded.indices.to_numpy()]
 
 
-def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of a few megabytes of ``text``, which bounds a task's working memory."""
+def hash_each(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each byte string."""
+    strings = values.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(strings))
+
+
+def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of a few megabytes of a column, which bounds a task's working memory."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // PIECE_BYTES
+        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // PIECE_BYTES
         cuts = [*run_starts(filled), len(batch)]
         yield from (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]))
 
