@@ -8,14 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sidewatch.llm.window_exchange import (
-    BLOCKS,
-    WINDOW,
-    blocks_by_name,
-    buckets_for_texts,
-    per_bucket,
-    repeated_windows,
-)
+from sidewatch.llm.window_exchange import BLOCKS, WINDOW, Exchange
 from sidewatch.llm.words import pieces, run_starts, split_words, window_hashes
 
 # A shingle has this many bits to tell it from the others in its bucket while shared ones are counted.
@@ -37,23 +30,23 @@ def count_shared(docs: DataFrame, length: int) -> DataFrame:
 
     Shortened hashes keep the shuffle small. A collision can only raise the bound.
     """
-    buckets = buckets_for_texts(docs)
-    spare_bits = np.uint64(max(64 - _COUNTING_BITS - buckets.bit_length(), 0))
+    exchange = Exchange.for_texts(docs)
+    spare_bits = max(64 - _COUNTING_BITS - exchange.by_name.buckets.bit_length(), 0)
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             sets = _shingle_sets(piece["text"], length)
             sizes = list(map(len, sets))
             windows = np.zeros(sum(sizes), WINDOW)
-            windows["name"] = np.concatenate(sets) >> spare_bits
+            windows["name"] = np.concatenate(sets) >> spare_bits << spare_bits
             windows["doc_id"] = np.repeat(piece["doc_id"].to_numpy(), sizes)
-            yield blocks_by_name(windows, buckets)
+            yield exchange.by_name.send(windows)
 
     def count(windows: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([*np.unique(windows["doc_id"], return_counts=True)], schema=_SHARED)
 
     blocks = docs.mapInArrow(list_shingles, from_arrow_schema(BLOCKS))
-    return per_bucket(repeated_windows(blocks, buckets), count, _SHARED)
+    return exchange.by_document.receive(exchange.repeated(blocks), count, _SHARED)
 
 
 def describe_sets(docs: DataFrame, shared: DataFrame, length: int, percent: int) -> DataFrame:

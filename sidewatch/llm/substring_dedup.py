@@ -7,6 +7,7 @@ smaller than the one before, and none after the first reads the text.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sidewatch.llm.corpus import identified, texts
-from sidewatch.llm.window_exchange import (
-    BLOCKS,
-    SEEN_EARLIER,
-    WINDOW,
-    blocks_by_name,
-    buckets_for,
-    buckets_for_texts,
-    per_bucket,
-    repeated_windows,
-    unpack,
-)
+from sidewatch.llm.window_exchange import BLOCKS, SEEN_EARLIER, WINDOW, Exchange, unpack
 from sidewatch.llm.words import combine, pieces, run_starts, split_words, window_hashes
 from sidewatch.operators.combine import union_all
 from sidewatch.storage.scratch import Scratch, stored
@@ -50,7 +41,7 @@ def remove_repeated_passages(
     """Cut out every word that lies in a window whose word sequence also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Words lie between
-    ASCII white space and compare exactly, through a hash of 64 bits for each half of a window.
+    ASCII white space and are taken as written. Windows compare by a 64-bit hash.
 
     A null or empty text has no words, and one shorter than the window loses none. Rows without an id
     are left out, and rows that share an id count once, with their greatest text.
@@ -74,28 +65,41 @@ def remove_repeated_passages(
 
     docs = identified(texts(docs))
     with Scratch(docs.sparkSession, "doubling") as scratch:
-        levels = dict(_double(docs, first_length, last_length, scratch))
-        removals = _covered_spans(levels.get(window, levels[max(levels)]), window)
-        findings = stored(_longest_repeats(levels).join(removals, "doc_id", "left"), "repeats")
+        found = [
+            scratch.store(_findings(level, window))
+            for level in _double(docs, first_length, last_length, scratch)
+        ]
+        per_document = union_all(found).groupBy("doc_id").agg(
+            F.any_value("removed", True).alias("removed"), F.max("length").alias("longest_repeat")
+        )
+        findings = stored(per_document, "repeats")
     return docs.join(findings, "doc_id", "left").mapInArrow(_cut_out, from_arrow_schema(_CLEANED))
 
 
-def _double(
-    docs: DataFrame, length: int, last_length: int | None, scratch: Scratch
-) -> Iterator[tuple[int, DataFrame]]:
-    """Each length with its stored repeated windows. Unless cut short, the last level is empty."""
-    buckets = buckets_for_texts(docs)
-    candidates = _all_windows(docs, length, buckets)
+class _Level(NamedTuple):
+    """The repeated windows of one length, as blocks that the exchange has sent by document."""
+
+    length: int
+    blocks: DataFrame
+    exchange: Exchange
+
+
+def _double(docs: DataFrame, length: int, last_length: int | None, scratch: Scratch) -> Iterator[_Level]:
+    """The levels in turn, each stored until the next one is. Unless cut short, the last is empty."""
+    exchange, earlier = Exchange.for_texts(docs), []
+    candidates = _all_windows(docs, length, exchange)
     while last_length is None or length <= last_length:
-        repeated, count = scratch.store_and_sum(repeated_windows(candidates, buckets), F.col("n_windows"))
-        yield length, repeated
+        repeated, count = scratch.store_and_sum(exchange.repeated(candidates), F.col("n_windows"))
+        scratch.drop(*earlier)
+        level, earlier = _Level(length, repeated, exchange), [repeated]
+        yield level
         if not count:
             return
-        buckets = buckets_for(count)
-        candidates, length = _adjacent_pairs(repeated, length, buckets), 2 * length
+        exchange = Exchange.for_windows(count)
+        candidates, length = _adjacent_pairs(level, exchange), 2 * length
 
 
-def _all_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
+def _all_windows(docs: DataFrame, length: int, exchange: Exchange) -> DataFrame:
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             words = split_words(piece["text"])
@@ -106,63 +110,70 @@ def _all_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             windows["name"] = window_hashes(words.hashes(), length)[fitting]
             windows["doc_id"] = piece["doc_id"].to_numpy()[owners[fitting]]
             windows["start"] = starts[fitting]
-            yield blocks_by_name(windows, buckets)
+            yield exchange.by_name.send(windows)
 
     return docs.mapInArrow(list_windows, from_arrow_schema(BLOCKS))
 
 
-def _adjacent_pairs(repeated: DataFrame, length: int, buckets: int) -> DataFrame:
+def _adjacent_pairs(level: _Level, onward: Exchange) -> DataFrame:
+    """The candidates of twice the length: repeated windows that another follows directly."""
+    length = level.length
+
     def pair_up(windows: np.ndarray) -> pa.RecordBatch:
         windows, places = _in_reading_order(windows)
         right = np.searchsorted(places, places + length).clip(max=len(places) - 1)
         left = np.flatnonzero(places[right] == places + length)
         doubled = windows.take(left)
-        # The new name and the left half's name together determine the right half's.
-        doubled["check"], doubled["state"] = doubled["name"], 0
-        doubled["name"] = combine(doubled["name"], windows["name"][right[left]])
-        return blocks_by_name(doubled, buckets)
+        doubled["name"], doubled["state"] = combine(doubled["name"], windows["name"][right[left]]), 0
+        return onward.by_name.send(doubled)
+
+    return level.exchange.by_document.receive(level.blocks, pair_up, BLOCKS)
 
-    return per_bucket(repeated, pair_up, BLOCKS)
 
+def _findings(level: _Level, window: int) -> DataFrame:
+    """The documents that reach a level, with their ``removed`` spans if it is that of the window."""
+    found = _covered_spans(level) if level.length == window else _documents(level)
+    return found.withColumn("length", F.lit(level.length).cast("long"))
 
-def _covered_spans(repeated: DataFrame, length: int) -> DataFrame:
+
+def _covered_spans(level: _Level) -> DataFrame:
     """Merge each document's windows that were seen earlier into disjoint spans."""
+    length = level.length
 
     def merge(windows: np.ndarray) -> pa.RecordBatch:
-        windows, places = _in_reading_order(windows[windows["state"] == SEEN_EARLIER])
+        doc_ids = _distinct_documents(windows)
+        windows, places = _in_reading_order(windows.take(np.flatnonzero(windows["state"] == SEEN_EARLIER)))
         gap = np.ones(len(places) + 1, bool)
         gap[1:-1] = np.diff(places) > length
         first, last = windows[gap[:-1]], windows[gap[1:]]
         ends = (first["start"].astype(np.int64), last["start"].astype(np.int64) + length)
-        documents = run_starts(first["doc_id"])
         spans = pa.StructArray.from_arrays(ends, ["start", "end"])
-        lists = pa.ListArray.from_arrays(np.append(documents, len(spans)), spans)
-        return pa.record_batch([first["doc_id"][documents], lists], schema=_REMOVALS)
+        bounds = np.append(np.searchsorted(first["doc_id"], doc_ids), len(spans))
+        return pa.record_batch([doc_ids, pa.ListArray.from_arrays(bounds, spans)], schema=_REMOVALS)
 
-    return per_bucket(repeated, merge, _REMOVALS)
+    return level.exchange.by_document.receive(level.blocks, merge, _REMOVALS)
+
+
+def _documents(level: _Level) -> DataFrame:
+    def list_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "block"):
+            doc_ids = _distinct_documents(unpack(piece))
+            yield pa.record_batch([doc_ids, pa.nulls(len(doc_ids), _SPANS)], schema=_REMOVALS)
+
+    return level.blocks.mapInArrow(list_documents, from_arrow_schema(_REMOVALS))
+
+
+def _distinct_documents(windows: np.ndarray) -> np.ndarray:
+    return np.unique(windows["doc_id"][run_starts(windows["doc_id"])])
 
 
 def _in_reading_order(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The windows sorted, and their places on one line on which documents lie far apart."""
-    places = np.searchsorted(np.unique(windows["doc_id"]), windows["doc_id"]) << 33 | windows["start"]
+    places = np.searchsorted(_distinct_documents(windows), windows["doc_id"]) << 33 | windows["start"]
     order = np.argsort(places)
     return windows.take(order), places[order]
 
 
-def _longest_repeats(levels: dict[int, DataFrame]) -> DataFrame:
-    def list_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids = (unpack(batch.slice(row, 1))["doc_id"] for row in range(len(batch)))
-            found = pa.array([ids[run_starts(ids)] for ids in doc_ids], pa.list_(pa.int64()))
-            lengths = batch["length"].take(found.value_parent_indices())
-            pairs = pa.table({"doc_id": found.values, "length": lengths})
-            yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
-
-    blocks = union_all(level.withColumn("length", F.lit(length)) for length, level in levels.items())
-    documents = blocks.mapInArrow(list_documents, "doc_id long, length int")
-    return documents.groupBy("doc_id").agg(F.max("length").cast("long").alias("longest_repeat"))
-
-
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         words = split_words(piece["text"])

@@ -1,6 +1,6 @@
 """Find the word windows that a corpus has more than once.
 
-There are as many windows as words, so they are shuffled in compressed blocks and not as rows.
+There are as many windows as words, so Spark shuffles them in compressed blocks and not as rows.
 Blocks are addressed to buckets whose number follows the data, which bounds each group. A window
 that is common already within one slice of the input is sent to its bucket once per slice; its other
 occurrences are settled on the spot and spread evenly, so a passage in every document is no hot key.
@@ -8,10 +8,10 @@ occurrences are settled on the spot and spread evenly, so a passage in every doc
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sidewatch.llm.words import combine, run_starts
 
 WINDOWS_PER_BUCKET = 1 << 20
+# With more buckets than this, a slice of the input has too few windows for each to fill a block.
+DIRECT_BUCKETS = 1 << 13
 
-# Windows are equal if both name and check are. A state only ever rises.
-WINDOW = np.dtype([("name", "u8"), ("check", "u8"), ("doc_id", "i8"), ("start", "i4"), ("state", "u1")])
+# Windows are equal if their names are. A state only ever rises.
+WINDOW = np.dtype([("name", "u8"), ("doc_id", "i8"), ("start", "i4"), ("state", "u1")])
 SINGLE, REPEATED, SEEN_EARLIER = range(3)
 
 BLOCKS = pa.schema({"bucket": pa.int64(), "n_windows": pa.int64(), "block": pa.binary()})
@@ -30,47 +32,65 @@ BLOCKS = pa.schema({"bucket": pa.int64(), "n_windows": pa.int64(), "block": pa.b
 _TYPICAL_WORD_BYTES = 6
 
 
-def buckets_for(n_windows: int) -> int:
-    """How many buckets that many windows need."""
-    return max(math.ceil(n_windows / WINDOWS_PER_BUCKET), 1)
+@dataclass(frozen=True)
+class Route:
+    """A way to share out windows among buckets, by a 64-bit address of each.
 
+    If there are very many buckets, windows first go to any one of ``detour`` neighbouring buckets,
+    which passes them on. That takes a second shuffle, but keeps the blocks large.
+    """
 
-def buckets_for_texts(docs: DataFrame) -> int:
-    """How many buckets the windows of the column ``text`` need, judging by its bytes."""
-    size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    return buckets_for(size // _TYPICAL_WORD_BYTES)
+    addresses: Callable[[np.ndarray], np.ndarray]
+    buckets: int
+    detour: int
 
+    def send(self, windows: np.ndarray) -> pa.RecordBatch:
+        """The windows as rows of ``BLOCKS``."""
+        buckets = self._buckets(windows)
+        neighbour = int(_place_hashes(windows[:1]).sum()) % self.detour
+        return _pack(windows, buckets - buckets % self.detour + neighbour)
 
-def blocks_by_name(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Address windows so that each meets an earlier equal one, or is already known to have one."""
-    _mark_repeats(windows)
-    addresses = windows["name"].copy()
-    settled = np.flatnonzero(windows["state"] == SEEN_EARLIER)
-    addresses[settled] = combine(*(windows[field][settled].astype("u8") for field in ("doc_id", "start")))
-    return _pack(windows, addresses % np.uint64(buckets))
+    def receive(
+        self, blocks: DataFrame, work: Callable[[np.ndarray], pa.RecordBatch], schema: pa.Schema
+    ) -> DataFrame:
+        """Shuffle sent blocks, and apply a function to all windows of each bucket."""
+        if self.detour > 1:
+            blocks = _per_bucket(blocks, lambda windows: _pack(windows, self._buckets(windows)), BLOCKS)
+        return _per_bucket(blocks, work, schema)
 
+    def _buckets(self, windows: np.ndarray) -> np.ndarray:
+        """Buckets are ranges of addresses, so the leading bits within a block compress away."""
+        return ((self.addresses(windows) >> 32) * self.buckets >> 32).astype(np.int32)
 
-def repeated_windows(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Of the windows from :func:`blocks_by_name`, keep the repeated ones and address them by document."""
 
-    def keep_repeated(windows: np.ndarray) -> pa.RecordBatch:
-        _mark_repeats(windows)
-        repeated = windows.take(np.flatnonzero(windows["state"] != SINGLE))
-        doc_ids = repeated["doc_id"].astype("u8")
-        return _pack(repeated, combine(doc_ids, doc_ids) % np.uint64(buckets))
+@dataclass(frozen=True)
+class Exchange:
+    """The route on which windows meet their equals, and the one back to their documents."""
 
-    return per_bucket(blocks, keep_repeated, BLOCKS)
+    by_name: Route
+    by_document: Route
 
+    @classmethod
+    def for_windows(cls, count: int) -> "Exchange":
+        """An exchange with enough buckets for that many windows."""
+        buckets = max(math.ceil(count / WINDOWS_PER_BUCKET), 1)
+        detour = math.isqrt(buckets) if buckets > DIRECT_BUCKETS else 1
+        return cls(Route(_name_addresses, buckets, detour), Route(_document_addresses, buckets, detour))
 
-def per_bucket(
-    blocks: DataFrame, work: Callable[[np.ndarray], pa.RecordBatch], schema: pa.Schema
-) -> DataFrame:
-    """Shuffle the blocks, and apply a function to all windows of each bucket."""
+    @classmethod
+    def for_texts(cls, docs: DataFrame) -> "Exchange":
+        """An exchange for all windows of the column ``text``, judging by its bytes."""
+        size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+        return cls.for_windows(size // _TYPICAL_WORD_BYTES)
 
-    def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([work(unpack(group))])
+    def repeated(self, blocks: DataFrame) -> DataFrame:
+        """Of the windows sent by name, keep the repeated ones and send them by document."""
 
-    return blocks.groupBy("bucket").applyInArrow(apply, from_arrow_schema(schema))
+        def keep_repeated(windows: np.ndarray) -> pa.RecordBatch:
+            _mark_repeats(windows)
+            return self.by_document.send(windows.take(np.flatnonzero(windows["state"] != SINGLE)))
+
+        return self.by_name.receive(blocks, keep_repeated, BLOCKS)
 
 
 def unpack(blocks: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -84,28 +104,54 @@ def unpack(blocks: pa.Table | pa.RecordBatch) -> np.ndarray:
     return rows.view(WINDOW).ravel()
 
 
+def _per_bucket(
+    blocks: DataFrame, work: Callable[[np.ndarray], pa.RecordBatch], schema: pa.Schema
+) -> DataFrame:
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([work(unpack(group))])
+
+    return blocks.groupBy("bucket").applyInArrow(apply, from_arrow_schema(schema))
+
+
 def _pack(windows: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One block per bucket. It holds all first bytes, then all second bytes, which compresses well."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets, rows = buckets[order], windows.take(order).view(np.uint8).reshape(-1, WINDOW.itemsize)
     cuts = np.append(run_starts(buckets), len(buckets))
     compressor = zstandard.ZstdCompressor(level=1)
-    blocks = [compressor.compress(rows[start:stop].T.tobytes()) for start, stop in zip(cuts, cuts[1:])]
+    blocks = [compressor.compress(rows[start:stop].T.copy()) for start, stop in zip(cuts, cuts[1:])]
     return pa.record_batch([buckets[cuts[:-1]].astype(np.int64), np.diff(cuts), blocks], schema=BLOCKS)
 
 
+def _name_addresses(windows: np.ndarray) -> np.ndarray:
+    """A window that has an earlier equal among these is marked so, and need not meet the others."""
+    _mark_repeats(windows)
+    addresses = windows["name"].copy()
+    settled = np.flatnonzero(windows["state"] == SEEN_EARLIER)
+    addresses[settled] = _place_hashes(windows.take(settled))
+    return addresses
+
+
+def _document_addresses(windows: np.ndarray) -> np.ndarray:
+    return combine(windows["doc_id"].astype("u8"), np.uint64(1))
+
+
+def _place_hashes(windows: np.ndarray) -> np.ndarray:
+    return combine(windows["doc_id"].astype("u8"), windows["name"] + windows["start"].astype("u8"))
+
+
 def _mark_repeats(windows: np.ndarray) -> None:
     """Raise the state of every window that has an equal one among these."""
     names = windows["name"].copy()
     order = np.argsort(names)
-    tied = np.zeros(len(names) + 1, bool)
-    tied[1:-1] = np.diff(names[order]) == 0
-    places = order[tied[:-1] | tied[1:]]
-
-    keys = pa.record_batch({key: windows[key][places] for key in ("name", "check", "doc_id", "start")})
-    order = pc.sort_indices(keys, [(key, "ascending") for key in keys.schema.names]).to_numpy()
-    places, follows_equal = places[order], np.zeros(len(places) + 1, bool)
-    names, checks = (keys[key].to_numpy()[order] for key in ("name", "check"))
-    follows_equal[1:-1] = (np.diff(names) == 0) & (np.diff(checks) == 0)
-    states = np.where(follows_equal[:-1], SEEN_EARLIER, np.where(follows_equal[1:], REPEATED, SINGLE))
-    windows["state"][places] = np.maximum(windows["state"][places], states)
+    follows_equal = np.zeros(len(names) + 1, bool)
+    follows_equal[1:-1] = np.diff(names[order]) == 0
+    tied = follows_equal[:-1] | follows_equal[1:]
+    places, opens = order[tied], ~follows_equal[:-1][tied]
+    firsts, groups = np.flatnonzero(opens), np.cumsum(opens) - 1
+
+    equals, earliest = windows.take(places), np.ones(len(places), bool)
+    for field in ("doc_id", "start"):
+        contenders = np.where(earliest, equals[field], np.iinfo(WINDOW[field]).max)
+        earliest &= equals[field] == np.minimum.reduceat(contenders, firsts)[groups]
+    windows["state"][places] = np.maximum(equals["state"], np.where(earliest, REPEATED, SEEN_EARLIER))
