@@ -6,12 +6,13 @@ if it is long enough and its slots are consistent: where the item repeats a valu
 document. It uses DataFrame operations only, and shuffles no text unless the benchmark is huge.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.llm.corpus import identified, texts, whole_text
-from sidewatch.llm.expressions import bind, indices
-from sidewatch.operators.combine import union_all
+from sidewatch.llm.expressions import bind
 from sidewatch.storage.scratch import lookup_table, stored
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -61,27 +62,25 @@ def find_benchmark_matches(
     templates = lookup_table(_benchmark_windows(benchmark, window, min_plain_words))
     widths = [row.width for row in templates.select("width").distinct().collect()] or [window]
     tokenized = identified(texts(docs)).select("doc_id", _tokenize(F.col("text")))
-    windows = union_all(_windows(tokenized, F.lit(width), "doc_id") for width in widths)
-    hits = windows.join(templates.withColumnsRenamed({"at": "item_at", "values": "item_values"}), "key")
+    hits = _windows(tokenized, widths, "doc_id").join(templates.withColumnRenamed("at", "item_at"), "key")
 
+    # All groupings below lie within a match, so they share this one shuffle.
     match = ("doc_id", "item_id", "item", "item_tokens", "shift")
-    aligned = hits.withColumn("shift", F.col("at") - F.col("item_at"))
-    pairs = aligned.select(*match, "at", F.posexplode(F.arrays_zip("item_values", "values")))
-    tokens = pairs.select(
-        *match,
-        (F.col("at") + F.col("pos")).alias("at"),
-        F.lower("col.item_values").alias("wanted"),
-        F.lower("col.values").alias("found"),
-    )
+    aligned = hits.withColumn("shift", F.col("at") - F.col("item_at")).repartition(*match)
+    pairs = aligned.select(*match, "at", "values", F.posexplode("slots").alias("step", "wanted"))
+    is_slot = F.col("wanted").isNotNull()
+    found = F.when(is_slot, F.lower(F.get("values", "step"))).alias("found")
+    tokens = pairs.select(*match, (F.col("at") + F.col("step")).alias("at"), "wanted", found)
     fillers = tokens.distinct().groupBy(*match, "wanted", "found")
     fillers = fillers.agg(F.count("*").alias("uses"), F.min("at").alias("at"))
     values = fillers.groupBy(*match, "wanted").agg(
         F.min("at").alias("at"),
         F.sum("uses").alias("uses"),
-        F.max("uses").alias("agreeing"),
+        F.when(is_slot, F.sum("uses") - 1).alias("repeats"),
+        F.when(is_slot, F.max("uses") - 1).alias("agreeing"),
         F.sum(F.when(F.col("wanted") != F.col("found"), F.col("uses"))).alias("changed"),
     )
-    agreement = F.try_divide(F.sum(F.col("agreeing") - 1), F.sum(F.col("uses") - 1))
+    agreement = F.try_divide(F.sum("agreeing"), F.sum("repeats"))
     matches = values.groupBy(*match).agg(
         F.min("at").cast("long").alias("start"),
         F.sum("uses").alias("n_tokens"),
@@ -118,39 +117,48 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float)
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int, min_plain_words: int) -> DataFrame:
-    """Each item's windows as it is written, and in lower case for copies in which no name shows."""
+    """Each item's windows as it is written, and in lower case for copies in which no name shows.
+
+    A window's ``slots`` are the values behind its placeholders, and null for its plain words.
+    """
     spellings = F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text")
     items = benchmark.select("item_id", spellings).select("item_id", _tokenize(F.col("text")))
     items = items.withColumns({"item": F.xxhash64("template"), "item_tokens": F.size("template")})
     items = items.groupBy("item_id", "item", "item_tokens", "template").agg(F.min("tokens").alias("tokens"))
     items = items.withColumn("width", F.least("item_tokens", F.lit(window)))
-    windows = _windows(items, F.col("width"), "item_id", "item", "item_tokens", "width", "template")
-    words = F.slice("template", F.col("at") + 1, F.col("width"))
-    plain = F.size(F.filter(words, lambda word: ~word.isin(NUMBER, NAME, UNIT)))
-    return windows.where(plain >= min_plain_words).drop("template")
+    windows = _windows(items, [window], "item_id", "item", "item_tokens", "width", "template")
+
+    def slot(word: Column, value: Column) -> Column:
+        return F.when(word.isin(NUMBER, NAME, UNIT), F.lower(value))
+
+    slots = F.zip_with(F.slice("template", F.col("at") + 1, window), "values", slot)
+    whole = windows.where("at + width <= item_tokens").withColumn("slots", slots).drop("template", "values")
+    return whole.where(F.col("width") - F.size(F.array_compact("slots")) >= min_plain_words)
 
 
 def _tokenize(text: Column) -> Column:
     """Generates the arrays ``tokens``, as written, and ``template``."""
 
     def with_template(tokens: Column) -> Column:
-        return F.array(F.struct(tokens.alias("tokens"), F.transform(tokens, _canonical).alias("template")))
+        template = F.zip_with(tokens, F.transform(tokens, F.lower), _canonical)
+        return F.array(F.struct(tokens.alias("tokens"), template.alias("template")))
 
     return F.inline(bind(F.regexp_extract_all(text, F.lit(_TOKEN), 0), with_template))
 
 
-def _canonical(token: Column) -> Column:
-    def classify(lowered: Column) -> Column:
-        is_name = (lowered != token) & token.rlike(f"^{_CAPITALISED}")
-        placeholder = F.when(lowered.isin(*UNITS), UNIT).when(token < "A", NUMBER).when(is_name, NAME)
-        return placeholder.otherwise(lowered)
+def _canonical(token: Column, lowered: Column) -> Column:
+    is_name = (lowered != token) & token.rlike(f"^{_CAPITALISED}")
+    placeholder = F.when(lowered.isin(*UNITS), UNIT).when(token < "A", NUMBER).when(is_name, NAME)
+    return placeholder.otherwise(lowered)
 
-    return bind(F.lower(token), classify)
 
+def _windows(tokenized: DataFrame, widths: Sequence[int], *carried: str) -> DataFrame:
+    """One row per place ``at`` and width: the window's hash ``key`` and the ``values`` from there on.
 
-def _windows(tokenized: DataFrame, width: Column, *carried: str) -> DataFrame:
-    """One row per window: its hash ``key``, its place ``at``, and the ``values`` that fill it."""
-    starts = indices(F.size("template") - width + 1)
-    keys = F.transform(starts, lambda start: F.xxhash64(F.slice("template", start + 1, width)))
-    windows = tokenized.select(*carried, "tokens", F.posexplode(keys).alias("at", "key"))
-    return windows.withColumn("values", F.slice("tokens", F.col("at") + 1, width)).drop("tokens")
+    No lambda is used, so Spark compiles this into one loop with the join and copies no array.
+    """
+    at = F.col("at")
+    places = tokenized.select("*", F.posexplode("template").alias("at", "token"))
+    keys = (F.xxhash64(*(F.get("template", at + step) for step in range(width))) for width in widths)
+    keyed = places.withColumn("key", F.stack(F.lit(len(widths)), *keys))
+    return keyed.select(*carried, "at", "key", F.slice("tokens", at + 1, max(widths)).alias("values"))
