@@ -26,4 +26,4 @@ def total(numbers: Column) -> Column:
 
 def words_of(text: Column) -> Column:
     """The pieces between ASCII white space: the space and U+0009 to U+000D."""
-    return F.array_remove(F.split(text, r"\s"), "")
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")

@@ -73,10 +73,15 @@ def _counts(parts: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+    """A 64-bit hash of each window, which is far cheaper to build and compare than its text."""
 
-    return F.transform(indices(F.size(words) - REPEAT_WINDOW + 1), window)
+    def hash_all(hashes: Column) -> Column:
+        def window(start: Column) -> Column:
+            return F.xxhash64(*(hashes[start + step] for step in range(REPEAT_WINDOW)))
+
+        return F.transform(indices(F.size(hashes) - REPEAT_WINDOW + 1), window)
+
+    return bind(F.transform(words, lambda word: F.xxhash64(word)), hash_all)
 
 
 def _words_in_repeats(windows: Column) -> Column:
