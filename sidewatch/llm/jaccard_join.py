@@ -78,7 +78,7 @@ def _order_by_rarity(sets: DataFrame, originals: DataFrame, percent: int, scratc
     shared = held.join(holders, "shingle").groupBy("doc_id").agg(ranked)
 
     ranked, size = F.col("ranked"), F.col("size")
-    prefix = (F.size(ranked) - F.ceil(percent * size / 100)).cast("int")
+    prefix = (F.size(ranked) - F.ceil(percent * size / 100) + 1).cast("int")
     described = shared.join(distinct.drop("shingles"), "doc_id").where(prefix > 0)
     return described.select(
         "doc_id",
