@@ -44,6 +44,12 @@ class Recipe:
     max_epochs: int = 1
     seed: int = 0
 
+    def __post_init__(self):
+        if not set(self.weights) <= set(LEVELS):
+            raise ValueError(f"Weights can be given for {', '.join(LEVELS)} only.")
+        if self.max_epochs < 1 or min(self.total_tokens or 0, self.corpus_share) < 0:
+            raise ValueError("A mix needs at least one epoch and a budget that is not negative.")
+
 
 def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
     """Select documents so that domains, languages and sources meet their budgets.

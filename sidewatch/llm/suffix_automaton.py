@@ -50,9 +50,9 @@ class SuffixAutomaton:
             tokens: Token numbers of several texts, end to end; -1 for a token of no sequence.
             opens: True where a text begins.
         """
-        known = tokens >= 0
-        from_root = np.append(self._targets(ROOT, np.arange(self._alphabet)), ROOT)
-        states, lengths = from_root[tokens], known.astype(np.int64)
+        states = np.append(self._targets(ROOT, np.arange(self._alphabet)), ROOT).clip(min=ROOT)[tokens]
+        known = states != ROOT
+        lengths = known.astype(np.int64)
 
         paired = np.flatnonzero(known[1:] & known[:-1] & ~opens[1:]) + 1
         paired = paired[self._targets(states[paired - 1], tokens[paired]) >= 0]

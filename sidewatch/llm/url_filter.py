@@ -92,6 +92,12 @@ def filter_urls(
     )
 
 
+def listed_urls(urls: DataFrame, verdict: str = BLOCK) -> DataFrame:
+    """Rules that give one verdict to every entry of the column ``url`` and to all that lies below it."""
+    host, path = (F.regexp_extract("url", _URL, part) for part in (1, 2))
+    return urls.select(host.alias("host"), path.alias("path"), F.lit(verdict).alias("verdict"))
+
+
 def bloom_filter(listed: DataFrame, blocks: int) -> DataFrame:
     """The non-empty blocks of a filter of the column ``rule``. A key sets one bit per 64-bit lane."""
     lanes = [F.bit_or(_bit(lane)).alias(f"lane_{lane}") for lane in range(_LANES)]

@@ -27,6 +27,13 @@ def prose(seed, count=120):
     return "".join(word + marks.get(at % 24, " ") for at, word in enumerate(words(seed, count))).strip()
 
 
+def junk(seed):
+    """Text that is corrupted on purpose, in one of four ways."""
+    some = prose(f"junk {seed}", 80).split()
+    kinds = ("### ".join(some), "!! ".join(some).upper(), " | ".join(some), " ".join(some[:3] * 30))
+    return kinds[seed % len(kinds)]
+
+
 # Null, blank, tiny, oddly spaced, non-ASCII, repetitive and very long texts.
 ODD_TEXTS = [
     None,

@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 
 from sidewatch.llm.quality_rules import ABSTAIN, BAD, GOOD, fit_label_model, judge_quality
 from tests.builders import frame, keyed, rows_of
-from tests.llm.corpora import documents, in_order, odd_rows, prose, words
+from tests.llm.corpora import documents, in_order, junk, odd_rows, prose, words
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
-def junk(seed):
-    """Text that is corrupted on purpose, in one of four ways."""
-    some = prose(seed, 80).split()
-    kinds = ("### ".join(some), "!! ".join(some).upper(), " | ".join(some), " ".join(some[:3] * 30))
-    return kinds[seed % len(kinds)]
-
-
 def base_counts(text):
     found = [word.decode() for word in text.encode().split()]
     lines = [line for line in text.split("\n") if line.encode().split()]
