@@ -123,37 +123,44 @@ def judge_quality(
     return scored.withColumns({"base_failed": failed, "kept": ~failed & (probability >= min_probability)})
 
 
-def fit_label_model(voted: DataFrame, n_rules: int, tolerance: float = 1e-3) -> LabelModel:
-    """Run expectation-maximisation on the column ``votes`` until no parameter moves by ``tolerance``.
+def fit_label_model(
+    voted: DataFrame, n_rules: int, tolerance: float = 1e-3, max_steps: int = 500
+) -> LabelModel:
+    """Run expectation-maximisation on the column ``votes`` until the model moves by under ``tolerance``.
 
     Texts with equal votes are counted once beforehand, so a step costs the same for any corpus.
+
+    Raises:
+        ArithmeticError: The model is still moving after ``max_steps``.
     """
     model = LabelModel(_PRIOR_GOOD_SHARE, (_PRIOR_ON_GOOD,) * n_rules, (_PRIOR_ON_BAD,) * n_rules)
+    estimates = _estimates(n_rules)
     with Scratch(voted.sparkSession, "label-model") as scratch:
         patterns = scratch.store(voted.groupBy("votes").count())
-        while True:
-            earlier, model = model, _refit(patterns, model)
+        for _ in range(max_steps):
+            split = patterns.withColumn("good", F.col("count") * model.posterior(F.col("votes")))
+            good_share, on_good, on_bad = split.agg(*estimates).first()
+            earlier, model = model, LabelModel(good_share, tuple(on_good), tuple(on_bad))
             if math.dist(earlier.parameters(), model.parameters()) < tolerance:
                 return model
+    raise ArithmeticError(f"The rules' accuracies have not settled after {max_steps} steps.")
 
 
-def _refit(patterns: DataFrame, model: LabelModel) -> LabelModel:
-    """Split each pattern's texts into good and bad by the model, and estimate the model from that."""
+def _estimates(n_rules: int) -> list[Column]:
+    """Aggregates for a model's fields, over each pattern's ``count`` of texts and its ``good`` part."""
 
     def estimate(right: Column, among: Column, prior: float) -> Column:
         seen = F.zeroifnull(F.sum(right)) + prior * _PRIOR_TEXTS
         return seen / (F.zeroifnull(F.sum(among)) + _PRIOR_TEXTS)
 
     def accuracies(weight: Column, verdict: int, prior: float) -> Column:
-        votes = (F.col("votes")[rule] for rule in range(len(model.accuracy_on_good)))
+        votes = (F.col("votes")[rule] for rule in range(n_rules))
         cases = ((F.when(vote == verdict, weight), F.when(vote != ABSTAIN, weight)) for vote in votes)
         return F.array(*(estimate(right, cast, prior) for right, cast in cases))
 
     count, good = F.col("count"), F.col("good")
-    split = patterns.withColumn("good", count * model.posterior(F.col("votes")))
-    good_share, on_good, on_bad = split.agg(
-        estimate(good, count, _PRIOR_GOOD_SHARE),
+    return [
+        estimate(good, count, _PRIOR_GOOD_SHARE).alias("good_share"),
         accuracies(good, GOOD, _PRIOR_ON_GOOD).alias("on_good"),
         accuracies(count - good, BAD, _PRIOR_ON_BAD).alias("on_bad"),
-    ).first()
-    return LabelModel(good_share, tuple(on_good), tuple(on_bad))
+    ]
