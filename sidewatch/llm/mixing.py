@@ -19,7 +19,7 @@ from sidewatch.llm.corpus import identified, whole_text
 from sidewatch.llm.expressions import indices, words_of
 from sidewatch.operators.combine import join_on
 from sidewatch.operators.sequences import Sequences, running_sum
-from sidewatch.storage.scratch import Scratch, stored
+from sidewatch.storage.scratch import Scratch, lookup_table, stored
 
 LEVELS = ("domain", "lang", "source")
 
@@ -78,7 +78,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     with Scratch(docs.sparkSession, "mixing") as scratch:
         sizes = identified(scratch.store(sizes)).where("n_tokens > 0")
         stocks = sizes.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("stock"), F.count("*").alias("n_docs"))
-        leaves = _budget_leaves(scratch.store(stocks), recipe, scratch)
+        leaves = lookup_table(_budget_leaves(scratch.store(stocks), recipe, scratch))
         return stored(_select_prefixes(join_on(sizes, leaves, LEVELS), recipe.seed, scratch), "mix")
 
 
@@ -135,7 +135,7 @@ def _select_prefixes(docs: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     offsets = slices.select(*piece, tokens_before(LEVELS, "slice").alias("offset"))
     start = F.col("offset") + tokens_before(piece, "lot", "doc_id")
     uses = F.col("full_epochs") + (start < F.col("budget") % F.col("stock")).cast("int")
-    counted = join_on(docs, offsets, piece).withColumn("uses", uses.cast("int"))
+    counted = join_on(docs, lookup_table(offsets), piece).withColumn("uses", uses.cast("int"))
     epoch = F.explode(indices(F.col("uses"))).alias("epoch")
     return counted.select("doc_id", epoch, *LEVELS, "n_tokens", "budget")
 
