@@ -1,5 +1,7 @@
 """The tables of a text corpus, and what identifies a document in them."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,11 @@ def texts(docs: DataFrame) -> DataFrame:
 def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, for operators that relate documents to each other.
 
-    Rows without an id are left out. Of rows that share one, the greatest stays, comparing column
-    by column. A look at the ids alone spares a table with unique ids the shuffle of its texts.
+    Rows without an id are left out. Of rows that share one, the greatest stays, comparing those
+    columns that have an order. A look at the ids spares a table with unique ones the shuffle of its texts.
     """
     named = docs.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return named
-    return named.groupBy("doc_id").agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    order = F.struct(*(f"`{name}`" for name, kind in docs.dtypes if not re.search("map<|variant", kind)))
+    return named.groupBy("doc_id").agg(F.max_by(F.struct("*"), order).alias("row")).select("row.*")

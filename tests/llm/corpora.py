@@ -62,7 +62,8 @@ def by_id(rows):
 
 
 def with_clashes(table):
-    return table.withColumns({name: F.lit("clash") for name in CLASHING if name not in table.columns})
+    extras = {name: F.lit("clash") for name in CLASHING if name not in table.columns}
+    return table.withColumns(extras | {"extra.tags": F.create_map(F.lit("a"), F.lit(1))})
 
 
 def documents(spark, rows):

@@ -14,7 +14,8 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Ada", "Bruno", 3, 12, "miles")
 SHORT = "Why do owls hunt at night?"
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, None), (4, ""), (5, "12 + 7"), (None, prose("item", 30))]
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, None), (4, ""), (5, "12 + 7")]
+ITEMS += [(None, prose("item", 30))]
 
 # Each passage with the items that it leaks, and whether their values were changed.
 LEAKS = {

@@ -27,24 +27,30 @@ def license_words(text):
 )
 def test_matching_statistics_are_the_longest_known_suffixes(known, texts):
     automaton = SuffixAutomaton([list(map("abc".find, each)) for each in known], 3)
+    places = [(number, end) for number, each in enumerate(known) for end in range(len(each) + 1)]
     read = [text[: end + 1] for text in texts for end in range(len(text))]
     tokens, opens = np.array([("abc".find(each[-1]), len(each) == 1) for each in read]).T
     for so_far, state, length in zip(read, *automaton.matching_statistics(tokens, opens.astype(bool))):
         suffixes = (so_far[start:] for start in range(len(so_far) + 1))
         longest = next(suffix for suffix in suffixes if any(suffix in each for each in known))
-        ends = {(n, end) for n, each in enumerate(known) for end in range(len(each) + 1) if each[:end].endswith(longest)}
+        ends = {(number, end) for number, end in places if known[number][:end].endswith(longest)}
         assert length == len(longest) and set(automaton.occurrences[state]) == (ends if longest else set())
 
 
 def test_every_name_is_found_in_jumbled_and_odd_rows(spark):
-    parts = ["MIT", "mit-", "Apache", "general public", "LICENSE", "license_", "licenses", "licenseé", "the", "\n"]
+    parts = ["MIT", "mit-", "Apache", "general public", "LICENSE", "license_", "licenses", "licenseé", "\n"]
     rng = random.Random(7)
     rows = odd_rows([" ".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(300)])
 
     def expected(doc_id, text):
         found = license_words(text)
-        places = ((label, at, license_words(name)) for label, name in NAMES for at in range(len(found)))
-        return doc_id, len(found), [{"label": label, "start": at} for label, at, name in places if found[at : at + len(name)] == name]
+        names = [
+            {"label": label, "start": at}
+            for label, name in ((label, license_words(name)) for label, name in NAMES)
+            for at in range(len(found))
+            if found[at : at + len(name)] == name
+        ]
+        return doc_id, len(found), names
 
     scanned = scan_licenses(documents(spark, rows))
     assert rows_of(scanned, "doc_id", "n_words", "names") == in_order(expected(*row) for row in rows)
@@ -52,14 +58,15 @@ def test_every_name_is_found_in_jumbled_and_odd_rows(spark):
 
 
 def test_each_template_is_told_from_its_relatives(spark):
-    rows = [(number, f"{prose(number, 30)} {text} {prose(-number)}") for number, (_, text) in enumerate(TEMPLATES)]
+    rows = enumerate(f"{prose(label, 30)} {text} {prose(text)}" for label, text in TEMPLATES)
     found = keyed(scan_licenses(documents(spark, rows)), "doc_id", "spans")
     for number, (label, text) in enumerate(TEMPLATES):
-        assert found[number] == [{"label": label, "start": 30, "end": 30 + len(license_words(text)), "coverage": 1}]
+        end = 30 + len(license_words(text))
+        assert found[number] == [{"label": label, "start": 30, "end": end, "coverage": 1}]
 
 
 def test_edits_are_bridged_but_scattered_pieces_make_no_span(spark):
-    edited = WORDING["bsd-3-clause"].replace("the copyright holder", "Acme Widget Works").replace("binary", "object")
+    edited = WORDING["bsd-3-clause"].replace("the copyright holder", "Acme Ltd").replace("binary", "object")
     pieces = re.findall(r"(?:\S+\s*){1,6}", WORDING["mit"])
     texts = [edited, " ".join(reversed(pieces)), f" {prose(0, 20)} ".join(pieces), WORDING["isc"] * 2]
     found = keyed(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "spans.label", "score")

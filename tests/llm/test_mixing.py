@@ -41,7 +41,7 @@ def test_a_shortage_goes_to_siblings_before_it_goes_to_cousins(spark):
 def test_budgets_and_prefixes_with_a_dominant_source(spark):
     rng, sources = random.Random(9), ["hot"] * 12 + ["a", "b", "c", "d", "banned", None]
     langs = ["en"] * 9 + ["de", "de", None]
-    rows = [(number, None, rng.choice(langs), rng.choice(sources), rng.randint(1, 50)) for number in range(1500)]
+    rows = [(n, None, rng.choice(langs), rng.choice(sources), rng.randint(1, 50)) for n in range(1500)]
     domains = {"hot": "web", "a": "web", "banned": "web", "b": "books", "c": "books"}
     weights = {"domain": {"web": 5, "books": 1.5}, "lang": {"en": 3}, "source": {"banned": 0, "c": 2}}
     recipe, docs = Recipe(domains, weights, corpus_share=1.2, max_epochs=3, seed=4), documents(spark, rows)

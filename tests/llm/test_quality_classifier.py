@@ -33,8 +33,8 @@ def test_partition_sums_give_the_ridge_solution(spark):
     examples = describe(documents(spark, rows)).selectExpr("statistics", "double(doc_id % 3 > 0) AS label")
     model = fit(examples, n_features=32, ridge=0.5)
     statistics, labels = map(np.array, zip(*rows_of(examples)))
-    features = model.features(statistics)
-    expected = np.linalg.solve(features.T @ features + 0.5 * np.eye(32), features.T @ (labels - labels.mean()))
+    features, centred = model.features(statistics), labels - labels.mean()
+    expected = np.linalg.solve(features.T @ features + 0.5 * np.eye(32), features.T @ centred)
     assert model.weights == pytest.approx(expected, abs=1e-8)
 
 

@@ -52,7 +52,8 @@ def test_accuracies_are_recovered_without_labels(spark):
         return ABSTAIN if rng.random() < 0.2 else truth if rng.random() < accuracy else -truth
 
     truths = rng.choices([GOOD, BAD], [7, 3], k=20_000)
-    rows = [(truth, [vote(truth, each) for each in (on_good if truth == GOOD else on_bad)]) for truth in truths]
+    accuracies = {GOOD: on_good, BAD: on_bad}
+    rows = [(truth, [vote(truth, each) for each in accuracies[truth]]) for truth in truths]
     voted = frame(spark, rows, "truth int, votes array<int>")
     model = fit_label_model(voted, len(on_good))
     assert model.parameters() == pytest.approx((0.7, *on_good, *on_bad), abs=0.025)

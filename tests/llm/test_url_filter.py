@@ -14,7 +14,8 @@ PAGE, RULE = "page_id long, url string", "host string, path string, verdict stri
 
 
 def judge(spark, pages, rules, **settings):
-    return filter_urls(with_clashes(frame(spark, pages, PAGE)), with_clashes(frame(spark, rules, RULE)), **settings)
+    tables = frame(spark, pages, PAGE), frame(spark, rules, RULE)
+    return filter_urls(*map(with_clashes, tables), **settings)
 
 
 def brute_force(url, rules):
@@ -33,16 +34,18 @@ def test_the_longest_fitting_rule_wins(spark, max_filter_bytes):
     rng = random.Random(6)
 
     def site(labels):
-        return ".".join([*rng.choices(["a", "b", "ab", "www", "é"], k=labels), rng.choice(["test", "example"])])
+        names = rng.choices(["a", "b", "ab", "www", "é"], k=labels)
+        return ".".join([*names, rng.choice(["test", "example"])])
 
     def path():
         return "/" + "".join(rng.choices(["en/", "EN/", "e", "x/"], k=rng.randrange(4)))
 
     rules = [(site(rng.randint(1, 3)), path(), rng.choice([ALLOW, BLOCK])) for _ in range(300)]
-    urls = [f"https://{site(rng.randrange(5)).title()}{path()}{rng.choice(['', '?a=/', '#/en'])}" for _ in range(900)]
+    urls = [f"https://{site(rng.randrange(5)).title()}{path()}{end}" for end in ["", "?a=/", "#/en"] * 300]
     urls += [None, "", "a.test/en/", "://", "x://?a.test/", f"x://{'a.' * 50_000}test/{'x/' * 50_000}"]
     pages = [*enumerate(urls), (0, urls[0]), (0, urls[1]), (None, urls[2]), (None, None)]
-    judged = judge(spark, pages, [*rules, (None, "/", BLOCK), ("test", "/", None)], max_filter_bytes=max_filter_bytes)
+    incomplete = [(None, "/", BLOCK), ("test", "/", None)]
+    judged = judge(spark, pages, rules + incomplete, max_filter_bytes=max_filter_bytes)
     expected = [(page_id, *brute_force(url, rules)) for page_id, url in pages]
     assert rows_of(judged, "page_id", "host", "path", "rule", "verdict") == in_order(expected)
 
@@ -66,4 +69,5 @@ def test_the_filter_passes_all_listed_keys_and_few_others(spark):
 
 def test_empty_tables(spark):
     assert judge(spark, [], [("test", None, BLOCK)]).isEmpty()
-    assert rows_of(judge(spark, [(1, "http://a.test/")], [], default=BLOCK), "rule", "verdict") == [(None, BLOCK)]
+    unruled = judge(spark, [(1, "http://a.test/")], [], default=BLOCK)
+    assert rows_of(unruled, "rule", "verdict") == [(None, BLOCK)]
