@@ -7,17 +7,18 @@ clearly. So the sum is forecast from its monthly totals, and each drug only need
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidewatch.functions.dates import month_number_text
 from sidewatch.operators.normalize import complete_rows, with_month
 from sidewatch.storage.scratch import materialize
 
-HISTORY_MONTHS = 48
-
-# A month counts this much less towards a drug's share for every month that it lies further back.
-_DECAY = 0.92
+# A month counts this much less for every month that it lies further back.
+_SHARE_DECAY, _TOTAL_DECAY = 0.92, 0.98
+# Trend and season are held to zero as firmly as this many months of evidence would hold them.
+_PRIOR_MONTHS = 0.25
 # A month beyond this many Poisson deviations above a drug's usual level is taken for a passing scare.
 _SCARE_DEVIATIONS = 4
 
@@ -37,15 +38,15 @@ def forecast_reports(
         .agg(F.count("*").alias("reports"))
         .join(catalog.select("drug_name"), "drug_name")
     )
-    history = counts.where(month.between(start - HISTORY_MONTHS, start - 1))
-    totals = np.zeros(HISTORY_MONTHS)
-    for number, total in history.groupBy("month").agg(F.sum(count)).collect():
-        totals[number - start] = total
+    history = counts.where(month < start).withColumn("age", start - 1 - month)
+    # The calendar bounds the number of months.
+    by_age = dict(history.groupBy("age").agg(F.sum(count)).collect())
+    totals = np.array([by_age.get(age, 0) for age in range(max(by_age, default=0) + 1)], float)
 
-    ahead = F.posexplode(F.lit(_extrapolate(totals, horizon).tolist())).alias("step", "total")
+    ahead = F.posexplode(F.lit(_extrapolate(totals[::-1], horizon).tolist())).alias("step", "total")
     targets = catalog.select("drug_name", ahead).withColumn("month", F.col("step") + start)
     return (
-        targets.join(_drug_shares(history, totals, start), "drug_name", "left")
+        targets.join(_drug_shares(history, totals), "drug_name", "left")
         .join(counts, ["drug_name", "month"], "left")
         .select(
             "drug_name",
@@ -57,33 +58,39 @@ def forecast_reports(
     )
 
 
-def _drug_shares(history: DataFrame, totals: np.ndarray, start: int) -> DataFrame:
-    """Each drug's recent share of the totals since its first report, with scares left out."""
-    age, count = start - 1 - F.col("month"), F.col("reports")
-
-    def by_age(values: np.ndarray, index: Column) -> Column:
-        return F.lit(values.tolist())[index]
+def _drug_shares(history: DataFrame, totals: np.ndarray) -> DataFrame:
+    """Each drug's recent share of the totals (by age) since its first report, with scares left out."""
+    ages = np.arange(len(totals))
+    months = pa.table({"age": ages, "total": totals, "exposure": np.cumsum(totals * _SHARE_DECAY**ages)})
+    history = history.join(F.broadcast(history.sparkSession.createDataFrame(months)), "age")
 
-    total = by_age(totals[::-1], age)
+    age, count, total, usual = map(F.col, ("age", "reports", "total", "usual"))
     # A running median passes over a short scare, but follows a lasting change.
     around = Window.partitionBy("drug_name").orderBy("month").rangeBetween(-6, 6)
     levelled = history.withColumn("usual", F.percentile(count / total, 0.5).over(around) * total)
-    usual = F.col("usual")
     calm = F.when(count > usual + _SCARE_DEVIATIONS * F.sqrt(usual), usual).otherwise(count)
-    exposure = np.cumsum(totals[::-1] * _DECAY ** np.arange(len(totals)))
-    share = F.sum(calm * F.pow(F.lit(_DECAY), age)) / by_age(exposure, F.max(age))
+    share = F.try_divide(F.sum(calm * F.pow(F.lit(_SHARE_DECAY), age)), F.max("exposure"))
     return levelled.groupBy("drug_name").agg(
         share.alias("share"), F.sum(F.when(age < 12, count)).alias("last_year")
     )
 
 
 def _extrapolate(totals: np.ndarray, horizon: int) -> np.ndarray:
-    """Continue monthly totals: a line times a yearly wave, or their mean if under two years long."""
-    known = np.trim_zeros(totals, "f")
-    if len(known) < 24:
-        return np.full(horizon, known[-12:].mean() if len(known) else 0.0)
-    months = np.arange(-len(known), horizon)
-    waves = (np.ones(len(months)), np.sin(months * np.pi / 6), np.cos(months * np.pi / 6))
-    design = np.column_stack([*waves, *(wave * months for wave in waves)])
-    coefficients = np.linalg.lstsq(design[:-horizon], known, rcond=None)[0]
+    """Continue monthly totals, oldest first, as a line times a yearly wave.
+
+    Trend and season shrink towards none as far as evidence is thin. A month counts in full once the
+    archive has gathered a typical month's reports, so stray old dates don't look like a steep rise.
+    """
+    years = np.arange(-len(totals), horizon) / 12
+    recency = _TOTAL_DECAY ** np.arange(len(totals))[::-1]
+    if not recency @ totals:
+        return np.zeros(horizon)
+    typical = np.average(totals, weights=recency * totals)
+    weights = recency * np.minimum(np.cumsum(totals) / typical, 1) ** 4
+
+    waves = (np.ones(len(years)), np.sin(2 * np.pi * years), np.cos(2 * np.pi * years))
+    elapsed = years - np.average(years[:-horizon], weights=weights)
+    design = np.column_stack([*waves, *(wave * elapsed for wave in waves)])
+    known, prior = design[:-horizon], np.diag([0, *[_PRIOR_MONTHS] * (design.shape[1] - 1)])
+    coefficients = np.linalg.solve(known.T * weights @ known + prior, known.T @ (weights * totals))
     return np.maximum(design[-horizon:] @ coefficients, 0)
