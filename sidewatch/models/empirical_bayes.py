@@ -1,8 +1,8 @@
 """The gamma-Poisson shrinker (DuMouchel, 1999): reporting ratios that tiny counts can't inflate.
 
 A pair's count is Poisson around its expected count times a ratio, and the ratios of all pairs follow
-a mixture of two gamma distributions. Spark condenses the pairs into a histogram of checked size,
-the five parameters are fitted to that, and Spark scores every pair with its own exact counts.
+a mixture of two gamma distributions. Each step of the fit is one Spark aggregate over the exact
+counts of all pairs, and only its few sums come back.
 """
 
 import math
@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from sidewatch.functions.gamma import digamma, log_gamma
 from sidewatch.operators.contingency import pair_counts, with_margins
 from sidewatch.schema import PAIR
-from sidewatch.storage.scratch import materialize
-
-HISTOGRAM_CELLS = 100_000
+from sidewatch.storage.scratch import cached, materialize
 
 # The search ends when changing any parameter by 1% moves the mean log-likelihood by under 1e-7.
 _FLAT_SLOPE = 1e-5
@@ -39,7 +37,7 @@ _LOWEST = Prior(0.001, 0.001, 0.001, 0.001, 1e-12)
 _HIGHEST = Prior(1000.0, 1000.0, 1000.0, 1000.0, 1 - 1e-12)
 
 
-def shrunken_ratios(reports: DataFrame, max_cells: int = HISTOGRAM_CELLS) -> DataFrame:
+def shrunken_ratios(reports: DataFrame) -> DataFrame:
     """Every occurring pair with ``ebgm``, its ratio's posterior geometric mean, and the prior."""
     expected = F.col("drug_reports").cast("double") * F.col("event_reports") / F.col("all_reports")
     pairs = materialize(
@@ -47,7 +45,7 @@ def shrunken_ratios(reports: DataFrame, max_cells: int = HISTOGRAM_CELLS) -> Dat
             *PAIR, "pair_reports", expected.alias("expected_reports")
         )
     )
-    prior = fit_prior(pairs, max_cells)
+    prior = fit_prior(pairs)
     parameters = {name: F.lit(value) for name, value in prior._asdict().items()}
     return pairs.withColumns({"ebgm": posterior_geometric_mean(prior), **parameters})
 
@@ -65,65 +63,90 @@ def posterior_geometric_mean(prior: Prior) -> Column:
     return F.exp(log_ratios[1] + from_first * (log_ratios[0] - log_ratios[1]))
 
 
-def fit_prior(pairs: DataFrame, max_cells: int = HISTOGRAM_CELLS) -> Prior:
-    """Maximize the likelihood of the pairs, given that each was reported at least once."""
-    cells = _histogram(pairs, max_cells)
-    if not len(cells):
-        return Prior()
-    counts, expected, sizes = cells.T
-    levels, level_of_cell = np.unique(counts, return_inverse=True)
-
-    def mean_log_likelihood(point: np.ndarray) -> float:
-        terms, seen = [], 0.0
-        for shape, rate, weight in _components(_to_prior(point)):
-            ways = np.array([math.lgamma(n + shape) - math.lgamma(n + 1) for n in levels.tolist()])
-            ways += math.log(weight) - math.lgamma(shape)
-            unseen = -shape * np.log1p(expected / rate)
-            terms.append(ways[level_of_cell] + unseen - counts * np.log1p(rate / expected))
-            seen -= weight * np.expm1(unseen)
-        return np.average(np.logaddexp(*terms) - np.log(seen), weights=sizes)
-
-    best = _climb(mean_log_likelihood, *map(_to_point, (Prior(), _LOWEST, _HIGHEST)))
+def fit_prior(pairs: DataFrame, max_steps: int = _MAX_STEPS) -> Prior:
+    """Maximize the likelihood of the pairs, given that each was reported at least once.
+
+    Raises:
+        ArithmeticError: The search has not converged after ``max_steps``.
+    """
+    with cached(pairs.groupBy("pair_reports", "expected_reports").count()) as groups:
+        if groups.isEmpty():
+            return Prior()
+        best = _climb(_evaluator(groups), *map(_to_point, (Prior(), _LOWEST, _HIGHEST)), max_steps)
     return Prior(*np.clip(_to_prior(best), _LOWEST, _HIGHEST).tolist())
 
 
+class _Terrain(NamedTuple):
+    """The means over all pairs of the log-likelihood, its gradient, and that gradient's outer product."""
+
+    level: float
+    slope: np.ndarray
+    curvature: np.ndarray
+
+
+def _evaluator(groups: DataFrame) -> Callable[[np.ndarray], _Terrain]:
+    steps = _likelihood_steps()
+    slopes = [f"slope_{name}" for name in Prior._fields]
+    terms = ["level", *slopes, *(f"{one} * {other}" for one in slopes for other in slopes)]
+    sums = [F.sum("count"), *(F.expr(f"sum(count * {term})") for term in terms)]
+
+    def evaluate(point: np.ndarray) -> _Terrain:
+        # Given as a row and not as constants, the values leave Spark's compiled code the same each time.
+        values = ", ".join(
+            f"{shape!r}D AS shape{k}, {rate!r}D AS rate{k}, {weight!r}D AS weight{k}"
+            for k, (shape, rate, weight) in enumerate(_components(_to_prior(point)), 1)
+        )
+        rows = groups.selectExpr("*", f"inline(array(struct({values})))")
+        for step in steps:
+            rows = rows.withColumns(step)
+        count, *totals = rows.agg(*sums).first()
+        (level,), slope, curvature = np.split(np.array(totals) / count, [1, 1 + len(slopes)])
+        return _Terrain(level, slope, curvature.reshape(len(slopes), -1))
+
+    return evaluate
+
+
+def _likelihood_steps() -> list[dict[str, Column]]:
+    """Columns that lead to a pair's log-likelihood, but for a constant, and to its gradient."""
+    n, expected, seen = F.col("pair_reports"), F.col("expected_reports"), F.col("seen1") + F.col("seen2")
+    parts, slopes = {}, {}
+    for k in (1, 2):
+        shape, rate, weight = (F.col(f"{name}{k}") for name in ("shape", "rate", "weight"))
+        damping = F.log1p(expected / rate)
+        ways = F.log(weight) + log_gamma(n + shape) - log_gamma(shape)
+        parts[f"chance{k}"] = ways - shape * damping - n * F.log1p(rate / expected)
+        parts[f"seen{k}"] = -weight * F.expm1(-shape * damping)
+        parts[f"growth{k}"] = digamma(n + shape) - digamma(shape) - damping
+
+        share, unseen = F.exp(F.col(f"chance{k}") - F.col("chance")), (weight - F.col(f"seen{k}")) / seen
+        slopes[f"slope_shape{k}"] = shape * (share * F.col(f"growth{k}") - unseen * damping)
+        pull = (share + unseen) * shape * expected - share * n * rate
+        slopes[f"slope_rate{k}"] = pull / (expected + rate)
+    either = F.expr("greatest(chance1, chance2) + log1p(exp(-abs(chance1 - chance2)))")
+    slopes["slope_weight1"] = F.expr("exp(chance1 - chance)") - F.col("seen1") / seen
+    return [parts, {"chance": either}, slopes | {"level": F.col("chance") - F.log(seen)}]
+
+
 def _climb(
-    height: Callable[[np.ndarray], float], point: np.ndarray, lowest: np.ndarray, highest: np.ndarray
+    evaluate: Callable[[np.ndarray], _Terrain],
+    point: np.ndarray,
+    lowest: np.ndarray,
+    highest: np.ndarray,
+    max_steps: int,
 ) -> np.ndarray:
-    """A local maximum within the bounds, by damped quasi-Newton (BFGS) steps."""
-    axes = np.eye(len(point))
-
-    def slope_at(place: np.ndarray) -> np.ndarray:
-        return np.array([height(place + h) - height(place - h) for h in axes * 1e-4]) / 2e-4
-
-    level, slope, curvature, damping = height(point), slope_at(point), axes / 10, 1.0
-    for _ in range(_MAX_STEPS):
-        free = np.where(slope > 0, point < highest, point > lowest)
-        if np.abs(slope * free).max() < _FLAT_SLOPE:
-            break
-        step = np.linalg.solve(curvature * np.outer(free, free) + damping * axes, slope * free)
-        trial = np.clip(point + step, lowest, highest)
-        if (trial_level := height(trial)) <= level:
+    """A local maximum within the bounds, by damped scoring steps (Berndt, Hall, Hall and Hausman, 1974)."""
+    here, damping = evaluate(point), 0.03
+    for _ in range(max_steps):
+        free = np.where(here.slope > 0, point < highest, point > lowest)
+        if np.abs(here.slope * free).max() < _FLAT_SLOPE:
+            return point
+        stiffness = here.curvature * np.outer(free, free) + damping * np.eye(len(point))
+        trial = np.clip(point + np.linalg.solve(stiffness, here.slope * free), lowest, highest)
+        if (there := evaluate(trial)).level > here.level:
+            point, here, damping = trial, there, damping / 3
+        else:
             damping *= 4
-            continue
-        moved, turn = trial - point, slope - slope_at(trial)
-        if moved @ turn > 0:
-            bend = curvature @ moved
-            curvature += np.outer(turn, turn) / (moved @ turn) - np.outer(bend, bend) / (moved @ bend)
-        point, level, slope, damping = trial, trial_level, slope - turn, damping / 3
-    return point
-
-
-def _histogram(pairs: DataFrame, max_cells: int) -> np.ndarray:
-    """Mean count, mean expectation and number of pairs in cells half a percent wide, or wider."""
-    axes, width = ("pair_reports", "expected_reports"), 0.005
-    while True:
-        grouped = pairs.groupBy(*(F.round(F.log(axis) / width) for axis in axes))
-        cells = grouped.agg(*map(F.avg, axes), F.count("*")).limit(max_cells + 1).toArrow()
-        if len(cells) <= max_cells:
-            values = np.column_stack(cells.columns)
-            return values[np.lexsort((values[:, 1], values[:, 0])), len(axes) :]
-        width *= 2
+    raise ArithmeticError(f"The prior has not converged after {max_steps} steps.")
 
 
 def _components(prior: Prior) -> list[tuple[float, float, float]]:
@@ -136,5 +159,5 @@ def _to_point(prior: Prior) -> np.ndarray:
 
 
 def _to_prior(point: np.ndarray) -> Prior:
-    *shapes_and_rates, odds = np.exp(point)
+    *shapes_and_rates, odds = np.exp(point).tolist()
     return Prior(*shapes_and_rates, odds / (1 + odds))
