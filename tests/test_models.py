@@ -2,14 +2,14 @@
 
 import math
 import random
+import statistics
 from datetime import date, timedelta
-from itertools import combinations, cycle
+from itertools import cycle
 
 import pytest
 
-from sidewatch.analyses.cases import CASE_SIGNATURE
 from sidewatch.models import imputation, triage
-from sidewatch.models.empirical_bayes import shrunken_ratios
+from sidewatch.models.empirical_bayes import fit_prior, shrunken_ratios
 from sidewatch.models.forecast import forecast_reports
 from sidewatch.models.linkage import likely_duplicates
 from sidewatch.plans.registry import QUERIES
@@ -37,9 +37,17 @@ def test_families_settle_when_no_single_event_tells_them_apart(spark, tmp_path):
     families_are_settled(QUERIES["cluster_drug_profiles"](spark, data_dir).toPandas(), data_dir)
 
 
-def test_the_prior_is_still_good_from_a_coarse_histogram(spark, sample_dir):
-    ratios = shrunken_ratios(tables.reports(spark, sample_dir), max_cells=700)
-    prior_is_a_local_optimum(ratios.toPandas(), sample_dir)
+@pytest.mark.parametrize("name", ["empirical_bayes_signals", "forecast_drug_reports"])
+def test_models_meet_their_stricter_bounds_on_a_large_archive(spark, largest_dir, name):
+    found = QUERIES[name](spark, largest_dir).toArrow().to_pandas()
+    assert "actual_reports" not in found or found.actual_reports.sum() >= 10_000
+    MODEL_CHECKS[name](found, largest_dir)
+
+
+def test_a_fit_that_has_not_converged_fails(spark):
+    pairs = frame(spark, [(1, 0.5), (9, 2.0), (3, 3.5)], "pair_reports long, expected_reports double")
+    with pytest.raises(ArithmeticError, match="converged"):
+        fit_prior(pairs, max_steps=1)
 
 
 def test_the_prior_fits_few_and_large_counts(spark, awkward_dir):
@@ -92,44 +100,69 @@ def test_the_forecast_follows_trend_and_season_but_not_a_scare_or_the_future(spa
     assert forecast(history + reports("unused", 36, 500)) == pytest.approx(found)
 
 
-def test_planted_duplicates_are_found_among_unrelated_reports(spark):
+def test_all_history_counts_but_stray_old_dates_barely_move_a_flat_forecast(spark):
+    def forecast(rows):
+        catalog = frame(spark, [("alpha", "blocker", "Acme")], CATALOG_SCHEMA)
+        result = forecast_reports(frame(spark, rows), catalog, date(2025, 1, 1))
+        return [value for (value,) in rows_of(result, "forecast_reports")]
+
+    def years(first, last, monthly):
+        months = (f"{year}-{month}" for year in range(first, last + 1) for month in range(1, 13))
+        return [report(report_date=month) for month in months] * monthly
+
+    strays = [report(report_date=month) for month in ("2022-12", "1900-01", "0001-01")]
+    assert forecast(years(2024, 2024, 100) + strays) == pytest.approx([100] * 3, rel=0.02)
+    assert min(forecast(years(2020, 2024, 100) + years(2017, 2019, 50))) > 102
+
+
+@pytest.mark.parametrize("size", [1500, 15_000])
+def test_planted_duplicates_are_found_and_graded_at_any_size(spark, size):
     rng = random.Random(10)
 
     def unrelated(number):
         return report(
-            report_id=f"A{number:04}",
-            drug_name=f"drug {rng.randrange(200)}",
-            adverse_event=f"event {rng.randrange(100)}",
+            report_id=f"A{number:05}",
+            drug_name=f"drug {rng.randrange(200)} " * 3,
+            adverse_event=f"event {rng.randrange(100)} " * 3,
             report_date=str(date(2022, 1, 1) + timedelta(rng.randrange(900))),
             age_group=f"age {rng.randrange(5)}",
             country=f"country {rng.randrange(20)}",
         )
 
-    cases = [unrelated(number) for number in range(1500)]
+    def days_later(days):
+        return lambda case: {"report_date": str(date.fromisoformat(case["report_date"]) + timedelta(days))}
+
+    changes = {
+        "": lambda case: {"drug_name": case["drug_name"].upper()},
+        "report_date:near": days_later(1),
+        "report_date:different": days_later(60),
+        "country:missing": lambda case: {"country": None},
+        "country:different": lambda case: {"country": "other"},
+        "adverse_event:near": lambda case: {"adverse_event": case["adverse_event"][1:]},
+        "age_group:different,country:different": lambda case: {"age_group": "other", "country": "other"},
+    }
+    cases = [unrelated(number) for number in range(size)]
     follow_ups = [
-        case | {name: unrelated(0)[name], "severity": "High"}
-        for case, name in zip(cases[100:300], cycle(REPORT_COLUMNS[1:]))
+        case | {name: unrelated(0)[name], "severity": "High"} | days_later(name == "outcome")(case)
+        for case, name in zip(cases[200:600], cycle(REPORT_COLUMNS[2:]))
     ]
-    changes = [{}, {"drug_name": cases[1]["drug_name"].upper() + " "}, {"country": None}]
-    changes += [{"report_date": "2030-01-01"}, {"adverse_event": "other"}]
-    planted = [cases[n] | change | {"report_id": f"B{n}"} for n, change in enumerate(changes)]
-    too_different = cases[9] | {"report_id": "C", "country": "other", "age_group": "other"}
-    crowd = [cases[10] | {"report_id": f"D{number}"} for number in range(3)]
-    rows = [*cases, *follow_ups, *planted, too_different, *crowd, dict.fromkeys(REPORT_COLUMNS)]
-
-    fields = [None, None, "country", "report_date", "adverse_event"]
-    expected = {(f"B{number}", f"A{number:04}", field) for number, field in enumerate(fields)}
-    expected |= {(row["report_id"], "A0010", None) for row in crowd}
-    coincidences = set()
-    for first, second in combinations(cases + follow_ups, 2):
-        differing = [name for name in CASE_SIGNATURE if first[name] != second[name]]
-        if len(differing) == 1 and first["report_id"] != second["report_id"]:
-            smaller, larger = sorted([first["report_id"], second["report_id"]])
-            coincidences.add((larger, smaller, *differing))
-
-    matches = likely_duplicates(frame(spark, rows)).collect()
-    found = {(row.report_id, row.duplicate_of, row.unmatched_field) for row in matches}
-    assert found - coincidences == expected
-    for row in matches:
-        assert row.rank == 1 + sum(other.match_weight > row.match_weight for other in matches)
-        assert (row.rank <= 5) == (row.unmatched_field is None)
+    planted = list(zip(cases[:140], cycle(changes)))
+    copies = [case | changes[kind](case) | {"report_id": f"B{case['report_id']}"} for case, kind in planted]
+    crowd = [report(report_id=f"C{number:05}") for number in range(size // 2)]
+    rows = [*cases, *follow_ups, *copies, *crowd, dict.fromkeys(REPORT_COLUMNS)]
+    found = {row.report_id: row for row in likely_duplicates(frame(spark, rows)).collect()}
+
+    assert {found[row["report_id"]][2:4] for row in crowd[1:]} == {("C00000", "")}
+    matches = [found[copy["report_id"]] for copy in copies]
+    recalled = [match[2:4] == (case["report_id"], kind) for match, (case, kind) in zip(matches, planted)]
+    assert sum(recalled) >= 0.95 * len(planted)
+
+    def typical(kind, column="match_weight"):
+        return statistics.median(match[column] for match in matches if match.differences == kind)
+
+    assert typical("") > typical("report_date:near") > typical("report_date:different")
+    assert typical("country:missing") > typical("country:different")
+    coincidences = [row.probability for name, row in found.items() if name.startswith("A")]
+    assert typical("", "probability") > 0.9 and statistics.median(coincidences) < 0.1
+    weights = [row.match_weight for row in found.values()]
+    assert all(row.rank == 1 + sum(map(row.match_weight.__lt__, weights)) for row in matches)
