@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import mul
+from operator import add, mul
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,18 +16,46 @@ MIN_PRR = 2
 MIN_CHI_SQUARE = 4
 
 _WHOLE = "decimal(38,0)"
+_LIMB_DIGITS, _LIMBS_PER_FACTOR = 8, 5
 
 
 def product_at_least(left: Sequence[Column | int], right: Sequence[Column | int]) -> Column:
-    """Compare two products of whole numbers: exactly up to 38 digits, and in doubles beyond."""
+    """Compare two products of counts of up to 38 digits each, exactly.
 
-    def exact(factors: Sequence[Column | int]) -> Column:
-        return reduce(F.try_multiply, (F.lit(factor).cast(_WHOLE) for factor in factors))
+    Doubles decide where the gap is far beyond their error. Near-ties are multiplied out in full.
+    """
 
     def rough(factors: Sequence[Column | int]) -> Column:
         return reduce(mul, (F.lit(factor).cast("double") for factor in factors))
 
-    return F.coalesce(exact(left) >= exact(right), rough(left) >= rough(right))
+    def exact(factors: Sequence[Column | int]) -> Column:
+        whole = F.array(*(F.lit(factor).cast(_WHOLE) for factor in factors))
+        length = _LIMBS_PER_FACTOR * max(len(left), len(right))
+        one = F.expr(f"array(1L) || array_repeat(0L, {length - 1})")
+        return F.reverse(F.aggregate(whole, one, _long_multiply))
+
+    is_clear = F.abs(rough(left) - rough(right)) > 1e-12 * rough(right)
+    return F.when(is_clear, rough(left) > rough(right)).otherwise(exact(left) >= exact(right))
+
+
+def _long_multiply(limbs: Column, factor: Column) -> Column:
+    """Multiply a number that is held in limbs, lowest first, of which it has enough for the result."""
+    digits = F.lpad(factor.cast("string"), _LIMBS_PER_FACTOR * _LIMB_DIGITS, "0")
+
+    def column_sum(_: Column, place: Column) -> Column:
+        def term(shift: int) -> Column:
+            part = F.substring(digits, -_LIMB_DIGITS * (shift + 1), _LIMB_DIGITS).cast("long")
+            return part * F.coalesce(F.get(limbs, place - shift), F.lit(0))
+
+        return reduce(add, map(term, range(_LIMBS_PER_FACTOR)))
+
+    def carry_on(done: Column, column: Column) -> Column:
+        total, base = F.element_at(done, -1) + column, F.lit(10**_LIMB_DIGITS)
+        limb_and_carry = F.array(total % base, F.call_function("div", total, base))
+        return F.concat(F.slice(done, 1, F.size(done) - 1), limb_and_carry)
+
+    carried = F.aggregate(F.transform(limbs, column_sum), F.expr("array(0L)"), carry_on)
+    return F.slice(carried, 1, F.size(limbs))
 
 
 def wilson_lower_bound(share: Column, trials: Column, z: float = Z_95) -> Column:

@@ -2,7 +2,9 @@
 
 import itertools
 import math
+import random
 from datetime import date, datetime, timezone
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -83,6 +85,16 @@ def test_products_compare_exactly_where_doubles_tie(spark):
     assert rows_of(checks) == [(False, True, True)]
 
 
+def test_near_ties_are_exact_beyond_any_decimal(spark):
+    rng = random.Random(3)
+    sizes = [rng.randrange(2, 10**digits - 1) for digits in range(1, 39) for _ in range(5)]
+    rows = [(Decimal(x), Decimal(x + step), Decimal(x - 1), 2**63 - 1) for x in sizes for step in range(3)]
+    x, y, z, n = map(F.col, "xyzn")
+    table = frame(spark, rows, "x decimal(38), y decimal(38), z decimal(38), n long")
+    compared = table.select("*", product_at_least([y, z, n, x], [x, x, x, n, 1]).alias("at_least"))
+    assert all(row[4] == (int(row[1]) * int(row[2]) >= int(row[0]) ** 2) for row in rows_of(compared))
+
+
 def test_the_screening_rule_agrees_with_fractions(spark):
     def is_signal(a, b, c, d):
         n, margins = a + b + c + d, (a + b) * (c + d) * (a + c) * (b + d)
