@@ -1,105 +1,102 @@
 """Exact nearest neighbours of sparse unit vectors, as a blocked matrix product.
 
-Joining the vectors to themselves on their features would emit a row for every two items that share
-a common feature. Instead the items are hashed into blocks, and a task multiplies two blocks with
-NumPy. It streams their features, holds one block-by-block matrix, and emits each item's best few.
+Joining the vectors to themselves on their features would emit a row for every two items and every
+feature that they share. Instead the items are hashed into blocks and the features into slices. A
+task multiplies two blocks within one slice, and Spark adds up the slices. Each tile has a bounded
+size, and their number grows with both the items and the features.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidewatch.operators.combine import join_on, shuffle_tasks
+from sidewatch.operators.combine import join_on, spread
 from sidewatch.operators.ranking import first_per_group
-from sidewatch.storage.scratch import materialize
+from sidewatch.storage.scratch import lookup_table, materialize
 
 BLOCK_ITEMS = 512
+SLICE_FEATURES = 4096
 
 # Similarities that agree to this many decimals are a tie, whatever order their terms were added in.
 TIE_DECIMALS = 9
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, k: int, block_items: int = BLOCK_ITEMS, slice_features: int = SLICE_FEATURES
+) -> DataFrame:
     """Each item's ``k`` most similar other items, among those that share a feature with it.
 
     Args:
         vectors: Rows of ``item``, ``feature`` and a positive ``weight``, with length 1 per item.
-            They are read twice, so materialize them if they are costly to compute.
+            They are read several times, so materialize them if they are costly to compute.
         k: How many neighbours to find. Ties go to the smaller neighbour.
         block_items: The mean number of items in a block.
+        slice_features: The mean number of features in a slice.
 
     Returns:
         ``item``, ``position``, ``neighbour``, ``similarity`` and ``shared_features``.
     """
+    # A feature of one item alone adds to no product.
+    features = materialize(vectors.groupBy("feature").count().where("count > 1").drop("count"))
     items = vectors.select("item").distinct()
     blocks = max(math.ceil(items.count() / block_items), 1)
-    seats = materialize(
-        items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks))).withColumn(
-            "seat", F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
-        )
-    )
+    slices = max(math.ceil(features.count() / slice_features), 1)
+    number = F.row_number().over(Window.partitionBy("block").orderBy("item")) * blocks + F.col("block")
+    seated = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
+    seats = lookup_table(seated.withColumn("seat", number))
+
     strips = (
-        join_on(vectors, seats, ["item"])
+        join_on(join_on(vectors, features, ["feature"]), seats, ["item"])
         .groupBy("feature", "block")
         .agg(F.collect_list(F.struct("seat", "weight")).alias("cells"))
     )
-    tiles = strips.join(strips.toDF("feature", "other_block", "other_cells"), "feature")
-    tasks = min(blocks**2, shuffle_tasks(vectors))
-    best_per_tile = (
-        tiles.drop("feature")
-        .repartition(tasks, "block", "other_block")
-        .groupBy("block", "other_block")
-        .applyInArrow(
-            _tile_multiplier(k, width=(seats.agg(F.max("seat")).first()[0] or 0) + 1),
-            "block long, seat long, other_block long, other_seat long,"
-            " similarity double, tie_level double, shared_features long",
-        )
+    tile = ("block", "other_block", "slice")
+    tiles = join_on(strips, strips.toDF("feature", "other_block", "other_cells"), ["feature"])
+    tiles = tiles.where("block <= other_block").withColumn("slice", F.pmod(F.hash("feature"), F.lit(slices)))
+    products = spread(tiles.drop("feature"), *tile).groupBy(*tile)
+    products = products.applyInArrow(_tile_multiplier(), "seat long, other long, product double, shared long")
+
+    sums = products.groupBy("seat", "other").agg(
+        F.sum("product").alias("similarity"), F.sum("shared").alias("shared_features")
     )
-    other_seats = seats.toDF("neighbour", "other_block", "other_seat")
-    named = best_per_tile.join(seats, ["block", "seat"]).join(other_seats, ["other_block", "other_seat"])
-    best = first_per_group(named, ["item"], [F.desc("tie_level"), "neighbour"], k)
+    both_ways = sums.select(
+        F.stack(F.lit(2), "seat", "other", "other", "seat").alias("seat", "other"),
+        "similarity",
+        "shared_features",
+        F.rint(F.col("similarity") * 10**TIE_DECIMALS).alias("level"),
+    )
+    rank = F.rank().over(Window.partitionBy("seat").orderBy(F.desc("level")))
+    leading = both_ways.withColumn("rank", rank).where(F.col("rank") <= k)
+    named = leading.join(seats, "seat").join(seats.toDF("neighbour", "other_block", "other"), "other")
+    best = first_per_group(named, ["item"], [F.desc("level"), "neighbour"], k)
     return best.select("item", "position", "neighbour", "similarity", "shared_features")
 
 
-def _tile_multiplier(k: int, width: int) -> Callable:
-    """The function that multiplies two blocks of up to ``width`` items."""
-
-    def multiply(
-        tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        def dense(strips: pa.ListArray) -> np.ndarray:
-            matrix, cells = np.zeros((len(strips), width)), strips.flatten()
-            features = np.repeat(np.arange(len(strips)), strips.value_lengths())
-            matrix[features, cells.field("seat").to_numpy()] = cells.field("weight").to_numpy()
-            return matrix
-
-        similarity, shared = np.zeros((2, width, width))
-        for batch in batches:
-            left, right = dense(batch["cells"]), dense(batch["other_cells"])
-            similarity += left.T @ right
-            shared += np.sign(left).T @ np.sign(right)
-
-        block, other_block = (key.as_py() for key in tile)
-        if block == other_block:
-            np.fill_diagonal(shared, 0)
-        tie_level = np.where(shared > 0, similarity.round(TIE_DECIMALS), -1)
-        # Seats follow the items' order, so a stable sort settles ties as the final ranking does.
-        best = np.argsort(-tie_level, axis=1, kind="stable")[:, :k]
-        seat, place = np.nonzero(np.take_along_axis(shared, best, axis=1))
-        other_seat = best[seat, place]
-        yield pa.record_batch(
+def _tile_multiplier() -> Callable[[pa.Table], pa.Table]:
+    """A nested function travels whole, so executors need not have the library installed."""
+
+    def dense(strips: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        strips = strips.combine_chunks()
+        cells = strips.flatten()
+        seats, columns = np.unique(cells.field("seat"), return_inverse=True)
+        matrix = np.zeros((len(strips), len(seats)))
+        matrix[np.repeat(np.arange(len(strips)), strips.value_lengths()), columns] = cells.field("weight")
+        return seats, matrix
+
+    def multiply(tile: pa.Table) -> pa.Table:
+        (seats, left), (others, right) = dense(tile["cells"]), dense(tile["other_cells"])
+        shared = np.sign(left).T @ np.sign(right)
+        rows, columns = np.nonzero(np.triu(shared, 1) if seats[0] == others[0] else shared)
+        return pa.table(
             {
-                "block": np.full(len(seat), block),
-                "seat": seat,
-                "other_block": np.full(len(seat), other_block),
-                "other_seat": other_seat,
-                "similarity": similarity[seat, other_seat],
-                "tie_level": tie_level[seat, other_seat],
-                "shared_features": shared[seat, other_seat].astype(np.int64),
+                "seat": seats[rows],
+                "other": others[columns],
+                "product": (left.T @ right)[rows, columns],
+                "shared": shared[rows, columns].astype(np.int64),
             }
         )
 

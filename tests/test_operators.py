@@ -72,10 +72,11 @@ def test_no_near_match_is_missed(spark, max_edits):
     assert rows_of(found) == sorted((row for row in distances if row[2] <= max_edits), key=repr)
 
 
-@pytest.mark.parametrize("block_items", [7, 512])
-def test_nearest_neighbours_across_blocks(spark, block_items):
+@pytest.mark.parametrize("tile", [(7, 3), (512, 4096)])
+def test_nearest_neighbours_across_tiles(spark, tile):
     counts = np.random.default_rng(5).poisson(0.15, (40, 12)).astype(float)
     counts[:9] = np.arange(12) < 2
+    counts = np.hstack([counts, np.diag(np.arange(40) % 5 == 0)])
     counts = counts[counts.any(axis=1)]
     units = counts / np.linalg.norm(counts, axis=1, keepdims=True)
     cells = [(int(i), int(j), units[i, j]) for i, j in zip(*units.nonzero())]
@@ -87,5 +88,5 @@ def test_nearest_neighbours_across_blocks(spark, block_items):
         others = sorted((-cosine, other) for other, cosine in enumerate(cosines) if cosine)
         for position, (_, other) in enumerate(others[:3], 1):
             expected.append((item, position, other, np.count_nonzero(counts[item] * counts[other])))
-    found = nearest_neighbours(vectors, 3, block_items).drop("similarity")
+    found = nearest_neighbours(vectors, 3, *tile).drop("similarity")
     assert sorted(rows_of(found)) == expected
