@@ -2,30 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewatch.functions.grading import in_hospital_any_case, is_severe
+from sidewatch.functions.dates import month_number, month_number_text
+from sidewatch.functions.grading import count_reports, in_hospital_any_case, is_severe
 from sidewatch.operators import quantiles
-from sidewatch.operators.combine import join_on, stack, union_all
-from sidewatch.operators.indicators import (
-    DRUG_RISK,
-    HOSPITAL_PAIRS,
-    MONTHS,
-    SERIOUS_EVENTS,
-    STACKED_KEY,
-    compute_indicators,
-    indicator_value,
-)
+from sidewatch.operators.combine import stack, union_all
+from sidewatch.operators.indicators import DRUG_RISK, HOSPITAL_PAIRS, MONTHS, SERIOUS_EVENTS, STACKED_KEY
 from sidewatch.operators.ranking import most_frequent
-from sidewatch.rules import BATCH, LIVE, Rules
+from sidewatch.rules import BATCH, LIVE
 from sidewatch.schema import REPORT_COLUMNS
 
 HIGH_SCORE = 7
 
-# The other indicators only count ids, on which all rules agree.
-_RULE_DEPENDENT = (MONTHS, HOSPITAL_PAIRS, SERIOUS_EVENTS, DRUG_RISK)
-
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, padding, distinct values, length and the top value of each table's report columns.
@@ -79,13 +69,37 @@ def severity_audit(reports: DataFrame) -> DataFrame:
 
 
 def rule_disagreements(reports: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """The indicator values that differ between the batch and the live rules, on the same reports."""
-
-    def values(rules: Rules, name: str) -> DataFrame:
-        stacked = compute_indicators(reports, rules, _RULE_DEPENDENT)
-        return stacked.select(*STACKED_KEY, indicator_value().alias(name))
+    """The indicator values that differ between the batch and the live rules, on the same reports.
 
-    both = join_on(values(BATCH, "batch_value"), values(LIVE, "stream_value"), STACKED_KEY, "full")
+    One scan grades each report under both rules, and one shuffle adds up both sets of measures.
+    """
+    graded = reports.withColumns(
+        {
+            "batch_month": month_number(BATCH.read_date("report_date")),
+            "stream_month": month_number(LIVE.read_date("report_date")),
+            "batch_stay": BATCH.in_hospital(),
+            "stream_stay": LIVE.in_hospital(),
+        }
+    )
+    # The keys that a report counts for, and whether it does so in the batch and in the stream.
+    same_month = "batch_month <=> stream_month"
+    keys = f"""stack(5,
+        '{DRUG_RISK.name}', drug_name, NULL, NULL, true, true,
+        '{SERIOUS_EVENTS.name}', NULL, adverse_event, NULL, true, true,
+        '{HOSPITAL_PAIRS.name}', drug_name, adverse_event, NULL, batch_stay, stream_stay,
+        '{MONTHS.name}', NULL, NULL, batch_month, true, {same_month},
+        '{MONTHS.name}', NULL, NULL, stream_month, false, NOT {same_month}
+    ) AS ({", ".join(STACKED_KEY)}, in_batch, in_stream)"""
+    counted = graded.selectExpr("report_id", "seriousness_score", keys).where("in_batch OR in_stream")
+
+    def value(side: str, mean: Column) -> Column:
+        count = count_reports(F.col(f"in_{side}"))
+        averaged = F.when(SERIOUS_EVENTS.owns_row(), mean).when(DRUG_RISK.owns_row(), count * mean)
+        return averaged.when(F.bool_or(f"in_{side}"), count).alias(f"{side}_value")
+
+    running_mean = F.zeroifnull(F.try_divide(F.sum("seriousness_score"), F.count("report_id")))
+    values = value("batch", F.avg("seriousness_score")), value("stream", running_mean)
     batch, stream = F.col("batch_value"), F.col("stream_value")
     apart = F.abs(batch - stream) > tolerance * F.greatest(F.abs(batch), F.abs(stream))
-    return both.where(apart | (batch.isNull() != stream.isNull()))
+    differing = counted.groupBy(*STACKED_KEY).agg(*values).where(apart | (batch.isNull() != stream.isNull()))
+    return differing.withColumn("report_month", month_number_text(F.col("report_month")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sidewatch.functions.dates import month_number_text
 from sidewatch.functions.grading import in_hospital
 from sidewatch.functions.statistics import MIN_SIGNAL_REPORTS, TwoByTwo, wilson_lower_bound
-from sidewatch.operators.combine import join_on, spread
+from sidewatch.operators.combine import join_on, salted_join
 from sidewatch.operators.contingency import (
     MARGINS,
     margin,
@@ -52,7 +52,7 @@ def stratified_odds(reports: DataFrame, strata: Sequence[str] = ("age_group", "c
     A stratum adds to the divisor wherever both the drug and the event occur, together or not. So
     each pair with at least three reports visits the strata of its drug, and keeps those of its event.
     """
-    stratum = F.to_json(F.array(*strata)).alias("stratum")
+    stratum = F.xxhash64(F.to_json(F.array(*strata))).alias("stratum")
     cells = materialize(pair_counts(reports, *strata).select(*PAIR, stratum, "pair_reports"))
     pairs = with_margins(margin(cells, PAIR, "pair_reports"))
     crude = reported_enough(pairs).select(
@@ -65,7 +65,7 @@ def stratified_odds(reports: DataFrame, strata: Sequence[str] = ("age_group", "c
         ["stratum"],
     )
     event_strata = margin(cells, ["adverse_event", "stratum"], "event_reports")
-    visits = join_on(spread(crude, *PAIR), drug_strata, ["drug_name"])
+    visits = salted_join(materialize(crude), drug_strata, "drug_name", "adverse_event")
     visits = visits.join(lookup_table(event_strata), ["adverse_event", "stratum"])
     visits = visits.join(cells, [*PAIR, "stratum"], "left").fillna({"pair_reports": 0})
 

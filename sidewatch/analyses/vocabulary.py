@@ -18,14 +18,19 @@ from sidewatch.operators.tallies import tally
 from sidewatch.rules import BATCH
 from sidewatch.storage.scratch import materialize
 
+MAX_EDITS = 2
 
-def match_drug_names(reports: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataFrame:
+
+def match_drug_names(reports: DataFrame, catalog: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """The nearest catalog name for every reported spelling, case and outer spaces ignored.
 
     ``candidates`` counts the catalog names at that ``distance``: more than one means that the
     match is ambiguous, and 0 that no name is within ``max_edits``.
     """
-    counts = REPORTED_DRUGS.compute(complete_rows(reports, "drug_name"))
+    return _with_matches(REPORTED_DRUGS.compute(complete_rows(reports, "drug_name")), catalog, max_edits)
+
+
+def _with_matches(counts: DataFrame, catalog: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     spellings = materialize(counts.withColumn("text", match_form("drug_name")))
     listed = catalog.select(match_form("drug_name").alias("entry"), "drug_name")
     matches = near_matches(
@@ -38,11 +43,7 @@ def match_drug_names(reports: DataFrame, catalog: DataFrame, max_edits: int = 2)
     )
     nearest = first_per_group(by_distance, ["text"], ["distance"], 1)
     return join_on(spellings, nearest, ["text"], "left").select(
-        "drug_name",
-        "total_reports",
-        "catalog_name",
-        "distance",
-        F.zeroifnull("candidates").alias("candidates"),
+        *counts.columns, "catalog_name", "distance", F.zeroifnull("candidates").alias("candidates")
     )
 
 
@@ -52,8 +53,9 @@ def risk_by_catalog_name(reports: DataFrame, catalog: DataFrame) -> DataFrame:
     A spelling counts for a drug only if no other catalog name is as near. ``recovered_reports``
     are those that the plain risk table files under another spelling.
     """
-    matches = match_drug_names(reports, catalog).where("candidates = 1")
-    spellings = tally(reports, BATCH, ["drug"]).join(matches, "drug_name")
+    counts = tally(complete_rows(reports, "drug_name"), BATCH, ["drug"])
+    counts = counts.select("drug_name", "n_reports", "n_scored", "score_sum")
+    spellings = _with_matches(counts, catalog).where("candidates = 1")
     drugs = spellings.groupBy("catalog_name").agg(
         F.count("*").alias("spellings"),
         F.sum("n_reports").alias("total_reports"),

@@ -6,22 +6,16 @@ from pyspark.sql import functions as F
 from sidewatch.analyses.cases import current_versions
 from sidewatch.operators.combine import join_on, union_all
 from sidewatch.schema import ARRIVAL_ORDER, REPORT_COLUMNS, REPORT_SCHEMA, ddl
+from sidewatch.storage.scratch import cached
 from sidewatch.storage.store import Delivery, Store, Table
 
 
 def _keep_current(rows: DataFrame) -> DataFrame:
     """Keep each case's newest feed row, its archive rows if it has none, and rows without id."""
-    identified = rows.where(F.col("report_id").isNotNull())
-    delivered = identified.where(F.col("line_id").isNotNull())
-    archived = identified.where(F.col("line_id").isNull())
-    superseded = delivered.select("report_id").distinct()
-    return union_all(
-        [
-            join_on(archived, superseded, ["report_id"], "left_anti"),
-            current_versions(delivered),
-            rows.where(F.col("report_id").isNull()),
-        ]
-    )
+    competes = F.col("report_id").isNotNull() & F.col("line_id").isNotNull()
+    winners = current_versions(rows.where(competes))
+    unreplaced = join_on(rows.where(~competes), winners.select("report_id"), ["report_id"], "anti")
+    return union_all([unreplaced, winners])
 
 
 # Rows keep their arrival, null if archived, so that deliveries can be applied in any order.
@@ -44,4 +38,5 @@ def load_archive(store: Store, reports: DataFrame) -> None:
 
 def upsert_delivery(store: Store, feed: DataFrame, delivery: Delivery) -> None:
     """Upsert feed rows by report id. A delivery that was applied before changes nothing."""
-    store.add_once(delivery, {CURRENT_REPORTS: feed.select(*REPORT_COLUMNS, *ARRIVAL_ORDER)})
+    with cached(feed.select(*REPORT_COLUMNS, *ARRIVAL_ORDER)) as rows:
+        store.add_once(delivery, {CURRENT_REPORTS: rows})

@@ -7,6 +7,7 @@ from sidewatch.functions.dates import reporting_delay, strict_date
 from sidewatch.functions.grading import KNOWN_SEVERITIES, has_valid_score
 from sidewatch.functions.text import is_blank
 from sidewatch.schema import FEED_SCHEMA, ddl
+from sidewatch.storage.scratch import cached
 from sidewatch.storage.store import Delivery, Store, Table
 
 USABLE_REPORTS = Table("usable_reports", ddl(FEED_SCHEMA))
@@ -30,10 +31,7 @@ def failed_checks() -> Column:
 
 def screen_delivery(store: Store, feed: DataFrame, delivery: Delivery) -> None:
     """Add every row, whole, to exactly one of the two tables. A repeated delivery adds nothing."""
-    judged = feed.withColumn("reasons", failed_checks())
     passes = F.col("reasons") == ""
-    split = {
-        USABLE_REPORTS: judged.where(passes).drop("reasons"),
-        QUARANTINED_REPORTS: judged.where(~passes),
-    }
-    store.add_once(delivery, split)
+    with cached(feed.withColumn("reasons", failed_checks())) as judged:
+        split = {USABLE_REPORTS: judged.where(passes), QUARANTINED_REPORTS: judged.where(~passes)}
+        store.add_once(delivery, split)

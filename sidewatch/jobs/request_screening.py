@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sidewatch.operators.combine import union_all
 from sidewatch.operators.overrides import check_requests, rejected_requests
 from sidewatch.schema import REQUEST_SCHEMA, ddl
+from sidewatch.storage.scratch import cached
 from sidewatch.storage.store import Delivery, Store, Table
 
 ACCEPTED_REQUESTS = Table(
@@ -23,12 +24,9 @@ REJECTED_REQUESTS = Table(
 
 def screen_requests(store: Store, requests: DataFrame, delivery: Delivery) -> None:
     """Add every request to exactly one of the two tables. No payload can stop the job."""
-    checked = check_requests(requests)
-    split = {
-        ACCEPTED_REQUESTS: checked.where(F.col("reason").isNull()).drop("payload", "reason"),
-        REJECTED_REQUESTS: rejected_requests(checked),
-    }
-    store.add_once(delivery, split)
+    with cached(check_requests(requests)) as checked:
+        accepted = checked.where(F.col("reason").isNull())
+        store.add_once(delivery, {ACCEPTED_REQUESTS: accepted, REJECTED_REQUESTS: rejected_requests(checked)})
 
 
 def verdicts(store: Store) -> DataFrame:

@@ -22,6 +22,20 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*twins.values())
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str, salt: str) -> DataFrame:
+    """A many-to-many join on a non-null key, whose output is shared evenly among the tasks.
+
+    Adaptive execution goes by the bytes that enter a join and doesn't see it fan out. So a key with
+    n rows on the left is divided by the column ``salt`` into the square root of n lanes, and its rows
+    on the right are copied to each. The left side is read three times.
+    """
+    widths = left.groupBy(key).agg(F.ceil(F.sqrt(F.count("*"))).alias("_lanes"))
+    lanes = {left: F.pmod(F.xxhash64(salt), "_lanes") + 1, right: F.explode(F.sequence(F.lit(1), "_lanes"))}
+    sides = (join_on(rows, widths, [key]).withColumn("_lane", lane) for rows, lane in lanes.items())
+    salted, copied = (spread(rows.drop("_lanes"), key, "_lane") for rows in sides)
+    return salted.join(copied.hint("merge"), [key, "_lane"]).drop("_lane")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out rows that each cause much work. Spark goes by bytes, and would use few tasks."""
     return rows.repartition(shuffle_tasks(rows), *keys)

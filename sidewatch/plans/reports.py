@@ -9,6 +9,7 @@ from sidewatch.operators import normalize
 from sidewatch.rules import BATCH, LIVE
 from sidewatch.schema import REPORT_COLUMNS
 from sidewatch.sources import tables
+from sidewatch.storage.scratch import cached
 from sidewatch.storage.store import Delivery, Store
 
 
@@ -72,9 +73,10 @@ def upsert_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the feed, in two deliveries, has replaced cases by their newest version."""
     store = Store.scratch(spark)
     case_table.load_archive(store, tables.reports(spark, data_dir))
-    feed, goes_first = tables.feed(spark, data_dir), F.xxhash64("file_name") < 0
-    case_table.upsert_delivery(store, feed.where(goes_first), Delivery("first half"))
-    case_table.upsert_delivery(store, feed.where(~goes_first), Delivery("second half"))
+    goes_first = F.xxhash64("file_name") < 0
+    with cached(tables.feed(spark, data_dir)) as feed:
+        case_table.upsert_delivery(store, feed.where(goes_first), Delivery("first half"))
+        case_table.upsert_delivery(store, feed.where(~goes_first), Delivery("second half"))
     return store.read(case_table.CURRENT_REPORTS).select(*REPORT_COLUMNS, "line_id")
 
 

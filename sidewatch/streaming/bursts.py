@@ -92,12 +92,18 @@ def _additions(batch: DataFrame, stored: Snapshot) -> dict[Table, DataFrame]:
         F.col("arrived_at").alias("first_arrival"),
         F.col("arrived_at").alias("last_arrival"),
     )
-    changes = [_case_counts(known, -1), _case_counts(known.unionByName(delivered), 1), arrivals]
-    return {SEVERE_CASE_WEEKS: delivered, SEVERE_PAIR_WEEKS: union_all(changes)}
-
-
-def _case_counts(case_weeks: DataFrame, sign: int) -> DataFrame:
-    seen_before = F.lag("week").over(Window.partitionBy(*_CASE).orderBy("week"))
-    return case_weeks.distinct().select(
-        *PAIR, "week", seen_before.alias("seen_before"), F.lit(sign).alias("cases")
+    changes = union_all([_recounts(known, delivered), arrivals])
+    return {SEVERE_CASE_WEEKS: delivered, SEVERE_PAIR_WEEKS: changes}
+
+
+def _recounts(known: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Count each week of the cases once as it stands now, and minus once as it stood if it was known."""
+    both = union_all([known.withColumn("known_week", F.col("week")), delivered])
+    weeks = both.groupBy(*_CASE, "week").agg(F.max("known_week").alias("known_week"))
+    earlier = Window.partitionBy(*_CASE).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (
+        F.struct(F.max(among).over(earlier).alias("seen_before"), F.lit(sign).alias("cases"))
+        for among, sign in (("week", 1), ("known_week", -1))
     )
+    counted = weeks.withColumn("counts", F.array(*counts)).select("*", F.inline("counts"))
+    return counted.where("cases > 0 OR known_week IS NOT NULL").select(*PAIR, "week", "seen_before", "cases")

@@ -1,5 +1,9 @@
 """Drop resent reports from the feed before they inflate the indicators."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,23 +22,22 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_LANES = 1024
-
 
 def drop_resent_reports(feed: DataFrame) -> DataFrame:
     """Keep one of each set of rows that agree in all report columns, and every row without id.
 
-    The state holds digests, not reports. Copies are first thinned out in many lanes, so that a
-    flood of one report is spread over the cluster and only one row per lane meets the others.
+    The state holds one digest per passing row. Copies are thinned out where they are read, without
+    state, so of a flood of one report only one row per Arrow batch meets the others.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["content"].dictionary_encode().indices, return_index=True)
+            yield batch.take(firsts)
+
     own_line = F.when(F.col("report_id").isNull(), F.col("line_id")).alias("own_line")
-    keyed = feed.select(
-        *REPORT_COLUMNS,
-        fingerprint(*REPORT_COLUMNS, own_line).alias("content"),
-        F.pmod(F.hash("line_id"), F.lit(_LANES)).alias("lane"),
-    )
-    firsts = keyed.dropDuplicates(["content", "lane"]).dropDuplicates(["content"])
-    return firsts.select(*REPORT_COLUMNS)
+    keyed = feed.select(*REPORT_COLUMNS, fingerprint(*REPORT_COLUMNS, own_line).alias("content"))
+    return keyed.mapInArrow(thin_out, keyed.schema).dropDuplicates(["content"]).drop("content")
 
 
 def start_dedup(feed: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:

@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from sidewatch.jobs.indicator_store import IndicatorStore
-from sidewatch.operators.combine import join_on
+from sidewatch.operators.combine import join_on, salted_join
 from sidewatch.operators.indicators import DRUG_RISK, compute_indicators
 from sidewatch.plans.registry import QUERIES
 from sidewatch.sources import tables
 from sidewatch.storage.scratch import lookup_table
 from sidewatch.storage.store import Delivery, Store, Table
 from sidewatch.streaming.history import stored_rows_for
-from tests.builders import frame, report
+from tests.builders import frame, keyed, read_table, report
 
 
 @pytest.fixture
@@ -103,3 +103,39 @@ def test_a_dominant_key_is_split_when_its_totals_are_joined_back(spark, explain,
     joined = join_on(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 50_000
     assert "skew=true" in explain(joined)
+
+
+def test_the_fan_out_of_a_dominant_drug_is_shared_evenly(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"})
+    pairs = spark.range(9000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS drug", "id AS event")
+    strata = spark.range(2200).selectExpr("if(id < 200, -1, id % 1000) AS drug", "id AS stratum")
+    visits = salted_join(pairs, strata, "drug", "event")
+    sizes = keyed(visits.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count").values()
+    assert sum(sizes) == 3000 * 200 + 6000 * 2 and max(sizes) < 2 * sum(sizes) / 8
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    {
+        "reconcile_batch_and_stream": "reports",
+        "risk_by_catalog_name": "reports",
+        "upsert_latest_reports": "report_feed",
+        "quarantine_bad_reports": "report_feed",
+        "validate_overrides": "override_requests",
+    }.items(),
+)
+def test_the_input_is_read_once(spark, awkward_dir, monkeypatch, name, table):
+    rows_read, load = spark.sparkContext.accumulator(0), tables.load
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def load_counting(spark, data_dir, wanted):
+        rows = load(spark, data_dir, wanted)
+        return rows.mapInArrow(counting, rows.schema) if wanted == table else rows
+
+    monkeypatch.setattr(tables, "load", load_counting)
+    QUERIES[name](spark, awkward_dir).collect()
+    assert rows_read.value == len(read_table(awkward_dir, table))
