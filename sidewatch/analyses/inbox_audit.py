@@ -1,16 +1,14 @@
 """Check raw inbox files for what the stream lets pass in silence."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sidewatch.functions.csv_lines import field_value, filled_lines, is_header, raw_fields
 from sidewatch.functions.text import digest, strict_integer
 from sidewatch.operators.combine import join_on
 from sidewatch.schema import REPORT_COLUMNS
 from sidewatch.storage.scratch import materialize
 
-# A comma and the quoted or plain field after it. Unlike from_csv, this copes with any line width.
-_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
-
 
 def audit_files(files: DataFrame) -> DataFrame:
     """One row per file: its status, its malformed lines, and the earlier file that it repeats.
@@ -49,28 +47,19 @@ def audit_files(files: DataFrame) -> DataFrame:
 def _summarize(files: DataFrame) -> DataFrame:
     """Reduce each file to a digest and line counts where it is read; its text is never shuffled."""
     text = F.when(F.col("file_name").endswith(".csv"), F.col("csv_text"))
-    filled_lines = F.filter(F.split(text, r"[\r\n]+"), lambda line: F.trim(line) != "")
-    lines = files.withColumn("content", digest(text)).select(
-        "file_name", "arrived_at", "content", F.posexplode_outer(filled_lines).alias("number", "line")
-    )
+    numbered = F.posexplode_outer(filled_lines(text)).alias("number", "line")
+    lines = files.withColumn("content", digest(text)).select("file_name", "arrived_at", "content", numbered)
 
-    is_header = F.col("number") == 0
-    line = F.when(is_header, F.regexp_replace("line", r"^\x{FEFF}", "")).otherwise(F.col("line"))
-    names = F.transform("fields", _unquoted)
-    score = _unquoted(F.get("fields", REPORT_COLUMNS.index("seriousness_score")))
-    bad_score = (score != "") & strict_integer(score, "int").isNull()
+    line, is_data = F.col("line"), F.col("number") > 0
+    score = field_value(F.get("fields", REPORT_COLUMNS.index("seriousness_score")))
+    bad_score = score.isNotNull() & strict_integer(score, "int").isNull()
     return (
-        lines.withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)))
+        lines.withColumn("fields", raw_fields(line))
         .groupBy("file_name", "arrived_at", "content")
         .agg(
-            F.bool_or(F.when(is_header, names == F.lit(list(REPORT_COLUMNS)))).alias("header_ok"),
-            F.count_if(~is_header).alias("data_lines"),
-            F.count_if(~is_header & (F.size("fields") != len(REPORT_COLUMNS))).alias("wrong_width"),
-            F.count_if(~is_header & bad_score).alias("bad_scores"),
+            F.bool_or(F.when(~is_data, is_header(line, REPORT_COLUMNS))).alias("header_ok"),
+            F.count_if(is_data).alias("data_lines"),
+            F.count_if(is_data & (F.size("fields") != len(REPORT_COLUMNS))).alias("wrong_width"),
+            F.count_if(is_data & bad_score).alias("bad_scores"),
         )
     )
-
-
-def _unquoted(field: Column) -> Column:
-    """Inner quotes can stay doubled, since neither a column name nor a score has any."""
-    return F.regexp_replace(field, r'\A"(.*)"\z', "$1")

@@ -25,7 +25,8 @@ def _fields(line: str) -> str:
 INBOX_LINES = rf"""(
     WITH files AS (
         SELECT file_name,
-            [l for l in regexp_split_to_array(csv_text, '\r\n|\r|\n') if trim(l, ' ') <> ''] AS lines
+            [l for l in regexp_split_to_array(csv_text, '\r\n|\r|\n')
+                if regexp_matches(l, '[^\x00- ]')] AS lines
         FROM inbox_files WHERE file_name LIKE '%.csv')
     SELECT *, {_fields("line")} AS fields
     FROM (

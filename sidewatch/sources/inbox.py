@@ -1,58 +1,98 @@
 """The watched folder into which senders drop CSV files of reports."""
 
+import logging
+import threading
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from sidewatch.functions.csv_lines import field_value, filled_lines, is_header, raw_fields
 from sidewatch.functions.text import strict_integer
-from sidewatch.schema import REPORT_COLUMNS, REPORT_TEXT_COLUMNS
-from sidewatch.sources.archive_csv import CSV_DIALECT
+from sidewatch.schema import REPORT_COLUMNS
+from sidewatch.sources.replay import EACH_FILE_ONCE
+from sidewatch.storage.files import Folder
+
+_LOG = logging.getLogger(__name__)
 
-# A line's twelve fields before any is interpreted.
-_RAW_FIELDS = ", ".join(f"{name} string" for name in REPORT_COLUMNS)
+# No line holds a carriage return, so with these Spark finds the header but splits no fields.
+_WHOLE_LINES = {"header": "true", "sep": "\r\r", "quote": "\r", "escape": "\r"}
 
-# Spark's parser needs a limit. This one lets a file of 20,000 reports lose all its line breaks.
-MAX_FIELDS_PER_LINE = 250_000
+_HIDDEN_FILES = "[._]*.csv"
+_SECONDS_BETWEEN_LOOKS = 30
 
 
 def watch_inbox(
     spark: SparkSession, folder: str, files_per_trigger: int = 1, check_headers: bool = False
 ) -> DataFrame:
-    """Stream the folder's ``.csv`` files as typed reports, each with its ``file_name``.
+    """Stream the ``.csv`` files in and below the folder as typed reports, with their ``file_name``.
 
     Senders write under another ending, such as ``.tmp``, and rename when they are done, so only
     finished files are taken. Blank lines and each file's first line are skipped. Fields bind by
     position: missing ones are null, extra ones are dropped, and a score that isn't an integer is
-    null. Malformed content doesn't stop the stream, short of a line beyond ``MAX_FIELDS_PER_LINE``
-    or, if ``check_headers`` asks for that, a wrong header.
+    null. No content stops the stream, unless ``check_headers`` asks that a wrong header should.
 
-    Spark passes over names that start with a dot or an underscore. For a backlog with thousands of
-    files per trigger, see ``session.MANY_SMALL_FILES``.
+    Spark can't see the :func:`hidden_files`. For a backlog with thousands of files per trigger,
+    see ``session.MANY_SMALL_FILES``.
     """
-    lines = (
-        spark.readStream.schema(_RAW_FIELDS)
-        .options(header=True, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_trigger)
-        .options(enforceSchema=not check_headers, maxColumns=MAX_FIELDS_PER_LINE, **CSV_DIALECT)
-        # By default Spark ignores a file that is a week older than the newest it has seen.
-        .option("maxFileAge", "36500d")
-        .csv(folder)
-    )
-    return lines.select(
-        _file_name().alias("file_name"),
-        *REPORT_TEXT_COLUMNS,
-        strict_integer(F.col("seriousness_score"), "int").alias("seriousness_score"),
-    )
+    reader = spark.readStream.options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_trigger)
+    lines = (_checked_lines if check_headers else _data_lines)(reader.options(**EACH_FILE_ONCE), folder)
+    values = {name: field_value(F.get("fields", place)) for place, name in enumerate(REPORT_COLUMNS)}
+    values["seriousness_score"] = strict_integer(values["seriousness_score"], "int")
+    split = lines.select("file_name", raw_fields(F.col("line")).alias("fields"))
+    return split.withColumns(values).drop("fields")
+
+
+def hidden_files(spark: SparkSession, folder: str) -> set[str]:
+    """The folder's ``.csv`` files that Spark passes over for their leading dot or underscore."""
+    names = Folder(spark, folder).names(_HIDDEN_FILES)
+    return {name for name in names if name.startswith(".") or "=" not in name}
+
+
+def warn_of_hidden_files(spark: SparkSession, folder: str, query: StreamingQuery) -> None:
+    """Log each hidden file once, now and for as long as the query runs."""
+    reported = set()
+
+    def look() -> None:
+        for name in sorted(hidden_files(spark, folder) - reported):
+            reported.add(name)
+            _LOG.warning("%s in %s is not counted until it is given a visible name.", name, folder)
+
+    def keep_looking() -> None:
+        time.sleep(_SECONDS_BETWEEN_LOOKS)
+        while query.isActive:
+            look()
+            time.sleep(_SECONDS_BETWEEN_LOOKS)
+
+    look()
+    threading.Thread(target=keep_looking, daemon=True).start()
 
 
 def list_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's non-empty files, unparsed, in the shape that the inbox audit takes."""
-    files = spark.read.text(folder, wholetext=True)
+    files = spark.read.options(**EACH_FILE_ONCE).text(folder, wholetext=True)
     return files.select(
-        _file_name().alias("file_name"),
+        _file_name(),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("csv_text"),
     )
 
 
+def _data_lines(reader: DataStreamReader, folder: str) -> DataFrame:
+    """A large file is divided among tasks, and never held whole."""
+    return reader.schema("line string").options(**_WHOLE_LINES).csv(folder).select(_file_name(), "line")
+
+
+def _checked_lines(reader: DataStreamReader, folder: str) -> DataFrame:
+    numbered = F.posexplode(filled_lines(F.col("value"))).alias("number", "line")
+    lines = reader.text(folder, wholetext=True).select(_file_name(), numbered)
+    refusal = F.raise_error(F.concat(F.lit("Wrong header in "), "file_name"))
+    is_data = F.when(F.col("number") > 0, True).when(is_header(F.col("line"), REPORT_COLUMNS), False)
+    return lines.where(is_data.otherwise(refusal))
+
+
 def _file_name() -> Column:
     """Spark gives file names as in a URI, where a plus sign stands for itself."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(name).alias("file_name")

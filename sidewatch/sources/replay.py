@@ -1,24 +1,39 @@
 """Parquet tables as streams, to follow a landing folder or to backfill a streaming job."""
 
 import math
+import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from sidewatch.functions.dates import month_number, utc_day
 from sidewatch.sources import tables
+from sidewatch.storage.files import Folder
 from sidewatch.storage.scratch import scratch_folder
 
 MICRO_BATCHES = 3
 
 _FILES_PER_BATCH = 2
 
+EACH_FILE_ONCE = {
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    "maxFileAge": "36500d",
+    # Otherwise one name with a bracket or a star makes Spark read the rest of its micro-batch twice.
+    "recursiveFileLookup": "true",
+    # Hadoop's checksum layer over local and mounted folders can't open a name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def watch_parquet(
-    spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = 1
 ) -> DataFrame:
-    """Stream the Parquet files in a folder, and those that arrive later, however old they are."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d").parquet(folder)
+    """Stream the Parquet files in and below a folder, and those that arrive later, however old."""
+    pace = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+    return spark.readStream.schema(schema).options(**pace, **EACH_FILE_ONCE).parquet(folder)
 
 
 def replay(
@@ -40,6 +55,29 @@ def replay(
     return watch_parquet(spark, folder, rows.schema, backlog_pace(files, micro_batches))
 
 
+def replay_by_month(feed: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Run a streaming job over recorded feed rows, one UTC month of arrivals at a time, oldest first.
+
+    Each month is a folder of as many files as it needs, and enters the watched folder in one step.
+    """
+    spark, month = feed.sparkSession, month_number(utc_day("arrived_at"))
+    folder = Folder(spark, scratch_folder(spark, "replay"))
+    by_month = feed.withColumn("month", month).hint("rebalance", "month")
+    by_month.write.partitionBy("month").parquet(folder / "waiting")
+    waiting = folder.names("month=*", below="waiting")
+
+    watched = folder.new_temporary_folder("watched")
+    query = start(watch_parquet(spark, watched, feed.schema, files_per_trigger=None))
+    try:
+        for name in sorted(waiting, key=lambda name: int(name.partition("=")[2])):
+            folder.rename(f"waiting/{name}", f"{posixpath.basename(watched)}/{name}")
+            # The first wait may end with a look at the folder that began before the month was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def backlog_pace(files: int, micro_batches: int = MICRO_BATCHES) -> int:
     """The pace that divides a backlog into that many micro-batches, or into the next more."""
     pace = max(math.ceil(files / micro_batches), 1)

@@ -14,7 +14,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -32,10 +34,39 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def names(self, pattern: str, below: str = ".") -> list[str]:
+        """The names that match a glob pattern in this folder or in one below it, if that exists."""
+        if not self.exists(below):
+            return []
+        matches = self._fs.listStatus(self._child(below), self._hadoop.GlobFilter(pattern))
+        return [match.getPath().getName() for match in matches]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def swap_in(self, name: str, text: str) -> None:
+        """Give a small file new content in one step: a reader gets either the old or the new."""
+        # A checksum file beside it would be switched in a second step, so none is written.
+        files = self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
+        draft, target = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
+        with closing(files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not files.rename(draft, target):
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+            context.rename(draft, target, options)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a folder that this run has written to a free name, in one step."""
+        if not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"{self / name} could not be renamed to {new_name}.")
+
     def read_note(self, name: str) -> str:
         """The text of a note."""
-        with closing(self._fs.open(self._child(f"{name}/{_NOTE_FILE}"))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+        return self.read_text(f"{name}/{_NOTE_FILE}")
 
     def create_note(self, name: str, text: str) -> None:
         """Store a short text under a new name. It appears whole or not at all.

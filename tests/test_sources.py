@@ -7,11 +7,11 @@ from collections import Counter
 import pytest
 
 from sidewatch.analyses.inbox_audit import audit_files
-from sidewatch.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from sidewatch.schema import FEED_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA
 from sidewatch.sources.archive_csv import read_archive, write_archive
 from sidewatch.sources.inbox import list_inbox, watch_inbox
-from sidewatch.sources.replay import replay
-from sidewatch.streaming.runner import run_to_end, start_deliveries
+from sidewatch.sources.replay import replay, watch_parquet
+from sidewatch.streaming.runner import run_to_end
 from tests.brute_force import random_words
 from tests.builders import HEADER, frame, keyed, line, report, rows_of, write_parquet
 
@@ -22,7 +22,7 @@ PUNCTUATION = 'a,"\\ #\0\uffff'
 
 def micro_batches(stream, settings):
     batches = []
-    run_to_end(start_deliveries(stream, settings, lambda batch, _: batches.append(batch.collect())))
+    run_to_end(settings.writer(stream).foreachBatch(lambda batch, _: batches.append(batch.collect())).start())
     return batches
 
 
@@ -103,8 +103,11 @@ def test_an_old_file_is_taken_once_it_is_finished(spark, tmp_path, backlog):
 def test_a_wrong_header_stops_the_stream_on_request(spark, tmp_path, backlog):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    (inbox / "quoted.csv").write_text(",".join(f'"{name}"' for name in REPORT_COLUMNS) + "\nR1")
+    (rows,) = micro_batches(watch_inbox(spark, str(inbox), check_headers=True), backlog)
+    assert [row.report_id for row in rows] == ["R1"]
     (inbox / "swapped.csv").write_text(",".join(reversed(REPORT_COLUMNS)) + "\nR1")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="Wrong header in swapped.csv"):
         micro_batches(watch_inbox(spark, str(inbox), check_headers=True), backlog)
 
 
@@ -123,3 +126,10 @@ def test_a_replay_delivers_every_row_in_three_micro_batches(spark, tmp_path, bac
     batches = micro_batches(replay(spark, str(tmp_path), "report_feed"), backlog)
     assert len(batches) == 3
     assert sorted(row.line_id for batch in batches for row in batch) == list(range(60))
+
+
+def test_parquet_files_with_awkward_names_are_read_once(spark, tmp_path, backlog):
+    for number, name in enumerate(["c[1]", "d", "b_10:30"]):
+        write_parquet(tmp_path / "feed" / f"{name}.parquet", [line(number)])
+    (rows,) = micro_batches(watch_parquet(spark, str(tmp_path / "feed"), FEED_SCHEMA, 3), backlog)
+    assert sorted(row.line_id for row in rows) == [0, 1, 2]
