@@ -11,18 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from sidewatch.analyses.inbox_audit import audit_files
 from sidewatch.functions.grading import SEVERE_LABELS
 from sidewatch.jobs.batch import export_archive, safety_report
+from sidewatch.jobs.change_feed import send_changes
 from sidewatch.jobs.indicator_store import IndicatorStore
-from sidewatch.jobs.publishing import publish_json, publish_to_database
+from sidewatch.jobs.publishing import Site, publish_to_database
+from sidewatch.jobs.request_screening import REJECTED_REQUESTS
+from sidewatch.jobs.retraction import CASE_LEDGER, RetractableStore
 from sidewatch.plans.registry import QUERIES
 from sidewatch.rules import BATCH, LIVE
-from sidewatch.schema import FEED_SCHEMA, REQUEST_SCHEMA
+from sidewatch.schema import FEED_SCHEMA, REPORT_SCHEMA, REQUEST_SCHEMA, WITHDRAWAL_SCHEMA
 from sidewatch.session import session_builder
-from sidewatch.sources.inbox import list_inbox
+from sidewatch.sources.inbox import hidden_files, list_inbox
 from sidewatch.sources.replay import watch_parquet
 from sidewatch.storage.connectors import Connector
-from sidewatch.storage.store import Store
-from sidewatch.streaming import alerts, bursts, dedup, escalations, intake, sliding_counts
-from sidewatch.streaming.indicators import start_inbox_indicators
+from sidewatch.storage.store import Delivery, Store
+from sidewatch.streaming import alerts, bursts, corrections, dedup, escalations, intake, sliding_counts
+from sidewatch.streaming.indicators import start_after_archive, start_inbox_indicators
 from sidewatch.streaming.runner import StreamSettings, run_to_end
 
 # How to start each monitor of the feed, and how to read what it has found.
@@ -50,14 +53,48 @@ def _export(arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     """Watch a folder of CSV files and keep the seven indicator tables cumulative."""
     rules = replace(LIVE, severe_labels=tuple(arguments.severe))
-    settings, files = _settings(arguments), arguments.files_per_trigger
-    _follow(start_inbox_indicators(_spark(), arguments.inbox, arguments.store, settings, files, rules))
+    folders, files = (arguments.inbox, arguments.store), arguments.files_per_trigger
+    _follow(start_inbox_indicators(_spark(), *folders, _settings(arguments), files, rules, _site(arguments)))
+
+
+def _live(arguments: argparse.Namespace) -> None:
+    """Follow folders of Parquet feed and request files, and keep the seven served lists current."""
+    feed = watch_parquet(_spark(), arguments.feed, FEED_SCHEMA, arguments.files_per_trigger)
+    requests = watch_parquet(_spark(), arguments.requests, REQUEST_SCHEMA, arguments.files_per_trigger)
+    store, settings = Store(_spark(), arguments.store), _settings(arguments)
+    _follow(corrections.start_corrected_indicators(feed, requests, store, settings, site=_site(arguments)))
 
 
 def _correct(arguments: argparse.Namespace) -> None:
-    """Validate manual corrections and apply them to the risk and monthly tables."""
+    """Apply manual corrections to the risk and monthly tables, and answer each of them."""
     requests = _spark().read.schema(REQUEST_SCHEMA).format(arguments.format).load(arguments.requests)
-    IndicatorStore(_spark(), arguments.store).correct(requests)
+    store = IndicatorStore(_spark(), arguments.store)
+    answers = store.correct(requests)
+    if site := _site(arguments):
+        site.catch_up(store.snapshot())
+    _emit(answers.orderBy("request_id"), arguments)
+
+
+def _rejected(arguments: argparse.Namespace) -> None:
+    """List the corrections that a store has rejected, with their reasons."""
+    _emit(Store(_spark(), arguments.store).read(REJECTED_REQUESTS).orderBy("request_id"), arguments)
+
+
+def _track(arguments: argparse.Namespace) -> None:
+    """Load a Parquet archive and follow the feed, in a store from which cases can be withdrawn."""
+    archive = _spark().read.schema(REPORT_SCHEMA).parquet(arguments.archive)
+    feed = watch_parquet(_spark(), arguments.feed, FEED_SCHEMA, arguments.files_per_trigger)
+    store = RetractableStore(_spark(), arguments.store)
+    _follow(start_after_archive(archive, feed, store, _settings(arguments)))
+
+
+def _retract(arguments: argparse.Namespace) -> None:
+    """Take the cases in a Parquet table of withdrawals out of a store that `track` keeps."""
+    store = RetractableStore(_spark(), arguments.store)
+    if not store.snapshot().has(CASE_LEDGER):
+        raise SystemExit(f"There is no ledger of cases at {arguments.store}.")
+    withdrawals = _spark().read.schema(WITHDRAWAL_SCHEMA).parquet(arguments.withdrawals)
+    store.retract(withdrawals, Delivery("withdrawals", store.snapshot().version))
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -69,8 +106,12 @@ def _report(arguments: argparse.Namespace) -> None:
 
 def _publish(arguments: argparse.Namespace) -> None:
     """Write the served lists as JSON, and print the new edition's path."""
-    edition, _ = publish_json(_written_store(arguments), arguments.folder)
-    print(edition)
+    print(_site(arguments).publish(_written_store(arguments).snapshot()))
+
+
+def _send(arguments: argparse.Namespace) -> None:
+    """Add the rows that have changed since the last send to a folder of changes."""
+    send_changes(_written_store(arguments), Store(_spark(), arguments.destination))
 
 
 def _copy(arguments: argparse.Namespace) -> None:
@@ -83,6 +124,8 @@ def _copy(arguments: argparse.Namespace) -> None:
 def _audit(arguments: argparse.Namespace) -> None:
     """Check a folder's files for wrong headers, malformed lines and repeated delivery."""
     _emit(audit_files(list_inbox(_spark(), arguments.inbox)), arguments)
+    for name in sorted(hidden_files(_spark(), arguments.inbox)):
+        print(f"Not read, because its name hides it: {name}")
 
 
 def _monitor(arguments: argparse.Namespace) -> None:
@@ -128,7 +171,11 @@ def _written_store(arguments: argparse.Namespace) -> IndicatorStore:
 
 
 def _settings(arguments: argparse.Namespace) -> StreamSettings:
-    return StreamSettings(arguments.checkpoint, arguments.interval, arguments.backlog)
+    return StreamSettings(arguments.checkpoint, arguments.interval, arguments.backlog, arguments.source)
+
+
+def _site(arguments: argparse.Namespace) -> Site | None:
+    return Site(_spark(), arguments.site) if arguments.site else None
 
 
 def _follow(query: StreamingQuery) -> None:
@@ -151,6 +198,10 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--files-per-trigger", type=int, default=1, help="files per micro-batch")
     pace.add_argument("--interval", default=StreamSettings.interval, help="time between triggers")
     pace.add_argument("--backlog", action="store_true", help="take the files at hand and stop")
+    pace.add_argument("--source", default=StreamSettings.source, help="another name for a second input")
+
+    site = argparse.ArgumentParser(add_help=False)
+    site.add_argument("--site", help="keep the served lists in this folder current")
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write all rows to this new Parquet folder")
@@ -171,12 +222,17 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, "csv store", labels).add_argument(
         "--single-line", action="store_true", help="no value holds a line break; split large files"
     )
-    command(_stream, "inbox store checkpoint", labels, pace)
-    command(_correct, "requests store").add_argument(
+    command(_stream, "inbox store checkpoint", labels, pace, site)
+    command(_live, "feed requests store checkpoint site", pace)
+    command(_correct, "requests store", site, output).add_argument(
         "--format", default="parquet", help="the format of the requests, such as json"
     )
+    command(_rejected, "store", output)
+    command(_track, "archive feed store checkpoint", pace)
+    command(_retract, "withdrawals store")
     command(_report, "store charts", output)
-    command(_publish, "store folder")
+    command(_publish, "store site")
+    command(_send, "store destination")
     command(_copy, "store connector name_option").add_argument(
         "--option", action="append", default=[], metavar="KEY=VALUE", help="a connector option"
     )

@@ -10,7 +10,7 @@ all seven, and reading one by name opens only its own files.
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewatch.jobs.request_screening import REJECTED_REQUESTS
@@ -19,7 +19,9 @@ from sidewatch.operators.combine import join_on, union_all
 from sidewatch.operators.indicators import (
     DERIVED_COLUMNS,
     INDICATORS,
+    MONTHS,
     RISK_SCORE,
+    ROW_COUNT,
     STACKED_KEY,
     STACKED_TYPES,
     TOTAL_COLUMNS,
@@ -29,39 +31,44 @@ from sidewatch.operators.indicators import (
     shown_columns,
     with_means,
 )
+from sidewatch.operators.tallies import TALLIED_COLUMNS
 from sidewatch.rules import BATCH, LIVE, Rules
-from sidewatch.storage.scratch import materialize
+from sidewatch.storage.scratch import cached
 from sidewatch.storage.store import Delivery, Snapshot, Store, Table, retry_on_conflict
 
-# Storage-only columns: the commits that last changed and last corrected a row, and by what request.
+# Storage-only columns: how many reports stand behind a row, the commits that added, last changed and
+# last corrected it, and the request that did so.
 _BOOKKEEPING_TYPES = {
+    ROW_COUNT: "bigint",
+    "added_in": "int",
     "changed_in": "int",
     "corrected_in": "int",
     "request_id": "bigint",
     "received_at": "timestamp",
 }
+_STORED_TYPES = STACKED_TYPES | dict.fromkeys(MONTHS.totals, overrides.WIDE_COUNT) | _BOOKKEEPING_TYPES
+
+# A key whose reports have all been withdrawn is kept in storage, but hidden from readers.
+KEY_EXISTS = f"{ROW_COUNT} > 0 OR corrected_in IS NOT NULL"
 
 
 def _merge_rows(rows: DataFrame) -> DataFrame:
-    """Add up each key's totals from its last correction on; if any were added, restate its means.
+    """Add up each key's totals, and restate its means if reports were the last to change them.
 
-    A corrected row supersedes the rows before it. So corrected monthly counts become the base for
-    later deliveries, while a corrected risk score stands only until one has a row for the drug.
-    A key has at most one row per segment, so the window stays tiny.
+    A correction is stored as its difference from the totals that it replaces. So corrected monthly
+    counts become the base for later deliveries, while a corrected risk score stands only until one
+    has a row for the drug.
     """
-    last_correction = F.max("corrected_in").over(Window.partitionBy(*STACKED_KEY))
-    totals = (
-        rows.withColumn("since", last_correction)
-        .where("since IS NULL OR changed_in >= since")
-        .groupBy(*STACKED_KEY)
-        .agg(
-            *map(overrides.capped_sum, TOTAL_COLUMNS),
-            *(F.expr(f"max({name}) AS {name}") for name in _BOOKKEEPING_TYPES),
-            *(F.expr(f"max({name}) AS stored_{name}") for name in DERIVED_COLUMNS),
-            F.expr("count(*) > 1 AS grown"),
-        )
-    )
-    derived = {name: F.expr(f"if(grown, {name}, stored_{name})") for name in DERIVED_COLUMNS}
+    aggregates = [
+        *(f"sum({name}) AS {name}" for name in (*TOTAL_COLUMNS, ROW_COUNT)),
+        "min(added_in) AS added_in",
+        *(f"max({name}) AS {name}" for name in ("changed_in", "corrected_in")),
+        *(f"max_by({name}, corrected_in) AS {name}" for name in overrides.REQUEST_ORDER),
+        *(f"max_by({name}, changed_in) AS last_{name}" for name in DERIVED_COLUMNS),
+        "count(*) = 1 OR max(corrected_in) = max(changed_in) AS settled",
+    ]
+    totals = rows.groupBy(*STACKED_KEY).agg(*map(F.expr, aggregates))
+    derived = {name: F.expr(f"if(settled, last_{name}, {name})") for name in DERIVED_COLUMNS}
     return with_means(totals, INDICATORS).withColumns(derived)
 
 
@@ -74,15 +81,22 @@ def _with_running_means(rows: DataFrame) -> DataFrame:
 
 INDICATOR_TABLES = Table(
     "indicators",
-    ", ".join(f"{name} {kind}" for name, kind in (STACKED_TYPES | _BOOKKEEPING_TYPES).items()),
+    ", ".join(f"{name} {kind}" for name, kind in _STORED_TYPES.items()),
     merge=_merge_rows,
     partition_by=("indicator",),
 )
+ANSWERS = Table(
+    "answers",
+    "request_id bigint, status int, reason string, indicator string, corrected_key string, action string,"
+    " previous_risk_score double, previous_total_reports bigint, previous_severe_reports bigint",
+)
 
 
 class IndicatorStore(Store):
     """A store that holds indicator tables: all seven, unless fewer are named."""
 
+    merged_columns: Sequence[str] = TALLIED_COLUMNS
+
     def __init__(
         self,
         spark: SparkSession,
@@ -99,56 +113,32 @@ class IndicatorStore(Store):
         Pause the stream meanwhile: an export fails rather than wipe a change that it hasn't seen.
         """
         base = self.snapshot()
-        rows = _stamped(compute_indicators(reports, rules, self.indicators), base, "changed_in")
-        self.commit(base, replace={INDICATOR_TABLES: rows}, forget_deliveries=True)
+        self.commit(base, replace=self._exported(base, reports, rules), forget_deliveries=True)
 
     @retry_on_conflict
     def merge(self, reports: DataFrame, delivery: Delivery, rules: Rules = LIVE) -> None:
-        """Upsert a delivery's counts and sums. An empty or repeated delivery changes nothing.
-
-        The first delivery after an export turns all means into running means, also those of keys
-        that it doesn't touch, so that one ranking never mixes the two kinds.
-        """
+        """Upsert a delivery's counts and sums. An empty or repeated delivery changes nothing."""
         base = self.snapshot()
-        if base.contains(delivery) or reports.isEmpty():
-            return
-        added = compute_indicators(reports, replace(rules, running_means=True), self.indicators)
-        rows = _stamped(added, base, "changed_in")
-        if base.has(INDICATOR_TABLES) and not base.deliveries:
-            rows = _merge_rows(union_all([_with_running_means(base.read(INDICATOR_TABLES)), rows]))
-            self.commit(base, replace={INDICATOR_TABLES: rows}, delivery=delivery)
-        else:
-            self.commit(base, add={INDICATOR_TABLES: rows}, delivery=delivery)
+        if not base.contains(delivery) and not reports.isEmpty():
+            self._add_totals(base, self._delivered(base, reports, rules), delivery)
 
-    @retry_on_conflict
-    def correct(self, requests: DataFrame) -> None:
-        """Apply the valid requests and keep the rest with their reason.
+    def correct(self, requests: DataFrame) -> DataFrame:
+        """Apply the valid requests, keep the rest with their reason, and return the stored answers.
 
-        Only the corrected rows are written. Requests that were applied before change nothing.
-        The stream can keep running.
+        Only the corrected rows are written, and the stream can keep running. A request whose id has
+        been answered before changes nothing and gets the same answer. For the columns of an answer,
+        see :func:`~sidewatch.operators.overrides.answers`.
         """
-        base = self.snapshot()
-        stored = base.read(INDICATOR_TABLES)
-        checked = materialize(overrides.check_requests(requests))
-        upserted = union_all(
-            overrides.override(stored.where(kind.indicator.owns_row()), checked, kind).withColumn(
-                "indicator", F.lit(kind.indicator.name)
-            )
-            for kind in overrides.OVERRIDE_TYPES
-        )
-        changes = {
-            INDICATOR_TABLES: _stamped(upserted.where("corrected"), base, "changed_in", "corrected_in"),
-            REJECTED_REQUESTS: overrides.rejected_requests(checked),
-        }
-        self.commit(base, add=changes, compact=False)
+        self._apply_new_requests(requests)
+        return self.read(ANSWERS).join(requests.select("request_id"), "request_id", "semi")
 
     def rules(self) -> Rules:
         """The rules that the stored means follow: the live ones once a delivery has been merged."""
-        return LIVE if self.snapshot().deliveries else BATCH
+        return rules_of(self.snapshot())
 
     def stacked(self) -> DataFrame:
-        """All tables as of one commit, with every stored column."""
-        return self.read(INDICATOR_TABLES)
+        """All tables as of the latest commit, with every stored column. See :func:`stacked_rows`."""
+        return stacked_rows(self.snapshot())
 
     def table(self, indicator: Indicator, rules: Rules | None = None) -> DataFrame:
         """One table, with the columns that readers see."""
@@ -164,7 +154,7 @@ class IndicatorStore(Store):
         ``previous_value`` is the row's ranking value back then, as a double, and ``merge_action``
         is ``inserted``, ``updated`` or ``kept``.
         """
-        before = earlier.read(INDICATOR_TABLES).select(
+        before = stacked_rows(earlier).select(
             *STACKED_KEY, indicator_value().alias("previous_value"), F.lit(True).alias("existed")
         )
         action = (
@@ -175,6 +165,62 @@ class IndicatorStore(Store):
         compared = join_on(self.stacked(), before, STACKED_KEY, "left")
         return compared.select(*STACKED_TYPES, "previous_value", action.alias("merge_action"))
 
+    def _exported(self, base: Snapshot, reports: DataFrame, rules: Rules) -> dict[Table, DataFrame]:
+        """The new contents of all tables that an export replaces."""
+        emptied = {ANSWERS: self.scan(ANSWERS, [])} if base.has(ANSWERS) else {}
+        return emptied | {INDICATOR_TABLES: totals_to_store(base, reports, rules, self.indicators)}
+
+    def _delivered(self, base: Snapshot, reports: DataFrame, rules: Rules) -> dict[Table, DataFrame]:
+        """The rows that a delivery adds to each table."""
+        running = replace(rules, running_means=True)
+        return {INDICATOR_TABLES: totals_to_store(base, reports, running, self.indicators)}
+
+    def _add_totals(self, base: Snapshot, rows: dict[Table, DataFrame], delivery: Delivery) -> None:
+        """Commit a delivery's rows.
+
+        The first delivery after an export turns all means into running means, also those of keys
+        that it doesn't touch, so that one ranking never mixes the two kinds.
+        """
+        restated = {}
+        if base.has(INDICATOR_TABLES) and not base.deliveries:
+            added = INDICATOR_TABLES.conformed(rows.pop(INDICATOR_TABLES))
+            both = union_all([_with_running_means(base.read(INDICATOR_TABLES)), added])
+            restated[INDICATOR_TABLES] = _merge_rows(both)
+        self.commit(base, add=rows, replace=restated, delivery=delivery)
+
+    @retry_on_conflict
+    def _apply_new_requests(self, requests: DataFrame) -> None:
+        base = self.snapshot()
+        new = requests.join(base.read(ANSWERS).select("request_id"), "request_id", "anti")
+        stored = base.read(INDICATOR_TABLES).where(KEY_EXISTS)
+        with cached(overrides.with_stored_rows(overrides.check_requests(new), stored)) as matched:
+            if not matched.isEmpty():
+                corrections = overrides.differences(matched)
+                changes = {
+                    INDICATOR_TABLES: _stamped(corrections, base, "added_in", "changed_in", "corrected_in"),
+                    REJECTED_REQUESTS: overrides.rejected_requests(matched),
+                    ANSWERS: overrides.answers(matched),
+                }
+                self.commit(base, add=changes, untouched={INDICATOR_TABLES: 1})
+
+
+def stacked_rows(snapshot: Snapshot) -> DataFrame:
+    """All indicator tables as of a commit. ``overflow`` marks the rows with a count beyond 64 bits."""
+    return overrides.narrowed(snapshot.read(INDICATOR_TABLES).where(KEY_EXISTS))
+
+
+def rules_of(snapshot: Snapshot) -> Rules:
+    """The rules that the stored means follow as of a commit."""
+    return LIVE if snapshot.deliveries else BATCH
+
+
+def totals_to_store(
+    base: Snapshot, reports: DataFrame, rules: Rules, indicators: Sequence[Indicator]
+) -> DataFrame:
+    """The indicators of some reports, as rows of ``INDICATOR_TABLES`` for the commit after ``base``."""
+    totals = compute_indicators(reports, rules, indicators, count_rows=True)
+    return _stamped(totals, base, "added_in", "changed_in")
+
 
 def _stamped(rows: DataFrame, base: Snapshot, *columns: str) -> DataFrame:
     return rows.withColumns(dict.fromkeys(columns, F.lit(base.version + 1)))

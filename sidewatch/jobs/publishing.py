@@ -1,30 +1,86 @@
 """Hand the stored indicators to their consumers: as JSON files, or in a database."""
 
+import json
 import uuid
+from collections import deque
+from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sidewatch.jobs.indicator_store import IndicatorStore
+from sidewatch.jobs.indicator_store import IndicatorStore, rules_of, stacked_rows
 from sidewatch.operators import serving
+from sidewatch.operators.indicators import STACKED_TYPES
 from sidewatch.storage.connectors import Connector
-from sidewatch.storage.scratch import materialize
+from sidewatch.storage.files import Folder
+from sidewatch.storage.store import Snapshot
 
+LATEST = "latest.json"
 
-def publish_json(store: IndicatorStore, folder: str) -> tuple[str, DataFrame]:
-    """Write each endpoint's records as JSON Lines, in served order, for any web server to serve.
+_RECORD = ", ".join(f"{name} {kind}" for name, kind in STACKED_TYPES.items() if name != "indicator")
 
-    Every call makes a new edition, ``<folder>/<time>-<id>/``, with one file in each folder
-    ``endpoint=<name>``. Editions sort by time, and one is complete when it holds ``_SUCCESS``.
 
-    Returns:
-        The edition's path, and the published records with their endpoint, position and key.
+class Site:
+    """A folder of served lists as JSON Lines, for any web server to serve.
+
+    Each edition is a folder ``<time>-<id>`` with one file in each folder ``endpoint=<name>``. Once
+    it is complete, the file ``latest.json`` is switched over to name it and its files.
+
+    Args:
+        spark: The session that reads and writes.
+        path: The folder. Only one job at a time should publish to it.
+        kept_editions: How many of the editions that it wrote itself this object leaves in place.
     """
-    edition = f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
-    records = materialize(serving.json_records(serving.served_lists(store.stacked()), store.rules()))
-    in_order = records.repartition("endpoint").sortWithinPartitions("endpoint", "position")
-    in_order.select("endpoint", "record").write.partitionBy("endpoint").text(edition)
-    return edition, records
+
+    def __init__(self, spark: SparkSession, path: str, kept_editions: int = 100):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._kept_editions = kept_editions
+        self._own_editions: deque[str] = deque()
+
+    def publish(self, snapshot: Snapshot, tables: Callable[[Snapshot], DataFrame] = stacked_rows) -> str:
+        """Write each endpoint's records in served order, and return the new edition's path.
+
+        Args:
+            snapshot: The commit to publish.
+            tables: Reads the stacked indicators from it.
+        """
+        edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
+        records = serving.json_records(serving.served_lists(tables(snapshot)), rules_of(snapshot))
+        in_order = records.repartition("endpoint").sortWithinPartitions("endpoint", "position")
+        in_order.select("endpoint", "record").write.partitionBy("endpoint").text(self._folder / edition)
+
+        files = {
+            endpoint: f"{edition}/endpoint={endpoint}/{name}"
+            for endpoint in serving.ENDPOINTS.values()
+            for name in self._folder.names("part-*", below=f"{edition}/endpoint={endpoint}")
+        }
+        pointer = {"edition": edition, "store_version": snapshot.version, "files": files}
+        self._folder.swap_in(LATEST, json.dumps(pointer))
+        self._own_editions.append(edition)
+        if len(self._own_editions) > self._kept_editions:
+            self._folder.remove(self._own_editions.popleft())
+        return self._folder / edition
+
+    def catch_up(self, snapshot: Snapshot, tables: Callable[[Snapshot], DataFrame] = stacked_rows) -> None:
+        """Publish the commit unless the latest edition already shows it."""
+        if snapshot.version != self._latest().get("store_version", 0):
+            self.publish(snapshot, tables)
+
+    def records(self) -> DataFrame:
+        """The latest edition: ``endpoint``, ``position``, the JSON ``record``, and its values."""
+        paths = [self._folder / file for file in self._latest().get("files", {}).values()]
+        lines = self._spark.read.text(paths, wholetext=True).select(
+            F.regexp_extract(F.input_file_name(), r"/endpoint=([^/]+)/[^/]+$", 1).alias("endpoint"),
+            F.posexplode(F.array_remove(F.split("value", "\n"), "")).alias("line", "record"),
+        )
+        position, values = F.col("line") + 1, F.from_json("record", _RECORD)
+        parsed = lines.select("endpoint", position.alias("position"), "record", values.alias("values"))
+        return parsed.select("endpoint", "position", "record", "values.*")
+
+    def _latest(self) -> dict:
+        return json.loads(self._folder.read_text(LATEST)) if self._folder.exists(LATEST) else {}
 
 
 def publish_to_database(store: IndicatorStore, database: Connector) -> None:

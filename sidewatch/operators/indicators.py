@@ -20,6 +20,7 @@ from sidewatch.rules import BATCH, Rules
 
 SCORE_SUM = "seriousness_sum"
 RISK_SCORE = "custom_risk_score"
+ROW_COUNT = "row_count"
 
 KEY_COLUMNS = ("drug_name", "adverse_event", "report_month")
 STACKED_KEY = ("indicator", *KEY_COLUMNS)
@@ -67,6 +68,11 @@ class Indicator:
         """The columns that identify a row."""
         return GRAIN_KEYS[self.grain]
 
+    @property
+    def row_measure(self) -> str:
+        """The tally measure that counts the rows which qualify for it."""
+        return f"n_{self.scope}_rows" if self.scope else "n_rows"
+
     def columns(self, rules: Rules) -> list[str]:
         """The columns that readers see under the rules."""
         hidden = () if rules.running_means else _BEHIND_THE_MEANS
@@ -148,15 +154,20 @@ DERIVED_COLUMNS = (SERIOUS_EVENTS.mean, DRUG_RISK.mean, RISK_SCORE)
 
 
 def compute_indicators(
-    reports: DataFrame, rules: Rules = BATCH, indicators: Sequence[Indicator] = INDICATORS
+    reports: DataFrame,
+    rules: Rules = BATCH,
+    indicators: Sequence[Indicator] = INDICATORS,
+    count_rows: bool = False,
 ) -> DataFrame:
-    """The indicators stacked, with all ``STACKED_TYPES``, from one scan and one shuffle."""
+    """The indicators stacked, with all ``STACKED_TYPES``, from one scan and one shuffle.
+
+    With ``count_rows``, ``row_count`` tells how many rows, with or without an id, qualify for a key.
+    """
     grains = list(dict.fromkeys(each.grain for each in indicators))
     tallies = tally(reports, rules, grains, all_pairs=False)
 
     def name_if_covered(each: Indicator) -> str:
-        in_scope = f" AND n_{each.scope}_rows > 0" if each.scope else ""
-        return f"if(grain = '{each.grain}'{in_scope}, '{each.name}', NULL)"
+        return f"if(grain = '{each.grain}' AND {each.row_measure} > 0, '{each.name}', NULL)"
 
     names = ", ".join(map(name_if_covered, indicators))
     rows = tallies.selectExpr("*", f"explode(array({names})) AS indicator")
@@ -167,7 +178,10 @@ def compute_indicators(
             return f"CASE indicator {' '.join(cases)} END"
         return name if name in rows.columns else "NULL"
 
-    columns = (_typed(source_of(name), name) for name in STACKED_TYPES)
+    columns = [_typed(source_of(name), name) for name in STACKED_TYPES]
+    if count_rows:
+        counts = (f"WHEN '{each.name}' THEN {each.row_measure}" for each in indicators)
+        columns.append(f"CASE indicator {' '.join(counts)} END AS {ROW_COUNT}")
     totals = rows.where("indicator IS NOT NULL").selectExpr(*columns, "n_scored")
     return with_means(totals, indicators, rules.running_means).drop("n_scored")
 

@@ -12,9 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions.text import json_members, strict_double, strict_integer, strip_white_space
-from sidewatch.operators.combine import join_on
-from sidewatch.operators.indicators import DRUG_RISK, MONTHS, Indicator
+from sidewatch.operators.combine import join_on, union_all
+from sidewatch.operators.indicators import DRUG_RISK, MONTHS, RISK_SCORE, Indicator
 from sidewatch.operators.ranking import first_per_group
+from sidewatch.operators.sequences import LONG_SEQUENCE_ROWS, Sequences, previous
+
+# The order in which requests take effect.
+REQUEST_ORDER = ("received_at", "request_id")
+
+# A request may set a count to the largest 64-bit integer, and later reports still add to it.
+WIDE_COUNT = "decimal(28,0)"
+LARGEST_COUNT = 2**63 - 1
+
+STORED, REJECTED = 201, 400
 
 
 class OverrideType(NamedTuple):
@@ -104,26 +114,78 @@ def override(table: DataFrame, checked: DataFrame, kind: OverrideType) -> DataFr
     """Upsert the winning requests of one type into its indicator table.
 
     Only the requested columns change, and an unseen key is inserted with nothing else. The rows
-    that change are marked ``corrected`` and name their request in ``request_id`` and
-    ``received_at``. If the table has those two from an earlier run, only a newer request applies.
+    that change are marked ``corrected`` and name their request in ``request_id`` and ``received_at``.
     """
     winners = winning_requests(checked, kind)
-    changed = ("received_at", "request_id", *kind.values)
-    proposals = winners.select(kind.key, F.struct(*changed).alias("proposal"))
-    standing = table.unionByName(winners.limit(0), allowMissingColumns=True)
+    proposals = winners.select(kind.key, "request_id", "received_at", F.struct(*kind.values).alias("new"))
+    matched = join_on(table, proposals, [kind.key], "full")
+    updates = {name: F.coalesce(f"new.{name}", name) for name in kind.values}
+    return matched.withColumns(updates | {"corrected": F.col("new").isNotNull()}).drop("new")
+
+
+def with_stored_rows(checked: DataFrame, stacked: DataFrame) -> DataFrame:
+    """Add to checked requests their ``indicator``, ``corrected_key`` and the ``stored`` row for both.
 
-    applies = F.expr(
-        "proposal IS NOT NULL AND (request_id IS NULL"
-        " OR (proposal.received_at, proposal.request_id) > (received_at, request_id))"
+    A request ``applies`` unless it is rejected or a newer one has already corrected that row.
+    """
+    tables = {kind.name: kind.indicator.name for kind in OVERRIDE_TYPES}
+    indicator = F.coalesce(*(F.when(F.col("override_type") == name, tables[name]) for name in tables))
+    key = F.coalesce(*(kind.key for kind in OVERRIDE_TYPES))
+    values = F.struct(RISK_SCORE, DRUG_RISK.mean, *MONTHS.totals, *REQUEST_ORDER).alias("stored")
+    rows = stacked.where(F.col("indicator").isin(*tables.values()))
+    matched = checked.withColumns({"indicator": indicator, "corrected_key": key}).join(
+        rows.select("indicator", key.alias("corrected_key"), values), ["indicator", "corrected_key"], "left"
     )
-    updates = {name: F.expr(f"if(corrected, proposal.{name}, {name})") for name in changed}
-    matched = join_on(standing, proposals, [kind.key], "full").withColumn("corrected", applies)
-    return matched.withColumns(updates).drop("proposal")
+    newer = "stored.request_id IS NULL OR (received_at, request_id) > (stored.received_at, stored.request_id)"
+    return matched.withColumn("applies", F.expr(f"reason IS NULL AND ({newer})"))
+
+
+def differences(matched: DataFrame) -> DataFrame:
+    """For each key's winning request, the stacked row that turns the stored one into what it asks for."""
+    newest_first = list(map(F.desc, REQUEST_ORDER))
+    winners = first_per_group(matched.where("applies"), ["indicator", "corrected_key"], newest_first, 1)
+    counts = ((F.col(name) - F.zeroifnull(f"stored.{name}")).alias(name) for name in MONTHS.totals)
+    keys = (kind.key for kind in OVERRIDE_TYPES)
+    return winners.select("indicator", *keys, *counts, RISK_SCORE, f"stored.{DRUG_RISK.mean}", *REQUEST_ORDER)
+
 
+def answers(matched: DataFrame, long_rows: int = LONG_SEQUENCE_ROWS) -> DataFrame:
+    """What to tell the sender of each request from :func:`with_stored_rows`.
 
-def capped_sum(name: str) -> Column:
-    """Aggregate: a sum that stops at the largest 64-bit integer instead of failing.
+    A request that is older than the standing correction is accepted, but superseded at once.
 
-    A request may set a count to that very number, and must not stop the job that adds to it.
+    Returns:
+        ``request_id`` and ``status``: 400 with the ``reason``, or 201 with ``indicator``,
+        ``corrected_key``, the ``action`` (``inserted`` or ``updated``) and the values that the row
+        had just before, as ``previous_risk_score``, ``previous_total_reports`` and
+        ``previous_severe_reports``.
     """
-    return F.expr(f"if(count({name}) = 0, NULL, coalesce(try_sum({name}), {2**63 - 1})) AS {name}")
+    names = {RISK_SCORE: "previous_risk_score"} | {name: f"previous_{name}" for name in MONTHS.totals}
+    accepted = matched.where("reason IS NULL").drop("payload")
+    in_order = Sequences.of(accepted, ["indicator", "corrected_key"], REQUEST_ORDER, long_rows)
+    scanned = in_order.scan(before=previous(F.when(F.col("applies"), F.struct(*names)))).rows
+
+    def replaced(name: str) -> Column:
+        stored = F.col(f"stored.{name}")
+        value = F.coalesce(f"before.{name}", _narrow(stored) if name in MONTHS.totals else stored)
+        return F.when(F.col(name).isNotNull(), value).alias(names[name])
+
+    action = F.expr("if(before IS NULL AND stored IS NULL, 'inserted', 'updated') AS action")
+    stored = scanned.select("request_id", "indicator", "corrected_key", action, *map(replaced, names))
+    rejected = rejected_requests(matched).select("request_id", F.lit(REJECTED).alias("status"), "reason")
+    return union_all([rejected, stored.withColumn("status", F.lit(STORED))])
+
+
+def narrowed(stacked: DataFrame) -> DataFrame:
+    """Stored rows with their counts as 64-bit integers.
+
+    A count beyond that range shows as the largest one, and ``overflow`` then holds the row's true
+    counts. In all other rows it is null.
+    """
+    counts = {name: _narrow(F.col(name)) for name in MONTHS.totals}
+    overflow = F.when(F.greatest(*counts) > LARGEST_COUNT, F.struct(*counts))
+    return stacked.withColumns({"overflow": overflow, **counts})
+
+
+def _narrow(count: Column) -> Column:
+    return F.when(count > LARGEST_COUNT, LARGEST_COUNT).otherwise(count).cast("bigint")

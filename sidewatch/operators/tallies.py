@@ -25,6 +25,7 @@ TALLIED_COLUMNS = ("report_id", "report_date", *PAIR, "severity", "outcome", "se
 
 # A "report" is a row with a report id; "rows" count with or without one.
 MEASURES = {
+    "n_rows": "count(*)",
     "n_reports": "count_if(has_id)",
     "n_scored": "count(seriousness_score)",
     "score_sum": "coalesce(sum(seriousness_score), 0)",

@@ -68,6 +68,25 @@ APPLY_OVERRIDES = f"""
     SELECT * EXCLUDE (received_at, corrected)
     FROM ({stacked({"drug_risk_scores": OVERRIDE_RISK, "temporal_analysis": OVERRIDE_MONTHLY})})"""
 
+ANSWER_CORRECTIONS = f"""
+    WITH accepted AS (
+        SELECT *, if(override_type = 'risk', 'drug_risk_scores', 'temporal_analysis') AS indicator,
+            coalesce(drug_name, report_month) AS corrected_key
+        FROM {CHECKED_REQUESTS} WHERE reason IS NULL),
+    starting AS (
+        SELECT *, coalesce(drug_name, report_month) AS corrected_key, true AS existed
+        FROM ({stacked(ARCHIVE_INDICATORS)}))
+    SELECT request_id, 400 AS status, reason FROM {CHECKED_REQUESTS} WHERE reason IS NOT NULL
+    UNION ALL BY NAME
+    SELECT request_id, 201 AS status, indicator, corrected_key,
+        if(existed OR row_number() OVER w > 1, 'updated', 'inserted') AS action,
+        lag(a.custom_risk_score, 1, s.custom_risk_score) OVER w AS previous_risk_score,
+        lag(a.total_reports, 1, if(a.drug_name IS NULL, s.total_reports, NULL)) OVER w
+            AS previous_total_reports,
+        lag(a.severe_reports, 1, s.severe_reports) OVER w AS previous_severe_reports
+    FROM accepted a LEFT JOIN starting s USING (indicator, corrected_key)
+    WINDOW w AS (PARTITION BY indicator, corrected_key ORDER BY received_at, request_id)"""
+
 OVERRIDE_AUDIT_TRAIL = f"""
     WITH accepted AS (
         SELECT request_id, drug_name, received_at, custom_risk_score AS override_score,

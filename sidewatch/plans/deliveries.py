@@ -20,7 +20,7 @@ from sidewatch.storage.store import Delivery
 
 def microbatch_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and sums that each delivered file adds, at all four grains."""
-    return tally(tables.feed(spark, data_dir), LIVE, per=["file_name"])
+    return tally(tables.feed(spark, data_dir), LIVE, per=["file_name"]).drop("n_rows")
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:

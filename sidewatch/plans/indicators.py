@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sidewatch.jobs import batch
 from sidewatch.jobs.indicator_store import IndicatorStore
-from sidewatch.jobs.publishing import publish_json
+from sidewatch.jobs.publishing import Site
 from sidewatch.operators import serving
 from sidewatch.operators.indicators import (
     DRUG_RISK,
     FREQUENT_EVENTS,
     HOSPITAL_PAIRS,
+    KEY_COLUMNS,
     MONTHS,
     REPORTED_DRUGS,
     SERIOUS_EVENTS,
@@ -101,8 +102,9 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's indicators, publish them as JSON, and list the served records."""
     store = IndicatorStore.scratch(spark)
     store.export(tables.reports(spark, data_dir))
-    _, records = publish_json(store, scratch_folder(spark, "endpoints"))
-    return records
+    site = Site(spark, scratch_folder(spark, "site"))
+    site.publish(store.snapshot())
+    return site.records().select("endpoint", "position", *KEY_COLUMNS, "record")
 
 
 def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Backfills: replay the recorded feed through a streaming job and return its final state."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sidewatch.jobs.change_feed import INDICATOR_CHANGES, mark_as_copied
 from sidewatch.jobs.indicator_store import IndicatorStore
+from sidewatch.jobs.publishing import Site
+from sidewatch.jobs.retraction import RetractableStore
 from sidewatch.operators.tallies import TALLIED_COLUMNS
-from sidewatch.rules import LIVE
+from sidewatch.rules import HANDOVER, LIVE
 from sidewatch.schema import ARRIVAL_ORDER, PAIR, REPORT_COLUMNS
 from sidewatch.session import unless_configured
 from sidewatch.sources import tables
-from sidewatch.sources.replay import replay
+from sidewatch.sources.replay import replay, replay_by_month
 from sidewatch.storage.scratch import scratch_folder
-from sidewatch.storage.store import Store
+from sidewatch.storage.store import Delivery, Store
 from sidewatch.streaming import (
     alerts,
     bursts,
@@ -41,6 +45,40 @@ def stream_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.corrected_tables(store)
 
 
+def stream_served_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven lists as last published by the live job, over the feed and the corrections."""
+    feed, settings = _backfill(spark, data_dir, "arrived_at", *TALLIED_COLUMNS)
+    store, requests = Store.scratch(spark), replay(spark, data_dir, "override_requests")
+    site = Site(spark, scratch_folder(spark, "site"))
+    run_to_end(corrections.start_corrected_indicators(feed, requests, store, settings, site=site))
+    return site.records().drop("record")
+
+
+def send_indicator_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each month of the feed sends to an outside copy of the archive's indicators."""
+    store, destination = IndicatorStore.scratch(spark), Store.scratch(spark)
+    store.export(tables.reports(spark, data_dir), HANDOVER)
+    mark_as_copied(store, destination)
+    settings = StreamSettings(scratch_folder(spark, "progress"), interval="0 seconds")
+    replay_by_month(
+        tables.feed(spark, data_dir).select("arrived_at", *TALLIED_COLUMNS),
+        lambda feed: indicators.start_sending_changes(feed, store, destination, settings),
+    )
+    sent = destination.read(INDICATOR_CHANGES)
+    return sent.withColumnRenamed("delivery", "delivery_month").drop("store_version")
+
+
+def retract_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven indicators of archive and feed, after two deliveries of withdrawals."""
+    feed, settings = _backfill(spark, data_dir, *RetractableStore.merged_columns)
+    store, archive = RetractableStore.scratch(spark), tables.reports(spark, data_dir)
+    run_to_end(indicators.start_after_archive(archive, feed, store, settings))
+    withdrawals, goes_first = tables.withdrawals(spark, data_dir), F.xxhash64("withdrawal_id") < 0
+    store.retract(withdrawals.where(goes_first), Delivery("first withdrawals"))
+    store.retract(withdrawals.where(~goes_first), Delivery("further withdrawals"))
+    return store.tables(LIVE)
+
+
 def stream_dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed without its resent reports."""
     feed, settings = _backfill(spark, data_dir, "line_id", *REPORT_COLUMNS)

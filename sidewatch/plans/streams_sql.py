@@ -6,6 +6,7 @@ from sidewatch.plans.fragments_sql import (
     ARRIVAL_DAY,
     COMPLETE,
     FEED,
+    FEED_INDICATORS,
     REPORT_COLUMNS,
     RUNNING_MEAN,
     SCORE_SUM,
@@ -36,6 +37,36 @@ STREAM_WITH_OVERRIDES = stacked(
     {"drug_risk_scores": _CORRECTED_RISK, "temporal_analysis": _CORRECTED_MONTHS}
 )
 
+_LIVE_TABLES = FEED_INDICATORS | {"drug_risk_scores": _CORRECTED_RISK, "temporal_analysis": _CORRECTED_MONTHS}
+STREAM_SERVED_LISTS = f"""
+    SELECT * EXCLUDE (indicator),
+        CASE indicator WHEN 'drug_risk_scores' THEN 'risk-scores'
+            WHEN 'temporal_analysis' THEN 'temporal-data' ELSE replace(indicator, '_', '-') END AS endpoint,
+        (row_number() OVER (PARTITION BY indicator ORDER BY
+            CASE indicator WHEN 'temporal_analysis' THEN 0 WHEN 'drug_risk_scores' THEN custom_risk_score
+                ELSE coalesce(total_reports, severe_reports, event_count, hospitalization_count,
+                    avg_seriousness_score) END DESC NULLS LAST,
+            drug_name NULLS FIRST, adverse_event NULLS FIRST, report_month NULLS FIRST))::INT AS position
+    FROM ({stacked(_LIVE_TABLES)}) QUALIFY position <= 10 OR indicator = 'temporal_analysis'"""
+
+_DELIVERED_SO_FAR = f"""(
+    SELECT *, NOT archived AND strftime({ARRIVAL_DAY}, '%Y-%m') = delivery_month AS is_new
+    FROM {ARCHIVE_AND_FEED}
+    JOIN (SELECT DISTINCT strftime({ARRIVAL_DAY}, '%Y-%m') AS delivery_month FROM report_feed)
+        ON archived OR strftime({ARRIVAL_DAY}, '%Y-%m') <= delivery_month)"""
+_CHANGE = "SELECT delivery_month, if(bool_and(is_new), 'inserted', 'updated') AS action,"
+SEND_INDICATOR_CHANGES = stacked(
+    {
+        name: f"{sql.replace('SELECT', _CHANGE, 1)} HAVING bool_or(is_new)"
+        for name, sql in indicator_tables(_DELIVERED_SO_FAR, running=True).items()
+    }
+)
+
+_NOT_WITHDRAWN = f"""(
+    SELECT r.* FROM {ARCHIVE_AND_FEED} r ANTI JOIN report_withdrawals w
+        ON w.report_id = r.report_id AND (archived OR arrived_at <= withdrawn_at))"""
+RETRACT_REPORTS = stacked(indicator_tables(_NOT_WITHDRAWN, running=True))
+
 STREAM_DEDUP_REPORTS = f"""
     SELECT DISTINCT {REPORT_COLUMNS} FROM report_feed WHERE report_id IS NOT NULL
     UNION ALL SELECT {REPORT_COLUMNS} FROM report_feed WHERE report_id IS NULL"""

@@ -64,6 +64,14 @@ REQUEST_SCHEMA = StructType(
     ]
 )
 
+WITHDRAWAL_SCHEMA = StructType(
+    [
+        StructField("withdrawal_id", LongType()),
+        StructField("report_id", StringType()),
+        StructField("withdrawn_at", TimestampType()),
+    ]
+)
+
 CATALOG_SCHEMA = StructType(_text("drug_name", "drug_class", "manufacturer"))
 
 

@@ -1,4 +1,4 @@
-"""The five input tables of a data folder, each at ``<data_dir>/<name>.parquet``."""
+"""The six input tables of a data folder, each at ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ SCHEMAS = {
     "inbox_files": schema.INBOX_SCHEMA,
     "override_requests": schema.REQUEST_SCHEMA,
     "drug_catalog": schema.CATALOG_SCHEMA,
+    "report_withdrawals": schema.WITHDRAWAL_SCHEMA,
 }
 
 
@@ -48,6 +49,11 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "drug_catalog")
 
 
+def withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices that a sender takes a case back, unchecked."""
+    return load(spark, data_dir, "report_withdrawals")
+
+
 def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report columns of the archive and the feed together."""
     delivered = feed(spark, data_dir).select(*schema.REPORT_COLUMNS)

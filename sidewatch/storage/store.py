@@ -185,7 +185,8 @@ class Store:
         """Add a delivery's rows to the tables, unless that delivery is already in them."""
         base = self.snapshot()
         if not base.contains(delivery):
-            self.commit(base, add=rows, delivery=delivery, compact=compact)
+            untouched = {table: len(base.segments.get(table.name, ())) for table in rows if not compact}
+            self.commit(base, add=rows, delivery=delivery, untouched=untouched)
 
     def commit(
         self,
@@ -195,7 +196,7 @@ class Store:
         replace: Mapping[Table, DataFrame] | None = None,
         delivery: Delivery | None = None,
         forget_deliveries: bool = False,
-        compact: bool = True,
+        untouched: Mapping[Table, int] | None = None,
     ) -> None:
         """Add rows to some tables and replace others, all or nothing.
 
@@ -205,7 +206,7 @@ class Store:
             replace: New contents.
             delivery: Recorded with the change, for :meth:`Snapshot.contains`.
             forget_deliveries: Drop the earlier records, because their rows are being replaced.
-            compact: Whether added rows may be written together with the newest stored ones.
+            untouched: How many of a table's oldest segments may not be rewritten with added rows.
 
         Raises:
             FileExistsError: Someone else has committed since ``base``.
@@ -215,7 +216,8 @@ class Store:
         segments = {**base.segments, **{table.name: [] for table in writes}}
         for table, rows in (add or {}).items():
             stored = segments.get(table.name, [])
-            kept = self._segments_to_keep(stored) if compact else len(stored)
+            spared = (untouched or {}).get(table, 0)
+            kept = spared + self._segments_to_keep(stored[spared:])
             segments[table.name] = stored[:kept]
             rewritten = self.scan(table, stored[kept:])
             writes[table] = table.merged(rewritten.union(table.conformed(rows)))

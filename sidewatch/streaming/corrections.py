@@ -5,15 +5,27 @@ base to which later arrivals add. "Later" goes by ``arrived_at`` and ``received_
 micro-batch, so the tables come out the same in whatever order the two streams are delivered.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sidewatch.jobs.indicator_store import INDICATOR_TABLES, stacked_rows, totals_to_store
+from sidewatch.jobs.publishing import Site
 from sidewatch.jobs.request_screening import REJECTED_REQUESTS
 from sidewatch.operators import overrides
-from sidewatch.operators.combine import join_on, stack, union_all
-from sidewatch.operators.indicators import DRUG_RISK, MONTHS, RISK_SCORE, SCORE_SUM, with_means
-from sidewatch.operators.overrides import MONTH_OVERRIDE, RISK_OVERRIDE, OverrideType
+from sidewatch.operators.combine import join_on, stack, sum_by, union_all
+from sidewatch.operators.indicators import (
+    DRUG_RISK,
+    INDICATORS,
+    MONTHS,
+    RISK_SCORE,
+    SCORE_SUM,
+    Indicator,
+    with_means,
+)
+from sidewatch.operators.overrides import MONTH_OVERRIDE, RISK_OVERRIDE, WIDE_COUNT, OverrideType
 from sidewatch.operators.tallies import TALLIED_COLUMNS, tally
 from sidewatch.rules import LIVE, Rules
 from sidewatch.schema import REQUEST_SCHEMA
@@ -42,7 +54,7 @@ LIVE_RISK = Table(
 )
 LIVE_MONTHS = Table(
     "live_temporal_analysis",
-    "report_month string, total_reports bigint, severe_reports bigint, request"
+    f"report_month string, total_reports {WIDE_COUNT}, severe_reports {WIDE_COUNT}, request"
     " struct<received_at timestamp, request_id bigint, total_reports bigint, severe_reports bigint>",
 )
 # What each arrival added to each month, for corrections that are delivered after later reports.
@@ -51,6 +63,8 @@ MONTH_ARRIVALS = Table(
     "report_month string, arrived_at timestamp, total_reports bigint, severe_reports bigint",
 )
 
+UNCORRECTED = tuple(each for each in INDICATORS if each not in (DRUG_RISK, MONTHS))
+
 
 def start_corrected_indicators(
     feed: DataFrame,
@@ -58,30 +72,45 @@ def start_corrected_indicators(
     store: Store,
     settings: StreamSettings,
     rules: Rules = LIVE,
+    site: Site | None = None,
 ) -> StreamingQuery:
-    """Follow both streams in one query, so that one checkpoint covers them."""
+    """Follow both streams in one query, so that one checkpoint covers them.
+
+    With a ``site``, the other five indicators are kept too, and all seven lists are published after
+    each micro-batch. If the job dies between storing and publishing, the restart publishes. A store
+    must be run with a site either always or never.
+    """
     reports = feed.select("arrived_at", *TALLIED_COLUMNS)
     checked = overrides.check_requests(requests.select(*REQUEST_SCHEMA.names))
-    both = union_all([reports, checked])
 
     def deliver(batch: DataFrame, delivery: Delivery) -> None:
         base = store.snapshot()
         if not base.contains(delivery):
             with cached(batch):
-                _commit_batch(batch, base, delivery, rules)
+                _commit_batch(batch, base, delivery, rules, UNCORRECTED if site else ())
+        if site:
+            site.catch_up(store.snapshot(), live_tables)
 
-    return start_deliveries(both, settings, deliver)
+    return start_deliveries(union_all([reports, checked]), store, settings, deliver)
+
+
+def live_tables(snapshot: Snapshot) -> DataFrame:
+    """All of the job's indicator tables stacked, with ``overflow`` on a count beyond 64 bits."""
+    tables = {DRUG_RISK.name: LIVE_RISK, MONTHS.name: LIVE_MONTHS}
+    corrected = stack({name: snapshot.read(tables[name]).drop("request") for name in tables}, "indicator")
+    return union_all([overrides.narrowed(corrected), stacked_rows(snapshot)])
 
 
 def corrected_tables(store: Store) -> DataFrame:
-    """The two tables stacked, as of one commit and without storage-only columns."""
-    snapshot = store.snapshot()
-    tables = {DRUG_RISK.name: snapshot.read(LIVE_RISK), MONTHS.name: snapshot.read(LIVE_MONTHS)}
+    """The risk and monthly tables stacked, as of one commit and without storage-only columns."""
     shown = dict.fromkeys([*DRUG_RISK.keys, *MONTHS.columns(LIVE), *DRUG_RISK.columns(LIVE)])
-    return stack(tables, "indicator").select("indicator", *shown)
+    both = live_tables(store.snapshot()).where(DRUG_RISK.owns_row() | MONTHS.owns_row())
+    return both.select("indicator", *shown)
 
 
-def _commit_batch(batch: DataFrame, base: Snapshot, delivery: Delivery, rules: Rules) -> None:
+def _commit_batch(
+    batch: DataFrame, base: Snapshot, delivery: Delivery, rules: Rules, others: Sequence[Indicator]
+) -> None:
     reports = batch.where(F.col("request_id").isNull()).select("arrived_at", *TALLIED_COLUMNS)
     drug_totals = reports.groupBy("drug_name").agg(
         F.count("report_id").alias("total_reports"),
@@ -93,16 +122,15 @@ def _commit_batch(batch: DataFrame, base: Snapshot, delivery: Delivery, rules: R
         "arrived_at",
         *(F.col(measure).alias(name) for name, measure in MONTHS.totals.items()),
     )
-    base.store.commit(
-        base,
-        add={
-            LIVE_RISK: union_all([drug_totals, _packed_requests(batch, RISK_OVERRIDE)]),
-            MONTH_ARRIVALS: arrivals,
-            REJECTED_REQUESTS: overrides.rejected_requests(batch),
-        },
-        replace={LIVE_MONTHS: _next_months(base, arrivals, _packed_requests(batch, MONTH_OVERRIDE))},
-        delivery=delivery,
-    )
+    additions = {
+        LIVE_RISK: union_all([drug_totals, _packed_requests(batch, RISK_OVERRIDE)]),
+        MONTH_ARRIVALS: arrivals,
+        REJECTED_REQUESTS: overrides.rejected_requests(batch),
+    }
+    if others:
+        additions[INDICATOR_TABLES] = totals_to_store(base, reports, rules, others)
+    months = _next_months(base, arrivals, _packed_requests(batch, MONTH_OVERRIDE))
+    base.store.commit(base, add=additions, replace={LIVE_MONTHS: months}, delivery=delivery)
 
 
 def _packed_requests(checked: DataFrame, kind: OverrideType) -> DataFrame:
@@ -136,4 +164,4 @@ def _next_months(base: Snapshot, arrivals: DataFrame, requests: DataFrame) -> Da
         (F.col("is_new") | F.col("renewed")) & after_request
     )
     counts = starting_counts.unionByName(added.select(*starting_counts.columns))
-    return counts.groupBy("report_month", "request").agg(*map(overrides.capped_sum, MONTHS.totals))
+    return sum_by(counts, ["report_month", "request"])

@@ -4,24 +4,36 @@ Totals live in the store rather than in Spark's state, because the batch job and
 change them too. They never expire, and a late report adds to its own month.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sidewatch.functions.dates import month_text, utc_day
+from sidewatch.jobs.change_feed import send_changes
 from sidewatch.jobs.indicator_store import IndicatorStore
-from sidewatch.operators.tallies import TALLIED_COLUMNS
+from sidewatch.jobs.publishing import Site
 from sidewatch.rules import HANDOVER, LIVE, Rules
-from sidewatch.sources.inbox import watch_inbox
+from sidewatch.sources.inbox import warn_of_hidden_files, watch_inbox
+from sidewatch.storage.scratch import cached
+from sidewatch.storage.store import Delivery, Store
 from sidewatch.streaming.runner import StreamSettings, start_deliveries
 
 
 def start_indicators(
-    reports: DataFrame, store: IndicatorStore, settings: StreamSettings, rules: Rules = LIVE
+    reports: DataFrame,
+    store: IndicatorStore,
+    settings: StreamSettings,
+    rules: Rules = LIVE,
+    site: Site | None = None,
 ) -> StreamingQuery:
-    """Upsert every micro-batch of a stream of reports into the store's tables."""
-    merge = partial(store.merge, rules=rules)
-    return start_deliveries(reports.select(*TALLIED_COLUMNS), settings, merge)
+    """Upsert every micro-batch of reports into the store's tables, and keep a site's lists current."""
+
+    def deliver(batch: DataFrame, delivery: Delivery) -> None:
+        store.merge(batch, delivery, rules)
+        if site:
+            site.catch_up(store.snapshot())
+
+    return start_deliveries(reports.select(*store.merged_columns), store, settings, deliver)
 
 
 def start_inbox_indicators(
@@ -31,10 +43,16 @@ def start_inbox_indicators(
     settings: StreamSettings,
     files_per_trigger: int = 1,
     rules: Rules = LIVE,
+    site: Site | None = None,
 ) -> StreamingQuery:
-    """Watch a folder of CSV files and keep the indicators at ``store_path`` current."""
+    """Watch a folder of CSV files and keep the indicators at ``store_path`` current.
+
+    Each finished file is counted once, or named in a logged warning if Spark can't see it.
+    """
     reports = watch_inbox(spark, inbox, files_per_trigger)
-    return start_indicators(reports, IndicatorStore(spark, store_path), settings, rules)
+    query = start_indicators(reports, IndicatorStore(spark, store_path), settings, rules, site)
+    warn_of_hidden_files(spark, inbox, query)
+    return query
 
 
 def start_after_archive(
@@ -44,3 +62,22 @@ def start_after_archive(
     if store.snapshot().version == 0:
         store.export(archive, HANDOVER)
     return start_indicators(reports, store, settings)
+
+
+def start_sending_changes(
+    feed: DataFrame, store: IndicatorStore, destination: Store, settings: StreamSettings
+) -> StreamingQuery:
+    """Upsert every micro-batch of the feed, and then send the rows that it changed.
+
+    The changes are labelled with the UTC month of the micro-batch's last arrival. A failed send
+    stops the stream, and the restart sends what is due before it goes on.
+    """
+
+    def deliver(batch: DataFrame, delivery: Delivery) -> None:
+        with cached(batch):
+            (month,) = batch.agg(month_text(utc_day(F.max("arrived_at")))).first()
+            store.merge(batch, delivery)
+        send_changes(store, destination, month)
+
+    columns = dict.fromkeys((*store.merged_columns, "arrived_at"))
+    return start_deliveries(feed.select(*columns), store, settings, deliver)

@@ -3,6 +3,7 @@
 Spark records a micro-batch as done only after it has been stored, so a crash in between replays
 it. Each micro-batch is therefore committed as a delivery, named after the query's id and its batch
 number. The id lives in the checkpoint: it survives restarts, and a new checkpoint gets a new one.
+A new checkpoint would also read all input again, so a store takes each source from one id only.
 """
 
 import signal
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sidewatch.storage.scratch import cached
 from sidewatch.storage.store import Delivery, Snapshot, Store, Table
 
 
@@ -27,11 +29,13 @@ class StreamSettings:
         checkpoint: A shared folder that outlives the job.
         interval: The time between micro-batches.
         backlog: Instead of waiting for more, work through the input at hand without pause and stop.
+        source: Names the input. To feed a store from a second checkpoint, give that another name.
     """
 
     checkpoint: str
     interval: str = "3 seconds"
     backlog: bool = False
+    source: str = "stream"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer for the stream with these settings."""
@@ -40,19 +44,29 @@ class StreamSettings:
 
 
 def start_deliveries(
-    stream: DataFrame, settings: StreamSettings, deliver: Callable[[DataFrame, Delivery], None]
+    stream: DataFrame,
+    store: Store,
+    settings: StreamSettings,
+    deliver: Callable[[DataFrame, Delivery], None],
 ) -> StreamingQuery:
     """Pass on each micro-batch with a delivery name that stays the same when it is replayed.
 
+    The query fails before it delivers anything if the store has its source from another checkpoint.
     Spark can't prune a scan from inside the callback, so filter and project the stream first.
     """
-    query_id: Future[str] = Future()
+    prefix, name = f"{settings.source}@", Future()
+    known = {source for source in store.snapshot().deliveries if source.startswith(prefix)}
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        deliver(batch, Delivery(query_id.result(), number))
+        if known - {name.result()}:
+            raise ValueError(
+                f"The store has the source '{settings.source}' from another checkpoint. Resume from"
+                " that one, or name another source if this input is really new."
+            )
+        deliver(batch, Delivery(name.result(), number))
 
     query = settings.writer(stream).foreachBatch(on_batch).start()
-    query_id.set_result(str(query.id))
+    name.set_result(f"{prefix}{query.id}")
     return query
 
 
@@ -67,9 +81,10 @@ def start_adding(
     def deliver(batch: DataFrame, delivery: Delivery) -> None:
         base = store.snapshot()
         if not base.contains(delivery):
-            store.commit(base, add=additions(batch, base), delivery=delivery)
+            with cached(batch):
+                store.commit(base, add=additions(batch, base), delivery=delivery)
 
-    return start_deliveries(stream, settings, deliver)
+    return start_deliveries(stream, store, settings, deliver)
 
 
 def run_to_end(query: StreamingQuery) -> None:

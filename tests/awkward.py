@@ -25,12 +25,12 @@ _CHOICES = {
     "seriousness_score": [*range(1, 11), 0, -1, 99, None, None],
 }
 _ODD_BODIES = [None, "", "null", "{", "[]", "{}", "{'type': 'risk'}", '{"type": "risk"} x']
-_ODD_LINES = ["", "   ", "short,line", ",,,,,,,,,,,", "a,b,c,d,e,f,g,h,i,j,k,+07,extra", HEADER]
+_ODD_LINES = ["", " \t ", "short,line", ",,,,,,,,,,,", "a,b,c,d,e,f,g,h,i,j,k,+07,extra", HEADER]
 _ODD_LINES += [f"a,b,c,d,e,f,g,h,i,j,k,{score}" for score in (" 6", "7.0", "2147483648", '"3,5"')]
 
 
 def awkward_tables(seed=0):
-    """The rows of all five tables."""
+    """The rows of all six tables."""
     rng = random.Random(seed)
     return {
         "reports": _archive(rng),
@@ -41,6 +41,7 @@ def awkward_tables(seed=0):
             {"drug_name": name, "drug_class": "blocker", "manufacturer": "Acme"}
             for name in ("alpha", "Alpha", "beta", "gamma", "delta", "🌿", "ﬁ", "never reported")
         ],
+        "report_withdrawals": _withdrawals(rng),
     }
 
 
@@ -117,3 +118,12 @@ def _requests(rng):
         if kind > 0.9:
             requests[-1]["payload"] = rng.choice(_ODD_BODIES)
     return requests
+
+
+def _withdrawals(rng):
+    cases = [None, "", "hot", "hot", "r1", " R1", "unknown", "first sender", "second sender"]
+    cases += [f"R{rng.randrange(400)}" for _ in range(300)]
+    return [
+        {"withdrawal_id": number, "report_id": case, "withdrawn_at": at(24 * rng.randrange(-3, 130))}
+        for number, case in enumerate(cases)
+    ]

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from sidewatch.cli import main
-from tests.builders import HEADER, line, risk_request, write_parquet
+from sidewatch.schema import REPORT_SCHEMA, WITHDRAWAL_SCHEMA
+from tests.builders import HEADER, at, line, report, risk_request, write_parquet
 
 
 @pytest.fixture
@@ -24,11 +25,14 @@ def test_export_stream_correct_and_publish(run, tmp_path):
     inbox.mkdir()
     archive.write_text(f"{HEADER}\nR1,2024-01-05,alpha,,rash,Critical,Hospitalized,,,,,10\n")
     (inbox / "1.csv").write_text(f"{HEADER}\nR2,2024-01-06,alpha,,rash,Mild,Resolved,,,,,2\n")
-    (tmp_path / "requests.json").write_text(json.dumps(risk_request(1, 0, "beta", 7), default=str))
+    requests = (risk_request(1, 0, "beta", 7), risk_request(2, 0, "beta", "high"))
+    (tmp_path / "requests.json").write_text("\n".join(json.dumps(each, default=str) for each in requests))
 
     run("export", archive, store, "--severe", "Severe", "Critical")
-    run("stream", inbox, store, tmp_path / "checkpoint", "--backlog")
-    run("correct", tmp_path / "requests.json", store, "--format", "json")
+    run("stream", inbox, store, tmp_path / "checkpoint", "--backlog", "--site", tmp_path / "site")
+    assert json.loads((tmp_path / "site" / "latest.json").read_text())["store_version"] == 2
+    answers = run("correct", tmp_path / "requests.json", store, "--format", "json")
+    assert "inserted" in answers and "not_a_number" in answers and "not_a_number" in run("rejected", store)
     edition = Path(run("publish", store, tmp_path / "site").strip())
 
     def served(endpoint):
@@ -43,6 +47,19 @@ def test_export_stream_correct_and_publish(run, tmp_path):
     run("copy", store, "noop", "collection", "--option", "database=safety")
 
 
+def test_track_retract_and_send(run, tmp_path):
+    archive, feed, store, notices = (tmp_path / name for name in ("archive", "feed", "store", "notices"))
+    write_parquet(archive / "1.parquet", [report(drug_name="withdrawn")], REPORT_SCHEMA)
+    write_parquet(feed / "1.parquet", [line(1, report_id="R2")])
+    write_parquet(notices / "1.parquet", [{"report_id": "R1", "withdrawn_at": at(0)}], WITHDRAWAL_SCHEMA)
+    run("track", archive, feed, store, tmp_path / "checkpoint", "--backlog")
+    run("retract", notices, store)
+    run("send", store, tmp_path / "changes")
+    sent = pq.read_table(tmp_path / "changes" / "indicator_changes").to_pylist()
+    actions = {(row["drug_name"], row["action"]) for row in sent if row["drug_name"]}
+    assert actions == {("alpha", "inserted"), ("withdrawn", "deleted")}
+
+
 def test_a_monitor_and_its_findings(run, tmp_path):
     feed, store = tmp_path / "feed", tmp_path / "store"
     write_parquet(feed / "1.parquet", [line(1), line(2)])

@@ -9,17 +9,20 @@ from hypothesis import strategies as st
 
 from sidewatch.jobs import case_table, month_archive, quarantine
 from sidewatch.jobs.batch import REPORT_CHARTS, export_archive, safety_report
+from sidewatch.jobs.change_feed import INDICATOR_CHANGES, send_changes
 from sidewatch.jobs.indicator_store import IndicatorStore
-from sidewatch.jobs.publishing import publish_json
+from sidewatch.jobs.publishing import LATEST, Site
 from sidewatch.jobs.request_screening import REJECTED_REQUESTS
+from sidewatch.jobs.retraction import RetractableStore
 from sidewatch.operators.indicators import DRUG_RISK, MONTHS, compute_indicators, shown_columns
-from sidewatch.rules import BATCH, LIVE
-from sidewatch.schema import FEED_SCHEMA, REQUEST_SCHEMA
+from sidewatch.rules import BATCH, HANDOVER, LIVE
+from sidewatch.schema import FEED_SCHEMA, REQUEST_SCHEMA, WITHDRAWAL_SCHEMA
 from sidewatch.sources.archive_csv import write_archive
 from sidewatch.storage.store import SMALL_SEGMENT_BYTES, Delivery
 from tests.builders import (
     FIRST_DELIVERY,
     SECOND_DELIVERY,
+    at,
     frame,
     keyed,
     line,
@@ -119,6 +122,88 @@ def test_the_largest_possible_correction_does_not_stop_later_merges(spark, indic
     indicators.correct(frame(spark, [month_request(1, 0, "2025-01", 2**63 - 1, 0)], REQUEST_SCHEMA))
     indicators.merge(frame(spark, [report(severity="High")]), Delivery("feed"))
     assert months(indicators) == {"2025-01": (2**63 - 1, 1)}
+    flagged = indicators.stacked().where("overflow IS NOT NULL")
+    assert rows_of(flagged, "report_month", "overflow.total_reports") == [("2025-01", 2**63)]
+
+
+def test_repeated_corrections_get_the_same_answers_and_add_nothing(spark, indicators):
+    indicators.export(frame(spark, FIRST_DELIVERY))
+    requests = frame(spark, CORRECTIONS, REQUEST_SCHEMA)
+    expected = {
+        1: (201, None, "updated", 50.0, None),
+        2: (201, None, "updated", 27.0, None),
+        3: (201, None, "inserted", None, None),
+        4: (201, None, "updated", None, 2),
+        5: (400, "not_a_number", None, None, None),
+    }
+    shown = ("status", "reason", "action", "previous_risk_score", "previous_total_reports")
+    for _ in range(2):
+        assert keyed(indicators.correct(requests), "request_id", *shown) == expected
+        assert indicators.snapshot().version == 2
+
+    late = [risk_request(6, 1, "alpha", 1), risk_request(8, 1, "delta", 3)]
+    answers = indicators.correct(frame(spark, [*late, risk_request(7, 9, "alpha", 2)], REQUEST_SCHEMA))
+    assert keyed(answers, "request_id", "previous_risk_score") == {6: 99.0, 7: 99.0, 8: 0.0}
+    assert (risk_scores(indicators)["alpha"], risk_scores(indicators)["delta"]) == ((3, 2.0), (None, 0.0))
+
+
+def test_many_corrections_stay_one_segment(spark, tmp_path):
+    store = IndicatorStore(spark, str(tmp_path))
+    store.export(frame(spark, FIRST_DELIVERY))
+    for number in range(3):
+        store.correct(frame(spark, [month_request(number, number, "2025-01", 7 * number, 1)], REQUEST_SCHEMA))
+    assert months(store)["2025-01"] == (14, 1)
+    assert sorted(map(len, store.snapshot().segments.values())) == [1, 1, 2]
+
+
+def test_withdrawals_remove_each_covered_row_once_whenever_it_is_delivered(spark, tmp_path):
+    store = RetractableStore(spark, str(tmp_path), small_segment_bytes=0)
+
+    def retract(name, *notices):
+        rows = [(number, case, at(hours)) for number, (case, hours) in enumerate(notices)]
+        store.retract(frame(spark, rows, WITHDRAWAL_SCHEMA), Delivery(name))
+        return risk_scores(store)
+
+    archive = [report(report_id="A", drug_name=name) for name in ("gone", "anonymous")]
+    store.export(frame(spark, [*archive, report(report_id=None, drug_name="anonymous")]), HANDOVER)
+    lines = [line(hours, hours, report_id="A") for hours in (5, 6, 9)]
+    store.merge(frame(spark, lines, FEED_SCHEMA), Delivery("feed"))
+    left = retract("first", ("A", 5), ("A", 1), ("a", 9), (None, 9))
+    assert left == {"alpha": (2, 4.0), "anonymous": (0, 0.0)}
+
+    version = store.snapshot().version
+    assert retract("first", ("A", 9)) == retract("empty") == retract("earlier", ("A", 2))
+    assert store.snapshot().version == version
+    store.merge(frame(spark, [line(3, 3, report_id="A")], FEED_SCHEMA), Delivery("out of turn"))
+    assert retract("later", ("A", 6))["alpha"] == (1, 2.0)
+
+
+def test_the_change_feed_carries_inserts_updates_and_deletions(spark, tmp_path, store):
+    source = RetractableStore(spark, str(tmp_path / "source"), [DRUG_RISK], small_segment_bytes=0)
+    source.export(frame(spark, [report(report_id=name, drug_name=name) for name in "abc"]), HANDOVER)
+    send_changes(source, store, "load")
+    source.retract(frame(spark, [(1, "a", at(0))], WITHDRAWAL_SCHEMA), Delivery("withdrawals"))
+    source.correct(frame(spark, [risk_request(1, 0, "b", 7)], REQUEST_SCHEMA))
+    for _ in range(2):
+        send_changes(source, store, "next")
+    sent = rows_of(store.read(INDICATOR_CHANGES), "delivery", "drug_name", "action", "custom_risk_score")
+    loaded = [("load", name, "inserted", 2.0) for name in "abc"]
+    assert sent == [*loaded, ("next", "a", "deleted", 0.0), ("next", "b", "updated", 7.0)]
+
+
+def test_the_fixed_name_stays_on_the_last_complete_edition(spark, tmp_path):
+    store, folder = IndicatorStore(spark, str(tmp_path / "store")), tmp_path / "site"
+    store.export(frame(spark, [report()]))
+    site = Site(spark, str(folder), kept_editions=1)
+    site.publish(store.snapshot())
+    edition = Path(site.publish(store.snapshot()))
+    assert {path.name for path in folder.iterdir()} == {LATEST, edition.name}
+    failing = store.stacked().where("if(row_count > 0, raise_error('disk full'), true)")
+    with pytest.raises(Exception, match="disk full"):
+        site.publish(store.snapshot(), lambda _: failing)
+    pointer = json.loads((folder / LATEST).read_text())
+    assert pointer["edition"] == edition.name
+    assert json.loads((folder / pointer["files"]["top-reported-drugs"]).read_text())["total_reports"] == 1
 
 
 def test_an_export_wipes_deliveries_and_corrections(spark, tmp_path):
@@ -136,7 +221,7 @@ def test_published_json_is_in_served_order(spark, tmp_path):
     store = IndicatorStore(spark, str(tmp_path / "store"))
     rows = [report(drug_name=f"d{n}", report_date=f"{2000 + n}", seriousness_score=n) for n in range(14)]
     store.export(frame(spark, rows))
-    edition, _ = publish_json(store, str(tmp_path / "site"))
+    edition = Site(spark, str(tmp_path / "site")).publish(store.snapshot())
 
     def served(endpoint, member):
         (file,) = Path(edition, f"endpoint={endpoint}").glob("part-*")

@@ -21,14 +21,18 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 # The queries that look at an intermediate result before they go on.
 DATA_DEPENDENT = [
     "adjusted_drug_seriousness",
+    "answer_corrections",
     "apply_overrides",
     "duplicate_case_clusters",
     "hospitalization_patterns",
     "merge_counts",
     "report_column_profile",
     "report_version_history",
+    "retract_reports",
+    "send_indicator_changes",
     "similar_drugs",
     "stream_case_escalations",
+    "stream_served_lists",
     "stream_with_overrides",
 ]
 

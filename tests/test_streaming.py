@@ -2,14 +2,19 @@
 
 import signal
 import threading
+from dataclasses import replace
 from functools import partial
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sidewatch.jobs.change_feed import INDICATOR_CHANGES
 from sidewatch.jobs.indicator_store import IndicatorStore
+from sidewatch.jobs.publishing import Site
 from sidewatch.jobs.request_screening import REJECTED_REQUESTS
-from sidewatch.operators.indicators import MONTHS
+from sidewatch.operators.indicators import MONTHS, REPORTED_DRUGS
 from sidewatch.plans import corrections_sql, streams_sql
 from sidewatch.schema import FEED_SCHEMA, REQUEST_SCHEMA
 from sidewatch.sources import tables
@@ -28,7 +33,7 @@ from sidewatch.streaming import (
     sliding_counts,
 )
 from sidewatch.streaming.runner import StreamSettings, run_to_end
-from tests.builders import HEADER, at, line, read_table, rows_of, write_parquet
+from tests.builders import HEADER, at, keyed, line, read_table, rows_of, write_parquet
 from tests.compare import assert_matches_sql
 
 MICROSECOND = 1 / 3.6e9
@@ -153,6 +158,105 @@ def test_resends_are_recognized_after_a_restart(spark, tmp_path, feed, backlog):
     assert passed == [("R1", "Norland"), ("R1", None), (None, "Norland"), (None, "Norland")]
 
 
+def test_the_dedup_state_has_one_entry_per_passing_row_and_survives_a_crash(
+    spark, tmp_path, feed, backlog, configure
+):
+    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
+    output = str(tmp_path / "output")
+    feed.deliver([line(number, report_id=f"R{number % 20}") for number in range(3000)])
+    run_to_end(dedup.start_dedup(feed.stream, output, backlog))
+    feed.deliver([line(number, report_id=f"R{number}") for number in range(30)])
+
+    # With its name taken, the second micro-batch is written but can't be recorded as done.
+    blocked = Path(backlog.checkpoint, "commits", "1")
+
+    def block_the_record(batches):
+        blocked.write_text("")
+        yield from batches
+
+    with pytest.raises(StreamingQueryException):
+        run_to_end(dedup.start_dedup(feed.stream.mapInArrow(block_the_record, FEED_SCHEMA), output, backlog))
+    blocked.unlink()
+    run_to_end(dedup.start_dedup(feed.stream, output, backlog))
+    feed.deliver([line(1)])
+    run_to_end(query := dedup.start_dedup(feed.stream, output, backlog))
+    assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [30]
+    assert dedup.deduplicated_reports(spark, output).count() == 30
+
+
+def crash_once(monkeypatch, owner, method, start):
+    """Run a stream in which a method fails, and make sure that it did."""
+    with monkeypatch.context() as patch:
+        patch.setattr(owner, method, Mock(side_effect=RuntimeError("power cut")))
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            run_to_end(start())
+
+
+def test_a_restart_publishes_what_was_stored_before_a_crash(
+    spark, tmp_path, feed, store, backlog, awkward_dir, monkeypatch
+):
+    requests = Landing(spark, tmp_path / "requests", REQUEST_SCHEMA)
+    streams, site = (feed.stream, requests.stream), Site(spark, str(tmp_path / "site"))
+    start = partial(corrections.start_corrected_indicators, *streams, store, backlog, site=site)
+    feed.deliver(read_table(awkward_dir, "report_feed"))
+    run_to_end(start())
+    published = rows_of(site.records())
+
+    requests.deliver(read_table(awkward_dir, "override_requests"))
+    crash_once(monkeypatch, Folder, "swap_in", start)
+    assert rows_of(site.records()) == published
+    run_to_end(start())
+    assert store.snapshot().version == 2
+    assert_matches_sql(site.records().drop("record"), streams_sql.STREAM_SERVED_LISTS, awkward_dir)
+
+
+def test_a_failed_send_stops_the_stream_and_the_restart_makes_it_up(spark, feed, store, backlog, monkeypatch):
+    totals = IndicatorStore.scratch(spark, indicators=[MONTHS], small_segment_bytes=0)
+    start = partial(indicators.start_sending_changes, feed.stream, totals, store, backlog)
+    feed.deliver([line(1), line(2, report_date=None)])
+    crash_once(monkeypatch, store, "add_once", start)
+    feed.deliver([line(3, hours=24 * 31)])
+    run_to_end(start())
+    assert rows_of(store.read(INDICATOR_CHANGES), "delivery", "report_month", "action", "total_reports") == [
+        ("2025-03", "2025-01", "inserted", 1),
+        ("2025-03", None, "inserted", 1),
+        ("2025-04", "2025-01", "updated", 2),
+    ]
+
+
+def test_a_store_refuses_a_second_checkpoint_unless_it_is_another_source(feed, store, backlog, tmp_path):
+    feed.deliver([line(1)])
+    run_to_end(intake.start_intake(feed.stream, store, backlog))
+    fresh = replace(backlog, checkpoint=str(tmp_path / "fresh"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run_to_end(intake.start_intake(feed.stream, store, fresh))
+    assert store.snapshot().version == 1
+    run_to_end(intake.start_intake(feed.stream, store, replace(fresh, source="second feed")))
+    assert store.snapshot().version == 2
+
+
+@pytest.mark.parametrize("name", MONITORS)
+def test_monitors_read_each_micro_batch_once(feed, store, backlog, name):
+    feed.deliver([line(number, severity="High", outcome="Hospitalized") for number in range(10)])
+    run_to_end(query := MONITORS[name][0](feed.stream, store, backlog))
+    assert query.lastProgress["numInputRows"] == 10
+
+
+def test_each_inbox_file_is_counted_once_or_reported(spark, tmp_path, backlog, caplog):
+    inbox, store_path = tmp_path / "inbox", str(tmp_path / "store")
+    inbox.mkdir()
+    # These files are malformed or awkwardly named on purpose.
+    texts = {name: f"{HEADER}\nR,,{name}" for name in ("c[1]", "d", "{e}*?", "b_10:30", "_a", ".b", "_x=1")}
+    texts |= {"tab": f"\t\n{HEADER}\n\t \nR,,tab", "wide": f"{HEADER}\nR,,wide" + ',"x"' * 300_000}
+    for name, text in texts.items():
+        (inbox / f"{name}.csv").write_text(text)
+    run_to_end(indicators.start_inbox_indicators(spark, str(inbox), store_path, backlog, files_per_trigger=9))
+
+    counted = keyed(IndicatorStore(spark, store_path).table(REPORTED_DRUGS), "drug_name", "total_reports")
+    assert counted == dict.fromkeys(texts.keys() - {"_a", ".b"}, 1)
+    assert [message.split()[0] for message in caplog.messages] == [".b.csv", "_a.csv"]
+
+
 def test_a_row_out_of_turn_corrects_the_alert(feed, store, backlog):
     for hours, third in (([10, 20, 30], 30), ([5], 20)):
         feed.deliver([line(hour, hour, drug_name=None, outcome="HOSPITALIZED") for hour in hours])
