@@ -45,11 +45,11 @@ def hash_each(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(strings))
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of a few megabytes of a column, which bounds a task's working memory."""
+def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of a few megabytes of ``text``, which bounds a task's working memory."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // PIECE_BYTES
-        cuts = [*run_starts(filled), len(batch)]
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        cuts = [*run_starts((np.cumsum(sizes) - sizes) // PIECE_BYTES), len(batch)]
         yield from (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]))
 
 
