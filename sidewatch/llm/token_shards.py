@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -92,7 +92,7 @@ def write_token_shards(
     encoder = TextEncoder(tokenizer_file, by_word)
     id_type = np.uint16 if max(encoder.largest_id, end_id) < 1 << 16 else np.uint32
     # A worker keeps a broadcast value between its tasks, and with it the words that it has learned.
-    shared_encoder = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared_encoder = docs.sparkSession.sparkContext.broadcast(_WithCode(encoder))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[_Run]:
         for piece in pieces(batches):
@@ -160,6 +160,16 @@ class TokenSequences:
         return {name: sequences[name][row].values for name in schema.names}
 
 
+@dataclass(frozen=True)
+class _WithCode:
+    """Unpickles as the value, even where the library is not installed. A broadcast alone would not."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def _pack(runs: Iterable[_Run], layout: Layout, id_type: type) -> Iterator[pa.RecordBatch]:
     """Cut a stream of ids into full batches of sequences, and one last batch with the rest."""
     size = layout.sequence_length * layout.batch_sequences
