@@ -68,8 +68,10 @@ def find_benchmark_matches(
     match = ("doc_id", "item_id", "item", "item_tokens", "shift")
     aligned = hits.withColumn("shift", F.col("at") - F.col("item_at")).repartition(*match)
     pairs = aligned.select(*match, "at", "values", F.posexplode("slots").alias("step", "wanted"))
-    is_slot = F.col("wanted").isNotNull()
-    found = F.when(is_slot, F.lower(F.get("values", "step"))).alias("found")
+    is_slot, value = F.col("wanted").isNotNull(), F.lower(F.get("values", "step"))
+    # A name may have run together with a capitalised word beside it.
+    unchanged = F.format_string(" %s ", value).contains(F.format_string(" %s ", "wanted"))
+    found = F.when(is_slot, F.when(unchanged, F.col("wanted")).otherwise(value)).alias("found")
     tokens = pairs.select(*match, (F.col("at") + F.col("step")).alias("at"), "wanted", found)
     fillers = tokens.distinct().groupBy(*match, "wanted", "found")
     fillers = fillers.agg(F.count("*").alias("uses"), F.min("at").alias("at"))

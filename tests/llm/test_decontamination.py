@@ -69,3 +69,10 @@ def test_the_query_finds_every_verbatim_passage_and_nothing_unrelated(spark, lar
     items, docs = read_table(larger_dir, "benchmark"), read_table(larger_dir, "documents")
     flagged = keyed(queries.benchmark_leaks(spark, larger_dir).where("contaminated"), "doc_id")
     assert set() < sharing(13) <= set(flagged) <= sharing(8)
+
+
+def test_every_supplied_item_is_found_between_capitalised_words(spark, largest_dir):
+    items = [(item["item_id"], item["text"]) for item in read_table(largest_dir, "benchmark")]
+    docs = documents(spark, [(item_id, f"{prose(item_id, 9)} Intro {text} Outro") for item_id, text in items])
+    flagged = keyed(flag_contamination(docs, frame(spark, items, ITEM)), "doc_id", "item_ids")
+    assert flagged == {item_id: [item_id] for item_id, _ in items}
