@@ -1,6 +1,7 @@
 """Column expressions on texts and arrays that several operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,14 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def look_up(table: Mapping[str, object], key: Column, default: object = None) -> Column:
+    """The entry of a small dictionary, or the default where the key is null or missing."""
+    if not table:
+        return F.lit(default)
+    entries = F.create_map(*map(F.lit, chain.from_iterable(table.items())))
+    return F.coalesce(F.try_element_at(entries, key), F.lit(default))
+
+
 def total(numbers: Column) -> Column:
     """The sum of an array of integers."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)

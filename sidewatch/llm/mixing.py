@@ -10,13 +10,12 @@ The tree is a DataFrame, so there may be any number of sources, and no text is s
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidewatch.llm.corpus import identified, whole_text
-from sidewatch.llm.expressions import indices, words_of
+from sidewatch.llm.expressions import indices, look_up, words_of
 from sidewatch.operators.combine import join_on
 from sidewatch.operators.sequences import Sequences, running_sum
 from sidewatch.storage.scratch import Scratch, lookup_table, stored
@@ -68,11 +67,12 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
         One row per use of a document: ``doc_id``, ``epoch`` (from 0), ``domain``, ``lang``,
         ``source``, ``n_tokens``, and the ``budget`` of its source in that language.
     """
+    lang, source = (F.col(name).cast("string") for name in ("lang", "source"))
     sizes = docs.select(
         "doc_id",
-        _look_up(recipe.domains, F.col("source"), "other").alias("domain"),
-        "lang",
-        "source",
+        look_up(recipe.domains, source, "other").alias("domain"),
+        lang,
+        source,
         (F.size(words_of(whole_text())) if tokens is None else tokens).cast("long").alias("n_tokens"),
     )
     with Scratch(docs.sparkSession, "mixing") as scratch:
@@ -87,7 +87,7 @@ def _budget_leaves(leaves: DataFrame, recipe: Recipe, scratch: Scratch) -> DataF
     total = recipe.total_tokens
     if total is None:
         total = recipe.corpus_share * leaves.agg(F.zeroifnull(F.sum("stock"))).first()[0]
-    weights = {level: _look_up(recipe.weights.get(level, {}), F.col(level), 1.0) for level in LEVELS}
+    weights = {level: look_up(recipe.weights.get(level, {}), F.col(level), 1.0) for level in LEVELS}
     leaves = leaves.where(F.least(*weights.values()) > 0).withColumn("root", F.lit(True))
 
     path, nodes = ["root"], None
@@ -138,10 +138,3 @@ def _select_prefixes(docs: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     counted = join_on(docs, lookup_table(offsets), piece).withColumn("uses", uses.cast("int"))
     epoch = F.explode(indices(F.col("uses"))).alias("epoch")
     return counted.select("doc_id", epoch, *LEVELS, "n_tokens", "budget")
-
-
-def _look_up(table: Mapping[str, object], key: Column, default: object) -> Column:
-    if not table:
-        return F.lit(default)
-    entries = F.create_map(*map(F.lit, chain.from_iterable(table.items())))
-    return F.coalesce(F.try_element_at(entries, key), F.lit(default))

@@ -6,18 +6,22 @@ Trusted patterns vouch for other values, which vouch for further patterns, until
 (Agichtein and Gravano, 2000). So "call me on" leads to phone numbers that no format describes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidewatch.llm.corpus import identified, texts
-from sidewatch.llm.expressions import bind, total
+from sidewatch.llm.expressions import bind, look_up, total
 from sidewatch.storage.scratch import Scratch, stored
 
 _CONTEXT_CHARS = 48
 
+# Credentials have no format, so their seeds are the values that are assigned to one of these words.
+_CREDENTIAL_WORDS = ("token", "secret", "password", "api_key", "access_key")
+SEED_PATTERNS = {f"{word} {sign} *": "secret" for word in _CREDENTIAL_WORDS for sign in "=:"}
+
 
 class Format(NamedTuple):
     """Leftmost, non-overlapping matches of a pattern that pass a test. Without the hint, none exist."""
@@ -74,6 +78,7 @@ _CANDIDATE = Format(
 def find_personal_data(
     docs: DataFrame,
     seeds: DataFrame | None = None,
+    seed_patterns: Mapping[str, str] = SEED_PATTERNS,
     min_confidence: float = 0.8,
     min_support: int = 3,
 ) -> DataFrame:
@@ -86,6 +91,7 @@ def find_personal_data(
     Args:
         docs: ``doc_id`` and ``text``; other columns are ignored.
         seeds: Further known entities as ``kind`` and ``value``, such as a few patient numbers.
+        seed_patterns: Patterns whose values are all seeds, each with their kind. ``*`` is the value.
         min_confidence: What a pattern or a value needs to be trusted.
         min_support: The fewest distinct trusted values that can vouch for a pattern.
 
@@ -97,11 +103,12 @@ def find_personal_data(
     with Scratch(docs.sparkSession, "personal-data") as scratch:
         mentions = scratch.store(_mentions(identified(texts(docs))))
         formatted, candidates = (mentions.where(f"kind IS {test}") for test in ("NOT NULL", "NULL"))
-        known = formatted.select("kind", "value")
-        if seeds is not None:
-            known = known.union(seeds.select("kind", "value").dropna())
         graph = scratch.store(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
-        trusted = _bootstrap(graph, known.distinct(), min_confidence, min_support, scratch)
+        cued = graph.select(look_up(seed_patterns, F.col("pattern")), "value")
+        known = formatted.select("kind", "value").union(cued)
+        if seeds is not None:
+            known = known.union(seeds.select("kind", "value"))
+        trusted = _bootstrap(graph, known.dropna().distinct(), min_confidence, min_support, scratch)
 
         likeliest = trusted.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
         discovered = candidates.join(likeliest, "value").select(

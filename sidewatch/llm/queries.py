@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sidewatch.llm.corpus import read
 from sidewatch.llm.decontamination import flag_contamination
+from sidewatch.llm.expressions import look_up
 from sidewatch.llm.jaccard_join import jaccard_join
 from sidewatch.llm.licenses import scan_licenses
 from sidewatch.llm.mixing import Recipe, mix_sources
@@ -143,7 +144,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest by format, and all spans."""
     docs, kinds = read(spark, data_dir, "documents"), [form.kind for form in FORMATS]
-    span = F.struct(F.array_position(F.lit(kinds), F.col("kind")), "start", "end", "kind", "by_format")
+    order = look_up({kind: place for place, kind in enumerate(kinds)}, F.col("kind"), len(kinds))
+    span = F.struct(order, "kind", "start", "end", "by_format")
     found = find_personal_data(docs).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     spans = F.sort_array(F.coalesce("spans", F.array()))
     formatted = F.filter(spans, lambda span: span["by_format"])

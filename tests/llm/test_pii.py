@@ -72,6 +72,12 @@ def test_own_seeds_teach_a_new_kind_but_copies_of_one_value_teach_nothing(spark)
     assert discovered(spark, patients + copies, seeds=seeds) == {("patient", text[-7:]) for text in patients}
 
 
+def test_assigned_credentials_lead_to_those_in_another_context(spark):
+    keys = [f"not-a-real-key-{number}" for number in range(11)]
+    texts = [f'TOKEN = "{key}"' for key in keys[1:]] + [f"Authorization: Bearer {key}" for key in keys]
+    assert discovered(spark, [*texts, "a token of 2025-01-01"]) == {("secret", key) for key in keys}
+
+
 def test_redaction_merges_overlapping_spans(spark):
     docs = documents(spark, [(1, "é a@192.0.2.7, 192.0.2.8 end"), (2, "nothing"), (3, None)])
     redacted = keyed(redact(docs, find_personal_data(docs)), "doc_id", "text")
