@@ -5,35 +5,32 @@ It follows Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact S
 set's answers from those of a very similar set. The steps:
 
 1. Drop the sets that share too few shingles with anything, and let one set stand for equal ones.
-2. Order each set from its rarest shingle to its commonest, and gather similar sets in families.
-   A member is kept as its differences from the family's pivot.
-3. Index the prefixes by family, so that thousands of near copies are one entry, and probe the
+2. Order each set from its rarest shingle to its commonest. Let one set stand for its twins, which
+   have the same size and differ only in shingles that no other set has, as filled-in forms do.
+3. Gather similar sets in families, and keep each member as its differences from the family's pivot.
+4. Index the prefixes by family, so that thousands of near copies are one entry, and probe the
    lists with block skipping.
-4. For each candidate pair of families, derive the members' overlaps from the pivot's, in tiles of
+5. For each candidate pair of families, derive the members' overlaps from the pivots', in tiles of
    bounded size. Members so close to the pivot that they must all be linked are only counted.
 
-How sets fall into families affects the cost alone, never the result. No step lists pairs of documents.
+No step lists pairs of documents.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from sidewatch.llm.corpus import identified, texts
-from sidewatch.llm.expressions import bind, indices, total
-from sidewatch.llm.set_relations import ANSWERS, FAMILY_PAIRS, answer_tiles, probe_lists
+from sidewatch.llm.expressions import total
+from sidewatch.llm.set_families import link_sets
 from sidewatch.llm.shingles import count_shared, describe_sets
-from sidewatch.operators.combine import spread
+from sidewatch.operators.combine import join_on
 from sidewatch.operators.components import connected_components
 from sidewatch.storage.scratch import Scratch, stored
 
-# A member with this many differences from its pivot takes up as much of a chunk as one more member.
-_DIFFERENCES_PER_MEMBER = 256
-
 
-def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, tile_side: int = 512) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, words: int = 5, percent: int = 80, tile_side: int = 512, count_links: bool = True
+) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     A shingle is ``words`` consecutive words between ASCII white space, with A to Z lower-cased, and
@@ -46,6 +43,8 @@ def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, tile_side:
         words: The length of a shingle.
         percent: The threshold, from 1 to 100.
         tile_side: About how many sets of a family, or entries of a list, are handled as one piece.
+        count_links: If false, ``n_links`` is left out. The components are the same, but sets that are
+            linked with the same pivot need not be compared, which is far cheaper for a large family.
 
     Returns:
         One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
@@ -56,14 +55,18 @@ def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, tile_side:
         shared = scratch.store(count_shared(docs, words))
         sets = scratch.store(describe_sets(docs, shared, words, percent))
         linkable = sets.where(F.col("fingerprint").isNotNull())
-        originals = scratch.store(
-            linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        )
+        copies = (F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        originals = scratch.store(linkable.groupBy("fingerprint").agg(*copies))
         ordered = scratch.store(_order_by_rarity(linkable, originals, percent, scratch))
-        members = scratch.store(_relate_to_pivots(ordered, percent, tile_side))
-        candidates = _candidate_families(scratch.store(_prefix_index(ordered, percent)), tile_side)
-        answers = scratch.store(_tile_answers(members, candidates, percent).union(_core_answers(members)))
-        return stored(_per_document(sets, originals, answers), "links")
+        twins = scratch.store(
+            ordered.groupBy("outline").agg(F.min("doc_id").alias("node"), F.sum("copies").alias("documents"))
+        )
+        firsts = twins.select(F.col("node").alias("doc_id"), F.col("documents").alias("copies"))
+        representatives = scratch.store(ordered.drop("copies").join(firsts, "doc_id"))
+
+        answers = link_sets(representatives, percent, tile_side, count_links, scratch)
+        linked = _per_document(sets, originals, _per_distinct_set(ordered, twins, answers, percent))
+        return stored(linked if count_links else linked.drop("n_links"), "links")
 
 
 def _order_by_rarity(sets: DataFrame, originals: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -75,7 +78,7 @@ def _order_by_rarity(sets: DataFrame, originals: DataFrame, percent: int, scratc
     held = distinct.select("doc_id", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     ranked = F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked")
-    shared = held.join(holders, "shingle").groupBy("doc_id").agg(ranked)
+    shared = join_on(held, holders, ["shingle"]).groupBy("doc_id").agg(ranked)
 
     ranked, size = F.col("ranked"), F.col("size")
     prefix = (F.size(ranked) - F.ceil(percent * size / 100) + 1).cast("int")
@@ -86,6 +89,8 @@ def _order_by_rarity(sets: DataFrame, originals: DataFrame, percent: int, scratc
         "copies",
         ranked["shingle"].alias("shingles"),
         prefix.alias("prefix"),
+        F.xxhash64("size", ranked["shingle"]).alias("outline"),
+        F.size(ranked).cast("long").alias("n_shared"),
         _family(ranked, ranked[prefix - 1]["holders"]).alias("family"),
         (total(ranked["holders"]) / size).alias("centrality"),
     )
@@ -103,83 +108,29 @@ def _family(ranked: Column, usual_holders: Column) -> Column:
     return F.array_min(F.filter(ranked, is_usual)["shingle"])
 
 
-def _relate_to_pivots(ordered: DataFrame, percent: int, tile_side: int) -> DataFrame:
-    """Each set as its differences from its family's most central set, and the ``chunk`` it lies in."""
-    pivots = ordered.groupBy("family").agg(
-        F.max_by("shingles", F.struct("centrality", "doc_id")).alias("pivot"),
-        F.ceil(F.sum(1 + F.col("size") / _DIFFERENCES_PER_MEMBER) / tile_side).alias("chunks"),
-    )
-    related = ordered.join(pivots, "family").withColumns(
-        {"added": F.array_except("shingles", "pivot"), "lacking": F.array_except("pivot", "shingles")}
-    )
-    # Two sets that each use at most half of the slack that the threshold leaves are surely linked.
-    pivot_size, lacking = F.size("pivot").cast("long"), F.size("lacking").cast("long")
-    extra = F.col("size") - (pivot_size - lacking)
-    in_core = 2 * (100 * lacking + percent * extra) <= (100 - percent) * pivot_size
-    chunk = F.struct(in_core.alias("core"), F.pmod(F.xxhash64("doc_id"), "chunks").alias("number"))
-    member = F.struct("doc_id", "size", "copies", "added", "lacking")
-    return related.select("family", chunk.alias("chunk"), "pivot", member.alias("member"))
-
-
-def _prefix_index(ordered: DataFrame, percent: int) -> DataFrame:
-    """One entry per prefix shingle and family, as permissive as the family's most permissive set."""
-    prefixes = F.posexplode(F.slice("shingles", 1, F.col("prefix"))).alias("position", "shingle")
-    reach = F.expr(f"(size - position) * {100 + percent} div {percent} - size")
-    entries = ordered.select("family", "size", prefixes).groupBy("shingle", "family")
-    return entries.agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
-
-
-def _candidate_families(index: DataFrame, tile_side: int) -> DataFrame:
-    """Probe each list. A long one is cut into segments, of which each pair is probed on its own."""
-    lengths = index.groupBy("shingle").count().where("count > 1")
-    segments = F.ceil(F.col("count") / tile_side).cast("int")
-
-    def segment_pairs(own: Column) -> Column:
-        return F.transform(indices(segments), lambda other: F.sort_array(F.array(own, other)))
-
-    pairs = F.explode(bind(F.pmod(F.hash("family"), segments), segment_pairs))
-    lists = index.join(lengths, "shingle").withColumn("segments", pairs).groupBy("shingle", "segments")
-    entries = lists.agg(F.collect_list(F.struct("size", "reach", "family")).alias("entries"))
-    return entries.select("entries").mapInArrow(probe_lists, from_arrow_schema(FAMILY_PAIRS)).distinct()
-
-
-def _tile_answers(members: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """The links within each family and between candidate families, except those within a core."""
-    chunks = members.groupBy("family", "chunk").agg(
-        F.first("pivot").alias("pivot"), F.collect_list("member").alias("members")
-    )
-    several = members.groupBy("family").count().where("count > 1")
-    tiles = candidates.union(several.select("family", "family"))
-    for side in ("left", "right"):
-        named = chunks.select("family", "chunk", F.struct("pivot", "members"))
-        tiles = tiles.join(named.toDF(side, f"{side}_chunk", f"{side}_sets"), side)
-    apart = F.col("left") != F.col("right")
-    tiles = tiles.where(apart | (F.col("left_chunk") <= F.col("right_chunk")) & ~F.col("left_chunk.core"))
-    tiles = spread(tiles, "left", "right", "left_chunk", "right_chunk").select("left_sets", "right_sets")
-    answer = partial(answer_tiles, percent=percent)
-    return tiles.toDF("left", "right").mapInArrow(answer, from_arrow_schema(ANSWERS))
-
-
-def _core_answers(members: DataFrame) -> DataFrame:
-    """Every set in a family's core is linked with all the others, so sums stand in for the pairs."""
-    core = members.where("chunk.core").select("family", "member.doc_id", "member.copies")
-    sums = core.groupBy("family").agg(F.min("doc_id").alias("other"), F.sum("copies").alias("documents"))
-    n_links = (F.col("documents") - F.col("copies")).alias("n_links")
-    return core.join(sums, "family").select(F.col("doc_id").alias("node"), "other", n_links)
-
-
-def _per_document(sets: DataFrame, originals: DataFrame, answers: DataFrame) -> DataFrame:
-    """Hand each distinct set's component and links to all documents that have that set."""
+def _per_distinct_set(ordered: DataFrame, twins: DataFrame, answers: DataFrame, percent: int) -> DataFrame:
+    """Twins have the same links to other sets, and are linked with each other either all or not at all."""
     labels = connected_components(answers)
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     counts = answers.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = labels.join(smallest, "component").join(counts, "node")
-    classes = originals.withColumnRenamed("doc_id", "node").join(linked, "node", "left")
+    linked = twins.join(join_on(labels, smallest, ["component"]).join(counts, "node"), "node", "left")
+
+    mutual = 100 * F.col("n_shared") >= percent * (2 * F.col("size") - F.col("n_shared"))
+    among_twins = F.when(mutual, F.col("documents") - F.col("copies")).otherwise(0)
+    return join_on(ordered, linked, ["outline"]).select(
+        F.col("doc_id").alias("original"),
+        F.coalesce("smallest", F.when(mutual, F.col("node"))).alias("component_id"),
+        (F.zeroifnull("n_links") + among_twins).alias("n_links"),
+    )
 
-    columns = ("doc_id", F.col("size").alias("n_shingles"))
-    grouped = sets.join(classes, "fingerprint").select(
+
+def _per_document(sets: DataFrame, originals: DataFrame, linked: DataFrame) -> DataFrame:
+    """Hand each distinct set's component and links to all documents that have that set."""
+    classes = originals.withColumnRenamed("doc_id", "original").join(linked, "original", "left")
+    columns, linkable = ("doc_id", F.col("size").alias("n_shingles")), F.col("fingerprint").isNotNull()
+    grouped = join_on(sets.where(linkable), classes, ["fingerprint"]).select(
         *columns,
-        F.coalesce("smallest", "node").alias("component_id"),
+        F.coalesce("component_id", "original").alias("component_id"),
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
     )
-    return grouped.union(sets.where(F.col("fingerprint").isNull()).select(*columns, "doc_id", F.lit(0)))
+    return grouped.union(sets.where(~linkable).select(*columns, "doc_id", F.lit(0)))
