@@ -5,8 +5,11 @@ but the last return some of those documents with all their columns, whatever the
 
 In those four stages, rows without a ``doc_id`` are left out and rows that share one count once. An
 empty table passes through every stage as an empty table.
+
+Run it with ``spark-submit corpus_pipeline.py DATA_FOLDER TOKEN_FOLDER``.
 """
 
+import sys
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from sidewatch.llm.jaccard_join import jaccard_join
 from sidewatch.llm.mixing import mix_sources
 from sidewatch.llm.quality_rules import judge_quality
 from sidewatch.llm.queries import TRAINING_MIX, export_and_verify
+from sidewatch.session import session_builder
 from sidewatch.storage.scratch import Scratch, lookup_table, stored
 
 # A deduplicated corpus should stay free of repeats, so this mix leaves a fifth out instead.
@@ -33,7 +37,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, keep the smallest id. Texts without words all stay."""
     docs = identified(docs)
-    return _without(docs, jaccard_join(docs).where("doc_id != component_id"))
+    return _without(docs, jaccard_join(docs, count_links=False).where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,13 +54,13 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _without(docs, unused)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write every row as token ids, and return each one's place and checksum as read back.
 
-    The shards go to the new folder named by ``spark.sidewatch.tokenOutput``. Without that setting
-    they go to the shared scratch folder, and last until the application ends.
+    A null or empty text becomes the end id alone. Unless a new ``folder`` is named, the shards go to
+    the shared scratch folder and last until the application ends.
     """
-    return export_and_verify(docs, spark.conf.get("spark.sidewatch.tokenOutput", None))
+    return export_and_verify(docs, folder)
 
 
 STAGES = [
@@ -68,7 +72,7 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, with a Parquet table between each two."""
     docs = read(spark, sf_dir, "documents")
     *filters, (last_name, last_stage) = STAGES
@@ -77,10 +81,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, scratch.store(stage(spark, docs, sf_dir))
             if number:
                 scratch.drop(earlier)
-        return stored(last_stage(spark, docs, sf_dir), last_name)
+        return stored(last_stage(spark, docs, sf_dir, token_folder), last_name)
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The texts stay where they are as long as the unwanted ids measure small enough to broadcast."""
     ids = lookup_table(unwanted.select(F.col("doc_id").alias("unwanted_id")))
     return docs.join(ids, docs["doc_id"] == ids["unwanted_id"], "anti")
+
+
+if __name__ == "__main__":
+    written = run(session_builder("corpus-pipeline").getOrCreate(), *sys.argv[1:])
+    written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
