@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sidewatch.llm.corpus import identified, texts
 from sidewatch.llm.expressions import bind, look_up, total
+from sidewatch.operators.combine import join_on
 from sidewatch.storage.scratch import Scratch, stored
 
 _CONTEXT_CHARS = 48
@@ -111,7 +112,7 @@ def find_personal_data(
         trusted = _bootstrap(graph, known.dropna().distinct(), min_confidence, min_support, scratch)
 
         likeliest = trusted.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        discovered = candidates.join(likeliest, "value").select(
+        discovered = join_on(candidates, likeliest, ["value"]).select(
             "doc_id", "best.kind", "start", "end", "best.confidence", F.lit(False).alias("by_format")
         )
         certain = formatted.select("doc_id", "kind", "start", "end", F.lit(1.0), F.lit(True))
@@ -147,7 +148,7 @@ def _bootstrap(
     """
     trusted, count = scratch.store_and_sum(seeds.withColumn("confidence", F.lit(1.0)), F.lit(1))
     degrees = graph.groupBy("pattern").agg(F.count("*").alias("degree"))
-    graph = scratch.store(graph.join(degrees.where(F.col("degree") >= min_support), "pattern"))
+    graph = scratch.store(join_on(graph, degrees.where(F.col("degree") >= min_support), ["pattern"]))
     confidence = F.col("confidence")
     while count:
         patterns = graph.join(trusted, "value").groupBy("pattern", "degree", "kind")
