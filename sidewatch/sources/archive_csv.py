@@ -1,10 +1,16 @@
 """The report archive as headered UTF-8 CSV. Values survive unchanged; empty text becomes null."""
 
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, NumericType, StringType, StructField, StructType
 
+from sidewatch.operators.combine import union_all
 from sidewatch.schema import REPORT_COLUMNS, REPORT_TEXT_COLUMNS
+from sidewatch.storage.files import first_lines
 
 # RFC 4180: a quote inside quotes is doubled, a backslash is ordinary, and spaces are data.
 CSV_DIALECT = {
@@ -14,6 +20,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def write_archive(reports: DataFrame, path: str) -> None:
     """Export reports to a new folder of CSV files, each with a header."""
@@ -27,12 +35,25 @@ def read_archive(
 
     Args:
         spark: The session.
-        path: The export. All its files must have the same header; the read fails otherwise.
+        path: The export. Its files may order their columns differently.
         schema: The columns to return, in any order. A value that doesn't fit its type becomes
             null. Without a schema the types are inferred, which takes one more pass.
         multi_line: Whether values may hold line breaks. Spark then reads each file in one task,
             so turn it off for an export that is one huge file without such values.
     """
+    by_header = defaultdict(list)
+    files = list(map(unquote, spark.read.text(path).inputFiles()))
+    for file, header in zip(files, first_lines(spark, files)):
+        by_header[header].append(_GLOB_CHARACTER.sub(r"\\\g<0>", file))
+    by_header.pop(None, None)
+    groups = by_header.values() if len(by_header) > 1 else [path]
+    return union_all(_read_alike(spark, group, schema, multi_line) for group in groups)
+
+
+def _read_alike(
+    spark: SparkSession, path: str | list[str], schema: StructType | None, multi_line: bool
+) -> DataFrame:
+    """Read files that have the same header."""
     options = {"header": True, "enforceSchema": False, "multiLine": multi_line, **CSV_DIALECT}
     found = spark.read.options(inferSchema=schema is None, **options).csv(path).schema
     as_text = StructType([StructField(name, StringType()) for name in found.names])

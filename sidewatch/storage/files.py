@@ -2,11 +2,14 @@
 
 import posixpath
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 _NOTE_FILE = "note"
+_PARALLEL_READS = 16
 
 
 class Folder:
@@ -99,3 +102,21 @@ class Folder:
         self._fs.mkdirs(self._child(name))
         self._fs.deleteOnExit(self._child(name))
         return self / name
+
+
+def first_lines(spark: SparkSession, files: Sequence[str]) -> list[str | None]:
+    """The first non-blank line of each text file, compressed or not, without reading the rest."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
+    path_of, io = hadoop.fs.Path, spark._jvm.java.io
+    buffered, decoded = io.BufferedReader, io.InputStreamReader
+
+    def first_line(file: str) -> str | None:
+        path = path_of(file)
+        stream, codec = path.getFileSystem(settings).open(path), codecs.getCodec(path)
+        text = buffered(decoded(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        with closing(text):
+            return next(filter(str.strip, iter(text.readLine, None)), None)
+
+    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+        return list(pool.map(first_line, files))

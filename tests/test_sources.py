@@ -1,6 +1,7 @@
 """Reading CSV archives and the watched inbox. The malformed files are made up for these tests."""
 
 import csv
+import gzip
 import os
 from collections import Counter
 
@@ -49,11 +50,14 @@ def test_columns_bind_by_name_and_ids_stay_text(spark, tmp_path):
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
-def test_files_with_different_headers_fail_rather_than_mix_columns(spark, tmp_path, multi_line):
-    (tmp_path / "a.csv").write_text("drug_name,country\nalpha,Norland\n")
-    (tmp_path / "b.csv").write_text("country,drug_name\nNorland,alpha\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_archive(spark, str(tmp_path), multi_line=multi_line).collect()
+def test_each_file_may_order_its_columns_in_its_own_way(spark, tmp_path, multi_line):
+    # Spark's own header detection can't open a name with brackets if values may hold line breaks.
+    (tmp_path / ("a 1.csv" if multi_line else "a [1].csv")).write_text("drug_name,country\nalpha,Norland\n")
+    (tmp_path / "b.csv").write_text("country,drug_name\nNorland,beta\n")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"country,drug_name\nNorland,gamma\n"))
+    (tmp_path / "empty.csv").write_text("")
+    loaded = read_archive(spark, str(tmp_path), multi_line=multi_line)
+    assert rows_of(loaded) == [(name, "Norland") for name in ("alpha", "beta", "gamma")]
 
 
 def test_inbox_lines_bind_by_position(spark, tmp_path, backlog):
