@@ -6,8 +6,9 @@ length, named by the pair of their names, and so on until no candidate survives.
 smaller than the one before, and none after the first reads the text.
 """
 
+import math
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sidewatch.llm.corpus import identified, texts
-from sidewatch.llm.window_exchange import BLOCKS, SEEN_EARLIER, WINDOW, Exchange, unpack
+from sidewatch.llm.window_exchange import BLOCKS, SEEN_EARLIER, SINGLE, WINDOW, Exchange
 from sidewatch.llm.words import combine, pieces, run_starts, split_words, window_hashes
 from sidewatch.operators.combine import union_all
 from sidewatch.storage.scratch import Scratch, stored
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _REMOVALS = pa.schema({"doc_id": pa.int64(), "removed": _SPANS})
+# A level's table has both kinds of rows: blocks of candidates, and documents.
+_LEVEL = pa.unify_schemas([BLOCKS, _REMOVALS])
 _CLEANED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -65,38 +68,35 @@ def remove_repeated_passages(
 
     docs = identified(texts(docs))
     with Scratch(docs.sparkSession, "doubling") as scratch:
-        found = [
-            scratch.store(_findings(level, window))
-            for level in _double(docs, first_length, last_length, scratch)
-        ]
-        per_document = union_all(found).groupBy("doc_id").agg(
+        levels = union_all(_double(docs, first_length, window, last_length or math.inf, scratch))
+        per_document = levels.groupBy("doc_id").agg(
             F.any_value("removed", True).alias("removed"), F.max("length").alias("longest_repeat")
         )
         findings = stored(per_document, "repeats")
     return docs.join(findings, "doc_id", "left").mapInArrow(_cut_out, from_arrow_schema(_CLEANED))
 
 
-class _Level(NamedTuple):
-    """The repeated windows of one length, as blocks that the exchange has sent by document."""
-
-    length: int
-    blocks: DataFrame
-    exchange: Exchange
-
-
-def _double(docs: DataFrame, length: int, last_length: int | None, scratch: Scratch) -> Iterator[_Level]:
-    """The levels in turn, each stored until the next one is. Unless cut short, the last is empty."""
-    exchange, earlier = Exchange.for_texts(docs), []
-    candidates = _all_windows(docs, length, exchange)
-    while last_length is None or length <= last_length:
-        repeated, count = scratch.store_and_sum(exchange.repeated(candidates), F.col("n_windows"))
-        scratch.drop(*earlier)
-        level, earlier = _Level(length, repeated, exchange), [repeated]
-        yield level
-        if not count:
+def _double(
+    docs: DataFrame, length: int, window: int, last_length: float, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """For each ``length``, the documents with a repeated window; for that of the window, with spans."""
+    exchange = Exchange.for_texts(docs)
+    # The first shuffle is by far the largest, and storing its result lets Spark release it.
+    first = exchange.repeated(_all_windows(docs, length, exchange))
+    repeated, count = scratch.store_and_sum(first, F.col("n_windows"))
+    earlier = repeated
+    while True:
+        onward = Exchange.for_windows(count)
+        step = partial(_extend, length=length, with_spans=length == window, onward=onward)
+        extended = exchange.by_document.receive(repeated, step, _LEVEL)
+        level, count = scratch.store_and_sum(extended, F.col("n_windows"))
+        scratch.drop(earlier)
+        reached = level.where("doc_id IS NOT NULL")
+        yield scratch.store(reached.select("doc_id", "removed", F.lit(length).cast("long").alias("length")))
+        if not count or 2 * length > last_length:
             return
-        exchange = Exchange.for_windows(count)
-        candidates, length = _adjacent_pairs(level, exchange), 2 * length
+        candidates = level.where("doc_id IS NULL").select(*BLOCKS.names)
+        exchange, repeated, earlier, length = onward, onward.repeated(candidates), level, 2 * length
 
 
 def _all_windows(docs: DataFrame, length: int, exchange: Exchange) -> DataFrame:
@@ -115,63 +115,35 @@ def _all_windows(docs: DataFrame, length: int, exchange: Exchange) -> DataFrame:
     return docs.mapInArrow(list_windows, from_arrow_schema(BLOCKS))
 
 
-def _adjacent_pairs(level: _Level, onward: Exchange) -> DataFrame:
-    """The candidates of twice the length: repeated windows that another follows directly."""
-    length = level.length
-
-    def pair_up(windows: np.ndarray) -> pa.RecordBatch:
-        windows, places = _in_reading_order(windows)
-        right = np.searchsorted(places, places + length).clip(max=len(places) - 1)
-        left = np.flatnonzero(places[right] == places + length)
-        doubled = windows.take(left)
-        doubled["name"], doubled["state"] = combine(doubled["name"], windows["name"][right[left]]), 0
-        return onward.by_name.send(doubled)
-
-    return level.exchange.by_document.receive(level.blocks, pair_up, BLOCKS)
-
-
-def _findings(level: _Level, window: int) -> DataFrame:
-    """The documents that reach a level, with their ``removed`` spans if it is that of the window."""
-    found = _covered_spans(level) if level.length == window else _documents(level)
-    return found.withColumn("length", F.lit(level.length).cast("long"))
-
-
-def _covered_spans(level: _Level) -> DataFrame:
-    """Merge each document's windows that were seen earlier into disjoint spans."""
-    length = level.length
-
-    def merge(windows: np.ndarray) -> pa.RecordBatch:
-        doc_ids = _distinct_documents(windows)
-        windows, places = _in_reading_order(windows.take(np.flatnonzero(windows["state"] == SEEN_EARLIER)))
-        gap = np.ones(len(places) + 1, bool)
-        gap[1:-1] = np.diff(places) > length
-        first, last = windows[gap[:-1]], windows[gap[1:]]
-        ends = (first["start"].astype(np.int64), last["start"].astype(np.int64) + length)
-        spans = pa.StructArray.from_arrays(ends, ["start", "end"])
-        bounds = np.append(np.searchsorted(first["doc_id"], doc_ids), len(spans))
-        return pa.record_batch([doc_ids, pa.ListArray.from_arrays(bounds, spans)], schema=_REMOVALS)
-
-    return level.exchange.by_document.receive(level.blocks, merge, _REMOVALS)
-
-
-def _documents(level: _Level) -> DataFrame:
-    def list_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "block"):
-            doc_ids = _distinct_documents(unpack(piece))
-            yield pa.record_batch([doc_ids, pa.nulls(len(doc_ids), _SPANS)], schema=_REMOVALS)
-
-    return level.blocks.mapInArrow(list_documents, from_arrow_schema(_REMOVALS))
-
-
-def _distinct_documents(windows: np.ndarray) -> np.ndarray:
-    return np.unique(windows["doc_id"][run_starts(windows["doc_id"])])
-
-
-def _in_reading_order(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows sorted, and their places on one line on which documents lie far apart."""
-    places = np.searchsorted(_distinct_documents(windows), windows["doc_id"]) << 33 | windows["start"]
+def _extend(repeated: np.ndarray, length: int, with_spans: bool, onward: Exchange) -> pa.Table:
+    """From all repeated windows of some documents: the candidates of twice the length, and the documents."""
+    doc_ids = np.unique(repeated["doc_id"][run_starts(repeated["doc_id"])])
+    # Places on one line, on which the documents lie far apart.
+    places = np.searchsorted(doc_ids, repeated["doc_id"]) << 33 | repeated["start"]
     order = np.argsort(places)
-    return windows.take(order), places[order]
+    repeated, places = repeated.take(order), places[order]
+
+    right = np.searchsorted(places, places + length).clip(max=len(places) - 1)
+    left = np.flatnonzero(places[right] == places + length)
+    doubled = repeated.take(left)
+    doubled["name"], doubled["state"] = combine(doubled["name"], repeated["name"][right[left]]), SINGLE
+
+    reached = {"doc_id": doc_ids}
+    if with_spans:
+        later = np.flatnonzero(repeated["state"] == SEEN_EARLIER)
+        reached["removed"] = _covered_spans(repeated.take(later), places[later], length, doc_ids)
+    parts = [pa.table(onward.by_name.send(doubled)), pa.table(reached)]
+    return pa.concat_tables([_LEVEL.empty_table(), *parts], promote_options="default")
+
+
+def _covered_spans(windows: np.ndarray, places: np.ndarray, length: int, doc_ids: np.ndarray) -> pa.Array:
+    """Merge windows in reading order into a list of disjoint spans for each document."""
+    gap = np.ones(len(places) + 1, bool)
+    gap[1:-1] = np.diff(places) > length
+    first, last = windows[gap[:-1]], windows[gap[1:]]
+    ends = (first["start"].astype(np.int64), last["start"].astype(np.int64) + length)
+    bounds = np.append(np.searchsorted(first["doc_id"], doc_ids), len(first))
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(ends, ["start", "end"]))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

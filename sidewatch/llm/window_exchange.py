@@ -31,6 +31,8 @@ BLOCKS = pa.schema({"bucket": pa.int64(), "n_windows": pa.int64(), "block": pa.b
 
 _TYPICAL_WORD_BYTES = 6
 
+_Work = Callable[[np.ndarray], pa.RecordBatch | pa.Table]
+
 
 @dataclass(frozen=True)
 class Route:
@@ -50,9 +52,7 @@ class Route:
         neighbour = int(_place_hashes(windows[:1]).sum()) % self.detour
         return _pack(windows, buckets - buckets % self.detour + neighbour)
 
-    def receive(
-        self, blocks: DataFrame, work: Callable[[np.ndarray], pa.RecordBatch], schema: pa.Schema
-    ) -> DataFrame:
+    def receive(self, blocks: DataFrame, work: _Work, schema: pa.Schema) -> DataFrame:
         """Shuffle sent blocks, and apply a function to all windows of each bucket."""
         if self.detour > 1:
             blocks = _per_bucket(blocks, lambda windows: _pack(windows, self._buckets(windows)), BLOCKS)
@@ -93,8 +93,7 @@ class Exchange:
         return self.by_name.receive(blocks, keep_repeated, BLOCKS)
 
 
-def unpack(blocks: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The windows in some blocks."""
+def _unpack(blocks: pa.Table) -> np.ndarray:
     counts = blocks["n_windows"].to_numpy()
     rows = np.empty((counts.sum(), WINDOW.itemsize), np.uint8)
     decompressor = zstandard.ZstdDecompressor()
@@ -104,11 +103,9 @@ def unpack(blocks: pa.Table | pa.RecordBatch) -> np.ndarray:
     return rows.view(WINDOW).ravel()
 
 
-def _per_bucket(
-    blocks: DataFrame, work: Callable[[np.ndarray], pa.RecordBatch], schema: pa.Schema
-) -> DataFrame:
+def _per_bucket(blocks: DataFrame, work: _Work, schema: pa.Schema) -> DataFrame:
     def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([work(unpack(group))])
+        return pa.table(work(_unpack(group)))
 
     return blocks.groupBy("bucket").applyInArrow(apply, from_arrow_schema(schema))
 
