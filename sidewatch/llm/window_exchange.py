@@ -27,9 +27,10 @@ DIRECT_BUCKETS = 1 << 13
 WINDOW = np.dtype([("name", "u8"), ("doc_id", "i8"), ("start", "i4"), ("state", "u1")])
 SINGLE, REPEATED, SEEN_EARLIER = range(3)
 
-BLOCKS = pa.schema({"bucket": pa.int64(), "n_windows": pa.int64(), "block": pa.binary()})
+BLOCKS = pa.schema({"bucket": pa.int32(), "n_windows": pa.int64(), "block": pa.binary()})
 
 _TYPICAL_WORD_BYTES = 6
+_BUCKETS_PER_TASK = 4
 
 _Work = Callable[[np.ndarray], pa.RecordBatch | pa.Table]
 
@@ -55,8 +56,19 @@ class Route:
     def receive(self, blocks: DataFrame, work: _Work, schema: pa.Schema) -> DataFrame:
         """Shuffle sent blocks, and apply a function to all windows of each bucket."""
         if self.detour > 1:
-            blocks = _per_bucket(blocks, lambda windows: _pack(windows, self._buckets(windows)), BLOCKS)
-        return _per_bucket(blocks, work, schema)
+            blocks = self._per_bucket(blocks, lambda windows: _pack(windows, self._buckets(windows)), BLOCKS)
+        return self._per_bucket(blocks, work, schema)
+
+    def _per_bucket(self, blocks: DataFrame, work: _Work, schema: pa.Schema) -> DataFrame:
+        """Buckets are dealt to tasks in turn. Hashing would give some tasks several times their share."""
+
+        def apply(group: pa.Table) -> pa.Table:
+            return pa.table(work(_unpack(group)))
+
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(self.buckets, cores), math.ceil(self.buckets / _BUCKETS_PER_TASK))
+        dealt = blocks.repartitionById(tasks, "bucket")
+        return dealt.groupBy("bucket").applyInArrow(apply, from_arrow_schema(schema))
 
     def _buckets(self, windows: np.ndarray) -> np.ndarray:
         """Buckets are ranges of addresses, so the leading bits within a block compress away."""
@@ -103,13 +115,6 @@ def _unpack(blocks: pa.Table) -> np.ndarray:
     return rows.view(WINDOW).ravel()
 
 
-def _per_bucket(blocks: DataFrame, work: _Work, schema: pa.Schema) -> DataFrame:
-    def apply(group: pa.Table) -> pa.Table:
-        return pa.table(work(_unpack(group)))
-
-    return blocks.groupBy("bucket").applyInArrow(apply, from_arrow_schema(schema))
-
-
 def _pack(windows: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One block per bucket. It holds all first bytes, then all second bytes, which compresses well."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
@@ -117,7 +122,7 @@ def _pack(windows: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     cuts = np.append(run_starts(buckets), len(buckets))
     compressor = zstandard.ZstdCompressor(level=1)
     blocks = [compressor.compress(rows[start:stop].T.copy()) for start, stop in zip(cuts, cuts[1:])]
-    return pa.record_batch([buckets[cuts[:-1]].astype(np.int64), np.diff(cuts), blocks], schema=BLOCKS)
+    return pa.record_batch([buckets[cuts[:-1]], np.diff(cuts), blocks], schema=BLOCKS)
 
 
 def _name_addresses(windows: np.ndarray) -> np.ndarray:
