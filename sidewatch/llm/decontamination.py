@@ -31,6 +31,9 @@ _LETTER = r"[a-z\p{L}\p{M}]"
 _CAPITALISED = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(_OPENERS)})(?!{_LETTER})){_LETTER}++"
 _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED})*+|{_LETTER}++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
 
+# Hits form one match if they lay the same spelling of an item over a document at the same offset.
+_MATCH = ("doc_id", "item_id", "item", "item_tokens", "shift")
+
 
 def find_benchmark_matches(
     docs: DataFrame,
@@ -63,36 +66,9 @@ def find_benchmark_matches(
     widths = [row.width for row in templates.select("width").distinct().collect()] or [window]
     tokenized = identified(texts(docs)).select("doc_id", _tokenize(F.col("text")))
     hits = _windows(tokenized, widths, "doc_id").join(templates.withColumnRenamed("at", "item_at"), "key")
-
-    # All groupings below lie within a match, so they share this one shuffle.
-    match = ("doc_id", "item_id", "item", "item_tokens", "shift")
-    aligned = hits.withColumn("shift", F.col("at") - F.col("item_at")).repartition(*match)
-    pairs = aligned.select(*match, "at", "values", F.posexplode("slots").alias("step", "wanted"))
-    is_slot, value = F.col("wanted").isNotNull(), F.lower(F.get("values", "step"))
-    # A name may have run together with a capitalised word beside it.
-    unchanged = F.format_string(" %s ", value).contains(F.format_string(" %s ", "wanted"))
-    found = F.when(is_slot, F.when(unchanged, F.col("wanted")).otherwise(value)).alias("found")
-    tokens = pairs.select(*match, (F.col("at") + F.col("step")).alias("at"), "wanted", found)
-    fillers = tokens.distinct().groupBy(*match, "wanted", "found")
-    fillers = fillers.agg(F.count("*").alias("uses"), F.min("at").alias("at"))
-    values = fillers.groupBy(*match, "wanted").agg(
-        F.min("at").alias("at"),
-        F.sum("uses").alias("uses"),
-        F.when(is_slot, F.sum("uses") - 1).alias("repeats"),
-        F.when(is_slot, F.max("uses") - 1).alias("agreeing"),
-        F.sum(F.when(F.col("wanted") != F.col("found"), F.col("uses"))).alias("changed"),
-    )
-    agreement = F.try_divide(F.sum("agreeing"), F.sum("repeats"))
-    matches = values.groupBy(*match).agg(
-        F.min("at").cast("long").alias("start"),
-        F.sum("uses").alias("n_tokens"),
-        (F.sum("uses") / F.col("item_tokens")).alias("coverage"),
-        F.zeroifnull(F.sum("changed")).alias("n_changed"),
-        F.coalesce(agreement, F.lit(1.0)).alias("consistency"),
-    )
     long_enough = F.col("n_tokens") >= F.least(F.lit(min_tokens), "item_tokens")
     leak = long_enough & (F.col("consistency") >= min_consistency)
-    return matches.withColumn("is_leak", leak).drop("item", "item_tokens", "shift")
+    return _matches(_aligned_tokens(hits)).withColumn("is_leak", leak).drop("item", "item_tokens", "shift")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -118,6 +94,38 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float)
     )
 
 
+def _aligned_tokens(hits: DataFrame) -> DataFrame:
+    """Each token that a match covers, once. A slot has the item's ``wanted`` and the ``found`` value."""
+    # All later groupings lie within a match, so they share this one shuffle.
+    aligned = hits.withColumn("shift", F.col("at") - F.col("item_at")).repartition(*_MATCH)
+    tokens = aligned.select(*_MATCH, "at", "values", F.posexplode("slots").alias("step", "wanted"))
+    wanted, value = F.col("wanted"), F.lower(F.get("values", "step"))
+    # A name may have run together with a capitalised word beside it.
+    unchanged = wanted.isNull() | F.format_string(" %s ", value).contains(F.format_string(" %s ", wanted))
+    found = F.when(unchanged, wanted).otherwise(value).alias("found")
+    return tokens.select(*_MATCH, (F.col("at") + F.col("step")).alias("at"), wanted, found).distinct()
+
+
+def _matches(tokens: DataFrame) -> DataFrame:
+    """Sum up each match. Slots with one value in the item agree if they have its commonest filler."""
+    start, uses, is_slot = F.min("at").alias("at"), F.col("uses"), F.col("wanted").isNotNull()
+    fillers = tokens.groupBy(*_MATCH, "wanted", "found").agg(start, F.count("*").alias("uses"))
+    values = fillers.groupBy(*_MATCH, "wanted").agg(
+        start,
+        F.sum(uses).alias("uses"),
+        F.when(is_slot, F.sum(uses) - 1).alias("repeats"),
+        F.when(is_slot, F.max(uses) - 1).alias("agreeing"),
+        F.sum(F.when(F.col("wanted") != F.col("found"), uses)).alias("changed"),
+    )
+    return values.groupBy(*_MATCH).agg(
+        F.min("at").cast("long").alias("start"),
+        F.sum(uses).alias("n_tokens"),
+        (F.sum(uses) / F.col("item_tokens")).alias("coverage"),
+        F.zeroifnull(F.sum("changed")).alias("n_changed"),
+        F.coalesce(F.try_divide(F.sum("agreeing"), F.sum("repeats")), F.lit(1.0)).alias("consistency"),
+    )
+
+
 def _benchmark_windows(benchmark: DataFrame, window: int, min_plain_words: int) -> DataFrame:
     """Each item's windows as it is written, and in lower case for copies in which no name shows.
 
