@@ -68,7 +68,8 @@ def test_own_seeds_teach_a_new_kind_but_copies_of_one_value_teach_nothing(spark)
     patients = [f"Patient no: PX-{1000 + n}" for n in range(12)]
     copies = ["write to a@b.example"] * 50 + ["write to room-101"]
     known = [("patient", f"PX-{1000 + n}") for n in range(11)]
-    seeds = frame(spark, [*known, (None, None)], "kind string, value string")
+    tied = [("case", value) for _, value in known]
+    seeds = frame(spark, [*known, *tied, (None, None)], "kind string, value string")
     assert discovered(spark, patients + copies, seeds=seeds) == {("patient", text[-7:]) for text in patients}
 
 

@@ -1,5 +1,7 @@
 """Each stage removes what was planted for it, keeps the rest, and hands it to the next."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -48,6 +50,12 @@ def test_the_mix_keeps_whole_rows_up_to_its_budget(spark, data_dir):
     assert min(kept) > 0 and sum(kept) >= corpus_pipeline.SINGLE_EPOCH_MIX.corpus_share * sum(sizes.values())
 
 
+def test_the_last_stage_writes_every_row_that_it_is_given(spark, data_dir):
+    written = STAGES["token_shards"](spark, documents(spark, ROWS), data_dir).collect()
+    assert Counter(row.doc_id for row in written) == Counter(row[0] for row in ROWS)
+    assert min(row.n_tokens for row in written) == 1
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_an_empty_table_passes_through(spark, data_dir, name):
     assert STAGES[name](spark, documents(spark, []), data_dir).isEmpty()
