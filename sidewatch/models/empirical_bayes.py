@@ -1,26 +1,30 @@
 """The gamma-Poisson shrinker (DuMouchel, 1999): reporting ratios that tiny counts can't inflate.
 
 A pair's count is Poisson around its expected count times a ratio, and the ratios of all pairs follow
-a mixture of two gamma distributions. Each step of the fit is one Spark aggregate over the exact
+a mixture of two gamma distributions. Each step of the fit is one Spark pass over the exact
 counts of all pairs, and only its few sums come back.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions.gamma import digamma, log_gamma
 from sidewatch.operators.contingency import pair_counts, with_margins
 from sidewatch.schema import PAIR
-from sidewatch.storage.scratch import cached, materialize
+from sidewatch.storage.scratch import materialize
 
 # The search ends when changing any parameter by 1% moves the mean log-likelihood by under 1e-7.
 _FLAT_SLOPE = 1e-5
 _MAX_STEPS = 300
+# The log-gamma function's slope is taken between these multiples of its argument.
+_AROUND_ONE = (1 - 1e-5, 1, 1 + 1e-5)
 
 
 class Prior(NamedTuple):
@@ -69,10 +73,10 @@ def fit_prior(pairs: DataFrame, max_steps: int = _MAX_STEPS) -> Prior:
     Raises:
         ArithmeticError: The search has not converged after ``max_steps``.
     """
-    with cached(pairs.groupBy("pair_reports", "expected_reports").count()) as groups:
-        if groups.isEmpty():
-            return Prior()
-        best = _climb(_evaluator(groups), *map(_to_point, (Prior(), _LOWEST, _HIGHEST)), max_steps)
+    groups = materialize(pairs.groupBy("pair_reports", "expected_reports").count())
+    if groups.isEmpty():
+        return Prior()
+    best = _climb(partial(_evaluate, groups), *map(_to_point, (Prior(), _LOWEST, _HIGHEST)), max_steps)
     return Prior(*np.clip(_to_prior(best), _LOWEST, _HIGHEST).tolist())
 
 
@@ -84,47 +88,35 @@ class _Terrain(NamedTuple):
     curvature: np.ndarray
 
 
-def _evaluator(groups: DataFrame) -> Callable[[np.ndarray], _Terrain]:
-    steps = _likelihood_steps()
-    slopes = [f"slope_{name}" for name in Prior._fields]
-    terms = ["level", *slopes, *(f"{one} * {other}" for one in slopes for other in slopes)]
-    sums = [F.sum("count"), *(F.expr(f"sum(count * {term})") for term in terms)]
-
-    def evaluate(point: np.ndarray) -> _Terrain:
-        # Given as a row and not as constants, the values leave Spark's compiled code the same each time.
-        values = ", ".join(
-            f"{shape!r}D AS shape{k}, {rate!r}D AS rate{k}, {weight!r}D AS weight{k}"
-            for k, (shape, rate, weight) in enumerate(_components(_to_prior(point)), 1)
-        )
-        rows = groups.selectExpr("*", f"inline(array(struct({values})))")
-        for step in steps:
-            rows = rows.withColumns(step)
-        count, *totals = rows.agg(*sums).first()
-        (level,), slope, curvature = np.split(np.array(totals) / count, [1, 1 + len(slopes)])
-        return _Terrain(level, slope, curvature.reshape(len(slopes), -1))
-
-    return evaluate
-
-
-def _likelihood_steps() -> list[dict[str, Column]]:
-    """Columns that lead to a pair's log-likelihood, but for a constant, and to its gradient."""
-    n, expected, seen = F.col("pair_reports"), F.col("expected_reports"), F.col("seen1") + F.col("seen2")
-    parts, slopes = {}, {}
-    for k in (1, 2):
-        shape, rate, weight = (F.col(f"{name}{k}") for name in ("shape", "rate", "weight"))
-        damping = F.log1p(expected / rate)
-        ways = F.log(weight) + log_gamma(n + shape) - log_gamma(shape)
-        parts[f"chance{k}"] = ways - shape * damping - n * F.log1p(rate / expected)
-        parts[f"seen{k}"] = -weight * F.expm1(-shape * damping)
-        parts[f"growth{k}"] = digamma(n + shape) - digamma(shape) - damping
-
-        share, unseen = F.exp(F.col(f"chance{k}") - F.col("chance")), (weight - F.col(f"seen{k}")) / seen
-        slopes[f"slope_shape{k}"] = shape * (share * F.col(f"growth{k}") - unseen * damping)
-        pull = (share + unseen) * shape * expected - share * n * rate
-        slopes[f"slope_rate{k}"] = pull / (expected + rate)
-    either = F.expr("greatest(chance1, chance2) + log1p(exp(-abs(chance1 - chance2)))")
-    slopes["slope_weight1"] = F.expr("exp(chance1 - chance)") - F.col("seen1") / seen
-    return [parts, {"chance": either}, slopes | {"level": F.col("chance") - F.log(seen)}]
+def _evaluate(groups: DataFrame, point: np.ndarray) -> _Terrain:
+    """Each task adds up its own pairs, and Spark adds up the tasks. Constant terms are left out."""
+    shape, rate, weight = np.array(_components(_to_prior(point))).T[:, :, None]
+
+    def sums(n: np.ndarray, expected: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        counts, place = np.unique(np.append(0, n), return_inverse=True)
+        below, at, above = np.vectorize(math.lgamma)(np.multiply.outer(_AROUND_ONE, counts + shape))
+        rise = (above - below) / (np.ptp(_AROUND_ONE) * (counts + shape))
+        ways, growth = (values[:, place[1:]] - values[:, :1] for values in (at, rise))
+
+        damping = np.log1p(expected / rate)
+        chances = np.log(weight) + ways - shape * damping - n * np.log1p(rate / expected)
+        chance, seen = np.logaddexp(*chances), -weight * np.expm1(-shape * damping)
+        share, unseen = np.exp(chances - chance), (weight - seen) / sum(seen)
+        by_shape = shape * (share * growth - (share + unseen) * damping)
+        by_rate = ((share + unseen) * shape * expected - share * n * rate) / (expected + rate)
+        slopes = np.array([by_shape[0], by_rate[0], by_shape[1], by_rate[1], share[0] - seen[0] / sum(seen)])
+        level = (chance - np.log(sum(seen))) @ pairs
+        return np.hstack([pairs.sum(), level, slopes @ pairs, *(slopes * pairs @ slopes.T)])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = sums(*(np.asarray(column, float) for column in batch.columns))
+            yield pa.record_batch({"term": np.arange(len(values)), "value": values})
+
+    terms = groups.mapInArrow(add_up, "term long, value double").groupBy("term").sum("value")
+    count, *totals = (value for _, value in sorted(terms.collect()))
+    (level,), slope, curvature = np.split(np.array(totals) / count, [1, 1 + len(point)])
+    return _Terrain(level, slope, curvature.reshape(len(point), -1))
 
 
 def _climb(
