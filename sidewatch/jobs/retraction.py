@@ -12,9 +12,10 @@ from sidewatch.jobs.indicator_store import INDICATOR_TABLES, IndicatorStore, tot
 from sidewatch.operators.combine import join_on
 from sidewatch.operators.indicators import ROW_COUNT, TOTAL_COLUMNS
 from sidewatch.operators.normalize import complete_rows
-from sidewatch.rules import Rules
+from sidewatch.rules import LIVE, Rules
 from sidewatch.schema import PAIR
-from sidewatch.storage.scratch import lookup_table
+from sidewatch.storage.history import pruned_scan
+from sidewatch.storage.scratch import cached, lookup_table
 from sidewatch.storage.store import Delivery, Snapshot, Table, retry_on_conflict
 
 
@@ -28,6 +29,7 @@ CASE_LEDGER = Table(
     "case_ledger",
     "report_id string, arrived_at timestamp, drug_name string, adverse_event string,"
     " report_date date, severity string, hospital boolean, seriousness_score int",
+    sort_by="report_id",
 )
 WITHDRAWN_CASES = Table("withdrawn_cases", "report_id string, withdrawn_at timestamp", _latest_notices)
 
@@ -43,6 +45,11 @@ class RetractableStore(IndicatorStore):
 
     merged_columns = (*IndicatorStore.merged_columns, "arrived_at")
 
+    def merge(self, reports: DataFrame, delivery: Delivery, rules: Rules = LIVE) -> None:
+        """Upsert a delivery, which is read once for both the indicators and the ledger."""
+        with cached(reports.select(*self.merged_columns)) as rows:
+            super().merge(rows, delivery, rules)
+
     @retry_on_conflict
     def retract(self, withdrawals: DataFrame, delivery: Delivery) -> None:
         """Remove each named case's archived rows, and its feed rows that arrived up to ``withdrawn_at``.
@@ -59,7 +66,7 @@ class RetractableStore(IndicatorStore):
         notices = lookup_table(notices.where("earlier IS NULL OR withdrawn_at > earlier"))
         if notices.isEmpty():
             return
-        named = base.read(CASE_LEDGER).join(notices, "report_id")
+        named = pruned_scan(base, CASE_LEDGER, notices).join(notices, "report_id")
         removed = named.where(_covered_by("withdrawn_at") & ~_covered_by("earlier"))
         totals = totals_to_store(base, removed, _AS_GRADED, self.indicators)
         negated = totals.withColumns({name: -F.col(name) for name in (*TOTAL_COLUMNS, ROW_COUNT)})

@@ -1,4 +1,4 @@
-"""Fetch the stored rows that a micro-batch concerns, without shuffling or reading all the others."""
+"""Fetch the stored rows that a delivery concerns, without shuffling or reading all the others."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def stored_rows_for(stored: Snapshot, table: Table, keys: DataFrame) -> DataFram
 
     The table's ``sort_by`` column must be one of them.
     """
+    return join_on(pruned_scan(stored, table, keys), keys.distinct(), keys.columns, "left_semi")
+
+
+def pruned_scan(stored: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
+    """At least those unmerged rows whose ``sort_by`` value is among the keys; no others if these are few."""
     rows = stored.read_unmerged(table)
     if stored.is_large(table):
         values = [row[0] for row in keys.select(table.sort_by).distinct().take(PUSHED_VALUES + 1)]
@@ -22,4 +27,4 @@ def stored_rows_for(stored: Snapshot, table: Table, keys: DataFrame) -> DataFram
             column = F.col(table.sort_by)
             listed = column.isin([value for value in values if value is not None])
             rows = rows.where(listed | column.isNull() if None in values else listed)
-    return join_on(rows, keys.distinct(), keys.columns, "left_semi")
+    return rows

@@ -13,8 +13,8 @@ from sidewatch.operators.normalize import complete_rows, hospital_reports
 from sidewatch.operators.ranking import first_per_group
 from sidewatch.rules import LIVE
 from sidewatch.schema import ARRIVAL_ORDER, PAIR
+from sidewatch.storage.history import stored_rows_for
 from sidewatch.storage.store import Snapshot, Store, Table
-from sidewatch.streaming.history import stored_rows_for
 from sidewatch.streaming.runner import StreamSettings, start_adding
 
 THRESHOLDS = (3, 10, 100, 1000)

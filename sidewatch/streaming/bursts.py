@@ -16,8 +16,8 @@ from sidewatch.functions.dates import HOUR_MICROS, HOUR_SECONDS, period_number
 from sidewatch.operators.combine import union_all
 from sidewatch.operators.normalize import complete_rows, severe_reports
 from sidewatch.schema import PAIR
+from sidewatch.storage.history import stored_rows_for
 from sidewatch.storage.store import Snapshot, Store, Table
-from sidewatch.streaming.history import stored_rows_for
 from sidewatch.streaming.runner import StreamSettings, start_adding
 
 GAP_HOURS = 168

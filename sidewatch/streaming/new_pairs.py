@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from sidewatch.functions.grading import is_severe
 from sidewatch.operators.normalize import complete_rows
 from sidewatch.schema import PAIR
+from sidewatch.storage.history import stored_rows_for
 from sidewatch.storage.store import Snapshot, Store, Table
-from sidewatch.streaming.history import stored_rows_for
 from sidewatch.streaming.runner import StreamSettings, start_adding
 
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sidewatch.cli import main
-from sidewatch.schema import REPORT_SCHEMA, WITHDRAWAL_SCHEMA
+from sidewatch.schema import REPORT_SCHEMA, REQUEST_SCHEMA, WITHDRAWAL_SCHEMA
 from tests.builders import HEADER, at, line, report, risk_request, write_parquet
 
 
@@ -47,6 +47,15 @@ def test_export_stream_correct_and_publish(run, tmp_path):
     run("copy", store, "noop", "collection", "--option", "database=safety")
 
 
+def test_the_live_job_serves_reports_and_corrections(run, tmp_path):
+    feed, requests, site = (tmp_path / name for name in ("feed", "requests", "site"))
+    write_parquet(feed / "1.parquet", [line(1)])
+    write_parquet(requests / "1.parquet", [risk_request(1, 5, "alpha", 7)], REQUEST_SCHEMA)
+    run("live", feed, requests, tmp_path / "store", tmp_path / "checkpoint", site, "--backlog")
+    files = json.loads((site / "latest.json").read_text())["files"]
+    assert json.loads((site / files["risk-scores"]).read_text())["custom_risk_score"] == 7
+
+
 def test_track_retract_and_send(run, tmp_path):
     archive, feed, store, notices = (tmp_path / name for name in ("archive", "feed", "store", "notices"))
     write_parquet(archive / "1.parquet", [report(drug_name="withdrawn")], REPORT_SCHEMA)

@@ -10,9 +10,9 @@ from sidewatch.operators.combine import join_on, salted_join
 from sidewatch.operators.indicators import DRUG_RISK, compute_indicators
 from sidewatch.plans.registry import QUERIES
 from sidewatch.sources import tables
+from sidewatch.storage.history import stored_rows_for
 from sidewatch.storage.scratch import lookup_table
 from sidewatch.storage.store import Delivery, Store, Table
-from sidewatch.streaming.history import stored_rows_for
 from tests.builders import frame, keyed, read_table, report
 
 
