@@ -29,7 +29,7 @@ class Site:
 
     Args:
         spark: The session that reads and writes.
-        path: The folder. Only one job at a time should publish to it.
+        path: The folder. Of two jobs that publish at once, the slower stands until the next change.
         kept_editions: How many of the editions that it wrote itself this object leaves in place.
     """
 
