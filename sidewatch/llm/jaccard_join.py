@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sidewatch.llm.corpus import identified, texts
 from sidewatch.llm.expressions import total
 from sidewatch.llm.set_families import link_sets
-from sidewatch.llm.shingles import count_shared, describe_sets
+from sidewatch.llm.shingles import describe_sets, linkable_ids
 from sidewatch.operators.combine import join_on
 from sidewatch.operators.components import connected_components
 from sidewatch.storage.scratch import Scratch, stored
@@ -52,8 +52,7 @@ def jaccard_join(
     """
     docs = identified(texts(docs))
     with Scratch(docs.sparkSession, "jaccard") as scratch:
-        shared = scratch.store(count_shared(docs, words))
-        sets = scratch.store(describe_sets(docs, shared, words, percent))
+        sets = scratch.store(describe_sets(docs, scratch.store(linkable_ids(docs, words, percent)), words))
         linkable = sets.where(F.col("fingerprint").isNotNull())
         copies = (F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         originals = scratch.store(linkable.groupBy("fingerprint").agg(*copies))

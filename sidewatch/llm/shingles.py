@@ -6,15 +6,17 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sidewatch.llm.window_exchange import BLOCKS, WINDOW, Exchange
 from sidewatch.llm.words import pieces, run_starts, split_words, window_hashes
+from sidewatch.storage.scratch import lookup_table
 
 # A shingle has this many bits to tell it from the others in its bucket while shared ones are counted.
 _COUNTING_BITS = 30
 
-_SHARED = pa.schema({"doc_id": pa.int64(), "n_shared": pa.int64()})
+_IDS = pa.schema({"doc_id": pa.int64()})
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -25,10 +27,10 @@ _SETS = pa.schema(
 )
 
 
-def count_shared(docs: DataFrame, length: int) -> DataFrame:
-    """``n_shared``: an upper bound on the shingles of a document that any other document has.
+def linkable_ids(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """The ``doc_id`` of each document that shares ``percent`` or more of its shingles with any others.
 
-    Shortened hashes keep the shuffle small. A collision can only raise the bound.
+    Shortened hashes keep the shuffle small. A collision can add an id, but never lose one.
     """
     exchange = Exchange.for_texts(docs)
     spare_bits = max(64 - _COUNTING_BITS - exchange.by_name.buckets.bit_length(), 0)
@@ -40,32 +42,39 @@ def count_shared(docs: DataFrame, length: int) -> DataFrame:
             windows = np.zeros(sum(sizes), WINDOW)
             windows["name"] = np.concatenate(sets) >> spare_bits << spare_bits
             windows["doc_id"] = np.repeat(piece["doc_id"].to_numpy(), sizes)
+            # A set has no positions, so this field is free to carry its size.
+            windows["start"] = np.repeat(sizes, sizes)
             yield exchange.by_name.send(windows)
 
-    def count(windows: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([*np.unique(windows["doc_id"], return_counts=True)], schema=_SHARED)
+    def mostly_shared(windows: np.ndarray) -> pa.RecordBatch:
+        runs = run_starts(windows["doc_id"])
+        doc_ids, firsts, owners = np.unique(windows["doc_id"][runs], return_index=True, return_inverse=True)
+        shared = np.bincount(owners, np.diff(runs, append=len(windows)))
+        sizes = windows["start"][runs[firsts]].astype(np.int64)
+        return pa.record_batch([doc_ids[100 * shared >= percent * sizes]], schema=_IDS)
 
     blocks = docs.mapInArrow(list_shingles, from_arrow_schema(BLOCKS))
-    return exchange.by_document.receive(exchange.repeated(blocks), count, _SHARED)
+    return exchange.by_document.receive(exchange.repeated(blocks), mostly_shared, _IDS)
 
 
-def describe_sets(docs: DataFrame, shared: DataFrame, length: int, percent: int) -> DataFrame:
+def describe_sets(docs: DataFrame, linkable: DataFrame, length: int) -> DataFrame:
     """The ``size`` of every document's set.
 
-    A set of which ``percent`` or more may be shared also gets its 64-bit ``shingles`` and a 128-bit
-    ``fingerprint`` of them. For all other sets, which can have no link, both are null.
+    The sets with a ``linkable`` id also get their 64-bit ``shingles`` and a 128-bit ``fingerprint``
+    of them. For all other sets, which can have no link, both are null.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             sets = _shingle_sets(piece["text"], length)
             sizes = np.fromiter(map(len, sets), np.int64)
-            linkable = (100 * piece["n_shared"].fill_null(0).to_numpy() >= percent * sizes) & (sizes > 0)
-            kept = [found.view(np.int64) if keep else None for found, keep in zip(sets, linkable)]
+            marks = piece["linkable"].to_pylist()
+            kept = [found.view(np.int64) if marked else None for found, marked in zip(sets, marks)]
             fingerprints = [None if found is None else xxhash.xxh3_128_digest(found) for found in kept]
             yield pa.record_batch([piece["doc_id"], sizes, fingerprints, kept], schema=_SETS)
 
-    return docs.join(shared, "doc_id", "left").mapInArrow(describe, from_arrow_schema(_SETS))
+    ids = lookup_table(linkable.withColumn("linkable", F.lit(True)))
+    return docs.join(ids, "doc_id", "left").mapInArrow(describe, from_arrow_schema(_SETS))
 
 
 def _shingle_sets(column: pa.Array, length: int) -> list[np.ndarray]:
