@@ -23,6 +23,7 @@ from sidewatch.llm.corpus import identified, texts
 from sidewatch.llm.expressions import total
 from sidewatch.llm.set_families import link_sets
 from sidewatch.llm.shingles import describe_sets, linkable_ids
+from sidewatch.llm.words import small_batches
 from sidewatch.operators.combine import join_on
 from sidewatch.operators.components import connected_components
 from sidewatch.storage.scratch import Scratch, stored
@@ -51,7 +52,7 @@ def jaccard_join(
         links lead to, or its own) and ``n_links`` (the other documents that it is linked with).
     """
     docs = identified(texts(docs))
-    with Scratch(docs.sparkSession, "jaccard") as scratch:
+    with Scratch(docs.sparkSession, "jaccard") as scratch, small_batches(docs.sparkSession):
         sets = scratch.store(describe_sets(docs, scratch.store(linkable_ids(docs, words, percent)), words))
         linkable = sets.where(F.col("fingerprint").isNotNull())
         copies = (F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))

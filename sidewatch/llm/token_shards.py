@@ -32,12 +32,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sidewatch.llm.corpus import texts
 from sidewatch.llm.tokenizing import TextEncoder
-from sidewatch.llm.words import PIECE_BYTES, pieces
+from sidewatch.llm.words import pieces, small_batches
 from sidewatch.operators.combine import shuffle_tasks
-from sidewatch.session import unless_configured
 
 # Beside a tokenizer and its remembered words, a worker should hold little text at a time.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(PIECE_BYTES)}
+_TEXT_BATCH_BYTES = 2 << 20
 
 _MANIFEST = pa.schema(
     {
@@ -100,7 +99,6 @@ def write_token_shards(
             ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
             starts = np.zeros(len(ids), bool)
             starts[bounds[:-1] + np.arange(len(piece))] = True
-            pa.default_memory_pool().release_unused()
             yield ids, starts, piece["doc_id"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +109,7 @@ def write_token_shards(
     order = [F.col("doc_id"), F.xxhash64("text")]
     ranges = texts(docs).repartitionByRange(shards or shuffle_tasks(docs), *order)
     manifest = ranges.sortWithinPartitions(*order).mapInArrow(write, from_arrow_schema(_MANIFEST))
-    with unless_configured(docs.sparkSession, _SMALL_BATCHES):
+    with small_batches(docs.sparkSession, _TEXT_BATCH_BYTES):
         manifest.write.parquet(f"{folder}/manifest")
 
 

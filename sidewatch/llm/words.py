@@ -1,12 +1,16 @@
 """Split batches of texts into words and hash their windows, inside a task and without a loop per word."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
+
+from sidewatch.session import unless_configured
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 PIECE_BYTES = 4 << 20
@@ -51,6 +55,12 @@ def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         cuts = [*run_starts((np.cumsum(sizes) - sizes) // PIECE_BYTES), len(batch)]
         yield from (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]))
+        pa.default_memory_pool().release_unused()
+
+
+def small_batches(spark: SparkSession, size: int = PIECE_BYTES) -> AbstractContextManager:
+    """Inside the block, Spark hands Python its rows in batches of about that many bytes."""
+    return unless_configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(size)})
 
 
 def split_words(texts: pa.Array, separators: bytes = WHITESPACE, fold_case: bool = False) -> Words:
