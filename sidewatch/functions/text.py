@@ -13,7 +13,11 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # From the end of the last match, pass over strings and punctuation to the next number value.
 _NEXT_JSON_NUMBER = rf'\G((?:{_JSON_STRING}|[^"\d-]++)*+)({_JSON_NUMBER})(?!\s*:)'
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
+}
 
 
 def strip_white_space(text: Column | str) -> Column:
@@ -55,18 +59,31 @@ def strict_double(text: Column) -> Column:
 def json_members(text: Column, names: Sequence[str]) -> Column:
     """A struct of the named members as text; null unless the text is one standard JSON object.
 
-    ``from_json`` respells numbers and ignores whatever follows the first value. So numbers are
-    put in quotes first, and the text is parsed inside an array, before an end marker that holds
-    its hash: the parser only reaches the marker if nothing trails the object.
+    Numbers stay as written, also within an array or object, which is given as compact JSON.
+
+    ``from_json`` respells numbers and ignores whatever follows the first value. So numbers pass
+    through it as strings between markers that hold the text's hash, and the text is parsed inside
+    an array, before one more marker: the parser only reaches that if nothing trails the object.
     """
-    marker = F.xxhash64(text).cast("string")
-    quoted = F.regexp_replace(text, _NEXT_JSON_NUMBER, '$1"$2"')
+    marker = F.concat(F.lit("<"), F.xxhash64(text).cast("string"), F.lit(">"))
+    as_string = F.concat(F.lit('$1"'), marker, F.lit("$2"), marker, F.lit('"'))
+    quoted = F.regexp_replace(text, F.lit(_NEXT_JSON_NUMBER), as_string)
     framed = F.concat(F.lit("["), quoted, F.lit(',{"_end":"'), marker, F.lit('"}]'))
     members = ", ".join(f"`{name}` string" for name in (*names, "_end"))
     parsed = F.from_json(framed, f"array<struct<{members}>>", _STANDARD_JSON)
 
     def object_before_marker(values: Column) -> Column:
-        return F.when(F.get(values, 1)["_end"] == marker, F.get(values, 0))
+        body, end = F.get(values, 0), F.get(values, 1)["_end"]
+        restored = F.struct(*(_unmark_numbers(body[name], end).alias(name) for name in names))
+        return F.when(body.isNotNull() & (end == marker), restored)
 
-    # As the argument of a lambda, the parse is evaluated once although it is used twice.
+    # As the argument of a lambda, the parse is evaluated once however often it is used.
     return F.transform(F.array(parsed), object_before_marker)[0]
+
+
+def _unmark_numbers(member: Column, marker: Column) -> Column:
+    """A number that is the whole member has lost its quotes in parsing; a nested one still has them."""
+    quote = F.lit('"')
+    for added in (F.concat(quote, marker), F.concat(marker, quote), marker):
+        member = F.replace(member, added)
+    return member

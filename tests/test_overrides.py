@@ -88,6 +88,23 @@ def test_accepted_values_are_trimmed_and_typed(spark):
     assert keyed(checked(spark, values), "payload", *columns) == values
 
 
+def test_numbers_within_a_nested_key_stay_as_written(spark):
+    keys = ["[1,2]", '[1.50,"2",-3E+2]', '{"a":[0.10],"b":"","c":7}', "[]", "true"]
+    payloads = {risk(key, 1): key for key in keys}
+    assert keyed(checked(spark, payloads), "payload", "drug_name") == payloads
+
+
+def test_an_extra_member_may_nest_to_any_depth(spark):
+    deep = "[" * 50_000 + "1" + "]" * 50_000
+    reasons = {
+        VALID.replace('"type"', f'"note":{deep},"type"'): None,
+        VALID.replace('"type"', f'"note":{deep[:-1]},"type"'): "invalid_type",
+        deep: "invalid_type",
+    }
+    assert keyed(checked(spark, reasons), "request_id", "reason") == dict(enumerate(reasons.values()))
+    assert checked(spark, [risk('"a"', deep)]).first().reason is not None
+
+
 def test_screening_stores_each_request_in_one_table_once(spark, store):
     rows = [risk_request(1, 0, "alpha", 5), risk_request(2, 0, "alpha", "high")]
     for _ in range(2):
