@@ -32,5 +32,6 @@ def identified(docs: DataFrame) -> DataFrame:
     named = docs.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return named
-    order = F.struct(*(f"`{name}`" for name, kind in docs.dtypes if not re.search("map<|variant", kind)))
+    ordered = (name.replace("`", "``") for name, kind in docs.dtypes if not re.search("map<|variant", kind))
+    order = F.struct(*(f"`{name}`" for name in ordered))
     return named.groupBy("doc_id").agg(F.max_by(F.struct("*"), order).alias("row")).select("row.*")

@@ -63,7 +63,8 @@ def by_id(rows):
 
 def with_clashes(table):
     extras = {name: F.lit("clash") for name in CLASHING if name not in table.columns}
-    return table.withColumns(extras | {"extra.tags": F.create_map(F.lit("a"), F.lit(1))})
+    awkward = {"extra.tags": F.create_map(F.lit("a"), F.lit(1)), "a `quoted` name": F.lit(0)}
+    return table.withColumns(extras | awkward)
 
 
 def documents(spark, rows):
