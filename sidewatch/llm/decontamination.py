@@ -3,10 +3,15 @@
 Both sides become templates, in which such values are typed placeholders. Windows of the documents'
 templates are hash-joined with those of the benchmark. Hits that line up form a match, which counts
 if it is long enough and its slots are consistent: where the item repeats a value, so does the
-document. It uses DataFrame operations only, and shuffles no text unless the benchmark is huge.
+document. A bare window, which has only placeholders, would fit any table of figures. So it is joined
+by its values, and compared as a template only where a hit has laid its item over the document.
+
+It uses DataFrame operations only, and shuffles no text unless the benchmark or its hits are huge.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +38,7 @@ _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED})*+|{_LETTER}++|[0-9]++(?:[.,][0-9]+
 
 # Hits form one match if they lay the same spelling of an item over a document at the same offset.
 _MATCH = ("doc_id", "item_id", "item", "item_tokens", "shift")
+_HIT = (*_MATCH, "at", "values", "slots")
 
 
 def find_benchmark_matches(
@@ -48,13 +54,16 @@ def find_benchmark_matches(
     Case, punctuation and white space don't matter. A name is a run of capitalised words. Null and
     empty texts match nothing. Repeated benchmark rows count once, and an item without id is matched
     like any other. Documents without an id are left out, and rows that share an id count once.
+    An item that is a lone word, or fewer than ``min_plain_words`` figures, occurs anywhere by chance,
+    and so matches only a document that holds nothing else.
 
     Args:
         docs: ``doc_id`` and ``text``; other columns are ignored.
         benchmark: ``item_id`` and ``text``. It is broadcast only if it measures small.
         window: The tokens per joined window. A shorter item is one window.
         min_tokens: How many of an item's tokens a match must cover, unless it covers them all.
-        min_plain_words: A window with fewer words besides placeholders says too little to be joined.
+        min_plain_words: The words besides numbers and units that a match must share with its item.
+            With fewer, the wording says too little, and only unchanged tokens count for its length.
         min_consistency: Of the matched slots that repeat a value of the item, the share that must
             repeat the document's value too.
 
@@ -62,13 +71,11 @@ def find_benchmark_matches(
         ``doc_id``, ``item_id``, ``start`` (in the document's tokens), ``n_tokens``, ``coverage`` of
         the item, ``n_changed`` slots, ``consistency``, and ``is_leak`` if it passes both tests.
     """
-    templates = lookup_table(_benchmark_windows(benchmark, window, min_plain_words))
-    widths = [row.width for row in templates.select("width").distinct().collect()] or [window]
-    tokenized = identified(texts(docs)).select("doc_id", _tokenize(F.col("text")))
-    hits = _windows(tokenized, widths, "doc_id").join(templates.withColumnRenamed("at", "item_at"), "key")
-    long_enough = F.col("n_tokens") >= F.least(F.lit(min_tokens), "item_tokens")
+    tokens = _aligned_tokens(_hits(identified(texts(docs)), benchmark, window, min_plain_words))
+    doubtful = F.when(F.col("n_words") < min_plain_words, F.col("n_changed")).otherwise(0)
+    long_enough = F.col("n_tokens") - doubtful >= F.least(F.lit(min_tokens), "item_tokens")
     leak = long_enough & (F.col("consistency") >= min_consistency)
-    return _matches(_aligned_tokens(hits)).withColumn("is_leak", leak).drop("item", "item_tokens", "shift")
+    return _matches(tokens).withColumn("is_leak", leak).drop("item", "item_tokens", "shift", "n_words")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -94,10 +101,38 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float)
     )
 
 
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int, min_plain_words: int) -> DataFrame:
+    """Each window of an item that fits a document ``at`` a place, with the document's ``values``."""
+    templates = lookup_table(_benchmark_windows(benchmark, window, min_plain_words))
+    shapes = templates.select("width", "bare").distinct().collect()
+    widths = sorted({shape.width for shape in shapes}) or [window]
+    bare_widths = {shape.width for shape in shapes if shape.bare}
+    keys = [_key(width) if width in bare_widths else _template_key(width) for width in widths]
+    tokenized = docs.select("doc_id", _tokenize(F.col("text"))).withColumn("doc_tokens", F.size("template"))
+    hits = _windows(tokenized, keys, window, "doc_id", "doc_tokens").join(templates, "key")
+    hits = hits.where("NOT trivial OR doc_tokens = item_tokens")
+    hits = hits.withColumn("shift", F.col("at") - F.col("item_at")).select(*_HIT)
+    if not bare_widths:
+        return hits
+    hits = stored(hits, "hits")
+    return hits.union(_bare_hits(docs, hits, templates.where("bare"), window))
+
+
+def _bare_hits(docs: DataFrame, hits: DataFrame, bare: DataFrame, window: int) -> DataFrame:
+    """The bare windows whose templates fit at the offset of another hit of their item."""
+    bare = bare.select("item", "item_at", "template_key", "slots").distinct()
+    places = hits.where(F.col("item_tokens") > window).select(*_MATCH).distinct().join(bare, "item")
+    places = lookup_table(places.withColumn("at", F.col("item_at") + F.col("shift")).where("at >= 0"))
+    hit_docs = docs.join(lookup_table(places.select("doc_id").distinct()), "doc_id", "semi")
+    laid = hit_docs.select("doc_id", _tokenize(F.col("text"))).join(places, "doc_id")
+    fitting = laid.where(_template_key(window) == F.col("template_key"))
+    return fitting.withColumn("values", F.slice("tokens", F.col("at") + 1, window)).select(*_HIT)
+
+
 def _aligned_tokens(hits: DataFrame) -> DataFrame:
     """Each token that a match covers, once. A slot has the item's ``wanted`` and the ``found`` value."""
     # All later groupings lie within a match, so they share this one shuffle.
-    aligned = hits.withColumn("shift", F.col("at") - F.col("item_at")).repartition(*_MATCH)
+    aligned = hits.repartition(*_MATCH)
     tokens = aligned.select(*_MATCH, "at", "values", F.posexplode("slots").alias("step", "wanted"))
     wanted, value = F.col("wanted"), F.lower(F.get("values", "step"))
     # A name may have run together with a capitalised word beside it.
@@ -117,9 +152,13 @@ def _matches(tokens: DataFrame) -> DataFrame:
         F.when(is_slot, F.max(uses) - 1).alias("agreeing"),
         F.sum(F.when(F.col("wanted") != F.col("found"), uses)).alias("changed"),
     )
+    wanted, unchanged = F.col("wanted"), uses - F.zeroifnull("changed")
+    is_name = (wanted >= "A") & ~wanted.isin(*UNITS)
+    words = F.when(~is_slot, 1).when(is_name, F.size(F.split(wanted, " "))).otherwise(0)
     return values.groupBy(*_MATCH).agg(
         F.min("at").cast("long").alias("start"),
         F.sum(uses).alias("n_tokens"),
+        F.sum(unchanged * words).alias("n_words"),
         (F.sum(uses) / F.col("item_tokens")).alias("coverage"),
         F.zeroifnull(F.sum("changed")).alias("n_changed"),
         F.coalesce(F.try_divide(F.sum("agreeing"), F.sum("repeats")), F.lit(1.0)).alias("consistency"),
@@ -133,17 +172,30 @@ def _benchmark_windows(benchmark: DataFrame, window: int, min_plain_words: int)
     """
     spellings = F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text")
     items = benchmark.select("item_id", spellings).select("item_id", _tokenize(F.col("text")))
-    items = items.withColumns({"item": F.xxhash64("template"), "item_tokens": F.size("template")})
-    items = items.groupBy("item_id", "item", "item_tokens", "template").agg(F.min("tokens").alias("tokens"))
-    items = items.withColumn("width", F.least("item_tokens", F.lit(window)))
-    windows = _windows(items, [window], "item_id", "item", "item_tokens", "width", "template")
+    items = items.withColumn("tokens", F.transform("tokens", F.lower)).distinct()
+    figures = F.forall("template", lambda word: word.isin(NUMBER, UNIT))
+    lone_word = ~F.array_join("tokens", " ").contains(" ")
+    facts = {
+        "item": F.xxhash64("template", "tokens"),
+        "item_tokens": F.size("template"),
+        "width": F.least(F.size("template"), F.lit(window)),
+        "trivial": lone_word | (figures & (F.size("template") < min_plain_words)),
+    }
+    places = items.withColumns(facts).select("*", F.posexplode("template").alias("at", "token"))
 
     def slot(word: Column, value: Column) -> Column:
-        return F.when(word.isin(NUMBER, NAME, UNIT), F.lower(value))
-
-    slots = F.zip_with(F.slice("template", F.col("at") + 1, window), "values", slot)
-    whole = windows.where("at + width <= item_tokens").withColumn("slots", slots).drop("template", "values")
-    return whole.where(F.col("width") - F.size(F.array_compact("slots")) >= min_plain_words)
+        return F.when(word.isin(NUMBER, NAME, UNIT), value)
+
+    slots = F.zip_with(*(F.slice(name, F.col("at") + 1, window) for name in ("template", "tokens")), slot)
+    return places.where("at + width <= item_tokens").select(
+        "item_id",
+        *facts,
+        F.col("at").alias("item_at"),
+        _key(window).alias("key"),
+        _template_key(window).alias("template_key"),
+        _is_bare(window).alias("bare"),
+        slots.alias("slots"),
+    )
 
 
 def _tokenize(text: Column) -> Column:
@@ -162,13 +214,31 @@ def _canonical(token: Column, lowered: Column) -> Column:
     return placeholder.otherwise(lowered)
 
 
-def _windows(tokenized: DataFrame, widths: Sequence[int], *carried: str) -> DataFrame:
-    """One row per place ``at`` and width: the window's hash ``key`` and the ``values`` from there on.
+def _windows(tokenized: DataFrame, keys: Sequence[Column], window: int, *carried: str) -> DataFrame:
+    """One row per place ``at`` and ``key``, with the ``values`` from there on.
 
     No lambda is used, so Spark compiles this into one loop with the join and copies no array.
     """
-    at = F.col("at")
     places = tokenized.select("*", F.posexplode("template").alias("at", "token"))
-    keys = (F.xxhash64(*(F.get("template", at + step) for step in range(width))) for width in widths)
-    keyed = places.withColumn("key", F.stack(F.lit(len(widths)), *keys))
-    return keyed.select(*carried, "at", "key", F.slice("tokens", at + 1, max(widths)).alias("values"))
+    keyed = places.withColumn("key", F.stack(F.lit(len(keys)), *keys))
+    return keyed.select(*carried, "at", "key", F.slice("tokens", F.col("at") + 1, window).alias("values"))
+
+
+def _key(width: int) -> Column:
+    """The hash by which the window ``at`` a place is joined: of its values if it is bare."""
+    # Of a name only the inner word counts, as it may have run together with one outside the window.
+    tokens = enumerate(_steps("tokens", width))
+    values = (F.lower(F.substring_index(token, " ", 1 if step else -1)) for step, token in tokens)
+    return F.when(_is_bare(width), F.xxhash64(_template_key(width), *values)).otherwise(_template_key(width))
+
+
+def _template_key(width: int) -> Column:
+    return F.xxhash64(*_steps("template", width))
+
+
+def _is_bare(width: int) -> Column:
+    return reduce(and_, (word.isNull() | word.isin(NUMBER, NAME, UNIT) for word in _steps("template", width)))
+
+
+def _steps(array: str, width: int) -> list[Column]:
+    return [F.get(array, F.col("at") + step) for step in range(width)]

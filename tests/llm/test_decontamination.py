@@ -51,6 +51,31 @@ def test_the_same_wording_with_unrelated_slots_is_no_leak(spark):
     assert found == [(1, 1, 0, 1.0, True), (2, 0, 3, 0.25, False)]
 
 
+def test_items_full_of_values_are_found_as_written_and_with_other_values(spark):
+    changed = {
+        "Tom ran 5 km in 30 minutes and Anna ran 8 km in 45 minutes. Who was faster?": (
+            "Raj ran 2 miles in 11 hours and Mia ran 9 miles in 50 hours. Who was faster?"
+        ),
+        "A train travels 120 km in 2 hours and 180 km in 3 hours. Find its speed.": (
+            "A train travels 75 miles in 4 days and 90 miles in 6 days. Find its speed."
+        ),
+        "Find the median of 12, 15, 7, 9, 22, 31, 4, 18, 27, 40.": (
+            "Find the median of 1, 2, 3, 5, 8, 13, 21, 34, 55, 89."
+        ),
+    }
+    items = [*changed, "Who wrote Pride and Prejudice?", "Who wrote Hamlet?", "Compute 17 * 23 - 5"]
+    items += ["2 3 5 7 11 13 17 19 23 29 31 37 41 43"]
+    unrelated = ["Who wrote Romeo and Juliet?", "Room 4 5 6", "part of " + " ".join(map(str, range(40)))]
+    passages = [*items, *changed.values(), *unrelated]
+    texts = [f"{prose(n, 9)} Intro {passage} Outro" for n, passage in enumerate(passages)] + ["12 + 7"]
+    benchmark = frame(spark, list(enumerate([*items, "12 + 7", "part"])), ITEM)
+    flagged = flag_contamination(documents(spark, enumerate(texts)), benchmark).where("contaminated")
+    expected = {n: ([n], 1.0, False) for n in range(len(items))}
+    expected |= {len(items) + n: ([n], 1.0, True) for n in range(len(changed))}
+    expected[len(passages)] = ([len(items)], 1.0, False)
+    assert keyed(flagged, "doc_id", "item_ids", "coverage", "reparameterised") == expected
+
+
 @pytest.mark.parametrize("rows, items", [([], ITEMS), ([(1, ORIGINAL)], [])])
 def test_empty_tables(spark, rows, items):
     flagged = flag_contamination(documents(spark, rows), frame(spark, items, ITEM))
