@@ -5,13 +5,16 @@ import random
 import statistics
 from datetime import date, timedelta
 from itertools import cycle
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from sidewatch.models import imputation, triage
+from sidewatch.models import imputation, linkage, triage
 from sidewatch.models.empirical_bayes import fit_prior, shrunken_ratios
 from sidewatch.models.forecast import forecast_reports
 from sidewatch.models.linkage import likely_duplicates
+from sidewatch.operators.combine import join_on
 from sidewatch.plans.registry import QUERIES
 from sidewatch.schema import CATALOG_SCHEMA, FEED_SCHEMA, REPORT_COLUMNS
 from sidewatch.sources import tables
@@ -166,3 +169,36 @@ def test_planted_duplicates_are_found_and_graded_at_any_size(spark, size):
     assert typical("", "probability") > 0.9 and statistics.median(coincidences) < 0.1
     weights = [row.match_weight for row in found.values()]
     assert all(row.rank == 1 + sum(map(row.match_weight.__lt__, weights)) for row in matches)
+
+
+def test_each_id_gets_the_partner_that_scoring_all_pairs_gives(spark, monkeypatch):
+    rng = random.Random(11)
+    choices = {
+        "drug_name": ["alphamycin"] * 4 + ["alphamicin", "alfamycin", "betazol", "betazole", None],
+        "adverse_event": ["headache"] * 3 + ["headake", "nausea", "nausia", "dizziness", None],
+        "report_date": [str(date(2024, 1, 1) + timedelta(day)) for day in (0, 1, 7, 8, 15, 40, 90)] + [None],
+        "age_group": ["Minor", "Infant", "Elderly", None],
+        "country": ["Norland", "Sudland", "Ostland", None],
+    }
+
+    def drawn(names):
+        return {name: rng.choice(choices[name]) for name in names}
+
+    cases = [report(report_id=f"A{number:03}", **drawn(choices)) for number in range(500)]
+    reports = frame(spark, cases + [case | drawn([name]) for case, name in zip(cases[::5], cycle(choices))])
+    monkeypatch.setattr(linkage, "_match_weight", learned := Mock(wraps=linkage._match_weight))
+    found = keyed(likely_duplicates(reports), "report_id", "match_weight", "duplicate_of")
+
+    records = linkage._comparable(reports).distinct()
+    shares = linkage._signatures(records, records.count()).drop("report_id")
+    pairs = join_on(records, shares, list(choices)).crossJoin(records.select(F.struct("*").alias("other")))
+    pairs = pairs.where("report_id > other.report_id").withColumns(linkage._outcomes())
+    identical = F.expr(" AND ".join(f"{name} <=> other.{name}" for name in choices))
+    scores = (identical, linkage._differences(), learned(*learned.call_args.args))
+    scored = pairs.select("report_id", "other.report_id", *scores)
+    candidates = []
+    for own, other, is_copy, differences, weight in scored.collect():
+        unequal = {name for name in choices if name in differences}
+        if is_copy or len(unequal - {"report_date"}) <= 1 or unequal == {"age_group", "country"}:
+            candidates.append((bool(unequal), -weight, other, own))
+    assert found == {own: (-negated, other) for _, negated, other, own in sorted(candidates, reverse=True)}
