@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidewatch.llm.corpus import identified, texts, whole_text
@@ -37,7 +37,8 @@ _CAPITALISED = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(_OPENERS)})(?!{_LETTER})){
 _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED})*+|{_LETTER}++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
 
 # Hits form one match if they lay the same spelling of an item over a document at the same offset.
-_MATCH = ("doc_id", "item_id", "item", "item_tokens", "shift")
+_PAIR = ("doc_id", "item_id", "item", "item_tokens")
+_MATCH = (*_PAIR, "shift")
 _HIT = (*_MATCH, "at", "values", "slots")
 
 
@@ -48,6 +49,7 @@ def find_benchmark_matches(
     min_tokens: int = 13,
     min_plain_words: int = 4,
     min_consistency: float = 0.75,
+    max_drift: int = 8,
 ) -> DataFrame:
     """Every place where a document has the wording of a benchmark item.
 
@@ -66,16 +68,20 @@ def find_benchmark_matches(
             With fewer, the wording says too little, and only unchanged tokens count for its length.
         min_consistency: Of the matched slots that repeat a value of the item, the share that must
             repeat the document's value too.
+        max_drift: Matches of an item whose offsets lie this many tokens apart at most, as after words
+            were inserted or dropped, are also listed together as one further match.
 
     Returns:
         ``doc_id``, ``item_id``, ``start`` (in the document's tokens), ``n_tokens``, ``coverage`` of
         the item, ``n_changed`` slots, ``consistency``, and ``is_leak`` if it passes both tests.
     """
-    tokens = _aligned_tokens(_hits(identified(texts(docs)), benchmark, window, min_plain_words))
+    hits = _hits(identified(texts(docs)), benchmark, window, min_plain_words)
+    tokens = stored(_aligned_tokens(hits), "matched-tokens")
+    matches = _matches(tokens.repartition(*_PAIR)).union(_matches(_across_offsets(tokens, max_drift)))
     doubtful = F.when(F.col("n_words") < min_plain_words, F.col("n_changed")).otherwise(0)
     long_enough = F.col("n_tokens") - doubtful >= F.least(F.lit(min_tokens), "item_tokens")
     leak = long_enough & (F.col("consistency") >= min_consistency)
-    return _matches(tokens).withColumn("is_leak", leak).drop("item", "item_tokens", "shift", "n_words")
+    return matches.withColumn("is_leak", leak).drop("item", "item_tokens", "shift", "n_words")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -131,7 +137,7 @@ def _bare_hits(docs: DataFrame, hits: DataFrame, bare: DataFrame, window: int) -
 
 def _aligned_tokens(hits: DataFrame) -> DataFrame:
     """Each token that a match covers, once. A slot has the item's ``wanted`` and the ``found`` value."""
-    # All later groupings lie within a match, so they share this one shuffle.
+    # Shuffled as windows, which are fewer than their tokens.
     aligned = hits.repartition(*_MATCH)
     tokens = aligned.select(*_MATCH, "at", "values", F.posexplode("slots").alias("step", "wanted"))
     wanted, value = F.col("wanted"), F.lower(F.get("values", "step"))
@@ -141,6 +147,22 @@ def _aligned_tokens(hits: DataFrame) -> DataFrame:
     return tokens.select(*_MATCH, (F.col("at") + F.col("step")).alias("at"), wanted, found).distinct()
 
 
+def _across_offsets(tokens: DataFrame, max_drift: int) -> DataFrame:
+    """The tokens of matches at nearby offsets that add to each other, under their lowest ``shift``."""
+    shift, by_shift = F.col("shift"), Window.partitionBy(*_PAIR).orderBy("shift")
+    opens = F.coalesce(shift - F.lag(shift).over(by_shift) > max_drift, F.lit(True))
+    unchanged = F.count_if(F.col("wanted").eqNullSafe(F.col("found"))).over(Window.partitionBy(*_MATCH))
+    chained = tokens.withColumn("opening", F.when(opens, shift)).withColumn("unchanged", unchanged)
+    chained = chained.withColumn("chain", F.max("opening").over(by_shift))
+    # Repetitive wording fits at several offsets, but each token of either side counts once.
+    for place in (F.col("at") - shift, F.col("at")):
+        best_first = Window.partitionBy(*_PAIR, "chain", place).orderBy(F.desc("unchanged"), shift)
+        chained = chained.withColumn("choice", F.row_number().over(best_first)).where("choice = 1")
+    chain = Window.partitionBy(*_PAIR, "chain")
+    pieced = chained.withColumn("pieced", F.min(shift).over(chain) < F.max(shift).over(chain))
+    return pieced.where("pieced").withColumn("shift", F.col("chain")).select(*tokens.columns)
+
+
 def _matches(tokens: DataFrame) -> DataFrame:
     """Sum up each match. Slots with one value in the item agree if they have its commonest filler."""
     start, uses, is_slot = F.min("at").alias("at"), F.col("uses"), F.col("wanted").isNotNull()

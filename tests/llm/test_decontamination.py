@@ -5,7 +5,7 @@ import pytest
 from sidewatch.llm import queries
 from sidewatch.llm.decontamination import find_benchmark_matches, flag_contamination
 from tests.builders import frame, keyed, read_table, rows_of
-from tests.llm.corpora import by_id, documents, odd_rows, prose, with_clashes
+from tests.llm.corpora import by_id, documents, odd_rows, prose, with_clashes, words
 
 ITEM = "item_id long, text string"
 QUESTION = (
@@ -76,6 +76,20 @@ def test_items_full_of_values_are_found_as_written_and_with_other_values(spark):
     assert keyed(flagged, "doc_id", "item_ids", "coverage", "reparameterised") == expected
 
 
+def test_the_halves_of_an_edited_copy_add_up_but_repeated_and_distant_ones_do_not(spark):
+    item, refrain = words("edited", 20), ["again"] * 20
+    passages = [
+        [*item[:10], "extra", *item[10:]],
+        item[:10] + item[11:],
+        item[:8] * 2,
+        item[:10] + words("between", 60) + item[10:],
+        refrain[:9],
+    ]
+    docs = documents(spark, enumerate(map(" ".join, passages)))
+    flagged = flag_contamination(docs, frame(spark, [(1, " ".join(item)), (2, " ".join(refrain))], ITEM))
+    assert keyed(flagged.where("contaminated"), "doc_id", "coverage") == {0: 1.0, 1: 0.95}
+
+
 @pytest.mark.parametrize("rows, items", [([], ITEMS), ([(1, ORIGINAL)], [])])
 def test_empty_tables(spark, rows, items):
     flagged = flag_contamination(documents(spark, rows), frame(spark, items, ITEM))
