@@ -6,7 +6,8 @@ Trusted patterns vouch for other values, which vouch for further patterns, until
 (Agichtein and Gravano, 2000). So "call me on" leads to phone numbers that no format describes.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from sidewatch.llm.corpus import identified, texts
 from sidewatch.llm.expressions import bind, look_up, total
 from sidewatch.operators.combine import join_on
-from sidewatch.storage.scratch import Scratch, stored
+from sidewatch.storage.scratch import Scratch, lookup_table, stored
 
 _CONTEXT_CHARS = 48
 
@@ -29,8 +30,9 @@ class Format(NamedTuple):
 
     kind: str | None
     hint: str
-    pattern: str
+    pattern: str | Column
     is_valid: Callable[[Column], Column]
+    matches_words: bool = False
 
 
 def _digits(value: Column) -> Column:
@@ -75,6 +77,11 @@ _CANDIDATE = Format(
     lambda value: F.length(value) >= 6,
 )
 
+# Any token, in any script and of any length, and what may stand between the words of a pattern.
+_LETTER = r"[\p{L}\p{M}0-9_]"
+_WORD = rf"{_LETTER}++(?:(?:{_JOINER}|(?<=[0-9]) (?=[0-9])){_LETTER}++)*+"
+_FILLER = rf"[^\p{{L}}0-9_:=#]{{0,{_CONTEXT_CHARS}}}"
+
 
 def find_personal_data(
     docs: DataFrame,
@@ -89,6 +96,10 @@ def find_personal_data(
     count once. A value counts once for a pattern however often it is repeated. Where two kinds are
     equally likely, the later in the alphabet is given.
 
+    Seeds are found wherever they stand, and any token is found in the slot of a seed pattern. Elsewhere,
+    learned patterns included, a value needs a digit and six characters: otherwise "the secret: it"
+    would mark every "it", and "call me on Monday" would be a phone number.
+
     Args:
         docs: ``doc_id`` and ``text``; other columns are ignored.
         seeds: Further known entities as ``kind`` and ``value``, such as a few patient numbers.
@@ -102,7 +113,7 @@ def find_personal_data(
         span overlaps no other.
     """
     with Scratch(docs.sparkSession, "personal-data") as scratch:
-        mentions = scratch.store(_mentions(identified(texts(docs))))
+        mentions = scratch.store(_mentions(identified(texts(docs)), seeds, seed_patterns))
         formatted, candidates = (mentions.where(f"kind IS {test}") for test in ("NOT NULL", "NULL"))
         graph = scratch.store(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
         cued = graph.select(look_up(seed_patterns, F.col("pattern")), "value")
@@ -116,7 +127,7 @@ def find_personal_data(
             "doc_id", "best.kind", "start", "end", "best.confidence", F.lit(False).alias("by_format")
         )
         certain = formatted.select("doc_id", "kind", "start", "end", F.lit(1.0), F.lit(True))
-        return stored(discovered.union(certain), "spans")
+        return stored(_disjoint(discovered).union(certain), "spans")
 
 
 def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -164,13 +175,57 @@ def _bootstrap(
     return trusted
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _disjoint(spans: DataFrame) -> DataFrame:
+    """Each span without what an earlier or longer one covers."""
+    before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"))
+    covered_until = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn("start", F.greatest("start", covered_until)).where(F.col("start") < F.col("end"))
+
+
+def _identifiers(value: Column) -> Column:
+    return F.filter(F.regexp_extract_all(value, F.lit(_CANDIDATE.pattern), 0), _CANDIDATE.is_valid)
+
+
+def _slot_format(patterns: Iterable[str]) -> Format:
+    """The tokens that fill a slot of the patterns and are no candidates by their shape."""
+    hints, slots = [], []
+    for pattern in patterns:
+        left, right = ([*map(re.escape, side.split())] for side in pattern.partition("*")[::2])
+        before, after = "".join(word + _FILLER for word in left), "".join(_FILLER + word for word in right)
+        hints.append(_FILLER.join(left or right))
+        slots.append(f"(?<={before})(?={_WORD}{after})")
+    hint, slot = (f"(?iu:{'|'.join(choices) or '(?!)'})" for choices in (hints, slots))
+    return Format(None, hint, f"(?<!{_LETTER})(?={_LETTER}){slot}{_WORD}", _is_plain, matches_words=True)
+
+
+def _is_plain(value: Column) -> Column:
+    return F.size(_identifiers(value)) == 0
+
+
+def _seed_matches(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The seeds that are no candidates by their shape, sought in the texts that have their first word."""
+    value, text, word = F.col("value"), F.col("text"), F.lit(f"{_LETTER}++")
+    plain = seeds.select("kind", value.cast("string")).dropna()
+    plain = plain.where(~F.array_contains(_identifiers(value), value))
+    sought = lookup_table(plain.select(value, F.regexp_substr(value, word).alias("word")).distinct())
+    worded = docs.withColumn("word", F.explode(F.array_distinct(F.regexp_extract_all(text, word, 0))))
+    places = lookup_table(worded.join(sought, "word").select("doc_id", value))
+    quoted = F.regexp_replace(value, r"\p{Punct}", r"\\$0")
+    pattern = F.concat(F.lit(f"(?<!{_LETTER})"), quoted, F.lit(f"(?!{_LETTER})"))
+    found = _matches(text, Format(None, "", pattern, lambda value: F.lit(True), matches_words=True))
+    return docs.join(places, "doc_id").where(text.contains(value)).select("doc_id", F.inline(found))
+
+
+def _mentions(docs: DataFrame, seeds: DataFrame | None, seed_patterns: Iterable[str]) -> DataFrame:
     """Entities in a known format, and without a ``kind`` the candidates that overlap none of them."""
     text = F.col("text")
-    found = F.concat(*(_matches(text, form) for form in (*FORMATS, _CANDIDATE)))
-    matches = docs.where(text.rlike("[0-9@]")).select("doc_id", F.inline(found))
+    in_slot = _slot_format(seed_patterns)
+    found = F.concat(*(_matches(text, form) for form in (*FORMATS, _CANDIDATE, in_slot)))
+    matches = docs.where(text.rlike("[0-9@]") | text.rlike(in_slot.hint)).select("doc_id", F.inline(found))
+    if seeds is not None:
+        matches = matches.union(_seed_matches(docs, seeds))
     in_document = Window.partitionBy("doc_id")
-    end = F.sum("advance").over(Window.partitionBy("doc_id", "kind").orderBy("number"))
+    end = F.sum("advance").over(Window.partitionBy("doc_id", "search").orderBy("number"))
     placed = matches.repartition("doc_id").withColumn("end", end).where("is_valid")
     placed = placed.withColumn("start", F.col("end") - F.length("value"))
 
@@ -185,20 +240,29 @@ def _mentions(docs: DataFrame) -> DataFrame:
 def _matches(text: Column, form: Format) -> Column:
     """Splitting at the pattern gives what lies between the matches, and so their places and contexts."""
 
-    def describe(gaps: Column) -> Column:
+    def describe(pieces: Column) -> Column:
+        gaps, values = pieces[0], pieces[1]
+
         def match(value: Column, number: Column) -> Column:
+            before, after = gaps[number], gaps[number + 1]
+            if form.matches_words:
+                # A match can be a word of its neighbour's pattern, as in "secret: password: *".
+                before = F.concat_ws("", F.get(gaps, number - 1), F.get(values, number - 1), before)
+                after = F.concat_ws("", after, F.get(values, number + 1), F.get(gaps, number + 2))
             return F.struct(
                 F.lit(form.kind).cast("string").alias("kind"),
+                F.xxhash64(F.lit(form.pattern)).alias("search"),
                 number.alias("number"),
                 value.alias("value"),
                 form.is_valid(value).alias("is_valid"),
                 (F.length(gaps[number]) + F.length(value)).alias("advance"),
-                _patterns(gaps[number], gaps[number + 1]).alias("patterns"),
+                _patterns(before, after).alias("patterns"),
             )
 
-        return F.transform(F.regexp_extract_all(text, F.lit(form.pattern), 0), match)
+        return F.transform(values, match)
 
-    found = bind(F.split(text, form.pattern), describe)
+    pattern = F.lit(form.pattern)
+    found = bind(F.array(F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)), describe)
     return F.when(text.rlike(form.hint), found).otherwise(F.array())
 
 

@@ -79,6 +79,19 @@ def test_assigned_credentials_lead_to_those_in_another_context(spark):
     assert discovered(spark, [*texts, "a token of 2025-01-01"]) == {("secret", key) for key in keys}
 
 
+def test_seeds_and_assigned_values_need_no_digit_and_no_length(spark):
+    # These credentials, names and handles are made up for the test.
+    texts = ['password = "correcthorsebattery"', "🌿 API_KEY: x7", "secret:\n  token: größe", "Token: it"]
+    texts += ["ask @night_owl or Jo Doe (Jo)", "it is a token of thanks to Joan", "password: a@b.example"]
+    known = [("handle", "@night_owl"), ("name", "Jo Doe"), ("name", "Jo")]
+    docs = documents(spark, enumerate(texts))
+    spans = find_personal_data(docs, seeds=frame(spark, known, "kind string, value string"))
+    found = [(n, kind, texts[n][a:b]) for n, kind, a, b in rows_of(spans, "doc_id", "kind", "start", "end")]
+    secrets = [(0, "correcthorsebattery"), (1, "x7"), (2, "token"), (2, "größe"), (3, "it")]
+    expected = [(n, "secret", value) for n, value in secrets] + [(4, *seed) for seed in known]
+    assert in_order(found) == in_order([*expected, (6, "email", "a@b.example")])
+
+
 def test_redaction_merges_overlapping_spans(spark):
     docs = documents(spark, [(1, "é a@192.0.2.7, 192.0.2.8 end"), (2, "nothing"), (3, None)])
     redacted = keyed(redact(docs, find_personal_data(docs)), "doc_id", "text")
