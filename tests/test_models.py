@@ -15,6 +15,7 @@ from sidewatch.models.empirical_bayes import fit_prior, shrunken_ratios
 from sidewatch.models.forecast import forecast_reports
 from sidewatch.models.linkage import likely_duplicates
 from sidewatch.operators.combine import join_on
+from sidewatch.operators.ranking import first_per_group
 from sidewatch.plans.registry import QUERIES
 from sidewatch.schema import CATALOG_SCHEMA, FEED_SCHEMA, REPORT_COLUMNS
 from sidewatch.sources import tables
@@ -202,3 +203,21 @@ def test_each_id_gets_the_partner_that_scoring_all_pairs_gives(spark, monkeypatc
         if is_copy or len(unequal - {"report_date"}) <= 1 or unequal == {"age_group", "country"}:
             candidates.append((bool(unequal), -weight, other, own))
     assert found == {own: (-negated, other) for _, negated, other, own in sorted(candidates, reverse=True)}
+
+
+def test_misspellings_do_not_multiply_the_candidates_of_a_common_drug(spark, monkeypatch):
+    days = [str(date(2024, 1, 1) + timedelta(day)) for day in range(300)]
+    misspelled = [
+        report(report_id=f"A{letter}", drug_name=f"alphamyci{letter}", report_date=day)
+        for letter, day in zip("abcdefghijklm", days[::20])
+    ]
+    usual = [report(report_id=f"B{day}", drug_name="alphamycin", report_date=day) for day in days]
+    ids, candidates = len(misspelled + usual), []
+
+    def counting(rows, *choice):
+        candidates.append(rows.count())
+        return first_per_group(rows, *choice)
+
+    monkeypatch.setattr(linkage, "first_per_group", counting)
+    assert likely_duplicates(frame(spark, misspelled + usual)).count() == ids - 1
+    assert candidates[0] < 6 * ids
