@@ -20,12 +20,19 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# About 30 MB of ordinary reports.
+ROWS_PER_FILE = 200_000
+
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-def write_archive(reports: DataFrame, path: str) -> None:
-    """Export reports to a new folder of CSV files, each with a header."""
-    reports.write.options(header=True, **CSV_DIALECT).csv(path)
+def write_archive(reports: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Export reports to a new folder of CSV files, each with a header.
+
+    A file whose values may hold line breaks is read in one task, so a larger archive gets more
+    files rather than longer ones.
+    """
+    reports.write.options(header=True, maxRecordsPerFile=rows_per_file, **CSV_DIALECT).csv(path)
 
 
 def read_archive(

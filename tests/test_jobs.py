@@ -217,6 +217,17 @@ def test_an_export_wipes_deliveries_and_corrections(spark, tmp_path):
         assert rows_of(store.tables()) == rows_of(compute_indicators(archive), *shown_columns(BATCH))
 
 
+def test_a_large_archive_is_exported_from_files_of_bounded_length(spark, tmp_path):
+    archive = spark.range(300_000, numPartitions=1).selectExpr(
+        *(f"{value!r} AS {name}" for name, value in report().items())
+    )
+    write_archive(archive, str(tmp_path / "csv"))
+    lengths = [file.read_bytes().count(b"\n") - 1 for file in (tmp_path / "csv").glob("*.csv")]
+    assert sorted(lengths) == [100_000, 200_000]
+    store = export_archive(spark, str(tmp_path / "csv"), str(tmp_path / "store"))
+    assert keyed(store.table(DRUG_RISK), "drug_name", "total_reports") == {"alpha": 300_000}
+
+
 def test_published_json_is_in_served_order(spark, tmp_path):
     store = IndicatorStore(spark, str(tmp_path / "store"))
     rows = [report(drug_name=f"d{n}", report_date=f"{2000 + n}", seriousness_score=n) for n in range(14)]
