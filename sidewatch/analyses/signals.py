@@ -25,7 +25,7 @@ from sidewatch.operators.indicators import HOSPITAL_PAIRS
 from sidewatch.operators.normalize import complete_rows, hospital_reports, with_month
 from sidewatch.operators.serving import REPORT_PAIRS, served_list
 from sidewatch.schema import PAIR, REPORT_COLUMNS
-from sidewatch.storage.scratch import lookup_table, materialize
+from sidewatch.storage.scratch import materialize
 
 
 def disproportionality(reports: DataFrame) -> DataFrame:
@@ -51,6 +51,7 @@ def stratified_odds(reports: DataFrame, strata: Sequence[str] = ("age_group", "c
 
     A stratum adds to the divisor wherever both the drug and the event occur, together or not. So
     each pair with at least three reports visits the strata of its drug, and keeps those of its event.
+    The visits far outnumber the counts, so they are added up in the task that makes them.
     """
     stratum = F.xxhash64(F.to_json(F.array(*strata))).alias("stratum")
     cells = materialize(pair_counts(reports, *strata).select(*PAIR, stratum, "pair_reports"))
@@ -65,9 +66,12 @@ def stratified_odds(reports: DataFrame, strata: Sequence[str] = ("age_group", "c
         ["stratum"],
     )
     event_strata = margin(cells, ["adverse_event", "stratum"], "event_reports")
-    visits = salted_join(materialize(crude), drug_strata, "drug_name", "adverse_event")
-    visits = visits.join(lookup_table(event_strata), ["adverse_event", "stratum"])
-    visits = visits.join(cells, [*PAIR, "stratum"], "left").fillna({"pair_reports": 0})
+    counts = [
+        (materialize(event_strata), ["adverse_event", "stratum"], "inner"),
+        (cells, [*PAIR, "stratum"], "left"),
+    ]
+    visits = salted_join(materialize(crude), materialize(drug_strata), *PAIR, counts)
+    visits = visits.fillna({"pair_reports": 0})
 
     table, size = two_by_two(), F.col("all_reports")
     adjusted = F.try_divide(F.sum(table.concordant() / size), F.sum(table.discordant() / size))

@@ -114,6 +114,12 @@ def test_the_fan_out_of_a_dominant_drug_is_shared_evenly(spark, configure):
     assert sum(sizes) == 3000 * 200 + 6000 * 2 and max(sizes) < 2 * sum(sizes) / 8
 
 
+def test_the_strata_of_a_pair_are_added_up_before_any_shuffle(spark, awkward_dir, explain, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    steps = explain(QUERIES["stratified_signals"](spark, awkward_dir)).partition("partial_sum")[2]
+    assert re.findall("Join|Exchange|Sort ", steps)[:4] == ["Join", "Join", "Join", "Exchange"]
+
+
 @pytest.mark.parametrize(
     "name, table",
     {
