@@ -41,6 +41,16 @@ def test_every_value_survives_the_archive(spark, tmp_path, schema):
     assert loaded.count() == len(rows) + 1
 
 
+def test_an_archive_written_by_one_task_is_inferred_and_read_by_many(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "10k"})
+    reports = frame(spark, [report(report_id=f"{number:04}", outcome="a\nb") for number in range(1000)])
+    write_archive(reports.coalesce(1), str(tmp_path / "export"), rows_per_file=100)
+    loaded = read_archive(spark, str(tmp_path / "export"))
+    assert loaded.dtypes == reports.dtypes and rows_of(loaded) == rows_of(reports)
+    tasks = Counter(task for (task,) in loaded.selectExpr("spark_partition_id()").collect())
+    assert max(tasks.values()) == 100
+
+
 def test_columns_bind_by_name_and_ids_stay_text(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text("dose,seriousness_score,report_date,report_id\r\n2.5,,2024-01-05,007\r\n")
