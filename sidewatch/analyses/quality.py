@@ -1,38 +1,45 @@
 """How dirty the reports are, and what the counting conventions make of that."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewatch.functions.dates import month_number, month_number_text
 from sidewatch.functions.grading import count_reports, in_hospital_any_case, is_severe
 from sidewatch.operators import quantiles
-from sidewatch.operators.combine import stack, union_all
+from sidewatch.operators.combine import shuffle_tasks, stack, union_all
 from sidewatch.operators.indicators import DRUG_RISK, HOSPITAL_PAIRS, MONTHS, SERIOUS_EVENTS, STACKED_KEY
 from sidewatch.operators.ranking import most_frequent
 from sidewatch.rules import BATCH, LIVE
 from sidewatch.schema import REPORT_COLUMNS
 
 HIGH_SCORE = 7
+PROFILED_ROWS_PER_TASK = 250_000
 
+_COUNTED_BYTES = 32 << 20
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+
+def column_profile(tables: Mapping[str, DataFrame], rows_per_task: int = PROFILED_ROWS_PER_TASK) -> DataFrame:
     """Nulls, padding, distinct values, length and the top value of each table's report columns.
 
-    Each table is scanned once, and everything follows from the count of each value.
+    Each table's values are read once, and everything follows from the count of each value. A column
+    can have as many values as rows, so the rows are counted first, to give larger tables more tasks.
     """
 
     def cells(rows: DataFrame) -> DataFrame:
         as_text = rows.select(*(F.col(name).cast("string") for name in REPORT_COLUMNS))
-        # A row of weight 0 keeps the columns of an empty table in the profile.
+        # Rows of weight 0 keep the columns of an empty table in the profile.
         placeholder = rows.sparkSession.range(1, numPartitions=1).toDF("weight")
-        weighted = union_all([as_text.withColumn("weight", F.lit(1)), placeholder])
-        return weighted.unpivot("weight", list(REPORT_COLUMNS), "column_name", "value")
+        placeholders = placeholder.withColumn("column_name", F.explode(F.lit(list(REPORT_COLUMNS))))
+        return union_all([_partial_value_counts(as_text), placeholders])
 
+    counted = stack({name: cells(rows) for name, rows in tables.items()}, "table_name")
+    tasks = max(shuffle_tasks(counted), sum(rows.count() for rows in tables.values()) // rows_per_task)
     value, count = F.col("value"), F.col("count")
     return (
-        stack({name: cells(rows) for name, rows in tables.items()}, "table_name")
+        counted.repartition(tasks, "table_name", "column_name", "value")
         .groupBy("table_name", "column_name", "value")
         .agg(F.sum("weight").alias("count"))
         .groupBy("table_name", "column_name")
@@ -48,6 +55,34 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _partial_value_counts(texts: DataFrame) -> DataFrame:
+    """Each column's values, with their count within a stretch of rows as ``weight``.
+
+    A partial aggregate would hold every id of its task's input. A stretch has a fixed size, and is
+    long enough to reduce a frequent value to a few rows.
+    """
+
+    def counts(stretch: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(stretch)
+        for name in table.column_names:
+            values, weights = table[name].value_counts().flatten()
+            names = pa.repeat(pa.scalar(name, values.type), len(values))
+            yield pa.record_batch({"column_name": names, "value": values, "weight": weights})
+
+    def count_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretch, size = [], 0
+        for batch in batches:
+            stretch.append(batch)
+            size += batch.nbytes
+            if size >= _COUNTED_BYTES:
+                yield from counts(stretch)
+                stretch, size = [], 0
+        if stretch:
+            yield from counts(stretch)
+
+    return texts.mapInArrow(count_stretches, "column_name string, value string, weight bigint")
+
+
 def severity_audit(reports: DataFrame) -> DataFrame:
     """Scores and outcomes behind each severity label, to find serious cases not counted as such."""
     histogram = reports.groupBy("severity", "seriousness_score").agg(
