@@ -62,15 +62,37 @@ def _read_alike(
 ) -> DataFrame:
     """Read files that have the same header."""
     options = {"header": True, "enforceSchema": False, "multiLine": multi_line, **CSV_DIALECT}
-    found = spark.read.options(inferSchema=schema is None, **options).csv(path).schema
+    infer_by_line = schema is None and not multi_line
+    found = spark.read.options(inferSchema=infer_by_line, **options).csv(path).schema
     as_text = StructType([StructField(name, StringType()) for name in found.names])
     rows = spark.read.options(**options).schema(as_text).csv(path)
+    if schema is None and multi_line:
+        found = _infer_types(rows)
     wanted = schema or sorted(map(_settle_type, found), key=_report_order)
     return rows.select(
         *(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name) for field in wanted)
     )
 
 
+def _infer_types(rows: DataFrame) -> StructType:
+    """Run Spark's CSV type inference over all rows of a scan, for the columns that needn't stay text.
+
+    Given multi-line files, the inference would pack them into tasks in its own way, whatever
+    ``spark.sql.files.maxPartitionBytes`` says. Given the scan's rows, it runs in the scan's tasks.
+    """
+    names = [name for name in rows.columns if name not in REPORT_TEXT_COLUMNS]
+    if not names:
+        return rows.schema
+    spark, values = rows.sparkSession, F.struct(*(f"`{name}`" for name in names))
+    # Unquoted, a value of only spaces would pass for a blank line.
+    lines = rows.select(F.to_csv(values, {"quoteAll": "true", **CSV_DIALECT}))
+    # PySpark's reader takes lines only as an RDD, which would send each of them through Python.
+    dataset = getattr(lines._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    typed = DataFrame(spark.read.options(inferSchema=True, **CSV_DIALECT)._jreader.csv(dataset), spark)
+    types = {name: field.dataType for name, field in zip(names, typed.schema)}
+    return StructType([StructField(name, types.get(name, StringType())) for name in rows.columns])
+
+
 def _settle_type(inferred: StructField) -> StructField:
     """Keep inference from reading the id ``007`` as 7, or a column of missing scores as text."""
     if inferred.name in REPORT_TEXT_COLUMNS:

@@ -51,6 +51,43 @@ def test_an_archive_written_by_one_task_is_inferred_and_read_by_many(spark, tmp_
     assert max(tasks.values()) == 100
 
 
+def test_inference_keeps_to_the_partition_size_of_the_session(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    for number in range(20):
+        (tmp_path / f"{number}.csv").write_text("outcome,seriousness_score\n" + '"a\nb",7\n' * 100)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "inference")
+    try:
+        loaded = read_archive(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("inference"))
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) == 20
+    assert rows_of(loaded) == [("a\nb", 7)] * 2000
+
+
+@pytest.mark.parametrize(
+    ("usual", "rare", "data_type"),
+    [
+        ("1", '""', "int"),
+        ("1", "3000000000", "bigint"),
+        ("1", "2.5", "double"),
+        ("1", '" "', "string"),
+        ("1", '"2,3"', "string"),
+        ("1", '"2\n3"', "string"),
+        ("1", '"""2"""', "string"),
+        ("", "", "string"),
+        ("", "true", "boolean"),
+        ("2024-01-05", "", "date"),
+    ],
+)
+def test_a_single_value_in_any_file_decides_a_type(spark, tmp_path, usual, rare, data_type):
+    (tmp_path / "a.csv").write_text("report_id,lab.result\n" + f"R1,{usual}\n" * 50)
+    (tmp_path / "b.csv").write_text(f"report_id,lab.result\nR2,{usual}\nR3,{rare}\n")
+    assert read_archive(spark, str(tmp_path)).dtypes == [("report_id", "string"), ("lab.result", data_type)]
+
+
 def test_columns_bind_by_name_and_ids_stay_text(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text("dose,seriousness_score,report_date,report_id\r\n2.5,,2024-01-05,007\r\n")
