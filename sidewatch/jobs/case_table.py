@@ -1,5 +1,7 @@
 """A table of current reports, in which a case's newest delivered version replaces all others."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,26 @@ from sidewatch.storage.scratch import cached
 from sidewatch.storage.store import Delivery, Store, Table
 
 
+def _versions_and_others(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The feed rows that compete for a case, and the rest: archive rows and rows without id."""
+    competes = F.col("report_id").isNotNull() & F.col("line_id").isNotNull()
+    return rows.where(competes), rows.where(~competes)
+
+
+def _drop_older_versions(rows: DataFrame) -> DataFrame:
+    """Keep each case's newest feed row, and all rows that don't compete."""
+    versions, others = _versions_and_others(rows)
+    return union_all([others, current_versions(versions)])
+
+
 def _keep_current(rows: DataFrame) -> DataFrame:
     """Keep each case's newest feed row, its archive rows if it has none, and rows without id."""
-    competes = F.col("report_id").isNotNull() & F.col("line_id").isNotNull()
-    winners = current_versions(rows.where(competes))
-    unreplaced = join_on(rows.where(~competes), winners.select("report_id"), ["report_id"], "anti")
-    return union_all([unreplaced, winners])
+    versions, others = _versions_and_others(rows)
+    # Taking these ids from the winners would make Spark rank all versions a second time.
+    delivered = versions.select("report_id").distinct().withColumn("replaced", F.lit(True))
+    # Spark would repeat an anti join, ids and all, for the stored rows and for the added ones.
+    unreplaced = join_on(others, delivered, ["report_id"], "left").where("replaced IS NULL")
+    return union_all([unreplaced.drop("replaced"), current_versions(versions)])
 
 
 # Rows keep their arrival, null if archived, so that deliveries can be applied in any order.
@@ -23,6 +39,7 @@ CURRENT_REPORTS = Table(
     "current_reports",
     f"{ddl(REPORT_SCHEMA)}, arrived_at timestamp, line_id bigint",
     merge=_keep_current,
+    partial_merge=_drop_older_versions,
 )
 
 
@@ -36,7 +53,11 @@ def load_archive(store: Store, reports: DataFrame) -> None:
     store.commit(store.snapshot(), replace={CURRENT_REPORTS: rows}, forget_deliveries=True)
 
 
-def upsert_delivery(store: Store, feed: DataFrame, delivery: Delivery) -> None:
-    """Upsert feed rows by report id. A delivery that was applied before changes nothing."""
-    with cached(feed.select(*REPORT_COLUMNS, *ARRIVAL_ORDER)) as rows:
+def upsert_delivery(store: Store, feed: DataFrame, delivery: Delivery, cache: bool = True) -> None:
+    """Upsert feed rows by report id. A delivery that was applied before changes nothing.
+
+    The rows are needed more than once. Turn ``cache`` off if they come from a cache already.
+    """
+    rows = feed.select(*REPORT_COLUMNS, *ARRIVAL_ORDER)
+    with cached(rows) if cache else nullcontext():
         store.add_once(delivery, {CURRENT_REPORTS: rows})

@@ -9,7 +9,7 @@ from sidewatch.operators import normalize
 from sidewatch.rules import BATCH, LIVE
 from sidewatch.schema import REPORT_COLUMNS
 from sidewatch.sources import tables
-from sidewatch.storage.scratch import cached
+from sidewatch.storage.scratch import cached, fill_cache
 from sidewatch.storage.store import Delivery, Store
 
 
@@ -75,8 +75,9 @@ def upsert_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     case_table.load_archive(store, tables.reports(spark, data_dir))
     goes_first = F.xxhash64("file_name") < 0
     with cached(tables.feed(spark, data_dir)) as feed:
-        case_table.upsert_delivery(store, feed.where(goes_first), Delivery("first half"))
-        case_table.upsert_delivery(store, feed.where(~goes_first), Delivery("second half"))
+        fill_cache(feed)
+        case_table.upsert_delivery(store, feed.where(goes_first), Delivery("first half"), cache=False)
+        case_table.upsert_delivery(store, feed.where(~goes_first), Delivery("second half"), cache=False)
     return store.read(case_table.CURRENT_REPORTS).select(*REPORT_COLUMNS, "line_id")
 
 

@@ -18,7 +18,7 @@ from sidewatch.operators.indicators import DRUG_RISK, MONTHS, compute_indicators
 from sidewatch.rules import BATCH, HANDOVER, LIVE
 from sidewatch.schema import FEED_SCHEMA, REQUEST_SCHEMA, WITHDRAWAL_SCHEMA
 from sidewatch.sources.archive_csv import write_archive
-from sidewatch.storage.store import SMALL_SEGMENT_BYTES, Delivery
+from sidewatch.storage.store import SMALL_SEGMENT_BYTES, Delivery, Store
 from tests.builders import (
     FIRST_DELIVERY,
     SECOND_DELIVERY,
@@ -265,6 +265,29 @@ def test_an_older_version_delivered_later_does_not_win(spark, store):
     assert current == [("A", 1, None), ("B", None, "Mild"), ("B", None, "Mild"), (None, 2, "Mild")]
 
 
+@pytest.mark.parametrize("small_segment_bytes", [0, SMALL_SEGMENT_BYTES])
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_an_upsert_copes_with_nulls_repeats_and_empty_deliveries(spark, tmp_path, small_segment_bytes, order):
+    store = Store(spark, str(tmp_path), small_segment_bytes)
+    archive = [report(report_id=name) for name in ("A", "A", "B", "B", "", None, None)]
+    case_table.load_archive(store, frame(spark, archive))
+    twice = [line(1, hours=9, report_id="A"), line(2, report_id=None)] * 2
+    unnumbered = [line(None, hours=10, report_id=name) for name in "ABC"]
+    undated = [line(line_id, report_id=name) | {"arrived_at": None} for line_id, name in ((3, "A"), (4, "C"))]
+    deliveries = (twice + unnumbered, [], [*undated, line(5, report_id=""), line(6, report_id="")])
+    for number in order:
+        rows = frame(spark, deliveries[number], FEED_SCHEMA)
+        case_table.upsert_delivery(store, rows, Delivery(f"part {number}"))
+    expected = [("", 6), ("A", 1), *[("B", None)] * 3, ("C", 4), *[(None, 2)] * 2, *[(None, None)] * 2]
+    assert rows_of(store.read(case_table.CURRENT_REPORTS), "report_id", "line_id") == expected
+
+
+def test_a_delivery_into_an_empty_store_is_merged_whole(spark, store):
+    lines = frame(spark, [line(1), line(2), line(None)], FEED_SCHEMA)
+    case_table.upsert_delivery(store, lines, Delivery("first"))
+    assert rows_of(store.read(case_table.CURRENT_REPORTS), "line_id") == [(2,)]
+
+
 def test_late_rows_are_filed_without_touching_other_months(spark, store):
     archive = frame(spark, [report(report_date=day) for day in ("2024-1-5", "2024-02-05", "junk")])
     month_archive.file_reports(store, archive, "archive", Delivery("archive"))

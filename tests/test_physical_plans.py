@@ -1,19 +1,24 @@
 """The plans have the shape that lets them scale: pruned scans, early limits, split skew."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from sidewatch.jobs import case_table
 from sidewatch.jobs.indicator_store import IndicatorStore
 from sidewatch.operators.combine import join_on, salted_join
 from sidewatch.operators.indicators import DRUG_RISK, compute_indicators
 from sidewatch.plans.registry import QUERIES
+from sidewatch.schema import FEED_SCHEMA
 from sidewatch.sources import tables
 from sidewatch.storage.history import stored_rows_for
 from sidewatch.storage.scratch import lookup_table
 from sidewatch.storage.store import Delivery, Store, Table
-from tests.builders import frame, keyed, read_table, report
+from tests.builders import frame, keyed, line, read_table, report
 
 
 @pytest.fixture
@@ -27,6 +32,46 @@ def explain(capsys, configure):
     return plan_of
 
 
+def steps_of(rows):
+    """How often each kind of step stands in the optimized plan. A cache counts as one step."""
+    steps, waiting = Counter(), [rows._jdf.queryExecution().optimizedPlan()]
+    while waiting:
+        step = waiting.pop()
+        steps[step.nodeName()] += 1
+        waiting += map(step.children().apply, range(step.children().size()))
+    return steps
+
+
+@pytest.fixture
+def written_steps(monkeypatch):
+    """For each stored table, the steps that lead to the segment written last."""
+    steps, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path):
+        steps[Path(path).parent.name] = steps_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return steps
+
+
+@pytest.fixture
+def cache_fills(spark, monkeypatch):
+    """For each commit that adds rows, the share of each new cache that was filled when it began."""
+    context, fills, commit = spark.sparkContext._jsc.sc(), [], Store.commit
+    first_id = context.newRddId()
+
+    def record(store, base, **changes):
+        if "add" in changes:
+            context.listenerBus().waitUntilEmpty()
+            caches = [cache for cache in context.getRDDStorageInfo() if cache.id() > first_id]
+            fills.append([cache.numCachedPartitions() / cache.numPartitions() for cache in caches])
+        commit(store, base, **changes)
+
+    monkeypatch.setattr(Store, "commit", record)
+    return fills
+
+
 @pytest.mark.parametrize(
     "name, columns",
     {
@@ -145,3 +190,22 @@ def test_the_input_is_read_once(spark, awkward_dir, monkeypatch, name, table):
     monkeypatch.setattr(tables, "load", load_counting)
     QUERIES[name](spark, awkward_dir).collect()
     assert rows_read.value == len(read_table(awkward_dir, table))
+
+
+@pytest.mark.parametrize("small_segment_bytes, joins", [(0, 0), (1 << 20, 1)], ids=["large", "small"])
+def test_an_upsert_ranks_once_and_joins_only_rows_that_it_rewrites(
+    spark, tmp_path, written_steps, small_segment_bytes, joins
+):
+    store = Store(spark, str(tmp_path), small_segment_bytes)
+    case_table.load_archive(store, frame(spark, [report()]))
+    lines = [line(1), line(2), line(3, report_id=None)]
+    case_table.upsert_delivery(store, frame(spark, lines, FEED_SCHEMA), Delivery("feed"))
+    written, read = written_steps["current_reports"], steps_of(store.read(case_table.CURRENT_REPORTS))
+    assert (written["Window"], written["Join"]) == (1, joins)
+    assert read["Window"] == read["Join"] == 1 - joins
+
+
+def test_both_deliveries_of_the_feed_read_one_filled_cache(spark, awkward_dir, cache_fills, monkeypatch):
+    monkeypatch.setattr(case_table, "cached", lambda rows: pytest.fail("Cached rows were cached again."))
+    QUERIES["upsert_latest_reports"](spark, awkward_dir)
+    assert cache_fills == [[1], [1]]
