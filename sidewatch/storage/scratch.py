stream_served_lists: read each micro-batch once, and old arrivals on need

Symptom: The tables of a micro-batch each started reading its input, the month totals and winning corrections were computed twice, and every micro-batch reread all stored arrivals.
Evidence: For 1.58M input rows the job read 5.16M in 92 stages, 25 of which only served to fill the same three caches; the time bound on the arrivals skipped nothing, as Parquet can't filter INT96 timestamps.
Fix: Compute the month totals and winning corrections once, before the tables are written side by side, and store each arrival's hour as a number so that only arrivals from a new correction's hour on are read; existing stores keep working.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 985 -> 965 s, shuffle 0.50 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 20.36 -> 8.75 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 105 -> 75 MB; at 6 GB of input CPU 3114 -> 2944 s, shuffle 2.42 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 119.61 -> 52.48 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 1133 -> 1198 s, shuffle 0.47 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 20.45 -> 8.72 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 105 -> 75 MB.

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ BROADCAST_BYTES = 32 << 20
 # A written table is never recomputed, so the shuffle files behind it need not wait for the collector.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# By default, a cache after a shuffle keeps all shuffle partitions, however few rows they hold.
+_RESIZE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -116,6 +119,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_totals(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`cached`, for the result of a grouping: it gets as many partitions as its size needs."""
+    with ExitStack() as block:
+        with unless_configured(rows.sparkSession, _RESIZE_CACHES):
+            block.enter_context(cached(rows))
+        yield rows
+
+
 def fill_cache(rows: DataFrame) -> None:
     """Compute cached rows now, in one pass.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sidewatch.functions.dates import HOUR_SECONDS, period_number
 from sidewatch.jobs.indicator_store import INDICATOR_TABLES, stacked_rows, totals_to_store
 from sidewatch.jobs.publishing import Site
 from sidewatch.jobs.request_screening import REJECTED_REQUESTS
@@ -29,7 +30,7 @@ from sidewatch.operators.overrides import MONTH_OVERRIDE, RISK_OVERRIDE, WIDE_CO
 from sidewatch.operators.tallies import TALLIED_COLUMNS, tally
 from sidewatch.rules import LIVE, Rules
 from sidewatch.schema import REQUEST_SCHEMA
-from sidewatch.storage.scratch import cached
+from sidewatch.storage.scratch import cached, cached_totals, fill_cache
 from sidewatch.storage.store import Delivery, Snapshot, Store, Table
 from sidewatch.streaming.runner import StreamSettings, start_deliveries
 
@@ -58,9 +59,11 @@ LIVE_MONTHS = Table(
     " struct<received_at timestamp, request_id bigint, total_reports bigint, severe_reports bigint>",
 )
 # What each arrival added to each month, for corrections that are delivered after later reports.
+# Parquet can't skip rows by the INT96 timestamps that Spark writes, so the hour is kept as a number.
 MONTH_ARRIVALS = Table(
     "month_arrivals",
-    "report_month string, arrived_at timestamp, total_reports bigint, severe_reports bigint",
+    "report_month string, arrived_at timestamp, total_reports bigint, severe_reports bigint,"
+    " arrival_hour bigint",
 )
 
 UNCORRECTED = tuple(each for each in INDICATORS if each not in (DRUG_RISK, MONTHS))
@@ -124,13 +127,17 @@ def _commit_batch(
     )
     additions = {
         LIVE_RISK: union_all([drug_totals, _packed_requests(batch, RISK_OVERRIDE)]),
-        MONTH_ARRIVALS: arrivals,
+        MONTH_ARRIVALS: arrivals.withColumn("arrival_hour", period_number("arrived_at", HOUR_SECONDS)),
         REJECTED_REQUESTS: overrides.rejected_requests(batch),
     }
     if others:
         additions[INDICATOR_TABLES] = totals_to_store(base, reports, rules, others)
-    months = _next_months(base, arrivals, _packed_requests(batch, MONTH_OVERRIDE))
-    base.store.commit(base, add=additions, replace={LIVE_MONTHS: months}, delivery=delivery)
+    months = _months_with_winners(base, _packed_requests(batch, MONTH_OVERRIDE))
+    with cached_totals(arrivals), cached_totals(months):
+        # This also fills the micro-batch's cache, before the tables are written from it side by side.
+        fill_cache(arrivals)
+        counts = _next_months(base, arrivals, months)
+        base.store.commit(base, add=additions, replace={LIVE_MONTHS: counts}, delivery=delivery)
 
 
 def _packed_requests(checked: DataFrame, kind: OverrideType) -> DataFrame:
@@ -139,12 +146,17 @@ def _packed_requests(checked: DataFrame, kind: OverrideType) -> DataFrame:
     return overrides.accepted_requests(checked, kind).select(kind.key, request.alias("request"))
 
 
-def _next_months(base: Snapshot, arrivals: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add new arrivals to the months, and recount just those that have a new winning request."""
+def _months_with_winners(base: Snapshot, requests: DataFrame) -> DataFrame:
+    """Each month's stored counts and winning request. It is ``renewed`` if that request is new."""
     stored = base.read(LIVE_MONTHS).withColumn("standing", F.col("request"))
     latest = [F.max(name).alias(name) for name in ("request", "standing", *MONTHS.totals)]
     months = union_all([stored, requests]).groupBy("report_month").agg(*latest)
-    renewed = ~F.col("request").eqNullSafe(F.col("standing"))
+    return months.withColumn("renewed", ~F.col("request").eqNullSafe(F.col("standing"))).drop("standing")
+
+
+def _next_months(base: Snapshot, arrivals: DataFrame, months: DataFrame) -> DataFrame:
+    """Add new arrivals to the months, and recount just those that have a new winning request."""
+    renewed = F.col("renewed")
     starting_counts = months.select(
         "report_month",
         "request",
@@ -154,14 +166,23 @@ def _next_months(base: Snapshot, arrivals: DataFrame, requests: DataFrame) -> Da
         ),
     )
 
-    # The bound lets Parquet skip all history from before the micro-batch's first request.
-    first_request = requests.select(F.min("request.received_at")).scalar()
-    earlier = base.read(MONTH_ARRIVALS).where(F.col("arrived_at") > first_request)
+    earlier = _arrivals_since(base, months.where(renewed))
     candidates = union_all([earlier, arrivals.withColumn("is_new", F.lit(True))])
-    winners = months.select("report_month", "request", renewed.alias("renewed"))
+    winners = months.select("report_month", "request", "renewed")
     after_request = F.col("request").isNull() | (F.col("arrived_at") > F.col("request.received_at"))
     added = join_on(candidates, winners, ["report_month"], "left").where(
-        (F.col("is_new") | F.col("renewed")) & after_request
+        (F.col("is_new") | renewed) & after_request
     )
     counts = starting_counts.unionByName(added.select(*starting_counts.columns))
     return sum_by(counts, ["report_month", "request"])
+
+
+def _arrivals_since(base: Snapshot, requests: DataFrame) -> DataFrame:
+    """The stored arrivals from the hour of the earliest request on; none without a request."""
+    hours = requests.select(period_number("request.received_at", HOUR_SECONDS).alias("hour"))
+    earliest = hours.dropna().orderBy("hour").first()
+    if earliest is None:
+        return base.store.scan(MONTH_ARRIVALS, [])
+    # Older stores have segments without the hour, which are read whole.
+    hour = F.col("arrival_hour")
+    return base.read(MONTH_ARRIVALS).where((hour >= earliest.hour) | hour.isNull())

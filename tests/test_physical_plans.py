@@ -209,3 +209,10 @@ def test_both_deliveries_of_the_feed_read_one_filled_cache(spark, awkward_dir, c
     monkeypatch.setattr(case_table, "cached", lambda rows: pytest.fail("Cached rows were cached again."))
     QUERIES["upsert_latest_reports"](spark, awkward_dir)
     assert cache_fills == [[1], [1]]
+
+
+def test_a_micro_batch_is_read_and_tallied_by_month_once(spark, awkward_dir, cache_fills, written_steps):
+    QUERIES["stream_served_lists"](spark, awkward_dir)
+    assert cache_fills == [[1, 1, 1]] * 3
+    assert written_steps["month_arrivals"]["Aggregate"] == 0
+    assert written_steps["live_temporal_analysis"]["Aggregate"] == 1

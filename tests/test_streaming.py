@@ -9,6 +9,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from sidewatch.jobs.change_feed import INDICATOR_CHANGES
 from sidewatch.jobs.indicator_store import IndicatorStore
@@ -33,7 +34,7 @@ from sidewatch.streaming import (
     sliding_counts,
 )
 from sidewatch.streaming.runner import StreamSettings, run_to_end
-from tests.builders import HEADER, at, keyed, line, read_table, rows_of, write_parquet
+from tests.builders import HEADER, at, keyed, line, month_request, read_table, rows_of, write_parquet
 from tests.compare import assert_matches_sql
 
 MICROSECOND = 1 / 3.6e9
@@ -147,6 +148,67 @@ def test_corrections_may_come_before_or_after_the_reports(
     assert_matches_sql(rejected, sql, awkward_dir)
 
 
+@pytest.fixture
+def months_after(spark, tmp_path, feed, store, backlog):
+    """Run one micro-batch of feed lines and requests, and return each month's total."""
+    requests = Landing(spark, tmp_path / "requests", REQUEST_SCHEMA)
+
+    def run(lines, posted):
+        feed.deliver(lines)
+        requests.deliver(posted)
+        run_to_end(corrections.start_corrected_indicators(feed.stream, requests.stream, store, backlog))
+        return keyed(store.read(corrections.LIVE_MONTHS), "report_month", "total_reports")
+
+    return run
+
+
+def test_a_late_correction_recounts_exactly_among_nulls_and_repeats(months_after):
+    lines = [line(number, hours) for number, hours in enumerate((4, 5.25, 5.5, 5.5 + MICROSECOND, 6, 6))]
+    lines += [line(6) | {"arrived_at": None}, line(7, 7, report_id=None), line(8, 7, report_date=None)]
+    assert months_after(lines, []) == months_after([], []) == {"2025-01": 7, None: 1}
+    undated = month_request(1, 0, "2025-01", 50, 0) | {"received_at": None}
+    assert months_after([], [undated]) == {"2025-01": 50, None: 1}
+    twice = [month_request(2, 5.5, "2025-01", 100, 0)] * 2
+    assert months_after([], twice) == {"2025-01": 103, None: 1}
+    overtaken = month_request(3, 1, "2025-01", 0, 0)
+    assert months_after([line(9, 5), line(10, 8)], [*twice, overtaken]) == {"2025-01": 104, None: 1}
+
+
+def test_arrivals_stored_without_their_hour_are_recounted(months_after, monkeypatch):
+    columns = "report_month string, arrived_at timestamp, total_reports bigint, severe_reports bigint"
+    with monkeypatch.context() as patch:
+        patch.setattr(corrections, "MONTH_ARRIVALS", replace(corrections.MONTH_ARRIVALS, columns=columns))
+        months_after([line(1, 1), line(2, 9)], [])
+    months_after([line(3, 2), line(4, 9)], [])
+    assert months_after([], [month_request(1, 5, "2025-01", 100, 0)]) == {"2025-01": 102}
+
+
+@pytest.mark.parametrize("posted", [[], [month_request(1, 500, "2025-01", 100, 0)]], ids=["none", "later"])
+def test_arrivals_that_no_correction_concerns_are_not_reread(months_after, monkeypatch, configure, posted):
+    # An adaptive plan doesn't list its scans.
+    configure({"spark.sql.adaptive.enabled": "false"})
+    months_after([line(number, number) for number in range(100)], [])
+    rows_read, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, path):
+        if corrections.LIVE_MONTHS.name in path:
+            writer._df.collect()
+            scans = writer._df._jdf.queryExecution().executedPlan().collectLeaves()
+            for scan in map(scans.apply, range(scans.size())):
+                rows_read.append(scan.metrics().apply("numOutputRows").value())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    assert months_after([line(100, 600)], posted) == {"2025-01": 101}
+    assert 0 < sum(rows_read) < 100
+
+
+def test_a_small_micro_batch_stores_its_arrivals_in_one_file(months_after, store, configure):
+    configure({"spark.sql.shuffle.partitions": "50"})
+    months_after([line(number, number) for number in range(100)], [])
+    assert len(store.read(corrections.MONTH_ARRIVALS).inputFiles()) == 1
+
+
 def test_resends_are_recognized_after_a_restart(spark, tmp_path, feed, backlog):
     output = str(tmp_path / "output")
     first = [line(1), line(2), line(3, report_id=None)]
